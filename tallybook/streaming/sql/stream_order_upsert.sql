@@ -1,0 +1,2 @@
+-- uses: order_changes_merge
+SELECT * FROM order_changes_merge
