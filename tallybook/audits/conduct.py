@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tallybook.ledger.books import Books
 from tallybook.ledger.profiles import phones
 from tallybook.metrics.trials import trials
 from tallybook.operators.components import connected_components
-from tallybook.operators.joins import lookup, salted_join
+from tallybook.operators.joins import find_hot_keys, lookup
 from tallybook.operators.sequences import value_changes
 from tallybook.storage.scratch import checkpoint
 
@@ -45,9 +47,7 @@ def user_rule_violations(books: Books) -> DataFrame:
     days = days.withColumns(
         {"earlier_end": F.max("last_end").over(earlier_days), "earlier_trials": F.count("first_trial").over(earlier_days)}
     )
-    joined = salted_join(
-        subscriptions, days, ["user_id", "start_date"], "inner", hot_keys=books.hot_users, spread_by=["subscription_id"]
-    )
+    joined = books.joins.by_user(subscriptions, days, also_on=["start_date"])
     repeat_trial = F.col("has_trial") & ((F.col("earlier_trials") > 0) | (F.col("first_trial") < own_id))
     overlaps = has_access & ((F.col("earlier_end") > F.col("start_date")) | (F.col("first_with_access") < own_id))
     return joined.where(repeat_trial | overlaps).select(
@@ -102,12 +102,15 @@ def _links(users: DataFrame, user_count: int, contacts: DataFrame, payment_optio
         return rows.where(value != "").select("user_id", F.concat(F.lit(f"{column}:"), value).alias("value"))
 
     held = holdings(phones(contacts), "contact_value").unionByName(holdings(payment_options, "customer_ref"))
+    busy_users = partial(find_hot_keys, held, "user_id")
     by_accounts = lookup(
-        held.distinct(), users, "user_id", spread_by=["value"], max_table_rows=user_count, probe=held
+        held.distinct(), users, "user_id", spread_by=["value"], max_table_rows=user_count, hot_keys=busy_users
     )
     shared = (
         by_accounts.groupBy("value")
         .agg(F.min("user_id").alias("first_holder"), F.max("user_id").alias("last_holder"))
         .where("first_holder < last_holder")
     )
-    return lookup(by_accounts, shared, "value", spread_by=["user_id"], probe=held).select("user_id", "first_holder")
+    common_values = partial(find_hot_keys, held, "value")
+    joined = lookup(by_accounts, shared, "value", spread_by=["user_id"], hot_keys=common_values)
+    return joined.select("user_id", "first_holder")

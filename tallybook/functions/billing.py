@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.conditions import is_true
 from tallybook.functions.dates import day_literal
 from tallybook.functions.numbers import cents
+from tallybook.functions.reuse import reusable
 from tallybook.functions.text import contains_any_case
 from tallybook.periods import Calendar
 from tallybook.rules import FREE_PLAN, FREE_SEGMENT, OrderType, PaymentClass, Rules, Scope, Status
@@ -19,10 +20,12 @@ MONTHLY_CYCLE_DAYS = 30
 YEARLY_CYCLE_DAYS = 365
 
 
+@reusable
 def is_settled(rules: Rules) -> Column:
     return F.col("order_status").isin(*rules.settled_statuses)
 
 
+@reusable
 def is_cancelled(rules: Rules) -> Column:
     return F.col("order_status").isin(*rules.cancelled_statuses)
 
@@ -40,9 +43,12 @@ def is_free_plan() -> Column:
     return F.col("subscription_name") == FREE_PLAN
 
 
+@reusable
 def is_yearly() -> Column:
     """Whether a payment covers a year. An unknown duration counts as one month."""
-    return is_true(contains_any_case(F.col("duration"), "year"))
+    duration = F.col("duration")
+    # The two usual values are settled first, which spares nearly every row the regular expression.
+    return is_true((duration == "Yearly") | ((duration != "Monthly") & contains_any_case(duration, "year")))
 
 
 def cycle_days() -> Column:
@@ -50,16 +56,19 @@ def cycle_days() -> Column:
     return F.when(is_yearly(), YEARLY_CYCLE_DAYS).otherwise(MONTHLY_CYCLE_DAYS)
 
 
+@reusable
 def has_qa_mark(rules: Rules) -> Column:
     if rules.qa_marker is None:
         return F.lit(False)
     return contains_any_case(F.col("refund_reason"), rules.qa_marker)
 
 
+@reusable
 def has_class(payment_class: str) -> Column:
     return F.col("trial_check") == payment_class
 
 
+@reusable
 def has_type(order_type: str) -> Column:
     return F.col("subscription_type") == order_type
 
@@ -82,14 +91,15 @@ def monthly_amount(*, yearly: Column, monthly: Column) -> Column:
     return cents(F.when(is_charged(), F.when(yearly, total / 12).when(monthly, total)))
 
 
-def order_type() -> Column:
-    """Trial, New Subscription or Renewal, given ``first_settled_ts`` and ``first_charge_ts``.
+@reusable
+def order_type(first_settled: str = "first_settled_ts", first_charge: str = "first_charge_ts") -> Column:
+    """Trial, New Subscription or Renewal, given the subscription's first settled and first paid times.
 
     Times are compared instead of ranking rows, so orders tied on time get the same treatment.
     """
     placed = F.col("order_ts")
-    is_first = placed == F.col("first_settled_ts")
-    no_earlier_charge = placed <= F.coalesce("first_charge_ts", placed)
+    is_first = placed == F.col(first_settled)
+    no_earlier_charge = placed <= F.coalesce(first_charge, placed)
     return (
         F.when(is_first & is_fully_discounted(), OrderType.TRIAL)
         .when(is_first | (is_charged() & no_earlier_charge), OrderType.NEW)
@@ -97,6 +107,11 @@ def order_type() -> Column:
     )
 
 
+def has_ever_paid() -> Column:
+    """Whether a subscription has a settled PAID order, given its plan and ``first_charge_ts``."""
+    return ~is_free_plan() & F.isnotnull("first_charge_ts")
+
+
 def in_grace_period() -> Column:
     """Whether ``end_date`` extends access past the paid time; null if either day is missing."""
     return F.col("paid_till") <= F.col("end_date")
@@ -119,11 +134,13 @@ def is_tracked(rules: Rules) -> Column:
     return F.col("plan_segment").isin(*rules.segments) if rules.tracked_only else F.lit(True)
 
 
+@reusable
 def is_in_scope(rules: Rules) -> Column:
     """Whether a row's subscription counts for the KPIs, given its ``is_qa`` flag."""
     return ~F.col("is_qa") & is_tracked(rules)
 
 
+@reusable
 def scope(rules: Rules) -> Column:
     """The first reason to leave a ledger row out of the KPIs, or 'clean'."""
     counted = F.when(is_settled(rules), Scope.CLEAN).otherwise(Scope.UNSETTLED)

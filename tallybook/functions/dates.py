@@ -34,8 +34,10 @@ def local_date(utc: Column | str, zone: str) -> Column:
 def local_time(utc: Column | str, zone: str) -> Column:
     """The time of day in ``zone`` of a UTC time, as ``HH:mm:ss``."""
     seconds = F.pmod(local_seconds(utc, zone), SECONDS_PER_DAY)
-    on_epoch_day = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + seconds.cast("interval second")
-    return F.substring(on_epoch_day.cast("string"), 12, 8)
+    # Picking from a constant array is several times faster than formatting a timestamp.
+    two_digits = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
+    hour, minute, second = (F.get(two_digits, (seconds / unit % 60).cast("int")) for unit in (3600, 60, 1))
+    return F.concat(hour, F.lit(":"), minute, F.lit(":"), second)
 
 
 def month_of(day: Column | str) -> Column:

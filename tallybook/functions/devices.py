@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallybook.functions.reuse import reusable
+
 # Values of ``device_type``.
 IOS_APP = "IOS"
 ANDROID_APP = "ANDROID"
@@ -17,8 +19,10 @@ DEVICE_TYPES = (IOS_APP, ANDROID_APP, IOS_BROWSER, ANDROID_BROWSER, DESKTOP)
 PLATFORM_LABELS = ("iOS App", "Android App", "Web", "Mobile Browser")
 
 
-def device_type(client_platform: Column, client_browser: Column) -> Column:
-    """Classify the client. An iPad browser is deliberately reported with the Android browsers."""
+@reusable
+def device_type() -> Column:
+    """Classify an order's client. An iPad browser is deliberately reported with the Android browsers."""
+    client_platform, client_browser = F.col("client_platform"), F.col("client_browser")
     iphone = client_platform.isin("iPhone", "iPhone App")
     android = client_platform.isin("Android", "Android App")
     ipad = client_platform.contains("iPad")

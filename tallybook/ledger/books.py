@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tallybook.functions import billing
 from tallybook.ledger import orders as classify
 from tallybook.ledger.facts import facts_from_ledger, facts_from_sources
+from tallybook.ledger.keys import KeyJoins
 from tallybook.ledger.spells import spells_from_ledger, with_single_spell
-from tallybook.operators.joins import find_hot_keys, lookup, salted_join
+from tallybook.ledger.totals import PLAN_COLUMNS, daily_totals
 from tallybook.periods import DEFAULT_REPORT_DATE, Calendar
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.extract import Extract
@@ -28,15 +29,19 @@ from tallybook.sources.schemas import LEDGER
 
 
 class Books(ABC):
-    """A ledger and what derives from it, for one report date and one set of rules."""
+    """A ledger and what derives from it, for one report date and one set of rules.
+
+    The defaults here assume that user, plan and access dates are the same on all orders of a
+    subscription. ``LedgerBooks`` overrides those that depend on it.
+    """
 
-    # Whether access dates are the same on all orders of a subscription, which then has at most one spell.
     has_single_spells = True
 
-    def __init__(self, spark: SparkSession, calendar: Calendar, rules: Rules) -> None:
+    def __init__(self, spark: SparkSession, calendar: Calendar, rules: Rules, joins: KeyJoins) -> None:
         self.spark = spark
         self.calendar = calendar
         self.rules = rules
+        self.joins = joins
 
     @property
     @abstractmethod
@@ -46,7 +51,7 @@ class Books(ABC):
     @property
     @abstractmethod
     def subscriptions(self) -> DataFrame:
-        """A row per subscription with a clean order; ``ledger.facts`` lists the columns."""
+        """The facts: a row per subscription with a clean order. ``ledger.facts`` lists the columns."""
 
     @property
     def orders(self) -> DataFrame:
@@ -68,49 +73,25 @@ class Books(ABC):
         """A row per stretch of access; see ``ledger.spells``."""
         return self.standing().where(F.col("active_from").isNotNull())
 
+    def totals(self, by_plan: bool = False) -> DataFrame:
+        """The scoped ledger's daily totals, optionally with the plan's name and segment; see ``ledger.totals``."""
+        return daily_totals(self.scoped, self.rules, PLAN_COLUMNS if by_plan else ())
+
+    def subscriptions_by(self, *columns: str) -> DataFrame:
+        """The facts, with a subscription split into several rows if its orders differ in these columns."""
+        return self.subscriptions
+
     def standing(self, by: Sequence[str] = ()) -> DataFrame:
         """Facts and spells together, each on exactly one row, so that one aggregate can measure both."""
         return with_single_spell(self.subscriptions)
 
     def clean_with(self, per_subscription: DataFrame) -> DataFrame:
         """The clean rows of the subscriptions in a table keyed by ``subscription_id``, with its columns."""
-        return self._by_subscription(self.clean, per_subscription, "inner")
+        return self.joins.by_subscription(self.clean, per_subscription)
 
-    def with_user_columns(self, per_subscription: DataFrame, per_user: DataFrame) -> DataFrame:
-        """Left-join a table keyed by ``user_id`` to subscriptions, of which one user may hold very many."""
-        return salted_join(
-            per_subscription, per_user, ["user_id"], "left", hot_keys=self.hot_users, spread_by=["subscription_id"]
-        )
-
-    @cached_property
-    def hot_users(self) -> list[int]:
-        """The users with so many subscriptions that joins on ``user_id`` must spread them out."""
-        return find_hot_keys(self._users, "user_id")
-
-    def _by_subscription(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        return lookup(
-            rows,
-            table,
-            "subscription_id",
-            how,
-            spread_by=["order_identifier"],
-            max_table_rows=self._max_subscriptions,
-            probe=self._stored_orders,
-        )
-
-    @property
-    @abstractmethod
-    def _stored_orders(self) -> DataFrame:
-        """The orders as they are stored, which is the cheapest place to look for hot subscriptions."""
-
-    @property
-    @abstractmethod
-    def _users(self) -> DataFrame:
-        """A stored table with ``user_id`` and at least one row per subscription."""
-
-    @cached_property
-    def _max_subscriptions(self) -> int:
-        return self._users.count()
+    def clean_with_ever_paid(self) -> DataFrame:
+        """The clean rows, each with its subscription's ``ever_paid``."""
+        return self.clean
 
 
 class SourceBooks(Books):
@@ -123,67 +104,67 @@ class SourceBooks(Books):
         billing_orders: DataFrame,
         calendar: Calendar,
         rules: Rules = DEFAULT_RULES,
+        joins: KeyJoins | None = None,
     ) -> None:
-        super().__init__(plans.sparkSession, calendar, rules)
         if not rules.use_access_dates:
             raise ValueError("the source tables have no stored status, so access dates cannot be ignored")
+        super().__init__(plans.sparkSession, calendar, rules, joins or KeyJoins(billing_orders, subscriptions))
         self.source_plans = plans
         self.source_subscriptions = subscriptions
         self.source_orders = billing_orders
 
-    def with_orders(self, billing_orders: DataFrame) -> SourceBooks:
-        return SourceBooks(self.source_plans, self.source_subscriptions, billing_orders, self.calendar, self.rules)
+    def with_orders(self, orders: DataFrame) -> SourceBooks:
+        """The books of another state, or a part, of the same orders. The same keys are taken to be hot."""
+        return SourceBooks(self.source_plans, self.source_subscriptions, orders, self.calendar, self.rules, self.joins)
 
     def with_rules(self, rules: Rules) -> SourceBooks:
-        return SourceBooks(self.source_plans, self.source_subscriptions, self.source_orders, self.calendar, rules)
+        tables = (self.source_plans, self.source_subscriptions, self.source_orders)
+        return SourceBooks(*tables, self.calendar, rules, self.joins)
+
+    @cached_property
+    def plans(self) -> DataFrame:
+        """The plans of the reported product."""
+        return classify.reported_plans(self.source_plans, self.rules)
+
+    @cached_property
+    def access(self) -> DataFrame:
+        """All subscriptions with their local access dates and status."""
+        return classify.access_status(self.source_subscriptions, self.calendar, self.rules)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._ledger_rows(self._orders_and_blanks)
+        return self._ledger_rows(self._orders_and_blanks, self._accounts)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._ledger_rows(self.source_orders)
+        return self._ledger_rows(self.source_orders, self._accounts)
 
     @cached_property
     def subscriptions(self) -> DataFrame:
-        with_plans = self._access.join(self._plans, "plan_id")
+        with_plans = self.access.join(self.plans, "plan_id")
         return facts_from_sources(with_plans, self.source_orders, self.calendar, self.rules)
 
     def ledger_with_profiles(self, profiles: DataFrame) -> DataFrame:
         """The ledger with user details. They join the subscriptions, so orders are still joined only once."""
-        return self._ledger_rows(self._orders_and_blanks, self.with_user_columns(self._accounts, profiles))
+        return self._ledger_rows(self._orders_and_blanks, self.joins.by_user(self._accounts, profiles))
 
     def labelled_orders(self) -> DataFrame:
         """The billing orders that are in the ledger, unchanged, with their ``subscription_type`` and ``scope``."""
-        return self._joined(self.source_orders, self._accounts).select(
-            *self.source_orders.columns,
-            billing.order_type().alias("subscription_type"),
-            billing.scope(self.rules).alias("scope"),
-        )
+        joined = self._joined(self.source_orders, self._accounts)
+        return joined.select(*self.source_orders.columns, *classify.labels(self.rules))
 
     def clean_with(self, per_subscription: DataFrame) -> DataFrame:
         rows = self._ledger_rows(self.source_orders, self._accounts.join(per_subscription, "subscription_id"))
         return rows.where(billing.is_in_scope(self.rules) & billing.is_settled(self.rules))
 
-    def _ledger_rows(self, orders: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
-        accounts = self._accounts if accounts is None else accounts
-        added = [name for name in accounts.columns if name not in (*self._accounts.columns, *LEDGER.names)]
-        derived = classify.ledger_columns(self.calendar, self.rules)
-        rows = classify.label_devices(self._joined(orders, accounts)).withColumns(derived)
-        available = set(rows.columns)
-        return rows.select(*(name for name in LEDGER.names if name in available), "is_qa", *added)
+    def _ledger_rows(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
+        rows = self._joined(orders, accounts).withColumns(classify.ledger_columns(self.calendar, self.rules))
+        available, standard = set(rows.columns), {*self._accounts.columns, *LEDGER.names}
+        added = [name for name in accounts.columns if name not in standard]
+        return rows.select(*(name for name in LEDGER.names if name in available), "is_qa", "ever_paid", *added)
 
     def _joined(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
-        return self._by_subscription(orders, accounts, "inner").join(self._plans, "plan_id")
-
-    @cached_property
-    def _plans(self) -> DataFrame:
-        return classify.reported_plans(self.source_plans, self.rules)
-
-    @cached_property
-    def _access(self) -> DataFrame:
-        return classify.access_status(self.source_subscriptions, self.calendar, self.rules)
+        return self.joins.by_subscription(orders, accounts).join(self.plans, "plan_id")
 
     @cached_property
     def _accounts(self) -> DataFrame:
@@ -192,10 +173,10 @@ class SourceBooks(Books):
         The two aggregates are separate joins so that Catalyst drops the one a query has no use for.
         """
         return (
-            self._access.select("subscription_id", "user_id", "plan_id", "paid_till", "end_date")
+            self.access.select(*classify.ACCOUNT_COLUMNS)
             .join(classify.qa_subscriptions(self.source_orders, self.rules), "subscription_id", "left")
             .join(classify.first_order_times(self.source_orders, self.rules), "subscription_id", "left")
-            .withColumn("is_qa", F.col("is_qa").isNotNull())
+            .withColumn("is_qa", F.isnotnull("is_qa"))
         )
 
     @cached_property
@@ -205,24 +186,16 @@ class SourceBooks(Books):
         blanks = self.source_subscriptions.select("subscription_id").join(ordered, "subscription_id", "left_anti")
         return self.source_orders.unionByName(blanks, allowMissingColumns=True)
 
-    @property
-    def _stored_orders(self) -> DataFrame:
-        return self.source_orders
-
-    @property
-    def _users(self) -> DataFrame:
-        return self.source_subscriptions
-
 
 class LedgerBooks(Books):
-    """Books of a typed ledger in which plan, access dates and status may differ from order to order."""
+    """Books of a typed ledger in which user, plan, access dates and status may differ from order to order."""
 
     has_single_spells = False
 
     def __init__(self, rows: DataFrame, calendar: Calendar, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(rows.sparkSession, calendar, rules)
+        super().__init__(rows.sparkSession, calendar, rules, KeyJoins(rows, rows))
         # Without access dates the order's day is all there is to go by, so undated rows say nothing.
-        self._rows = rows if rules.use_access_dates else rows.where(F.col("subscribed_date").isNotNull())
+        self._rows = rows if rules.use_access_dates else rows.where(F.isnotnull("subscribed_date"))
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -231,38 +204,40 @@ class LedgerBooks(Books):
         rows = self._rows.withColumns(absent).select(*LEDGER.names)
         if "refund_reason" in absent:
             return rows.withColumn("is_qa", F.lit(False))
-        marked = self._by_subscription(rows, classify.qa_subscriptions(rows, self.rules), "left")
-        return marked.select(*LEDGER.names, F.col("is_qa").isNotNull().alias("is_qa"))
+        marked = self.joins.by_subscription(rows, classify.qa_subscriptions(rows, self.rules), "left")
+        return marked.select(*LEDGER.names, F.isnotnull("is_qa").alias("is_qa"))
 
     @cached_property
     def subscriptions(self) -> DataFrame:
-        return facts_from_ledger(self.clean, self.calendar, self.rules)
+        return self.subscriptions_by()
 
     @cached_property
     def spells(self) -> DataFrame:
         return spells_from_ledger(self.clean, self.rules)
 
+    def subscriptions_by(self, *columns: str) -> DataFrame:
+        return facts_from_ledger(self.clean, self.calendar, self.rules, columns)
+
     def standing(self, by: Sequence[str] = ()) -> DataFrame:
-        facts = facts_from_ledger(self.clean, self.calendar, self.rules, by)
         spells = spells_from_ledger(self.clean, self.rules, by).select(*by, "ever_paid", "active_from", "active_to")
-        return facts.unionByName(spells, allowMissingColumns=True)
+        return self.subscriptions_by(*by).unionByName(spells, allowMissingColumns=True)
 
-    @property
-    def _stored_orders(self) -> DataFrame:
-        return self._rows
-
-    @property
-    def _users(self) -> DataFrame:
-        return self._rows
+    def clean_with_ever_paid(self) -> DataFrame:
+        return self.clean_with(self.subscriptions.select("subscription_id", "ever_paid"))
 
 
 class StagedBooks(Books):
-    """The ledger and facts of ``SourceBooks`` read back from storage, for jobs that run many reports."""
+    """``SourceBooks`` whose datasets have been computed and stored, for jobs that run many reports.
+
+    Args:
+        totals: The daily totals by plan.
+    """
 
-    def __init__(self, ledger: DataFrame, subscriptions: DataFrame, calendar: Calendar, rules: Rules) -> None:
-        super().__init__(ledger.sparkSession, calendar, rules)
+    def __init__(self, source: SourceBooks, ledger: DataFrame, subscriptions: DataFrame, totals: DataFrame) -> None:
+        super().__init__(source.spark, source.calendar, source.rules, source.joins)
         self._ledger = ledger
         self._subscriptions = subscriptions
+        self._totals = totals
 
     @property
     def ledger(self) -> DataFrame:
@@ -272,13 +247,8 @@ class StagedBooks(Books):
     def subscriptions(self) -> DataFrame:
         return self._subscriptions
 
-    @property
-    def _stored_orders(self) -> DataFrame:
-        return self._ledger
-
-    @property
-    def _users(self) -> DataFrame:
-        return self._subscriptions
+    def totals(self, by_plan: bool = False) -> DataFrame:
+        return self._totals
 
 
 def open_books(

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.functions import billing
+from tallybook.functions.conditions import is_true
+from tallybook.ledger.books import SourceBooks
+from tallybook.ledger.orders import ACCOUNT_COLUMNS
+from tallybook.operators.reshape import each_row, union_all
+from tallybook.rules import Rules
 from tallybook.sources.schemas import BILLING_ORDERS
+from tallybook.storage.paths import StoragePath
+from tallybook.storage.scratch import materialize
 from tallybook.storage.tables import DELETED
 
+_SIGNS = {"before": -1, "after": 1}
+_HISTORY = ("first_settled_ts", "first_charge_ts", "is_qa")
+
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Per order, its state after the change with the greatest id, with ``last_change_id`` and ``is_deleted``."""
@@ -27,3 +38,53 @@ def apply_changes(orders: DataFrame, winners: DataFrame) -> DataFrame:
     """``orders`` with those in ``winning_changes`` replaced, added or removed."""
     untouched = orders.join(winners.select("order_identifier"), "order_identifier", "left_anti")
     return untouched.unionByName(winners.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
+
+
+def ledger_delta(books: SourceBooks, winners: DataFrame, scratch: StoragePath) -> DataFrame:
+    """The orders that ``winning_changes`` alter, once as they were (``sign`` -1) and once as they are (+1).
+
+    Each row has its subscription, plan and history joined on, ready for ``labels`` or ``ledger_columns``.
+    Besides the changed orders, these are the ones that a change relabels: by moving their subscription's
+    first settled or first paid time, or by adding or removing its QA mark.
+
+    Histories are only aggregated and filtered, never rewritten. So a subscription with a third of all
+    orders, which every batch touches, adds just the few rows that really differ.
+    """
+    stored, changed = books.source_orders, winners.select("order_identifier")
+    outgoing = _present(stored.join(changed, "order_identifier", "left_semi"), before=True, after=False)
+    incoming = _present(winners.where(~F.col(DELETED)).drop(DELETED), before=False, after=True)
+    edited = materialize(union_all([outgoing, incoming]), scratch / "edited")
+    unchanged = _present(stored.join(changed, "order_identifier", "left_anti"), before=True, after=True)
+    orders = union_all([unchanged, edited])
+
+    touched, max_touched = edited.select("subscription_id").distinct(), edited.count()
+    histories = (
+        books.joins.by_subscription(orders, touched, max_table_rows=max_touched)
+        .groupBy("subscription_id")
+        .agg(*(column for side in _SIGNS for column in _history(side, books.rules)))
+    )
+    accounts = books.access.select(*ACCOUNT_COLUMNS).join(histories, "subscription_id")
+    joined = books.joins.by_subscription(orders, accounts, max_table_rows=max_touched)
+
+    old_type, new_type = (billing.order_type(f"{side}_first_settled_ts", f"{side}_first_charge_ts") for side in _SIGNS)
+    altered = joined.where(F.expr("before != after OR before_is_qa != after_is_qa") | (old_type != new_type))
+    sides = each_row(
+        {"sign": F.when(F.col(side), sign), **{name: F.col(f"{side}_{name}") for name in _HISTORY}}
+        for side, sign in _SIGNS.items()
+    )
+    return altered.select("*", sides).where(F.isnotnull("sign")).join(books.plans, "plan_id")
+
+
+def _present(orders: DataFrame, *, before: bool, after: bool) -> DataFrame:
+    return orders.withColumns({"before": F.lit(before), "after": F.lit(after)})
+
+
+def _history(side: str, rules: Rules) -> list[Column]:
+    """Aggregates: what the labels depend on, among the orders present before or after."""
+    present, placed = F.col(side), F.col("order_ts")
+    settled = present & billing.is_settled(rules)
+    return [
+        F.min(F.when(settled, placed)).alias(f"{side}_first_settled_ts"),
+        F.min(F.when(settled & billing.is_charged(), placed)).alias(f"{side}_first_charge_ts"),
+        is_true(F.bool_or(present & billing.has_qa_mark(rules))).alias(f"{side}_is_qa"),
+    ]

@@ -1,6 +1,6 @@
 """Subscription facts: one row per subscription with a clean order, summing up its history.
 
-Activity, churn, trials and rosters need nothing else. The columns are:
+Activity, churn, conversion, distinct counts and rosters need nothing else. The columns are:
 
 =========================  ==========================================================================
 ``user_id``                Its user.
@@ -14,15 +14,19 @@ Activity, churn, trials and rosters need nothing else. The columns are:
 ``first_order_date``       The day of the first one.
 ``last_order_date``        The day of the last one.
 ``latest_device``          The device of the last one.
+``first_free_date``        The day of the first FREE one.
 ``ever_paid``              Whether any is PAID.
 ``first_paid_date``        The day of the first payment.
 ``last_payment``           The amount of the last payment.
-``last_paid_renewal``      The day of the last PAID Renewal before the report date.
-``churn_date``             The day on which a subscription that had paid was lost.
+``orders_in``              An array with the number of clean orders in each period.
+``paid_in``                A mask of the periods with a payment.
+``renewed_in``             A mask of the periods with a Renewal.
+``paid_renewal_in``        A mask of the periods with a PAID Renewal.
 ``has_trial``              Whether any order is a Trial.
 ``trial_start``            The day of the Trial order.
 ``trial_paid_till``        Its ``paid_till``.
 ``trial_device``           Its device.
+``churn_date``             The day on which a subscription that had paid was lost.
 ``trial_end``              The first payment, else ``trial_paid_till``, else the assumed length later.
 ``trial_open``             Whether the trial is still running and unpaid.
 =========================  ==========================================================================
@@ -39,31 +43,22 @@ from pyspark.sql import functions as F
 from tallybook.functions import billing, devices
 from tallybook.functions.conditions import is_true
 from tallybook.functions.dates import between_days, day_literal, local_date, local_seconds
+from tallybook.functions.reuse import reusable
+from tallybook.operators.periodic import in_each_period, period_mask
 from tallybook.operators.reshape import named
-from tallybook.periods import DAY, Calendar
+from tallybook.periods import DAY, PERIOD_NAMES, Calendar
 from tallybook.rules import OrderType, PaymentClass, Rules, Status
 
+# Picking one order by its text identifier needs a sorting aggregate. Only rosters use these columns.
+ROSTER_FACTS = ("latest_device", "last_payment", "trial_device")
+
 _SUMMARY_COLUMNS = (
-    "subscription_id",
-    "user_id",
-    "plan_segment",
-    "paid_till",
-    "end_date",
-    "access_end",
-    "curr_status",
-    "active_at_month_start",
-    "order_rows",
-    "first_order_date",
-    "last_order_date",
-    "latest_device",
-    "ever_paid",
-    "first_paid_date",
-    "last_payment",
-    "last_paid_renewal",
-    "has_trial",
-    "trial_start",
-    "trial_paid_till",
-    "trial_device",
+    *("subscription_id", "user_id", "plan_segment"),
+    *("paid_till", "end_date", "access_end", "curr_status", "active_at_month_start"),
+    *("order_rows", "first_order_date", "last_order_date", "latest_device", "first_free_date"),
+    *("ever_paid", "first_paid_date", "last_payment"),
+    *("orders_in", "paid_in", "renewed_in", "paid_renewal_in"),
+    *("has_trial", "trial_start", "trial_paid_till", "trial_device"),
 )
 
 
@@ -73,29 +68,14 @@ def facts_from_sources(subscriptions: DataFrame, orders: DataFrame, calendar: Ca
     This takes one scan of the orders and one aggregate. No order is joined to anything, because
     the labels that matter follow from comparing a few earliest and latest times.
     """
-    zone = rules.time_zone
-    joined = subscriptions.join(_order_history(orders, calendar, rules), "subscription_id")
-    paid = ~billing.is_free_plan() & F.col("first_charge_ts").isNotNull()
-    renewed = paid & (F.col("last_charge_ts") > F.col("first_charge_ts"))
-    trial = F.col("first_waived_ts").eqNullSafe(F.col("first_settled_ts"))
-    first_day = local_date("first_settled_ts", zone)
-    month_start = day_literal(calendar.month_start)
-    summary = joined.where(billing.is_in_scope(rules) & (F.col("order_rows") > 0)).withColumns(
-        {
-            "active_at_month_start": is_true((first_day < month_start) & (F.col("access_end") >= month_start)),
-            "first_order_date": first_day,
-            "last_order_date": local_date("last_settled_ts", zone),
-            "ever_paid": paid,
-            "first_paid_date": F.when(paid, local_date("first_charge_ts", zone)),
-            "last_payment": F.when(paid, F.col("last_charge")),
-            "last_paid_renewal": F.when(renewed, local_date("last_charge_ts", zone)),
-            "has_trial": trial,
-            "trial_start": F.when(trial, first_day),
-            "trial_paid_till": F.when(trial, F.col("paid_till")),
-            "trial_device": F.when(trial, F.col("first_waived_device")),
-        }
+    histories = (
+        orders.withColumn("subscribed_date", local_date("order_ts", rules.time_zone))
+        .groupBy("subscription_id")
+        .agg(*_notable_orders(calendar, rules))
     )
-    return _with_outcomes(summary, F.col("access_end"), calendar, rules)
+    counted = subscriptions.join(histories, "subscription_id").where(billing.is_in_scope(rules)).where("order_rows > 0")
+    summary = counted.withColumns(_summary_of_notable_orders(calendar, rules))
+    return summary.select(*_with_outcomes(calendar, rules))
 
 
 def facts_from_ledger(clean: DataFrame, calendar: Calendar, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
@@ -103,15 +83,92 @@ def facts_from_ledger(clean: DataFrame, calendar: Calendar, rules: Rules, by: Se
 
     With ``by=["plan_segment"]``, a subscription that changed plan has a row for each of its segments.
     """
+    aggregates = {name: column for name, column in _summary_of_ledger(calendar, rules).items() if name not in by}
+    return clean.groupBy("subscription_id", *by).agg(*named(aggregates)).select(*_with_outcomes(calendar, rules))
+
+
+@reusable
+def _notable_orders(calendar: Calendar, rules: Rules) -> list[Column]:
+    """Aggregates over billing orders: the times and values of a subscription's first and last settled ones."""
+    placed = F.col("order_ts")
+    settled = billing.is_settled(rules)
+    charged = settled & billing.is_charged()
+    uncharged = settled & ~billing.is_charged()
+    waived = settled & billing.is_fully_discounted()
+    periods = in_each_period("subscribed_date", calendar)
+    # Rosters order by the local wall clock, which steps back once a year; labels compare UTC times.
+    recency = F.struct(local_seconds(placed, rules.time_zone), "order_identifier")
+    earliness = F.struct(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - order_ts"), "order_identifier")
+    return named(
+        {
+            "is_qa": is_true(F.bool_or(billing.has_qa_mark(rules))),
+            "order_rows": F.count_if(settled),
+            "first_settled_ts": F.min(F.when(settled, placed)),
+            "last_settled_ts": F.max(F.when(settled, placed)),
+            "latest_device": F.max_by(devices.device_type(), F.when(settled, recency)),
+            "first_charge_ts": F.min(F.when(charged, placed)),
+            "last_charge": F.max_by("total_amt", F.when(charged, recency)),
+            "first_waived_ts": F.min(F.when(waived, placed)),
+            "first_waived_device": F.max_by(devices.device_type(), F.when(waived, earliness)),
+            "orders_in": F.array(*(F.count_if(settled & dated) for dated in periods)),
+            "last_charged_in": F.array(*(F.max(F.when(charged & dated, placed)) for dated in periods)),
+            "last_uncharged_in": F.array(*(F.max(F.when(uncharged & dated, placed)) for dated in periods)),
+        }
+    )
+
+
+@reusable
+def _summary_of_notable_orders(calendar: Calendar, rules: Rules) -> dict[str, Column]:
+    """``billing.order_type`` and ``payment_class`` restated for a whole history.
+
+    There is a Trial if a waived order shares the first settled time. A charge is a Renewal if it is
+    later than the first charge, and any other order if it is later than the first settled one.
+    """
+    zone = rules.time_zone
+    first_day = local_date("first_settled_ts", zone)
+    month_start = day_literal(calendar.month_start)
+    paid = billing.has_ever_paid()
+    trial = F.col("first_waived_ts").eqNullSafe(F.col("first_settled_ts"))
+
+    def periods_where(condition: str) -> Column:
+        return period_mask(F.expr(condition.format(period=number)) for number in range(len(PERIOD_NAMES)))
+
+    recharged = "last_charged_in[{period}] > first_charge_ts"
+    return {
+        "active_at_month_start": is_true((first_day < month_start) & (F.col("access_end") >= month_start)),
+        "first_order_date": first_day,
+        "last_order_date": local_date("last_settled_ts", zone),
+        "first_free_date": F.when(billing.is_free_plan(), first_day),
+        "ever_paid": paid,
+        "first_paid_date": F.when(paid, local_date("first_charge_ts", zone)),
+        "last_payment": F.when(paid, F.col("last_charge")),
+        "paid_in": F.when(paid, periods_where("last_charged_in[{period}] IS NOT NULL")).otherwise(0),
+        "renewed_in": periods_where(recharged + " OR last_uncharged_in[{period}] > first_settled_ts"),
+        "paid_renewal_in": F.when(paid, periods_where(recharged)).otherwise(0),
+        "has_trial": trial,
+        "trial_start": F.when(trial, first_day),
+        "trial_paid_till": F.when(trial, F.col("paid_till")),
+        "trial_device": F.when(trial, F.col("first_waived_device")),
+    }
+
+
+@reusable
+def _summary_of_ledger(calendar: Calendar, rules: Rules) -> dict[str, Column]:
+    """Aggregates over ledger rows, which carry their labels."""
     day = F.col("subscribed_date")
     paid = billing.has_class(PaymentClass.PAID)
     trial = billing.has_type(OrderType.TRIAL)
-    renewed = paid & billing.has_type(OrderType.RENEWAL) & (day <= day_literal(calendar.yesterday))
+    renewal = billing.has_type(OrderType.RENEWAL)
+    periods = in_each_period("subscribed_date", calendar)
+    periods_of_row = period_mask(periods)
     recency = F.struct("subscribed_date", "subscribed_time", "order_identifier", "plan_segment")
-    standing = _standing_by_dates(calendar) if rules.use_access_dates else _standing_by_status(calendar)
-    aggregates = {
-        **standing,
-        "user_id": F.max_by("user_id", F.when(F.col("user_id").isNotNull(), recency)),
+
+    def periods_with(kind: Column) -> Column:
+        return F.bit_or(F.when(kind, periods_of_row).otherwise(0))
+
+    return {
+        **(_standing_by_dates(calendar) if rules.use_access_dates else _standing_by_status(calendar)),
+        "user_id": F.max_by("user_id", F.when(F.isnotnull("user_id"), recency)),
         "plan_segment": F.max_by("plan_segment", recency),
         "paid_till": F.max("paid_till"),
         "end_date": F.max("end_date"),
@@ -119,45 +176,19 @@ def facts_from_ledger(clean: DataFrame, calendar: Calendar, rules: Rules, by: Se
         "first_order_date": F.min(day),
         "last_order_date": F.max(day),
         "latest_device": F.max_by("device_type", recency),
+        "first_free_date": F.min(F.when(billing.has_class(PaymentClass.FREE), day)),
         "ever_paid": is_true(F.bool_or(paid)),
         "first_paid_date": F.min(F.when(paid, day)),
         "last_payment": F.max_by("total_amt", F.when(paid, recency)),
-        "last_paid_renewal": F.max(F.when(renewed, day)),
+        "orders_in": F.array(*map(F.count_if, periods)),
+        "paid_in": periods_with(paid),
+        "renewed_in": periods_with(renewal),
+        "paid_renewal_in": periods_with(paid & renewal),
         "has_trial": is_true(F.bool_or(trial)),
         "trial_start": F.min(F.when(trial, day)),
         "trial_paid_till": F.max(F.when(trial, F.col("paid_till"))),
         "trial_device": F.max_by("device_type", F.when(trial, recency)),
     }
-    wanted = {name: aggregate for name, aggregate in aggregates.items() if name not in by}
-    summary = clean.groupBy("subscription_id", *by).agg(*named(wanted))
-    lost_on = F.col("access_end" if rules.use_access_dates else "last_order_date")
-    return _with_outcomes(summary, lost_on, calendar, rules)
-
-
-def _order_history(orders: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:
-    """Per subscription, the times and values of its notable settled orders."""
-    placed = F.col("order_ts")
-    settled = billing.is_settled(rules)
-    charged = settled & billing.is_charged()
-    waived = settled & billing.is_fully_discounted()
-    before_today = local_date(placed, rules.time_zone) <= day_literal(calendar.yesterday)
-    device = devices.device_type(F.col("client_platform"), F.col("client_browser"))
-    # Rosters order by the local wall clock, which steps back once a year; labels compare UTC times.
-    recency = F.struct(local_seconds(placed, rules.time_zone), "order_identifier")
-    earliness = F.struct(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - order_ts"), "order_identifier")
-    aggregates = {
-        "is_qa": is_true(F.bool_or(billing.has_qa_mark(rules))),
-        "order_rows": F.count_if(settled),
-        "first_settled_ts": F.min(F.when(settled, placed)),
-        "last_settled_ts": F.max(F.when(settled, placed)),
-        "latest_device": F.max_by(device, F.when(settled, recency)),
-        "first_charge_ts": F.min(F.when(charged, placed)),
-        "last_charge_ts": F.max(F.when(charged & before_today, placed)),
-        "last_charge": F.max_by("total_amt", F.when(charged, recency)),
-        "first_waived_ts": F.min(F.when(waived, placed)),
-        "first_waived_device": F.max_by(device, F.when(waived, earliness)),
-    }
-    return orders.groupBy("subscription_id").agg(*named(aggregates))
 
 
 def _standing_by_dates(calendar: Calendar) -> dict[str, Column]:
@@ -169,7 +200,7 @@ def _standing_by_dates(calendar: Calendar) -> dict[str, Column]:
     )
     return {
         "access_end": billing.access_end(F.max("paid_till"), F.max("end_date")),
-        "curr_status": _last_status(F.col("paid_till").isNull(), F.col("paid_till")),
+        "curr_status": _last_status(F.isnull("paid_till"), F.col("paid_till")),
         "active_at_month_start": is_true(end_then >= month_start),
     }
 
@@ -191,17 +222,19 @@ def _last_status(*order: Column) -> Column:
     return F.max_by(status, F.when(status.isNotNull(), F.struct(*order, status)))
 
 
-def _with_outcomes(summary: DataFrame, lost_on: Column, calendar: Calendar, rules: Rules) -> DataFrame:
-    """Add what became of the subscription and of its trial."""
+@reusable
+def _with_outcomes(calendar: Calendar, rules: Rules) -> list[Column]:
+    """The summary's columns, followed by what became of the subscription and of its trial."""
+    lost = F.col("ever_paid") & (F.col("curr_status") == Status.INACTIVE)
     assumed_end = F.date_add("trial_start", rules.default_trial_days)
+    begun = F.col("trial_start") <= day_literal(calendar.yesterday)
     running = F.coalesce(
         between_days("trial_paid_till", calendar.today, calendar.today + rules.max_trial_days_left * DAY),
         assumed_end > day_literal(calendar.today),
     )
-    begun = F.col("trial_start") <= day_literal(calendar.yesterday)
-    return summary.select(
-        *_SUMMARY_COLUMNS,
-        F.when(F.col("ever_paid") & (F.col("curr_status") == Status.INACTIVE), lost_on).alias("churn_date"),
+    return [
+        *map(F.col, _SUMMARY_COLUMNS),
+        F.when(lost, F.col("access_end" if rules.use_access_dates else "last_order_date")).alias("churn_date"),
         F.when(F.col("has_trial"), F.coalesce("first_paid_date", "trial_paid_till", assumed_end)).alias("trial_end"),
         is_true(begun & running & ~F.col("ever_paid")).alias("trial_open"),
-    )
+    ]

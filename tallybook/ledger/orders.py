@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from tallybook.functions import billing, devices
 from tallybook.functions.dates import local_date, local_time
 from tallybook.functions.numbers import cents
+from tallybook.functions.reuse import reusable
 from tallybook.operators.joins import lookup
 from tallybook.periods import Calendar
 from tallybook.rules import Rules
 
+# What a ledger row takes from its subscription.
+ACCOUNT_COLUMNS = ("subscription_id", "user_id", "plan_id", "paid_till", "end_date")
+
 
 def first_order_times(orders: DataFrame, rules: Rules) -> DataFrame:
     """Per subscription with a settled order: ``first_settled_ts`` and ``first_charge_ts``."""
@@ -51,17 +55,14 @@ def label_orders(orders: DataFrame, rules: Rules) -> DataFrame:
 def label_devices(orders: DataFrame) -> DataFrame:
     """Add ``device_type``, ``platform`` and ``platform_label`` to billing orders."""
     device = F.col("device_type")
-    return orders.withColumn(
-        "device_type", devices.device_type(F.col("client_platform"), F.col("client_browser"))
-    ).withColumns({"platform": devices.platform(device), "platform_label": devices.platform_label(device)})
+    channels = {"platform": devices.platform(device), "platform_label": devices.platform_label(device)}
+    return orders.withColumn("device_type", devices.device_type()).withColumns(channels)
 
 
 def access_status(subscriptions: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:
     """Add the local ``paid_till`` and ``end_date``, ``access_end`` and ``curr_status`` to subscriptions."""
-    end = billing.access_end()
-    return subscriptions.withColumns(
-        {"paid_till": local_date("paid_till_ts", rules.time_zone), "end_date": local_date("end_ts", rules.time_zone)}
-    ).withColumns({"access_end": end, "curr_status": billing.current_status(end, calendar)})
+    local_days, status = _access_columns(calendar, rules)
+    return subscriptions.withColumns(local_days).withColumns(status)
 
 
 def reported_plans(plans: DataFrame, rules: Rules) -> DataFrame:
@@ -72,8 +73,14 @@ def reported_plans(plans: DataFrame, rules: Rules) -> DataFrame:
     return plans.select("plan_id", "subscription_name", "duration", segment.alias("plan_segment"))
 
 
+def labels(rules: Rules) -> list[Column]:
+    """``subscription_type`` and ``scope``, over an order joined to its subscription, plan and history."""
+    return [billing.order_type().alias("subscription_type"), billing.scope(rules).alias("scope")]
+
+
+@reusable
 def ledger_columns(calendar: Calendar, rules: Rules) -> dict[str, Column]:
-    """The derived ledger columns, over an order joined to its subscription, plan and first order times."""
+    """The derived ledger columns, over an order joined to its subscription, plan and history."""
     duration = F.col("duration")
     return {
         "subscription_amt": F.col("price"),
@@ -85,4 +92,16 @@ def ledger_columns(calendar: Calendar, rules: Rules) -> dict[str, Column]:
         "refund_date": local_date("refund_ts", rules.time_zone),
         "curr_status": billing.current_status(billing.access_end(), calendar),
         "subscription_type": billing.order_type(),
+        "device_type": devices.device_type(),
+        "platform": devices.platform(devices.device_type()),
+        "ever_paid": billing.has_ever_paid(),
     }
+
+
+@reusable
+def _access_columns(calendar: Calendar, rules: Rules) -> tuple[dict[str, Column], dict[str, Column]]:
+    zone, end = rules.time_zone, billing.access_end()
+    return (
+        {"paid_till": local_date("paid_till_ts", zone), "end_date": local_date("end_ts", zone)},
+        {"access_end": end, "curr_status": billing.current_status(end, calendar)},
+    )

@@ -6,10 +6,12 @@ and a user with millions of rows costs no more than any other in the joins.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import find_hot_keys, lookup
 from tallybook.sources.extract import Extract
 
 # Codes of the billing database: the ``contact_type`` of a phone and the ``entity_type`` of a user.
@@ -41,7 +43,8 @@ def user_address_links(address_links: DataFrame) -> DataFrame:
 def first_addresses(address_links: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each user's first address. Any number of users may share one, so the join allows for hot keys."""
     first_links = _smallest_per_user(user_address_links(address_links), "address_id")
-    return lookup(first_links, addresses, "address_id", "left", spread_by=["user_id"], probe=address_links)
+    shared = partial(find_hot_keys, address_links, "address_id")
+    return lookup(first_links, addresses, "address_id", "left", spread_by=["user_id"], hot_keys=shared)
 
 
 def user_profiles(extract: Extract, columns: tuple[str, ...] = LEDGER_PROFILE_COLUMNS) -> DataFrame:

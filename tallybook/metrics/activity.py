@@ -13,8 +13,8 @@ from tallybook.functions.conditions import is_true
 from tallybook.functions.dates import day_literal, each_day, local_date
 from tallybook.functions.numbers import sum_counts
 from tallybook.functions.text import column_name
-from tallybook.ledger import orders as classify
 from tallybook.ledger.books import Books, SourceBooks
+from tallybook.ledger.orders import first_order_times
 from tallybook.ledger.spells import at_month_starts
 from tallybook.operators.constants import constant_table, each_label, each_record
 from tallybook.operators.periodic import Measures
@@ -126,11 +126,8 @@ def active_by_check_date(books: SourceBooks, check_dates: Mapping[date, str]) ->
     subscription counts from its creation. Dates with nobody active have no row.
     """
     rules = books.rules
-    subscriptions = (
-        classify.access_status(books.source_subscriptions, books.calendar, rules)
-        .join(books.source_plans, "plan_id")
-        .join(classify.first_order_times(books.source_orders, rules), "subscription_id", "left")
-    )
+    first_orders = first_order_times(books.source_orders, rules)
+    subscriptions = books.access.join(books.source_plans, "plan_id").join(first_orders, "subscription_id", "left")
     name, duration = F.col("subscription_name"), F.col("duration")
     is_tracked = name.isin(*rules.paid_plans) & duration.isin(*rules.billing_cycles)
     described = subscriptions.select(

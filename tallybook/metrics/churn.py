@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallybook.functions.conditions import is_true
 from tallybook.functions.dates import between_days, day_literal, month_index, month_of, rising_sequence
 from tallybook.functions.numbers import exact_rate, rate, sum_counts, whole_mean
+from tallybook.functions.reuse import reusable
 from tallybook.ledger.books import Books
 from tallybook.operators.constants import each_label
 from tallybook.operators.periodic import Measures, check_days, in_period, per_period
 from tallybook.operators.reshape import named
-from tallybook.periods import Calendar, month_number
+from tallybook.periods import PERIOD_NAMES, Calendar, month_number
 
 CHURN_COLUMNS = ("churn_events", "churn_base", "churn_rate", "retention_rate")
 RENEWAL_STATE_COLUMNS = ("active_at_start", "churned", "renewed", "waiting")
@@ -23,6 +24,7 @@ def churn_rate(events: Column, base: Column) -> Column:
     return F.coalesce(exact_rate(events, base), F.lit(0))
 
 
+@reusable
 def churn_measures() -> Measures:
     """Measures over ``Books.standing``.
 
@@ -51,16 +53,16 @@ def churn_measures() -> Measures:
     }
 
 
+@reusable
 def renewal_states(calendar: Calendar) -> tuple[Column, Column, Column]:
     """Over subscription facts: whether it is in this month's paying pool, and whether it churned or renewed there."""
     in_pool = F.col("ever_paid") & (F.col("access_end") >= day_literal(calendar.month_start))
-    churned, renewed = (
-        in_pool & is_true(between_days(day, calendar.month_start, calendar.yesterday))
-        for day in ("churn_date", "last_paid_renewal")
-    )
-    return in_pool, churned, renewed
+    churned = is_true(between_days("churn_date", calendar.month_start, calendar.yesterday))
+    renewed = F.bit_get("paid_renewal_in", F.lit(PERIOD_NAMES.index("mtd"))) == 1
+    return in_pool, in_pool & churned, in_pool & renewed
 
 
+@reusable
 def renewal_state_measures(calendar: Calendar) -> Measures:
     """Aggregates over subscription facts. They describe the current month, whatever the period."""
     pool, churned, renewed = map(F.count_if, renewal_states(calendar))

@@ -21,6 +21,7 @@ def overall_figures(books: Books) -> DataFrame:
     """A row per period with all KPIs of the whole business. Those without a period repeat in every row."""
     calendar = books.calendar
     measures = {
+        **volume.ordering_measures(),
         **churn.churn_measures(),
         **trials.conversion_measures(),
         **activity.active_measures(calendar),
@@ -30,7 +31,7 @@ def overall_figures(books: Books) -> DataFrame:
     return (
         constant_table(books.spark, each_label("period", PERIOD_NAMES))
         .join(flows.order_flows(books), "period", "left")
-        .join(volume.subscription_counts(books).drop("total_transactions"), "period", "left")
+        .join(volume.unique_users(books), "period", "left")
         .join(per_period(books.standing(), calendar, measures), "period", "left")
         .join(free_plan.free_conversion(books), "period", "left")
     )
@@ -39,10 +40,10 @@ def overall_figures(books: Books) -> DataFrame:
 def segment_figures(books: Books) -> DataFrame:
     """A row per tracked segment and period with its churn, trial conversion and renewing subscriptions."""
     by = ["plan_segment"]
-    measures = {**churn.churn_measures(), **trials.conversion_measures()}
+    renewals = volume.ordering_measures()["renewing_subs"]
+    measures = {**churn.churn_measures(), **trials.conversion_measures(), "renewals": renewals}
     segments = each_label("plan_segment", books.rules.segments)
-    standing = per_period(books.standing(by), books.calendar, measures, by=by, groups=segments)
-    return standing.join(volume.segment_renewals(books), [*by, "period"], "left")
+    return per_period(books.standing(by), books.calendar, measures, by=by, groups=segments)
 
 
 def average_active_bases(books: Books) -> DataFrame:

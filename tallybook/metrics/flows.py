@@ -6,46 +6,23 @@ the periods are read off those. Selecting some of the columns computes only thos
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions import billing
 from tallybook.functions.dates import month_index
 from tallybook.functions.numbers import MONEY, cents, sum_counts, sum_money
+from tallybook.functions.reuse import reusable
 from tallybook.ledger.books import Books
+from tallybook.ledger.totals import CLASS_COUNTS, TYPE_COUNTS
 from tallybook.operators.periodic import Measures, in_period, per_period
-from tallybook.operators.reshape import named
-from tallybook.rules import OrderType, PaymentClass, Rules
 
-DAY_COLUMNS = ("subscribed_date", "refund_date")
-TYPE_COUNTS = {"trials": OrderType.TRIAL, "new_subs": OrderType.NEW, "renewals": OrderType.RENEWAL}
-CLASS_COUNTS = {"paid": PaymentClass.PAID, "free": PaymentClass.FREE, "trial_class": PaymentClass.TRIAL}
 REVENUE_COLUMNS = ("cash", "mrr", "refunds", "net_cash")
 CANCELLATION_COLUMNS = ("cancelled_orders", "total_refunded")
 
 
-def daily_totals(scoped: DataFrame, rules: Rules, by: Sequence[str | Column] = ()) -> DataFrame:
-    """Additive totals of scoped ledger rows per order day and refund day."""
-    settled = billing.is_settled(rules)
-    cancelled = billing.is_cancelled(rules)
-    paid = settled & billing.has_class(PaymentClass.PAID)
-    totals = {
-        "total_transactions": F.count_if(settled),
-        **{name: F.count_if(settled & billing.has_type(label)) for name, label in TYPE_COUNTS.items()},
-        **{name: F.count_if(settled & billing.has_class(label)) for name, label in CLASS_COUNTS.items()},
-        "cash": sum_money("total_amt", paid),
-        "yearly_cash": sum_money("total_amt", paid & billing.is_yearly()),
-        "refunds": sum_money("refund_amount", F.col("refund_amount") > 0),
-        "cancelled_orders": F.count_if(cancelled),
-        "total_refunded": sum_money("refund_amount", cancelled),
-    }
-    return scoped.groupBy(*by, *DAY_COLUMNS).agg(*named(totals))
-
-
+@reusable
 def flow_measures() -> Measures:
-    """Measures over ``daily_totals``.
+    """Measures over ``Books.totals``.
 
     Recurring revenue takes monthly payments whole, and a twelfth of every yearly payment that still
     covers a month of the period. Refunds belong to the day they were paid out, not to the order's.
@@ -68,7 +45,7 @@ def flow_measures() -> Measures:
 
 def order_flows(books: Books) -> DataFrame:
     """All flow measures of the whole business, per period."""
-    return per_period(daily_totals(books.scoped, books.rules), books.calendar, flow_measures())
+    return per_period(books.totals(), books.calendar, flow_measures())
 
 
 def type_counts(books: Books) -> DataFrame:

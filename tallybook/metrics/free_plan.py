@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions import billing
-from tallybook.functions.dates import between_days, day_literal, month_index
+from tallybook.functions.dates import day_literal, month_index
 from tallybook.functions.numbers import rate, sum_counts, whole_mean
+from tallybook.functions.reuse import reusable
 from tallybook.ledger.books import Books
-from tallybook.operators.periodic import check_days, per_period
-from tallybook.periods import month_number
-from tallybook.rules import PaymentClass
+from tallybook.operators.periodic import Measures, check_days, is_marked, per_period, period_mask
+from tallybook.periods import Calendar, month_number
+from tallybook.rules import Rules
 
 FREE_COLUMNS = ("free_base", "free_converted", "free_rate")
 
@@ -26,68 +26,63 @@ def free_conversion(books: Books) -> DataFrame:
     For long periods the base is the mean over their month starts, and anyone who was ever on the
     free plan can count as converted.
     """
-    known = F.col("user_id").isNotNull()
-    averaged = F.col("averaged")
-    once_per_user = known & (F.col("block") == 0)
-    free_at_start = once_per_user & F.expr("free_at_start[period_no]")
-    months_in_period = _latest_months(F.col("last_month") - F.col("first_month") + 1)
-    free_checks = F.when(averaged, F.bit_count(F.col("free_months").bitwiseAND(months_in_period))).otherwise(
-        free_at_start.cast("int")
-    )
-    eligible = F.when(averaged, once_per_user & F.col("ever_free")).otherwise(free_at_start)
-
-    base = whole_mean(sum_counts(free_checks, known), check_days(F.col("first_free_date")))
-    converted = F.when(base > 0, F.count_if(eligible & F.expr("paid_in[period_no]"))).otherwise(0)
-    measures = {"free_base": base, "free_converted": converted, "free_rate": rate(converted, base)}
-    return per_period(_user_histories(books), books.calendar, measures)
+    return per_period(_user_histories(books), books.calendar, _measures())
 
 
 def _user_histories(books: Books) -> DataFrame:
-    """Per user: the month starts on which they were free, and flags for each period.
+    """Per user: the month starts and period starts on which they were free, and the periods in which they paid.
 
     A user's free spells can overlap or leave gaps, so their months are united as a bit mask, counted
-    back from the latest month. That keeps the whole metric to one fixed-width aggregate. History
-    longer than a mask continues in further rows, numbered by ``block``.
+    back from the latest month. That keeps this to one fixed-width aggregate. History longer than a
+    mask continues in further rows, numbered by ``block``.
     """
-    periods = books.calendar.periods
-    day = F.col("subscribed_date")
-    free = billing.has_class(PaymentClass.FREE)
-    paid = billing.has_class(PaymentClass.PAID)
-    if books.rules.use_access_dates:
-        first_day, last_day = day, F.date_sub("paid_till", 1)
-    else:
-        first_day, last_day = F.date_add(day, 1), day_literal(date.max)
-
-    latest_month = month_number(books.calendar.yesterday)
-    has_spell = free & (first_day <= last_day)
-    rows = books.clean.where(free | paid).select(
-        "user_id",
-        "subscribed_date",
-        "trial_check",
-        F.when(has_spell, first_day).alias("free_from"),
-        last_day.alias("free_through"),
-        F.when(has_spell, latest_month - month_index(F.date_sub(first_day, 1))).alias("months_since_start"),
-        (latest_month - month_index(last_day)).alias("months_since_end"),
-    )
+    spells = books.subscriptions_by("user_id", "paid_till").withColumns(_free_spell(books.calendar, books.rules))
     blocks = F.expr(f"sequence(0, greatest(0, int(months_since_start / {_MONTHS_PER_BLOCK})))")
-    months = _latest_months(F.col("months_since_start")).bitwiseAND(
-        F.bitwise_not(_latest_months(F.col("months_since_end")))
-    )
-    free_on_starts = (day_literal(p.start).between(F.col("free_from"), F.col("free_through")) for p in periods)
+    since_start, since_end = _latest_months("months_since_start"), _latest_months("months_since_end")
     return (
-        rows.withColumn("block", F.explode(blocks))
+        spells.withColumn("block", F.explode(blocks))
         .groupBy("user_id", "block")
         .agg(
-            F.bool_or(free).alias("ever_free"),
-            F.min(F.when(free, day)).alias("first_free_date"),
-            F.bit_or(months).alias("free_months"),
-            F.array(*map(F.bool_or, free_on_starts)).alias("free_at_start"),
-            F.array(*(F.bool_or(paid & between_days(day, p.start, p.end)) for p in periods)).alias("paid_in"),
+            F.min("first_free_date").alias("first_free_date"),
+            F.bit_or(since_start.bitwiseAND(F.bitwise_not(since_end))).alias("free_months"),
+            F.bit_or("free_at_start").alias("free_at_start"),
+            F.bit_or("paid_in").alias("paid_in"),
         )
     )
 
 
-def _latest_months(count: Column) -> Column:
-    """The bits of the latest ``count`` months that fall in the row's block; none for a null count."""
-    in_block = F.least(F.greatest(count - F.col("block") * _MONTHS_PER_BLOCK, F.lit(0)), F.lit(_MONTHS_PER_BLOCK))
-    return F.call_function("shiftleft", F.lit(1).cast("long"), in_block) - 1
+@reusable
+def _free_spell(calendar: Calendar, rules: Rules) -> dict[str, Column]:
+    """Over subscription facts: where its time on the free plan lies. ``end_date`` plays no part in that."""
+    if rules.use_access_dates:
+        first_day, last_day = F.col("first_free_date"), F.date_sub("paid_till", 1)
+    else:
+        first_day, last_day = F.date_add("first_free_date", 1), day_literal(date.max)
+    latest_month = month_number(calendar.yesterday)
+    starts = (day_literal(period.start) for period in calendar.periods)
+    return {
+        "free_at_start": period_mask(start.between(first_day, last_day) for start in starts),
+        "months_since_start": F.when(first_day <= last_day, latest_month - month_index(F.date_sub(first_day, 1))),
+        "months_since_end": latest_month - month_index(last_day),
+    }
+
+
+@reusable
+def _measures() -> Measures:
+    known = F.isnotnull("user_id")
+    averaged = F.col("averaged")
+    once_per_user = known & (F.col("block") == 0)
+    free_at_start = once_per_user & is_marked("free_at_start")
+    free_months = F.bit_count(F.col("free_months").bitwiseAND(_latest_months("last_month - first_month + 1")))
+    free_checks = F.when(averaged, free_months).otherwise(free_at_start.cast("int"))
+    eligible = F.when(averaged, once_per_user & F.isnotnull("first_free_date")).otherwise(free_at_start)
+
+    base = whole_mean(sum_counts(free_checks, known), check_days(F.col("first_free_date")))
+    converted = F.when(base > 0, F.count_if(eligible & is_marked("paid_in"))).otherwise(0)
+    return {"free_base": base, "free_converted": converted, "free_rate": rate(converted, base)}
+
+
+def _latest_months(count: str) -> Column:
+    """The bits of the latest ``count`` months, a SQL expression, that fall in the row's block; none for null."""
+    in_block = f"least(greatest({count} - block * {_MONTHS_PER_BLOCK}, 0), {_MONTHS_PER_BLOCK})"
+    return F.expr(f"shiftleft(1L, {in_block}) - 1")

@@ -9,7 +9,7 @@ from tallybook.functions import billing
 from tallybook.functions.dates import day_literal, month_of
 from tallybook.functions.numbers import MONEY, cents, sum_money
 from tallybook.ledger.books import Books
-from tallybook.metrics.flows import daily_totals
+from tallybook.ledger.totals import cash_movements
 from tallybook.rules import PaymentClass
 
 
@@ -19,13 +19,6 @@ def payments(books: Books) -> DataFrame:
     return books.clean.where(billing.has_class(PaymentClass.PAID) & settled_days)
 
 
-def cash_movements(totals: DataFrame, *keys: str) -> DataFrame:
-    """``daily_totals`` on a single ``day`` axis: orders and cash on the order's day, refunds on their own."""
-    movements = F.expr("stack(2, subscribed_date, total_transactions, cash, NULL, refund_date, NULL, NULL, refunds)")
-    rows = totals.select(*keys, movements.alias("day", "total_transactions", "cash", "refunds"))
-    return rows.where("day IS NOT NULL AND (total_transactions > 0 OR refunds > 0)")
-
-
 def mrr_recognition(books: Books) -> DataFrame:
     """Per segment and month: cash received, revenue earned, and what is still owed in service.
 
@@ -61,7 +54,7 @@ def revenue_restatement(before: Books, after: Books) -> DataFrame:
     """Each month's cash and refunds in two states of the books, and the change in what is left."""
 
     def movements(books: Books, is_after: bool) -> DataFrame:
-        return cash_movements(daily_totals(books.scoped, books.rules)).withColumn("is_after", F.lit(is_after))
+        return cash_movements(books.totals()).withColumn("is_after", F.lit(is_after))
 
     is_after = F.col("is_after")
     monthly = (

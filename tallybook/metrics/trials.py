@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import day_literal
 from tallybook.functions.numbers import rate
+from tallybook.functions.reuse import reusable
 from tallybook.ledger.books import Books
 from tallybook.operators.constants import each_label
 from tallybook.operators.periodic import Measures, in_period, per_period
@@ -18,6 +19,7 @@ CONVERSION_COLUMNS = ("trials_ended", "trials_converted", "trial_rate")
 OPEN_TRIAL_COLUMNS = ("open_trials", "first_start", "last_start")
 
 
+@reusable
 def conversion_measures() -> Measures:
     """Measures over subscription facts. A trial that was paid for ended on the day of that payment."""
     ended = F.count_if(in_period("trial_end"))
@@ -25,6 +27,7 @@ def conversion_measures() -> Measures:
     return {"trials_ended": ended, "trials_converted": converted, "trial_rate": rate(converted, ended)}
 
 
+@reusable
 def open_trial_measures(calendar: Calendar, rules: Rules) -> Measures:
     """Aggregates over subscription facts. With no open trial, the range is where a default one would have begun."""
     started = F.when(F.col("trial_open"), F.col("trial_start"))
@@ -62,7 +65,7 @@ def segment_trial_conversion(books: Books) -> DataFrame:
     """``trial_conversion`` within each tracked segment's own rows."""
     by = ["plan_segment"]
     segments = each_label("plan_segment", books.rules.segments)
-    rows = books.standing(by).where("has_trial")
+    rows = books.subscriptions_by(*by).where("has_trial")
     return per_period(rows, books.calendar, conversion_measures(), by=by, groups=segments)
 
 

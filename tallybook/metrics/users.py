@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import between_days, each_day
+from tallybook.functions.dates import between_days, each_day, month_of
 from tallybook.functions.numbers import sum_counts, sum_money
 from tallybook.ledger.books import Books
 from tallybook.metrics.revenue import payments
@@ -35,7 +35,9 @@ def rolling_users(books: Books, days: int = 30) -> DataFrame:
         .agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users"), F.count("*").alias("orders"))
     )
     windows = (
-        daily.withColumn("day", F.explode(F.sequence("subscribed_date", F.date_add("subscribed_date", days - 1))))
+        # Neighbouring days go to the same task, which merges their copies before they are shuffled.
+        daily.repartition(month_of("subscribed_date"))
+        .withColumn("day", F.explode(F.sequence("subscribed_date", F.date_add("subscribed_date", days - 1))))
         .where(between_days("day", first, last))
         .select("day", _own_segment_and_overall(), "users", "orders")
     )

@@ -1,45 +1,63 @@
-"""Exact distinct counts of users and subscriptions per period. Unlike flows, these do not add up over days."""
+"""Exact distinct counts of users and subscriptions per period.
+
+Unlike flows these do not add up over days. The facts already say in which periods each subscription
+ordered, so counting subscriptions is a plain count and counting users takes one more small aggregate.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
+from tallybook.functions.numbers import sum_counts
 from tallybook.ledger.books import Books
 from tallybook.operators.constants import each_label
-from tallybook.operators.periodic import per_period
+from tallybook.operators.periodic import Measures, in_each_period, is_marked, per_period, period_mask
 from tallybook.operators.reshape import each_row
-from tallybook.rules import OrderType, PaymentClass
+from tallybook.periods import PERIOD_NAMES
+from tallybook.rules import OrderType
 
 COUNT_COLUMNS = ("unique_users", "unique_subs", "total_transactions")
 
 
-def subscription_counts(books: Books) -> DataFrame:
-    """Distinct users, distinct subscriptions and clean orders."""
-    measures = {
-        "unique_users": F.count_distinct("user_id"),
-        "unique_subs": F.count_distinct("subscription_id"),
-        "total_transactions": F.count("subscribed_date"),
+def ordering_measures() -> Measures:
+    """Measures over subscription facts: the subscriptions that ordered, renewed, and paid for a renewal."""
+    return {
+        "unique_subs": F.count_if(F.expr("orders_in[period_no] > 0")),
+        "renewing_subs": F.count_if(is_marked("renewed_in")),
+        "paid_renewals": F.count_if(is_marked("paid_renewal_in")),
     }
-    return per_period(books.clean, books.calendar, measures, dated_by="subscribed_date")
 
 
-def segment_users(books: Books) -> DataFrame:
-    """Distinct ordering users per tracked segment."""
-    return _per_segment(books, books.clean, "unique_users", "user_id")
+def unique_users(books: Books, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct users with a clean order."""
+    ordered = period_mask(F.expr(f"orders_in[{number}] > 0") for number in range(len(PERIOD_NAMES)))
+    users = books.subscriptions_by("user_id", *by).groupBy("user_id", *by).agg(F.bit_or(ordered).alias("ordered_in"))
+    measures = {"unique_users": F.count_if(F.isnotnull("user_id") & is_marked("ordered_in"))}
+    return per_period(users, books.calendar, measures, by=by)
 
 
-def segment_renewals(books: Books) -> DataFrame:
-    """Distinct subscriptions that renewed, paid or not, per tracked segment."""
-    return _per_segment(books, books.clean.where(billing.has_type(OrderType.RENEWAL)), "renewals", "subscription_id")
+def subscription_counts(books: Books) -> DataFrame:
+    """Distinct users, distinct subscriptions and clean orders."""
+    measures = {**ordering_measures(), "total_transactions": sum_counts(F.expr("orders_in[period_no]"))}
+    counts = per_period(books.subscriptions, books.calendar, measures)
+    return unique_users(books).join(counts, "period").select("period", *COUNT_COLUMNS)
 
 
 def paid_renewals(books: Books) -> DataFrame:
     """Distinct subscriptions that paid for a renewal."""
-    rows = books.clean.where(billing.has_type(OrderType.RENEWAL) & billing.has_class(PaymentClass.PAID))
-    measures = {"paid_renewals": F.count_distinct("subscription_id")}
-    return per_period(rows, books.calendar, measures, dated_by="subscribed_date")
+    return per_period(books.subscriptions, books.calendar, ordering_measures()).select("period", "paid_renewals")
+
+
+def segment_renewals(books: Books) -> DataFrame:
+    """Distinct subscriptions that renewed, paid or not, per tracked segment."""
+    by = ["plan_segment"]
+    segments = each_label("plan_segment", books.rules.segments)
+    counts = per_period(books.subscriptions_by(*by), books.calendar, ordering_measures(), by=by, groups=segments)
+    return counts.select(*by, "period", F.col("renewing_subs").alias("renewals"))
 
 
 def distinct_subscriptions_by(books: Books) -> DataFrame:
@@ -50,20 +68,12 @@ def distinct_subscriptions_by(books: Books) -> DataFrame:
         {"dimension": F.lit(name), "dimension_value": F.when(applies, F.col(name))}
         for name, applies in dimensions.items()
     )
-    rows = books.clean.select("subscription_id", "subscribed_date", values).where("dimension_value IS NOT NULL")
     by = ("dimension", "dimension_value")
-    measures = {"unique_subs": F.count_distinct("subscription_id")}
-    return per_period(rows, books.calendar, measures, by=by, dated_by="subscribed_date").select(
-        "period", *by, "unique_subs"
-    )
-
-
-def _per_segment(books: Books, rows: DataFrame, name: str, counted: str) -> DataFrame:
-    return per_period(
-        rows,
-        books.calendar,
-        {name: F.count_distinct(counted)},
-        by=["plan_segment"],
-        groups=each_label("plan_segment", books.rules.segments),
-        dated_by="subscribed_date",
+    subscriptions = (
+        books.clean.select("subscription_id", "subscribed_date", values)
+        .where(F.isnotnull("dimension_value"))
+        .groupBy("subscription_id", *by)
+        .agg(F.bit_or(period_mask(in_each_period("subscribed_date", books.calendar))).alias("ordered_in"))
     )
+    counts = per_period(subscriptions, books.calendar, {"unique_subs": F.count_if(is_marked("ordered_in"))}, by=by)
+    return counts.where("unique_subs > 0").select("period", *by, "unique_subs")

@@ -31,7 +31,7 @@ def with_reachability(books: Books, rows: DataFrame, contacts: DataFrame, addres
     )
     flags = ("has_phone", "has_address")
     per_user = details.groupBy("user_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
-    return books.with_user_columns(rows, per_user).withColumns({flag: F.col(flag).isNotNull() for flag in flags})
+    return books.joins.by_user(rows, per_user).withColumns({flag: F.col(flag).isNotNull() for flag in flags})
 
 
 def band(value: Column, bounds: Sequence[int]) -> Column:

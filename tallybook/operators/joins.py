@@ -7,7 +7,7 @@ explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 SAMPLE_FRACTION = 0.001
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
+# Salts are hashed to partitions, so it takes several per partition for them to fill evenly.
+SALTS_PER_PARTITION = 8
 
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 _BYTES_PER_FIELD = 8
@@ -68,7 +70,7 @@ def salted_join(
     if not hot_keys:
         return rows.join(table, list(on), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(on[0]).isin(*hot_keys), 2 * partitions).otherwise(1)
+    salts = F.when(F.col(on[0]).isin(*hot_keys), SALTS_PER_PARTITION * partitions).otherwise(1)
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
@@ -82,7 +84,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     max_table_rows: int | None = None,
-    probe: DataFrame | None = None,
+    hot_keys: Callable[[], Sequence] | None = None,
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per ``key``, to ``rows``.
 
@@ -91,9 +93,9 @@ def lookup(
     Args:
         spread_by: Columns that tell the rows of one key apart.
         max_table_rows: A known upper bound on the rows of ``table``.
-        probe: Where to look for hot keys, if a stored table shows them more cheaply than ``rows``.
+        hot_keys: Supplies the keys to salt, if they are known or cheaper to find elsewhere than in ``rows``.
     """
     if max_table_rows is not None and fits_broadcast(table, max_table_rows):
         return rows.join(F.broadcast(table), key, how)
-    hot_keys = find_hot_keys(rows if probe is None else probe, key)
-    return salted_join(rows, table, [key], how, hot_keys=hot_keys, spread_by=spread_by)
+    hot = hot_keys() if hot_keys else find_hot_keys(rows, key)
+    return salted_join(rows, table, [key], how, hot_keys=hot, spread_by=spread_by)

@@ -7,13 +7,14 @@ aggregate directly, so only a few rows per task are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import month_index
+from tallybook.functions.dates import between_days, month_index
+from tallybook.functions.reuse import reusable
 from tallybook.operators.constants import constant_table, each_record
 from tallybook.operators.reshape import named
 from tallybook.periods import Calendar, month_number
@@ -24,7 +25,6 @@ _PERIOD_FIELDS = (
     "period: string, period_no: int, period_start: date, period_end: date, "
     "first_month: int, last_month: int, averaged: boolean, unbounded: boolean"
 )
-_BLANK = "_blank"
 
 
 def each_period(calendar: Calendar) -> Column:
@@ -50,6 +50,22 @@ def in_period(day: str) -> Column:
     return F.expr(f"{day} BETWEEN period_start AND period_end")
 
 
+@reusable
+def in_each_period(day: str, calendar: Calendar) -> list[Column]:
+    """For each period in turn, whether it contains the day."""
+    return [between_days(day, period.start, period.end) for period in calendar.periods]
+
+
+def period_mask(flags: Iterable[Column]) -> Column:
+    """One flag per period packed into an integer, so that ``bit_or`` can unite them for all periods at once."""
+    return sum(F.when(flag, 1 << number).otherwise(0) for number, flag in enumerate(flags))
+
+
+def is_marked(mask: str) -> Column:
+    """Whether the named ``period_mask`` includes the period being shown."""
+    return F.expr(f"bit_get({mask}, period_no) = 1")
+
+
 def check_days(first_seen: Column) -> Column:
     """Measure: on how many days a period's base population is counted before taking the mean.
 
@@ -72,7 +88,6 @@ def per_period(
     *,
     by: Sequence[str] = (),
     groups: Column | None = None,
-    dated_by: str | None = None,
 ) -> DataFrame:
     """One row per period and group, with a column per measure.
 
@@ -82,14 +97,8 @@ def per_period(
     Args:
         by: Grouping columns.
         groups: A generator of the groups that must appear. Without it, groups come from the rows.
-        dated_by: A date column. If given, measures see only the rows dated in the period.
     """
-    rows = rows.withColumn(_BLANK, F.lit(False))
     if groups is not None or not by:
-        expected = () if groups is None else (groups,)
-        blanks = constant_table(rows.sparkSession, F.lit(True).alias(_BLANK), *expected)
+        blanks = constant_table(rows.sparkSession) if groups is None else constant_table(rows.sparkSession, groups)
         rows = rows.unionByName(blanks, allowMissingColumns=True)
-    shown = rows.select("*", each_period(calendar))
-    if dated_by:
-        shown = shown.where(in_period(dated_by) | F.col(_BLANK))
-    return shown.groupBy(*by, "period").agg(*named(measures))
+    return rows.select("*", each_period(calendar)).groupBy(*by, "period").agg(*named(measures))

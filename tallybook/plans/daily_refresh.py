@@ -1,7 +1,7 @@
 """The daily job: from the nine source tables to every report, roster, snapshot and export.
 
-The ledger and the subscription facts are built once and written, and all outputs are computed from
-those two tables. Writing them costs less than joining the sources for each report, lets any executor
+The ledger, the subscription facts and the daily totals are built once and written, and all outputs are
+computed from those. Writing them costs less than joining the sources for each report, lets any executor
 be lost without starting over, and gives a restarted run something to continue from.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallybook.functions import billing
 from tallybook.ledger.books import Books, StagedBooks, open_books
 from tallybook.ledger.profiles import user_profiles
+from tallybook.ledger.totals import PLAN_COLUMNS, daily_totals
 from tallybook.metrics.activity import active_snapshots
 from tallybook.operators.reshape import union_all
 from tallybook.plans import exports
@@ -164,7 +165,11 @@ def _stages(spark: SparkSession, settings: RefreshSettings, run: Run) -> Iterato
     profiles = stored("user_profiles")
     yield {"ledger": _table(sources.ledger_with_profiles, profiles)}
 
-    books = StagedBooks(stored("ledger"), stored("subscription_facts"), sources.calendar, settings.rules)
+    ledger = stored("ledger")
+    scoped = ledger.where(billing.is_in_scope(settings.rules))
+    yield {"daily_totals": _table(daily_totals, scoped, settings.rules, PLAN_COLUMNS)}
+
+    books = StagedBooks(sources, ledger, stored("subscription_facts"), stored("daily_totals"))
     yield {
         "raw_csv_export": partial(exports.write_raw_export, books.ledger, books.calendar),
         **{name: _table(compute, books) for name, compute in KPI_TABLES.items()},

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallybook.ledger.books import SourceBooks
-from tallybook.ledger.changes import apply_changes, winning_changes
-from tallybook.operators.joins import lookup
+from tallybook.ledger.changes import ledger_delta, winning_changes
+from tallybook.ledger.orders import labels
 from tallybook.sources.schemas import BILLING_ORDERS
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import materialize, temporary_folder
@@ -55,30 +55,6 @@ class OrderStore:
         overtaken = F.expr("order_identifier = applied_to AND last_change_id <= applied_id")
         return winning_changes(changes).join(applied.where(F.col("applied_id").isNotNull()), overtaken, "left_anti")
 
-    def affected(self, books: SourceBooks, pending: DataFrame, scratch: StoragePath) -> SourceBooks:
-        """Books of just the subscriptions that ``pending`` touches, over their whole stored history.
-
-        A change can relabel any order of its subscription, and of the one it moves an order away from,
-        but of no other.
-        """
-        stored = self.read()
-        losing = stored.join(pending.select("order_identifier"), "order_identifier", "left_semi")
-        touched = pending.select("subscription_id").union(losing.select("subscription_id")).distinct()
-        subscriptions = materialize(
-            books.source_subscriptions.join(touched, "subscription_id", "left_semi"), scratch / "subscriptions"
-        )
-        history = lookup(
-            stored,
-            subscriptions.select("subscription_id"),
-            "subscription_id",
-            "left_semi",
-            spread_by=["order_identifier"],
-            max_table_rows=subscriptions.count(),
-            probe=self.table.files.read(),
-        )
-        orders = materialize(history, scratch / "history")
-        return SourceBooks(books.source_plans, subscriptions, orders, books.calendar, books.rules)
-
 
 class LabelledOrderStore:
     """The ledger's orders with their ``subscription_type`` and ``scope``, relabelled only where changes reach."""
@@ -98,7 +74,7 @@ class LabelledOrderStore:
             pending = materialize(self.orders.pending(changes), scratch / "pending")
             if pending.isEmpty():
                 return self._report.read().limit(0)
-            differences = materialize(self._differences(pending, scratch), scratch / "differences")
+            differences = self._differences(pending, scratch)
             # The report goes first: should the job stop in between, the same changes are still pending.
             report = differences.withColumnsRenamed({"subscription_type": "new_type", "scope": "new_scope"})
             self._report.replace(report.where(F.col("change").isNotNull()))
@@ -107,11 +83,12 @@ class LabelledOrderStore:
 
     def _differences(self, pending: DataFrame, scratch: StoragePath) -> DataFrame:
         """The rows to store, each with its old labels. An order that is not in the ledger is stored as deleted."""
-        before = self.orders.affected(self._books, pending, scratch)
-        old = before.source_orders.select("order_identifier", "subscription_id", *_LABELS).toDF(
-            "order_identifier", "old_subscription_id", "old_type", "old_scope"
-        )
-        new = before.with_orders(apply_changes(before.source_orders.drop(*_LABELS), pending)).labelled_orders()
+        books = self._books.with_orders(self.orders.read().drop(*_LABELS))
+        labelled = ledger_delta(books, pending, scratch).select("sign", *books.source_orders.columns, *labels(books.rules))
+        delta = materialize(labelled, scratch / "delta")
+        new = delta.where("sign > 0")
+        old = delta.where("sign < 0").select("order_identifier", "subscription_id", *_LABELS)
+        old = old.toDF("order_identifier", "old_subscription_id", "old_type", "old_scope")
         changed = pending.select("order_identifier", F.col("last_change_id").alias("pending_id"))
 
         was_there, is_there = F.col("old_scope").isNotNull(), F.col("scope").isNotNull()

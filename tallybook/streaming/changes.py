@@ -8,8 +8,10 @@ from pyspark.sql.types import StructType
 
 from tallybook.functions import billing
 from tallybook.ledger.books import SourceBooks
-from tallybook.ledger.changes import apply_changes
-from tallybook.metrics.flows import DAY_COLUMNS, REVENUE_COLUMNS, TYPE_COUNTS, daily_totals, flow_measures
+from tallybook.ledger.changes import ledger_delta
+from tallybook.ledger.orders import ledger_columns
+from tallybook.ledger.totals import DAY_COLUMNS, TYPE_COUNTS, daily_totals
+from tallybook.metrics.flows import REVENUE_COLUMNS, flow_measures
 from tallybook.operators.periodic import per_period
 from tallybook.operators.reshape import union_all
 from tallybook.plans.order_store import OrderStore
@@ -48,15 +50,15 @@ class OrderUpsertStream(StreamJob):
 class PeriodKpiStream(OrderUpsertStream):
     """The dashboard's order, revenue and cancellation figures, kept current along with the orders.
 
-    Daily totals are stored. Each batch takes out what its subscriptions counted for before and adds
-    what they count for now, so only their histories are labelled again. The totals do not depend on
-    the report date, and the job can be restarted with a new one.
+    Daily totals are stored. For the orders that a batch changes or relabels, it takes out what they
+    counted for before and adds what they count for now. The totals do not depend on the report date,
+    so the job can be restarted with a new one.
     """
 
     def __init__(self, books: SourceBooks, output_dir: str) -> None:
         super().__init__(books.source_orders, output_dir)
         self._books = books
-        self._initial_totals = self._totals_of(books)
+        self._initial_totals = books.totals()
         self._totals = Table(self.spark, f"{output_dir}/daily_totals", self._initial_totals.schema)
         self._kpis = Table(self.spark, f"{output_dir}/period_kpis", self._current_kpis().schema)
 
@@ -71,29 +73,25 @@ class PeriodKpiStream(OrderUpsertStream):
         with temporary_folder(self.spark, "kpi-batch") as scratch:
             pending = materialize(self._orders.pending(batch), scratch / "pending")
             if not self._totals.has(tag):
-                before = self._orders.affected(self._books, pending, scratch)
-                after = before.with_orders(apply_changes(before.source_orders, pending))
-                self._totals.replace(self._restated_totals(before, after), tag=tag)
+                delta = ledger_delta(self._books.with_orders(self._orders.read()), pending, scratch)
+                self._totals.replace(self._restated_totals(delta), tag=tag)
             self._orders.table.upsert(pending)
         self._kpis.replace(self._current_kpis())
 
     def result(self) -> DataFrame:
         return self._kpis.read()
 
-    def _restated_totals(self, before: SourceBooks, after: SourceBooks) -> DataFrame:
-        amounts = [name for name in self._totals.schema.names if name not in DAY_COLUMNS]
-        taken_back = self._totals_of(before).withColumns({name: -F.col(name) for name in amounts})
-        entries = union_all([self._totals.read(), taken_back, self._totals_of(after)])
-        return entries.groupBy(*DAY_COLUMNS).agg(*(F.sum(name).alias(name) for name in amounts))
+    def _restated_totals(self, delta: DataFrame) -> DataFrame:
+        rules = self._books.rules
+        scoped = delta.withColumns(ledger_columns(self._books.calendar, rules)).where(billing.is_in_scope(rules))
+        entries = union_all([self._totals.read().withColumn("sign", F.lit(1)), daily_totals(scoped, rules, ["sign"])])
+        amounts = (name for name in self._totals.schema.names if name not in DAY_COLUMNS)
+        return entries.groupBy(*DAY_COLUMNS).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in amounts))
 
     def _current_kpis(self) -> DataFrame:
         flows = per_period(self._totals.read(), self._books.calendar, flow_measures())
         return flows.select("period", *TYPE_COUNTS, *REVENUE_COLUMNS, "cancelled_orders")
 
-    @staticmethod
-    def _totals_of(books: SourceBooks) -> DataFrame:
-        return daily_totals(books.scoped, books.rules)
-
 
 class HourlyChangeStream(StreamJob):
     """Changes per UTC hour, to show spikes in new, failed and cancelled orders.

@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 from tallybook.functions import billing
 from tallybook.functions.numbers import sum_counts, sum_money
 from tallybook.ledger.books import SourceBooks
-from tallybook.metrics.flows import daily_totals
-from tallybook.metrics.revenue import cash_movements
+from tallybook.ledger.totals import cash_movements, daily_totals
 from tallybook.operators.reshape import union_all
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.schemas import BILLING_ORDERS
