@@ -89,10 +89,10 @@ def active_by_plan(spark: SparkSession, data_dir: str, today: date = DEFAULT_REP
 
 
 def active_by_check_date(
-    spark: SparkSession, data_dir: str, check_dates: Mapping[date, str] | None = None
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE, check_dates: Mapping[date, str] | None = None
 ) -> DataFrame:
     """Active subscriptions by plan on labelled dates; by default the latest month ends and yesterday."""
-    books = open_books(spark, data_dir)
+    books = open_books(spark, data_dir, today)
     dates = activity.recent_check_dates(books.calendar) if check_dates is None else check_dates
     return activity.active_by_check_date(books, dates)
 

@@ -42,7 +42,14 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(path).select(*schema.names)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    rows.write.partitionBy(*partition_by).parquet(path)
+
+
 def finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinity with null; Spark would export them as text that no consumer expects."""
     floats = [field.name for field in rows.schema if isinstance(field.dataType, (FloatType, DoubleType))]
     return rows.withColumns({name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in floats})
+
+
+WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
