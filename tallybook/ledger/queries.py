@@ -80,8 +80,7 @@ def period_slices(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPO
 
 def cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders behind the churn, trial-conversion and free-conversion metrics."""
-    rows = selections.cohort_orders(open_books(spark, data_dir))
-    return rows.select("cohort", "order_identifier", "subscription_id", "user_id", "subscribed_date")
+    return selections.cohort_orders(open_books(spark, data_dir))
 
 
 def latest_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def cohort_orders(books: Books) -> DataFrame:
         "trial_paid": paid & F.col("has_trial"),
         "free_user_paid": paid & F.col("ever_free"),
     }
-    return tag_matches(rows, "cohort", cohorts)
+    tagged = tag_matches(rows, "cohort", cohorts)
+    return tagged.select("cohort", "order_identifier", "subscription_id", "user_id", "subscribed_date")
 
 
 def latest_orders(books: Books) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StringType, Struc
 
 from tallybook.functions import billing
 from tallybook.functions.numbers import cents
+from tallybook.functions.reuse import reusable
 from tallybook.functions.text import parse_amount, parse_day
 from tallybook.sources.schemas import LEDGER
 from tallybook.storage.formats import CSV_READ_OPTIONS
@@ -69,11 +70,9 @@ def conform_ledger(raw: DataFrame) -> DataFrame:
     if missing:
         log.warning("saved ledger lacks columns, which are read as null: %s", ", ".join(missing))
 
+    rows = rows.withColumns({name: F.lit(None).cast(LEDGER[name].dataType) for name in missing})
     found = {field.name: field.dataType for field in rows.schema if field.name in LEDGER.names}
-    rows = rows.select(
-        *(_typed(F.col(name), data_type, LEDGER[name].dataType).alias(name) for name, data_type in found.items()),
-        *(F.lit(None).cast(LEDGER[name].dataType).alias(name) for name in missing),
-    )
+    rows = rows.select(*(_typed(name, data_type).alias(name) for name, data_type in found.items()))
     derived = {
         "mrr_amount": billing.monthly_amount(yearly=billing.is_yearly(), monthly=F.lit(True)),
         "plan_segment": billing.plan_segment(F.trim("subscription_name"), F.trim("duration")),
@@ -88,7 +87,9 @@ def _with_current_headers(raw: DataFrame) -> DataFrame:
     return raw.toDF(*(renames.get(header, header) for header in headers))
 
 
-def _typed(cell: Column, found: DataType, wanted: DataType) -> Column:
+@reusable
+def _typed(name: str, found: DataType) -> Column:
+    cell, wanted = F.col(name), LEDGER[name].dataType
     is_text = isinstance(found, StringType)
     if isinstance(wanted, DecimalType):
         return parse_amount(cell) if is_text else cents(cell.try_cast(wanted))

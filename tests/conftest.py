@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallybook.operators import joins
+from tests import worked_example
 from tests.awkward_data import awkward_tables
 from tests.support import write_extract
 
@@ -44,6 +45,11 @@ def awkward_extract(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def worked_extract(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("worked"), **worked_example.TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_extract(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"))
