@@ -1,4 +1,10 @@
-"""A forecast of daily cash that follows the billing schedule."""
+"""A forecast of daily cash that follows the billing schedule.
+
+Cash is of two kinds. *Scheduled* cash is the renewal of a payment made one billing cycle earlier, so
+the amount falling due on each coming day is already known, and only the share that gets paid has to
+be learned. *Unscheduled* cash, from first payments and from resellers who order all month long, follows
+its recent level and the day of the week.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
-from tallybook.functions.dates import between_days, day_literal, each_day
+from tallybook.functions.dates import between_days, day_literal, each_day, month_of
 from tallybook.functions.numbers import sum_money
 from tallybook.ledger.books import Books
 from tallybook.operators.constants import constant_table
@@ -16,61 +22,77 @@ from tallybook.operators.reshape import each_row, union_all
 from tallybook.periods import DAY
 from tallybook.rules import OrderType, PaymentClass
 
-_CYCLES = (billing.MONTHLY_CYCLE_DAYS, billing.YEARLY_CYCLE_DAYS)
+# Levels drift with growth and season, so they come from recent weeks. The weekly rhythm is stable.
+LEVEL_DAYS = 4 * 7
+RHYTHM_DAYS = 52 * 7
+# A subscription that pays on more days of a month than this is not following a billing cycle.
+MAX_SCHEDULED_DAYS_PER_MONTH = 3
 
+_CYCLES = (billing.MONTHLY_CYCLE_DAYS, billing.YEARLY_CYCLE_DAYS)
 
-def cash_forecast(books: Books, trained_through: date, days: int = 28, training_weeks: int = 8) -> DataFrame:
-    """The ``days`` days after ``trained_through``, each with its forecast and the cash that actually came in.
 
-    Every payment falls due again one billing cycle later. The forecast is the cash falling due on a
-    day times the share of due cash that was renewed in the training weeks, plus the first payments
-    usual for that weekday. A weekday's own few samples count half, the overall mean the other half.
-    """
+def cash_forecast(books: Books, trained_through: date, days: int = 28) -> DataFrame:
+    """The ``days`` days after ``trained_through``, each with its forecast and the cash that actually came in."""
     if days > min(_CYCLES):
         raise ValueError(f"cash falling due is known only {min(_CYCLES)} days ahead")
-    first, last = trained_through - (7 * training_weeks - 1) * DAY, trained_through + days * DAY
-    daily = _daily_cash(books, first, last)
+    daily = _daily_cash(books, trained_through, trained_through + days * DAY)
 
-    # The table has a row per day of these few weeks, however large the ledger.
-    in_training = F.col("day") <= day_literal(trained_through)
+    # There is a row per day of about a year, however large the ledger.
     all_days = Window.partitionBy()
     same_weekday = Window.partitionBy(F.dayofweek("day"))
 
-    def learned(column: str) -> Column:
-        return F.when(in_training, F.col(column).cast("double"))
+    def mean(column: str, recent_days: int, over=all_days) -> Column:
+        recent = between_days("day", trained_through - (recent_days - 1) * DAY, trained_through)
+        return F.avg(F.when(recent, F.col(column).cast("double"))).over(over)
 
-    def expected_renewals(cycle: int) -> Column:
-        share = F.try_divide(F.sum(learned(f"renewed_{cycle}")).over(all_days), F.sum(learned(f"due_{cycle}")).over(all_days))
-        return F.coalesce(share * F.col(f"due_{cycle}"), F.avg(learned(f"renewed_{cycle}")).over(all_days))
+    def renewals(cycle: int) -> Column:
+        renewed, due = mean(f"renewed_{cycle}", LEVEL_DAYS), mean(f"due_{cycle}", LEVEL_DAYS)
+        return F.coalesce(F.try_divide(renewed, due) * F.col(f"due_{cycle}"), renewed)
 
-    first_payments = (F.avg(learned("new_cash")).over(all_days) + F.avg(learned("new_cash")).over(same_weekday)) / 2
-    forecast = sum(map(expected_renewals, _CYCLES)) + first_payments
-    return daily.select("day", "actual_cash", forecast.alias("forecast_cash")).where(~in_training)
+    rhythm = F.try_divide(mean("unscheduled", RHYTHM_DAYS, same_weekday), mean("unscheduled", RHYTHM_DAYS))
+    forecast = sum(map(renewals, _CYCLES)) + mean("unscheduled", LEVEL_DAYS) * F.coalesce(rhythm, F.lit(1.0))
+    result = daily.select("day", "actual_cash", forecast.alias("forecast_cash"))
+    return result.where(F.col("day") > day_literal(trained_through))
 
 
-def _daily_cash(books: Books, first: date, last: date) -> DataFrame:
-    """Per day: all cash, that from first payments, and for each billing cycle what was due and what was renewed."""
-    totals = (
-        books.clean.where(billing.has_class(PaymentClass.PAID))
-        .where(between_days("subscribed_date", first - max(_CYCLES) * DAY, last))
-        .groupBy("subscribed_date", billing.cycle_days().alias("cycle"), billing.has_type(OrderType.RENEWAL).alias("renewal"))
-        .agg(F.sum("total_amt").alias("cash"))
-    )
+def _daily_cash(books: Books, trained_through: date, last: date) -> DataFrame:
+    """Per day: all cash, unscheduled cash, and for each billing cycle what fell due and what was renewed."""
+    first = trained_through - (max(_CYCLES) + LEVEL_DAYS) * DAY
     paid_and_due = each_row(
         [
             {"day": F.col("subscribed_date"), "due": F.lit(False)},
-            {"day": F.date_add("subscribed_date", "cycle"), "due": F.lit(True)},
+            {"day": F.when(F.col("on_cycle"), F.date_add("subscribed_date", "cycle")), "due": F.lit(True)},
         ]
     )
-    entries = totals.select("*", paid_and_due).where(between_days("day", first, last))
-    due, renewal, cycle = F.col("due"), F.col("renewal"), F.col("cycle")
+    entries = _payment_totals(books, first, trained_through, last).select("*", paid_and_due)
+    due, cycle = F.col("due"), F.col("cycle")
+    renewed = F.col("renewal") & F.col("on_cycle")
     return (
         union_all([entries, constant_table(books.spark, each_day(first, last).alias("day"))])
+        .where(between_days("day", first, last))
         .groupBy("day")
         .agg(
             sum_money("cash", ~due).alias("actual_cash"),
-            sum_money("cash", ~due & ~renewal).alias("new_cash"),
+            sum_money("cash", ~due & ~renewed).alias("unscheduled"),
             *(sum_money("cash", due & (cycle == length)).alias(f"due_{length}") for length in _CYCLES),
-            *(sum_money("cash", ~due & renewal & (cycle == length)).alias(f"renewed_{length}") for length in _CYCLES),
+            *(sum_money("cash", ~due & renewed & (cycle == length)).alias(f"renewed_{length}") for length in _CYCLES),
         )
     )
+
+
+def _payment_totals(books: Books, first: date, trained_through: date, last: date) -> DataFrame:
+    """Cash per day, billing cycle, and whether it is a renewal and comes from a subscription ``on_cycle``."""
+    kind = ("subscribed_date", "cycle", "renewal")
+    per_subscription = (
+        books.clean.where(billing.has_class(PaymentClass.PAID) & between_days("subscribed_date", first, last))
+        .withColumns({"cycle": billing.cycle_days(), "renewal": billing.has_type(OrderType.RENEWAL)})
+        .groupBy("subscription_id", *kind)
+        .agg(F.sum("total_amt").alias("cash"))
+    )
+    known = F.col("subscribed_date") <= day_literal(trained_through)
+    payment_days = F.count_if(known).over(Window.partitionBy("subscription_id", month_of("subscribed_date")))
+    return (
+        per_subscription.withColumn("on_cycle", payment_days <= MAX_SCHEDULED_DAYS_PER_MONTH)
+        .groupBy(*kind, "on_cycle")
+        .agg(F.sum("cash").alias("cash"))
+    )
