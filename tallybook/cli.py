@@ -13,12 +13,16 @@ from tallybook import catalog
 from tallybook.ledger.books import LedgerBooks, SourceBooks, open_books
 from tallybook.ledger.queries import order_ledger
 from tallybook.periods import Calendar
-from tallybook.plans import daily_refresh, stores
+from tallybook.plans import daily_refresh, exports, stores
+from tallybook.plans.kpi_document import replace_kpi_document
+from tallybook.plans.order_store import OrderStore
 from tallybook.rules import DEFAULT_RULES
 from tallybook.session import build_session
 from tallybook.sources.database import DatabaseSettings
+from tallybook.sources.extract import Extract
 from tallybook.sources.saved_ledger import read_saved_ledger
 from tallybook.storage import formats
+from tallybook.storage.publishing import Publisher
 from tallybook.storage.tables import VersionedFolder
 from tallybook.streaming.changes import HourlyChangeStream, OrderUpsertStream, PeriodKpiStream
 from tallybook.streaming.orders import DailyRevenueStream, TrialConversionStream
@@ -92,6 +96,33 @@ def extract(args: argparse.Namespace) -> None:
         print(stores.extract_from_database(build_session(), settings, args.output))
 
 
+def export(args: argparse.Namespace) -> None:
+    """Replace the raw CSV export, the drill-down lists or the KPI document, and print where its files are."""
+    books = _books(args)
+    if args.name == "raw":
+        print(exports.replace_raw_export(books, Extract(books.spark, args.data), args.output, args.include_personal))
+    elif args.name == "drilldowns":
+        print(exports.replace_drilldowns(books, args.output))
+    else:
+        print(replace_kpi_document(books, args.output))
+
+
+def merge_changes(args: argparse.Namespace) -> None:
+    """Merge the order changes into the stored orders, which start as the extract's."""
+    tables = Extract(build_session(), args.data)
+    store = OrderStore(tables.spark, f"{args.output}/orders")
+    if not store.exists():
+        store.reload(tables["billing_orders"])
+    store.merge(tables["order_changes"])
+
+
+def superseded(args: argparse.Namespace) -> None:
+    """Print the folders of a table, or of the daily reports, that nothing reads any more."""
+    for owner in (VersionedFolder, Publisher):
+        for folder in owner(build_session(), args.output).superseded():
+            print(folder)
+
+
 def store_ledger(args: argparse.Namespace) -> None:
     """Replace the stored order ledger."""
     stores.store_ledger(order_ledger(build_session(), args.data, _report_date(args)), args.output)
@@ -174,6 +205,13 @@ def _parser() -> argparse.ArgumentParser:
     for job in (store_ledger, snapshots, freeze_month):
         command(job, "--data", "--output", optional=["--report-date"])
     command(clear_snapshots, "--output")
+    command(merge_changes, "--data", "--output")
+    command(superseded, "--output")
+
+    exporting = command(export, "--data", "--output", optional=["--report-date"])
+    exporting.add_argument("name", choices=["raw", "drilldowns", "kpis"])
+    exporting.add_argument("--include-personal", action="store_true", help="keep the raw export's personal columns")
+
     backfilling = command(backfill, "--data", "--output", optional=["--report-date"])
     backfilling.add_argument("--since", type=date.fromisoformat, required=True, help="the first report date")
 

@@ -27,6 +27,7 @@ def with_single_spell(facts: DataFrame) -> DataFrame:
             "active_from": F.when(had_access, F.col("first_order_date")),
             "active_to": F.when(had_access, F.col("access_end")),
             "current_segment": F.col("plan_segment"),
+            "trial_access_end": F.when(F.col("has_trial"), F.col("access_end")),
         }
     )
 
@@ -34,18 +35,21 @@ def with_single_spell(facts: DataFrame) -> DataFrame:
 def spells_from_ledger(clean: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Spells of a ledger whose access dates vary by order, each using only the orders known when it began.
 
-    ``user_id``, ``plan_segment``, ``paid_till`` and ``access_end`` are as of the spell. ``ever_paid``,
-    ``first_paid_date``, ``has_trial`` and ``current_segment`` describe the whole subscription.
+    ``user_id``, ``plan_segment``, ``paid_till`` and ``access_end`` are as of the spell, and so is
+    ``trial_access_end``, which goes by Trial rows alone. ``ever_paid``, ``first_paid_date``, ``has_trial``
+    and ``current_segment`` describe the whole subscription.
 
     Orders are first reduced to one row per day, so a window never holds more rows than the calendar
     has days, however many orders a subscription has.
     """
     day = F.col("subscribed_date")
+    trial = billing.has_type(OrderType.TRIAL)
+    access_dates = {name: F.when(day.isNotNull(), column) for name, column in _access_dates(rules).items()}
+    access_dates |= {f"trial_{name}": F.when(trial, column) for name, column in access_dates.items()}
     days = clean.groupBy("subscription_id", *by, "subscribed_date").agg(
-        F.max(F.when(day.isNotNull(), _paid_till(rules))).alias("paid_till"),
-        F.max(F.when(day.isNotNull() & F.lit(rules.use_access_dates), F.col("end_date"))).alias("end_date"),
+        *(F.max(column).alias(name) for name, column in access_dates.items()),
         F.bool_or(billing.has_class(PaymentClass.PAID)).alias("any_paid"),
-        F.bool_or(billing.has_type(OrderType.TRIAL)).alias("any_trial"),
+        F.bool_or(trial).alias("any_trial"),
         F.max(F.struct("subscribed_time", "order_identifier", "plan_segment", "user_id")).alias("latest"),
     )
     in_order = Window.partitionBy("subscription_id", *by).orderBy(day)
@@ -57,8 +61,7 @@ def spells_from_ledger(clean: DataFrame, rules: Rules, by: Sequence[str] = ()) -
         "latest.plan_segment",
         day.alias("active_from"),
         F.lead(day).over(in_order).alias("next_order_date"),
-        F.max("paid_till").over(so_far).alias("paid_till"),
-        F.max("end_date").over(so_far).alias("end_date"),
+        *(F.max(name).over(so_far).alias(name) for name in access_dates),
         F.max("any_paid").over(ever).alias("ever_paid"),
         F.min(F.when(F.col("any_paid"), day)).over(ever).alias("first_paid_date"),
         F.max("any_trial").over(ever).alias("has_trial"),
@@ -68,6 +71,7 @@ def spells_from_ledger(clean: DataFrame, rules: Rules, by: Sequence[str] = ()) -
         known.withColumn("access_end", billing.access_end())
         .where(F.col("active_from") < F.col("access_end"))
         .withColumn("active_to", F.least("access_end", "next_order_date"))
+        .withColumn("trial_access_end", billing.access_end("trial_paid_till", "trial_end_date"))
         .drop("next_order_date")
     )
 
@@ -84,7 +88,9 @@ def at_month_starts(spells: DataFrame, first: date, last: date, name: str = "mon
     return spells.withColumn(name, F.explode(months)).withColumn(name, month_from_index(F.col(name)))
 
 
-def _paid_till(rules: Rules) -> Column:
+def _access_dates(rules: Rules) -> dict[str, Column]:
+    """An order's own dates or, if those are to be ignored, endless access for one marked Active."""
     if rules.use_access_dates:
-        return F.col("paid_till")
-    return F.when(F.col("curr_status") == Status.ACTIVE, day_literal(date.max))
+        return {"paid_till": F.col("paid_till"), "end_date": F.col("end_date")}
+    endless = F.when(F.col("curr_status") == Status.ACTIVE, day_literal(date.max))
+    return {"paid_till": endless, "end_date": endless}

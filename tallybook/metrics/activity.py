@@ -70,8 +70,10 @@ def active_by_plan(books: Books) -> DataFrame:
     """Active subscriptions at each of the year's month starts, by current segment, with unpaid trials apart."""
     months = month_starts(date(books.calendar.yesterday.year, 1, 1), books.calendar.month_start)
     every_month = constant_table(books.spark, each_record(({"month_start": m} for m in months), "month_start: date"))
-    active = at_month_starts(books.spells, months[0], months[-1]).select(
-        "month_start", plan_bucket("current_segment", F.col("month_start")).alias("bucket")
+    active = (
+        at_month_starts(books.spells, months[0], months[-1])
+        .withColumn("bucket", plan_bucket("current_segment", F.col("month_start")))
+        .where((F.col("bucket") != TRIALS_BUCKET) | (F.col("trial_access_end") >= F.col("month_start")))
     )
     buckets = (FREE_SEGMENT, TRIALS_BUCKET, *books.rules.paid_segments)
     return (

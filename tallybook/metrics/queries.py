@@ -179,6 +179,21 @@ def free_conversion(spark: SparkSession, data_dir: str, today: date = DEFAULT_RE
     return free_plan.free_conversion(open_books(spark, data_dir, today))
 
 
+def saved_ledger_active_by_plan(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The saved ledger's month-start actives by latest segment, with lapses showing and trials apart."""
+    return activity.active_by_plan(open_saved_books(spark, data_dir, today))
+
+
+def saved_ledger_segment_churn(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Churn per segment in the saved ledger, where a subscription that changed plan counts under each."""
+    return churn.segment_churn(open_saved_books(spark, data_dir, today))
+
+
+def saved_ledger_free_conversion(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Free-plan conversion in the saved ledger, where a subscription's earlier free orders stay visible."""
+    return free_plan.free_conversion(open_saved_books(spark, data_dir, today))
+
+
 def approx_rolling_users(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Estimated distinct ordering users of the last 30 days, for every day of history."""
     return users.rolling_users(open_books(spark, data_dir, today))

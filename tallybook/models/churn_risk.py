@@ -61,6 +61,7 @@ def _examples(books: Books, cutoffs: Sequence[date], horizon_days: int) -> DataF
             F.count("*").alias("payments"),
             F.max("subscribed_date").alias("last_paid"),
             F.bool_or(F.col("discount") > 0).alias("discounted"),
+            # One number instead of a struct, which would turn this into a sorting aggregate.
             F.max(F.unix_date("subscribed_date") * 10 + F.col("device")).alias("last_day_and_device"),
         )
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 BROADCAST_LIMIT_SETTING = "spark.tallybook.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # A key is hot from about 10,000 rows. Keys beyond the 1,000 largest hold under 0.1% of the rows each.
 SAMPLE_FRACTION = 0.001
@@ -30,12 +30,12 @@ _SALT = "_salt"
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of ``key``, estimated from a sample of that one column.
+    """The most frequent values of ``key``, null included, estimated from a sample of that one column.
 
     The list only decides where rows are joined, never which rows come out.
     """
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col(key).isNotNull() & (F.col("count") >= MIN_SAMPLED_ROWS))
+    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
     return [row[key] for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
@@ -70,7 +70,8 @@ def salted_join(
     if not hot_keys:
         return rows.join(table, list(on), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(on[0]).isin(*hot_keys), SALTS_PER_PARTITION * partitions).otherwise(1)
+    key = F.col(on[0])
+    salts = F.when(key.isNull() | key.isin(*hot_keys), SALTS_PER_PARTITION * partitions).otherwise(1)
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)

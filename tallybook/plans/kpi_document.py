@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.numbers import FIGURE
+from tallybook.ledger.books import SourceBooks
+from tallybook.ledger.totals import CLASS_COUNTS, TYPE_COUNTS
 from tallybook.metrics import activity, breakdowns, churn, figures, flows, free_plan, trials, volume
 from tallybook.plans.parallel import in_parallel
+from tallybook.plans.stores import staged
 from tallybook.reports.metadata import report_metadata
 from tallybook.storage.formats import finite
 from tallybook.storage.paths import StoragePath
+from tallybook.storage.tables import VersionedFolder
 
 FILE_NAME = "kpis.json"
 
@@ -36,7 +40,7 @@ KPI_TABLES = {
 # Groups of the document and their metrics: by period, of the report date alone, and by segment and period.
 PERIOD_GROUPS = {
     "subscription_counts": volume.COUNT_COLUMNS,
-    "type_counts": (*flows.TYPE_COUNTS, *flows.CLASS_COUNTS),
+    "type_counts": (*TYPE_COUNTS, *CLASS_COUNTS),
     "net_revenue": flows.REVENUE_COLUMNS,
     "cancellations": flows.CANCELLATION_COLUMNS,
     "paid_churn": churn.CHURN_COLUMNS,
@@ -50,6 +54,14 @@ PRESENT_GROUPS = {
 }
 
 
+def replace_kpi_document(books: SourceBooks, output_dir: str) -> str:
+    """Compute all KPIs, publish the document in place of the earlier one, and return its folder."""
+    export = VersionedFolder(books.spark, f"{output_dir}/kpi_json_export")
+    with staged(books) as stored, export.new_version() as folder:
+        write_kpi_document(books.spark, lambda name: KPI_TABLES[name](stored), folder)
+    return folder
+
+
 def write_kpi_document(spark: SparkSession, table: Callable[[str], DataFrame], folder: str) -> None:
     """Write ``kpis.json`` in ``folder``. ``table`` computes or reads each of ``KPI_TABLES`` by name."""
     collected = in_parallel(spark, lambda name: finite(table(name)).collect(), KPI_TABLES)

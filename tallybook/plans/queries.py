@@ -9,16 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.ledger.books import open_books, open_saved_books
-from tallybook.ledger.profiles import ADDRESS_COLUMNS, user_profiles
-from tallybook.periods import DAY, DEFAULT_REPORT_DATE, month_start
+from tallybook.ledger.books import LedgerBooks, open_books, open_saved_books
+from tallybook.ledger.queries import order_ledger
+from tallybook.metrics.figures import overall_figures
+from tallybook.periods import DAY, DEFAULT_REPORT_DATE, Calendar, month_start
 from tallybook.plans import daily_refresh as job
 from tallybook.plans import exports, stores
-from tallybook.plans.kpi_document import KPI_TABLES, read_period_kpis, write_kpi_document
+from tallybook.plans.kpi_document import read_period_kpis, replace_kpi_document
 from tallybook.plans.order_store import LabelledOrderStore, OrderStore
+from tallybook.reports.executive import headline_kpis
 from tallybook.sources.extract import Extract
 from tallybook.storage.scratch import new_work_folder
-from tallybook.storage.tables import VersionedFolder
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -61,27 +62,27 @@ def saved_ledger_kpis(spark: SparkSession, data_dir: str, today: date = DEFAULT_
     return stores.store_main_kpis(open_saved_books(spark, data_dir, today), new_work_folder(spark, "kpis")).read()
 
 
+def stored_ledger_headlines(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Store the ledger, then rebuild the headline values from it alone, as when the database is unreachable."""
+    stored = stores.store_ledger(order_ledger(spark, data_dir, today), new_work_folder(spark, "ledger"))
+    return headline_kpis(overall_figures(LedgerBooks(stored.read(), Calendar(today))))
+
+
 def raw_csv_export(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Export the ledger up to yesterday as CSV, without personal columns."""
-    books = open_books(spark, data_dir, today)
-    ledger = books.ledger_with_profiles(user_profiles(Extract(spark, data_dir), ADDRESS_COLUMNS))
-    with VersionedFolder(spark, new_work_folder(spark, "raw-export")).new_version() as folder:
-        exports.write_raw_export(ledger, books.calendar, folder)
-    return exports.read_raw_export(spark, folder)
+    books, extract = open_books(spark, data_dir, today), Extract(spark, data_dir)
+    return exports.read_raw_export(spark, exports.replace_raw_export(books, extract, new_work_folder(spark, "exports")))
 
 
 def drilldown_export(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Export the lists behind the dashboard's counts as JSON and CSV."""
-    with VersionedFolder(spark, new_work_folder(spark, "drilldowns")).new_version() as folder:
-        exports.write_drilldowns(open_books(spark, data_dir, today), folder)
+    folder = exports.replace_drilldowns(open_books(spark, data_dir, today), new_work_folder(spark, "exports"))
     return exports.read_drilldowns(spark, folder)
 
 
 def kpi_json_export(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Publish all KPIs as one JSON document."""
-    export = VersionedFolder(spark, new_work_folder(spark, "kpi-document"))
-    with stores.staged(open_books(spark, data_dir, today)) as books, export.new_version() as folder:
-        write_kpi_document(spark, lambda name: KPI_TABLES[name](books), folder)
+    folder = replace_kpi_document(open_books(spark, data_dir, today), new_work_folder(spark, "exports"))
     return read_period_kpis(spark, folder)
 
 

@@ -55,6 +55,13 @@ class Publisher:
         manifest = json.loads((self.folder / _run_name(number) / _MANIFEST).read_text())
         return {name: str(self.folder / relative) for name, relative in manifest.items()}
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier runs that hold no current output, for the retention policy of the storage."""
+        in_use = {path.rpartition("/")[0] for path in self.current().values()}
+        published = _run_name(_highest_number(self.folder / _PUBLISHED))
+        earlier = (str(self.folder / name) for name in self.folder.names() if _run_name(0) < name < published)
+        return [folder for folder in earlier if folder not in in_use]
+
     @contextmanager
     def run(self, fingerprint: str) -> Iterator[Run]:
         """Hold the folder for one run, and publish its outputs if the block succeeds.

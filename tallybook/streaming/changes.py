@@ -13,12 +13,12 @@ from tallybook.ledger.orders import ledger_columns
 from tallybook.ledger.totals import DAY_COLUMNS, TYPE_COUNTS, daily_totals
 from tallybook.metrics.flows import REVENUE_COLUMNS, flow_measures
 from tallybook.operators.periodic import per_period
-from tallybook.operators.reshape import union_all
 from tallybook.plans.order_store import OrderStore
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.schemas import ORDER_CHANGES
 from tallybook.storage.scratch import materialize, temporary_folder
 from tallybook.storage.tables import Table
+from tallybook.streaming.increments import add_to_totals, first_arrivals
 from tallybook.streaming.job import StreamJob
 
 _HOURLY_FIELDS = (
@@ -74,19 +74,18 @@ class PeriodKpiStream(OrderUpsertStream):
             pending = materialize(self._orders.pending(batch), scratch / "pending")
             if not self._totals.has(tag):
                 delta = ledger_delta(self._books.with_orders(self._orders.read()), pending, scratch)
-                self._totals.replace(self._restated_totals(delta), tag=tag)
+                add_to_totals(self._totals, self._signed_totals(delta), DAY_COLUMNS, tag)
             self._orders.table.upsert(pending)
         self._kpis.replace(self._current_kpis())
 
     def result(self) -> DataFrame:
         return self._kpis.read()
 
-    def _restated_totals(self, delta: DataFrame) -> DataFrame:
+    def _signed_totals(self, delta: DataFrame) -> DataFrame:
         rules = self._books.rules
         scoped = delta.withColumns(ledger_columns(self._books.calendar, rules)).where(billing.is_in_scope(rules))
-        entries = union_all([self._totals.read().withColumn("sign", F.lit(1)), daily_totals(scoped, rules, ["sign"])])
         amounts = (name for name in self._totals.schema.names if name not in DAY_COLUMNS)
-        return entries.groupBy(*DAY_COLUMNS).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in amounts))
+        return daily_totals(scoped, rules, ["sign"]).withColumns({name: F.expr(f"sign * {name}") for name in amounts})
 
     def _current_kpis(self) -> DataFrame:
         flows = per_period(self._totals.read(), self._books.calendar, flow_measures())
@@ -94,14 +93,10 @@ class PeriodKpiStream(OrderUpsertStream):
 
 
 class HourlyChangeStream(StreamJob):
-    """Changes per UTC hour, to show spikes in new, failed and cancelled orders.
-
-    A repeat may come at any distance, so every change id stays in the state store. On a large feed,
-    run with the RocksDB state store, which keeps that state on disk.
-    """
+    """Changes per UTC hour, each counted once, to show spikes in new, failed and cancelled orders."""
 
     input_schema = ORDER_CHANGES
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, output_dir)
@@ -111,22 +106,22 @@ class HourlyChangeStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # ``date_trunc`` would pass through the session's time zone.
         hour = F.to_date("change_ts").cast("timestamp_ntz") + F.hour("change_ts").cast("interval hour")
-        deleted = F.col("change_type") == "delete"
-        return (
-            stream.select("change_id", "change_type", "order_status", hour.alias("hour_start"))
-            .dropDuplicates(["change_id"])
-            .groupBy("hour_start")
-            .agg(
-                F.count("*").alias("changes"),
-                F.count_if(F.col("change_type") == "insert").alias("inserts"),
-                F.count_if(deleted).alias("deletes"),
-                F.count_if(~deleted & (F.col("order_status") == "Failed")).alias("failures"),
-                F.count_if(~deleted & billing.is_cancelled(self._rules)).alias("cancellations"),
-            )
-        )
+        return first_arrivals(stream.select("change_id", "change_type", "order_status", hour.alias("hour_start")))
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        self._table.replace(batch)
+        if self._table.has(tag):
+            # A replayed batch is already counted, but computing it is what advances the stream's state.
+            batch.count()
+            return
+        deleted = F.col("change_type") == "delete"
+        counts = batch.groupBy("hour_start").agg(
+            F.count("*").alias("changes"),
+            F.count_if(F.col("change_type") == "insert").alias("inserts"),
+            F.count_if(deleted).alias("deletes"),
+            F.count_if(~deleted & (F.col("order_status") == "Failed")).alias("failures"),
+            F.count_if(~deleted & billing.is_cancelled(self._rules)).alias("cancellations"),
+        )
+        add_to_totals(self._table, counts, ["hour_start"], tag)
 
     def result(self) -> DataFrame:
         return self._table.read()

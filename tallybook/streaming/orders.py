@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions import billing
-from tallybook.functions.numbers import sum_counts, sum_money
+from tallybook.functions.numbers import cents
 from tallybook.ledger.books import SourceBooks
 from tallybook.ledger.totals import cash_movements, daily_totals
-from tallybook.operators.reshape import union_all
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.schemas import BILLING_ORDERS
 from tallybook.storage.tables import DELETED, KeyedTable, Table
+from tallybook.streaming.increments import add_to_totals
 from tallybook.streaming.job import StreamJob
 
 _DAILY_FIELDS = (
@@ -42,21 +42,12 @@ class DailyRevenueStream(StreamJob):
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         if self._table.has(tag):
             return
-        rules = self._books.rules
-        tracked = self._books.with_orders(batch).orders.where(billing.is_tracked(rules))
-        arrived = cash_movements(daily_totals(tracked, rules, ["plan_segment"]), "plan_segment")
-        cash, refunds = sum_money("cash"), sum_money("refunds")
-        totals = (
-            union_all([self._table.read(), arrived])
-            .groupBy("day", "plan_segment")
-            .agg(
-                sum_counts("total_transactions").alias("total_transactions"),
-                cash.alias("cash"),
-                refunds.alias("refunds"),
-                (cash - refunds).alias("net_cash"),
-            )
-        )
-        self._table.replace(totals, tag=tag)
+        books, rules = self._books, self._books.rules
+        arrived = SourceBooks(books.source_plans, books.source_subscriptions, batch, books.calendar, rules).orders
+        totals = daily_totals(arrived.where(billing.is_tracked(rules)), rules, ["plan_segment"])
+        net_cash = cents(F.col("cash")) - cents(F.col("refunds"))
+        increments = cash_movements(totals, "plan_segment").withColumn("net_cash", net_cash)
+        add_to_totals(self._table, increments, ["day", "plan_segment"], tag)
 
     def result(self) -> DataFrame:
         return self._table.read()

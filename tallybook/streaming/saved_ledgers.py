@@ -13,6 +13,7 @@ from tallybook.sources.saved_ledger import CONFORMED_SCHEMA, conform_ledger
 from tallybook.sources.schemas import SAVED_LEDGER
 from tallybook.storage.scratch import materialize, temporary_folder
 from tallybook.storage.tables import Table
+from tallybook.streaming.increments import first_arrivals
 from tallybook.streaming.job import StreamJob
 
 ACCEPTED = "accepted"
@@ -26,6 +27,7 @@ class SavedLedgerStream(StreamJob):
     """
 
     input_schema = SAVED_LEDGER
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
@@ -39,7 +41,7 @@ class SavedLedgerStream(StreamJob):
             .when(parse_day(F.col("subscribed_date")).isNull(), "bad_date")
             .otherwise(ACCEPTED)
         )
-        return stream.dropDuplicates().withColumn("outcome", outcome)
+        return first_arrivals(stream).withColumn("outcome", outcome)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         """The batch is computed exactly once, even on a replay, because that is what advances the state."""

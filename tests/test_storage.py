@@ -127,3 +127,4 @@ def test_finished_outputs_are_kept_only_for_the_same_inputs(spark, tmp_path, inp
     with publisher.run(inputs) as run:
         run.output("report", write_marker)
     assert publisher.current() == {"report": f"{tmp_path}/run-{written_by:08d}/report"}
+    assert publisher.superseded() == ([] if written_by == 1 else [f"{tmp_path}/run-00000001"])
