@@ -44,8 +44,10 @@ def user_rule_violations(books: Books) -> DataFrame:
         F.min(F.when(has_access, own_id)).alias("first_with_access"),
     )
     earlier_days = Window.partitionBy("user_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumns(
-        {"earlier_end": F.max("last_end").over(earlier_days), "earlier_trials": F.count("first_trial").over(earlier_days)}
+    days = days.select(
+        "*",
+        F.max("last_end").over(earlier_days).alias("earlier_end"),
+        F.count("first_trial").over(earlier_days).alias("earlier_trials"),
     )
     joined = books.joins.by_user(subscriptions, days, also_on=["start_date"])
     repeat_trial = F.col("has_trial") & ((F.col("earlier_trials") > 0) | (F.col("first_trial") < own_id))
@@ -89,7 +91,9 @@ def linked_accounts(books: Books, accounts: DataFrame, contacts: DataFrame, paym
         .join(trial_counts, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
     )
-    totals = members.groupBy("group_id").agg(F.count("*").alias("group_size"), sum_counts("trials").alias("group_trials"))
+    totals = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), sum_counts("trials").alias("group_trials")
+    )
     joined = lookup(members, totals, "group_id", spread_by=["user_id"], max_table_rows=user_count)
     return joined.select("user_id", "group_id", "group_size", "group_trials")
 

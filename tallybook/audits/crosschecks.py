@@ -12,8 +12,8 @@ from tallybook.ledger.books import Books, SourceBooks
 from tallybook.metrics.activity import active_snapshots
 from tallybook.metrics.churn import renewal_states
 from tallybook.metrics.figures import overall_figures
-from tallybook.operators.constants import constant_table, each_label, each_record
-from tallybook.operators.reshape import each_row, melt, spread, tag_matches, union_all
+from tallybook.operators.constants import constant_table, each_date, each_label
+from tallybook.operators.reshape import melt, spread, tag_matches, union_all
 from tallybook.periods import month_starts
 from tallybook.rules import FREE_SEGMENT, OrderType, PaymentClass, Status
 
@@ -57,7 +57,8 @@ def snapshot_bases(books: Books) -> DataFrame:
         .groupBy("snapshot_date", "plan_segment")
         .agg(F.count("*").alias("subs"), F.count_distinct(F.when(is_free, F.col("user_id"))).alias("users"))
     )
-    populations = {"paid": ~is_free, "free_users": is_free, **{name: F.col("plan_segment") == name for name in segments}}
+    by_segment = {name: F.col("plan_segment") == name for name in segments}
+    populations = {"paid": ~is_free, "free_users": is_free, **by_segment}
     size = F.when(F.col("population") == "free_users", F.col("users")).otherwise(F.col("subs"))
     renewing = (
         books.clean.where(billing.has_type(OrderType.RENEWAL))
@@ -65,8 +66,8 @@ def snapshot_bases(books: Books) -> DataFrame:
         .groupBy(month_of("subscribed_date").alias("snapshot_date"))
         .agg(F.count_distinct("subscription_id").alias("renewing"), F.lit("paid").alias("population"))
     )
-    months = ({"snapshot_date": month} for month in month_starts(calendar.year_start, calendar.today))
-    grid = constant_table(books.spark, each_label("population", populations), each_record(months, "snapshot_date: date"))
+    months = each_date("snapshot_date", month_starts(calendar.year_start, calendar.today))
+    grid = constant_table(books.spark, each_label("population", populations), months)
     bases = (
         union_all([tag_matches(per_segment, "population", populations), renewing, grid])
         .groupBy("population", "snapshot_date")

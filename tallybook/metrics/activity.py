@@ -16,7 +16,7 @@ from tallybook.functions.text import column_name
 from tallybook.ledger.books import Books, SourceBooks
 from tallybook.ledger.orders import first_order_times
 from tallybook.ledger.spells import at_month_starts
-from tallybook.operators.constants import constant_table, each_label, each_record
+from tallybook.operators.constants import constant_table, each_date, each_label, each_record
 from tallybook.operators.periodic import Measures
 from tallybook.operators.reshape import each_row, named
 from tallybook.periods import DAY, Calendar, month_name, month_start, month_starts
@@ -69,7 +69,7 @@ def active_at_month_ends(books: Books) -> DataFrame:
 def active_by_plan(books: Books) -> DataFrame:
     """Active subscriptions at each of the year's month starts, by current segment, with unpaid trials apart."""
     months = month_starts(date(books.calendar.yesterday.year, 1, 1), books.calendar.month_start)
-    every_month = constant_table(books.spark, each_record(({"month_start": m} for m in months), "month_start: date"))
+    every_month = constant_table(books.spark, each_date("month_start", months))
     active = (
         at_month_starts(books.spells, months[0], months[-1])
         .withColumn("bucket", plan_bucket("current_segment", F.col("month_start")))

@@ -5,7 +5,7 @@ WITH histories AS (
         subscription_id,
         bool_or(subscription_type = 'Trial') AS had_trial,
         min(subscribed_date) FILTER (trial_check = 'PAID') AS first_paid,
-        first(plan_segment ORDER BY subscribed_date DESC NULLS LAST, order_identifier DESC NULLS LAST, plan_segment DESC)
+        last(plan_segment ORDER BY subscribed_date NULLS FIRST, order_identifier NULLS FIRST, plan_segment)
             AS latest_segment
     FROM saved_clean_rows
     GROUP BY subscription_id

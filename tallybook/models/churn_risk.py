@@ -12,7 +12,7 @@ from tallybook.functions import billing, devices
 from tallybook.functions.dates import day_literal
 from tallybook.ledger.books import Books
 from tallybook.models import propensity
-from tallybook.operators.constants import each_record
+from tallybook.operators.constants import each_date
 from tallybook.operators.reshape import position_in
 from tallybook.periods import DAY
 from tallybook.rules import PaymentClass
@@ -54,7 +54,7 @@ def _examples(books: Books, cutoffs: Sequence[date], horizon_days: int) -> DataF
         billing.access_end().alias("access_end"),
     )
     histories = (
-        payments.select("*", each_record(({"cutoff": day} for day in cutoffs), "cutoff: date"))
+        payments.select("*", each_date("cutoff", cutoffs))
         .where("subscribed_date < cutoff AND cutoff <= access_end")
         .groupBy("subscription_id", "cutoff", "user_id", "plan_segment", "cycle_days", "access_end")
         .agg(

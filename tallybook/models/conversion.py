@@ -18,9 +18,7 @@ FEATURES = ("plan_segment", "trial_device", "has_phone", "has_address")
 
 def score_trials(books: Books, contacts: DataFrame, address_links: DataFrame, since: date) -> DataFrame:
     """Each trial begun on or after ``since``, scored by a model of the trials begun before, and its outcome so far."""
-    rows = trials(books).select(
-        "subscription_id", "user_id", "trial_start", "plan_segment", "trial_device", F.col("ever_paid").alias("converted")
-    )
+    rows = trials(books).withColumnRenamed("ever_paid", "converted")
     examples = propensity.with_reachability(books, rows, contacts, address_links)
     is_recent = F.col("trial_start") >= day_literal(since)
     scored = propensity.score(examples.where(~is_recent), examples.where(is_recent), FEATURES, "converted")

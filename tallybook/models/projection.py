@@ -23,13 +23,15 @@ def subscriber_projection(books: Books, months_ahead: int = 12, months_observed:
     states = (*books.rules.segments, INACTIVE_STATE)
     numbers = range(1, len(states) + 1)
     pairs = ({"origin": origin, "target": target} for origin in numbers for target in numbers)
+    every_pair = constant_table(books.spark, each_record(pairs, "origin: int, target: int"))
     counts = (
-        union_all([_steps(books, months_observed), constant_table(books.spark, each_record(pairs, "origin: int, target: int"))])
+        union_all([_steps(books, months_observed), every_pair])
         .groupBy("origin", "target")
         .agg(F.count_if("observed").alias("moves"), F.count_if(~F.col("observed")).alias("members"))
     )
     stays = F.col("origin") == F.col("target")
     share = F.coalesce(F.try_divide("moves", F.sum("moves").over(Window.partitionBy("origin"))), stays.cast("double"))
+    # One row per pair of states is left, so the whole chain fits in a single row.
     chain = counts.withColumn("share", share).agg(
         F.sort_array(F.collect_list(F.struct("origin", "target", "share"))).alias("matrix"),
         F.sort_array(F.collect_list(F.when(stays, F.struct("origin", "members"))))["members"].alias("start"),
@@ -38,7 +40,8 @@ def subscriber_projection(books: Books, months_ahead: int = 12, months_observed:
     def next_month(expected: Column, _: Column) -> Column:
         def arrivals(state: Column) -> Column:
             into = F.filter("matrix", lambda cell: cell["target"] == state)
-            return F.aggregate(into, F.lit(0.0), lambda total, cell: total + cell["share"] * F.get(expected, cell["origin"] - 1))
+            moved = F.transform(into, lambda cell: cell["share"] * F.get(expected, cell["origin"] - 1))
+            return F.aggregate(moved, F.lit(0.0), lambda total, part: total + part)
 
         return F.transform(F.lit(list(numbers)), arrivals)
 
@@ -68,9 +71,10 @@ def _steps(books: Books, months_observed: int) -> DataFrame:
         return F.min(F.when(begun, F.when(F.col("last") >= month, F.col("state")).otherwise(len(segments) + 1)))
 
     months = range(latest - months_observed, latest + 1)
-    timelines = covered.groupBy("subscription_id").agg(*(state_at(month).alias(f"at_{month}") for month in months))
+    timelines = covered.groupBy("subscription_id").agg(F.array(*map(state_at, months)).alias("states"))
+    states = F.col("states")
     steps = each_row(
-        {"origin": F.col(f"at_{month}"), "target": F.col(f"at_{min(month + 1, latest)}"), "observed": F.lit(month < latest)}
-        for month in months
+        {"origin": states[step], "target": states[min(step + 1, months_observed)], "observed": F.lit(month < latest)}
+        for step, month in enumerate(months)
     )
     return timelines.select(steps).where(F.col("origin").isNotNull())

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def each_label(name: str, labels: Iterable[str]) -> Column:
     return each_record(({name: label} for label in labels), f"{name}: string")
 
 
+def each_date(name: str, days: Iterable[date]) -> Column:
+    """A generator of one row per day, in a date column called ``name``."""
+    return each_record(({name: day} for day in days), f"{name}: date")
+
+
 def constant_table(spark: SparkSession, *generators: Column) -> DataFrame:
     """The rows of a generator, or of every combination of several. With none, one row without columns."""
     table = spark.range(1, numPartitions=1).select()

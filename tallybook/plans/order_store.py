@@ -84,8 +84,8 @@ class LabelledOrderStore:
     def _differences(self, pending: DataFrame, scratch: StoragePath) -> DataFrame:
         """The rows to store, each with its old labels. An order that is not in the ledger is stored as deleted."""
         books = self._books.with_orders(self.orders.read().drop(*_LABELS))
-        labelled = ledger_delta(books, pending, scratch).select("sign", *books.source_orders.columns, *labels(books.rules))
-        delta = materialize(labelled, scratch / "delta")
+        columns = ("sign", *books.source_orders.columns, *labels(books.rules))
+        delta = materialize(ledger_delta(books, pending, scratch).select(*columns), scratch / "delta")
         new = delta.where("sign > 0")
         old = delta.where("sign < 0").select("order_identifier", "subscription_id", *_LABELS)
         old = old.toDF("order_identifier", "old_subscription_id", "old_type", "old_scope")

@@ -5,5 +5,7 @@ FROM active_subscribers
 UNION ALL
 SELECT 'open_trials', t.open_trials FROM open_trials t
 UNION ALL
-SELECT unnest(['active_at_start', 'churned', 'renewed', 'waiting']), unnest([active_at_start, churned, renewed, waiting])
+SELECT
+    unnest(['active_at_start', 'churned', 'renewed', 'waiting']),
+    unnest([active_at_start, churned, renewed, waiting])
 FROM renewal_state

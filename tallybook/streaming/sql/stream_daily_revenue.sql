@@ -7,7 +7,9 @@ SELECT
     sum(refunded)::DECIMAL(18, 2) AS refunds,
     sum(paid - refunded)::DECIMAL(18, 2) AS net_cash
 FROM (
-    SELECT subscribed_date AS day, plan_segment, 1 AS orders, if(trial_check = 'PAID', total_amt, 0) AS paid, 0 AS refunded
+    SELECT
+        subscribed_date AS day, plan_segment,
+        1 AS orders, if(trial_check = 'PAID', total_amt, 0) AS paid, 0 AS refunded
     FROM ledger_rows
     WHERE order_status IN ('Confirmed', 'Completed')
     UNION ALL

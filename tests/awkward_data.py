@@ -33,6 +33,7 @@ NOTES = [
     *("", " padded ", 'a "quoted", note', "back\\slash\\", '\\"', "two\nlines", "return\r\nand\rfeed"),
     *("#hash", "返金 🙁", "null"),
 ]
+CLIENTS = [None, "iPhone", "iPhone App", "my iPad Air", "Android", "Android App", "iphone"]
 USERS = 60
 SUBSCRIPTIONS = 400
 
@@ -108,7 +109,7 @@ def _order(rng: random.Random, identifier: str) -> dict:
         "refund_reason": rng.choice(["the LaTESt version", "test"] if marked else [None, *NOTES]),
         "refund_ref": rng.choice([None, "r-1"]),
         "payment_ref": rng.choice([None, "", "p-1"]),
-        "client_platform": rng.choice([None, "iPhone", "iPhone App", "my iPad Air", "Android", "Android App", "iphone"]),
+        "client_platform": rng.choice(CLIENTS),
         "client_browser": rng.choice([None, "", "App", "App", "app", "Safari"]),
     }
 
@@ -159,7 +160,8 @@ def _user_tables(rng: random.Random) -> dict[str, list[dict]]:
         return _with_repeats(rng, [make_row(rng.randrange(USERS)) for _ in range(70)])
 
     def shared_value() -> str:
-        return rng.choice(["", " ", *(f"{rng.randrange(9)}{rng.choice(['', ' '])}{rng.randrange(9)}" for _ in range(8))])
+        numbers = [f"{rng.randrange(9)}{rng.choice(['', ' '])}{rng.randrange(9)}" for _ in range(8)]
+        return rng.choice(["", " ", *numbers])
 
     return {
         "user_accounts": [{"user_id": user, "email_id": f" U{user}@example.com"} for user in range(USERS) if user % 9],

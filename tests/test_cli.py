@@ -1,7 +1,8 @@
 import pytest
 
 from tallybook import catalog, cli
-from tallybook.plans import stores
+from tallybook.plans import exports, stores
+from tallybook.plans.order_store import OrderStore
 from tallybook.storage.tables import VersionedFolder
 from tests.support import assert_matches_definition
 
@@ -30,12 +31,31 @@ def test_a_command_writes_its_table(spark, small_extract, tmp_path, arguments, t
 
 def test_snapshots_are_written_and_cleared(spark, worked_extract, tmp_path):
     table = stores.snapshot_table(spark, str(tmp_path))
-    assert cli.main(["snapshots", "--data", worked_extract, "--output", str(tmp_path), "--report-date", "2026-06-18"]) == 0
+    output = ["--output", str(tmp_path)]
+    assert cli.main(["snapshots", "--data", worked_extract, "--report-date", "2026-06-18", *output]) == 0
     assert not table.read().isEmpty()
-    assert cli.main(["clear-snapshots", "--output", str(tmp_path)]) == 0
+    assert cli.main(["clear-snapshots", *output]) == 0
     assert table.read().isEmpty()
 
 
+def test_an_export_replaces_the_earlier_one(spark, worked_extract, awkward_extract, tmp_path, capsys):
+    for data_dir in (worked_extract, awkward_extract):
+        arguments = ["--data", data_dir, "--output", str(tmp_path), "--report-date", "2026-06-18"]
+        assert cli.main(["export", "raw", *arguments]) == 0
+    earlier, current = capsys.readouterr().out.split()
+    assert VersionedFolder(spark, str(tmp_path / "raw_csv_export")).current() == [current]
+    assert_matches_definition(exports.read_raw_export(spark, current), "raw_csv_export", awkward_extract)
+
+    assert cli.main(["superseded", "--output", str(tmp_path / "raw_csv_export")]) == 0
+    assert capsys.readouterr().out.split() == [earlier]
+
+
+def test_changes_can_be_merged_twice(spark, small_extract, tmp_path):
+    for _ in range(2):
+        assert cli.main(["merge-changes", "--data", small_extract, "--output", str(tmp_path)]) == 0
+    assert_matches_definition(OrderStore(spark, str(tmp_path / "orders")).read(), "order_changes_merge", small_extract)
+
+
 def test_a_stream_that_needs_the_sources_says_so(spark, tmp_path, caplog):
     assert cli.main(["stream", "period-kpis", "--landing", str(tmp_path), "--output", str(tmp_path)]) == 2
     assert "--data" in caplog.text

@@ -1,6 +1,7 @@
 """The order and the files in which rows reach people."""
 
 import csv
+from operator import itemgetter
 
 import pytest
 
@@ -28,7 +29,7 @@ def test_rosters_come_in_working_order(spark, data_root, name, column, newest_fi
 
 
 @pytest.mark.parametrize("include_personal", [False, True])
-def test_the_raw_export_runs_from_newest_to_oldest(spark, awkward_extract, tmp_path, session_settings, include_personal):
+def test_the_raw_export_is_newest_first(spark, awkward_extract, tmp_path, session_settings, include_personal):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     calendar = open_books(spark, awkward_extract).calendar
     exports.write_raw_export(order_ledger(spark, awkward_extract), calendar, str(tmp_path / "raw"), include_personal)
@@ -39,7 +40,7 @@ def test_the_raw_export_runs_from_newest_to_oldest(spark, awkward_extract, tmp_p
             records += csv.DictReader(file)
     assert list(records[0]) == [name for name in LEDGER.names if include_personal or name not in PERSONAL_COLUMNS]
     by_id = sorted(records, key=lambda record: (int(record["subscription_id"]), record["order_identifier"]))
-    assert records == sorted(by_id, key=lambda record: record["subscribed_date"] + record["subscribed_time"], reverse=True)
+    assert records == sorted(by_id, key=itemgetter("subscribed_date", "subscribed_time"), reverse=True)
 
 
 def test_both_drilldown_formats_hold_the_same_lists(spark, awkward_extract, tmp_path):

@@ -33,7 +33,8 @@ def defined_records(name: str, data_dir: str) -> list[dict]:
 
 def assert_predicts(outcomes: list[tuple[bool, float]], min_auc: float, max_bias: float) -> None:
     negatives = sorted(score for happened, score in outcomes if not happened)
-    ranks = [(bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for happened, score in outcomes if happened]
+    positives = [score for happened, score in outcomes if happened]
+    ranks = [(bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for score in positives]
     assert fmean(ranks) / len(negatives) >= min_auc
     assert abs(fmean(score - happened for happened, score in outcomes)) <= max_bias
 
@@ -98,7 +99,8 @@ def test_every_candidate_is_scored_even_with_nothing_to_learn_from(spark, reques
 def test_the_forecast_beats_repeating_the_last_week(spark, real_extract):
     rows = models.cash_forecast(spark, real_extract).orderBy("day").collect()
     actual = dict(defined_result("daily_cash", real_extract)[1])
-    assert [row[:2] for row in rows] == [(day, actual.get(day, 0)) for day in (date(2026, 5, 21) + n * DAY for n in range(28))]
+    days = [date(2026, 5, 21) + n * DAY for n in range(28)]
+    assert [row[:2] for row in rows] == [(day, actual.get(day, 0)) for day in days]
 
     last_week = [actual[date(2026, 5, 14) + n * DAY] for n in range(7)]
     repeating_error = sum(abs(row.actual_cash - last_week[n % 7]) for n, row in enumerate(rows))
@@ -127,7 +129,7 @@ def tables_of(data_dir: str) -> dict[str, list[dict]]:
         (models.cash_forecast, "day", "forecast_cash", datetime(2026, 5, 21, 7)),
     ],
 )
-def test_orders_after_the_cutoff_do_not_move_predictions(spark, small_extract, tmp_path, model, key, prediction, cutoff):
+def test_later_orders_do_not_move_predictions(spark, small_extract, tmp_path, model, key, prediction, cutoff):
     tables = tables_of(small_extract)
     for placed in tables["billing_orders"]:
         if placed["order_ts"] >= cutoff:

@@ -10,7 +10,10 @@ from tallybook.operators.components import connected_components
 from tallybook.operators.sequences import value_changes
 from tests.support import assert_same_rows
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+KEEP_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def skewed_rows(spark, count: int):
@@ -85,6 +88,10 @@ def test_value_changes_are_found_across_chunk_cuts(spark, session_settings):
         (rng.choice([1, 1, rng.randrange(40)]), rng.choice([None, *range(300)]), rng.choice("aab")) for _ in range(2000)
     ]
     in_order = sorted(rows, key=lambda row: (row[0], -1 if row[1] is None else row[1], row[2]))
-    expected = [(one[0], one[2], other[2]) for one, other in pairwise(in_order) if one[0] == other[0] and one[2] != other[2]]
+    expected = [
+        (key, before, after)
+        for (key, _, before), (next_key, _, after) in pairwise(in_order)
+        if key == next_key and before != after
+    ]
     frame = spark.createDataFrame(rows, "key long, step long, value string")
     assert_same_rows(value_changes(frame, "key", ["step"], "value"), expected)

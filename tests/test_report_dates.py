@@ -24,8 +24,8 @@ def access_end(row) -> date:
 def base(period: Period, rows: list, members_on) -> int:
     days = [period.start]
     if period.averaged:
-        first = min((row.subscribed_date for row in rows), default=date.max) if period.name == "lifetime" else period.start
-        days = month_starts(first, period.end)
+        earliest = min((row.subscribed_date for row in rows), default=date.max)
+        days = month_starts(earliest if period.name == "lifetime" else period.start, period.end)
     return round(Fraction(sum(len(members_on(day)) for day in days), len(days))) if days else 0
 
 

@@ -48,7 +48,8 @@ def test_a_frozen_month_is_not_restated(spark, awkward_extract, worked_extract,
 
 def test_a_backfill_replaces_only_its_own_dates(spark, worked_extract, empty_extract, tmp_path):
     stores.backfill_kpis(open_books(spark, worked_extract), date(2026, 6, 12), str(tmp_path))
-    history = stores.backfill_kpis(open_books(spark, empty_extract, date(2026, 6, 15)), date(2026, 6, 14), str(tmp_path))
+    emptied = open_books(spark, empty_extract, date(2026, 6, 15))
+    history = stores.backfill_kpis(emptied, date(2026, 6, 14), str(tmp_path))
     bases = history.read().where("period = 'mtd'").select(F.day("report_date"), "churn_base")
     assert_same_rows(bases, [(12, 5), (13, 5), (14, 0), (15, 0), (16, 5), (17, 5), (18, 5)])
 

@@ -48,6 +48,8 @@ SUBSCRIPTIONS = [
     subscription(15, LITE_MONTHLY, None),  # open trial without an end
 ]
 
+REFUNDED_IN_JUNE = {"order_status": "Refund", "refund_amount": Decimal("9.99"), "refund_ts": utc("2026-06-02")}
+
 ORDERS = [
     order("1a", 1, "2026-05-01", "0", price="4.99"),
     order("1b", 1, "2026-05-08", "4.99"),
@@ -64,9 +66,7 @@ ORDERS = [
     order("10b", 10, "2026-06-05", "0"),
     order("11a", 11, "2026-06-03", "0", price="4.99"),
     order("11b", 11, "2026-06-10", "4.99"),
-    order(
-        "12a", 12, "2026-05-20", "9.99", order_status="Refund", refund_amount=Decimal("9.99"), refund_ts=utc("2026-06-02")
-    ),
+    order("12a", 12, "2026-05-20", "9.99", **REFUNDED_IN_JUNE),
     order("13a", 13, "2026-05-01", "4.99"),
     order("13b", 13, "2026-06-01", "4.99", order_status="Cancelled", refund_reason="QA Test"),
     order("14a", 14, "2026-06-04", "19.99"),
