@@ -35,9 +35,9 @@ def source_quality(books: SourceBooks) -> DataFrame:
         )
     )
     known_plans = books.source_plans.select("plan_id", F.lit(True).alias("has_plan"))
-    subscriptions = books.source_subscriptions.join(known_plans, "plan_id", "left").withColumn("known", F.lit(True))
+    subscriptions = books.joins.by_plan(books.source_subscriptions, known_plans, "left")
 
-    known = F.col("known").isNotNull()
+    known = F.isnotnull("plan_id")
     first_orders = F.col("first_settled_orders")
     violations = {
         "subscriptions": {

@@ -108,7 +108,7 @@ class SourceBooks(Books):
     ) -> None:
         if not rules.use_access_dates:
             raise ValueError("the source tables have no stored status, so access dates cannot be ignored")
-        super().__init__(plans.sparkSession, calendar, rules, joins or KeyJoins(billing_orders, subscriptions))
+        super().__init__(plans.sparkSession, calendar, rules, joins or KeyJoins(billing_orders, subscriptions, plans))
         self.source_plans = plans
         self.source_subscriptions = subscriptions
         self.source_orders = billing_orders
@@ -141,7 +141,7 @@ class SourceBooks(Books):
 
     @cached_property
     def subscriptions(self) -> DataFrame:
-        with_plans = self.access.join(self.plans, "plan_id")
+        with_plans = self.joins.by_plan(self.access, self.plans)
         return facts_from_sources(with_plans, self.source_orders, self.calendar, self.rules)
 
     def ledger_with_profiles(self, profiles: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ class SourceBooks(Books):
         return rows.select(*(name for name in LEDGER.names if name in available), "is_qa", "ever_paid", *added)
 
     def _joined(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
-        return self.joins.by_subscription(orders, accounts).join(self.plans, "plan_id")
+        return self.joins.by_plan(self.joins.by_subscription(orders, accounts), self.plans)
 
     @cached_property
     def _accounts(self) -> DataFrame:

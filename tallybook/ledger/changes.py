@@ -72,7 +72,7 @@ def ledger_delta(books: SourceBooks, winners: DataFrame, scratch: StoragePath) -
         {"sign": F.when(F.col(side), sign), **{name: F.col(f"{side}_{name}") for name in _HISTORY}}
         for side, sign in _SIGNS.items()
     )
-    return altered.select("*", sides).where(F.isnotnull("sign")).join(books.plans, "plan_id")
+    return books.joins.by_plan(altered.select("*", sides).where(F.isnotnull("sign")), books.plans)
 
 
 def _present(orders: DataFrame, *, before: bool, after: bool) -> DataFrame:

@@ -73,7 +73,9 @@ def facts_from_sources(subscriptions: DataFrame, orders: DataFrame, calendar: Ca
         .groupBy("subscription_id")
         .agg(*_notable_orders(calendar, rules))
     )
-    counted = subscriptions.join(histories, "subscription_id").where(billing.is_in_scope(rules)).where("order_rows > 0")
+    # Both sides grow with the data, and the aggregate is already partitioned for the join.
+    joined = subscriptions.join(histories.hint("merge"), "subscription_id")
+    counted = joined.where(billing.is_in_scope(rules) & F.expr("order_rows > 0"))
     summary = counted.withColumns(_summary_of_notable_orders(calendar, rules))
     return summary.select(*_with_outcomes(calendar, rules))
 

@@ -1,4 +1,4 @@
-"""Joining by subscription and by user, either of which may own a large share of all rows."""
+"""Joining by subscription, user and plan, any of which may own a large share of all rows."""
 
 from __future__ import annotations
 
@@ -6,21 +6,24 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallybook.operators.joins import find_hot_keys, lookup, salted_join
+from tallybook.operators.joins import MAX_HOT_KEYS, find_hot_keys, is_short_list, lookup, salted_join
 
 
 class KeyJoins:
-    """Joins whose strategy is measured once, on first use, from two stored tables.
+    """Joins whose strategy is measured once, on first use, from stored tables.
 
     Args:
         orders: Has ``subscription_id``, distributed like the rows that will be joined.
         subscriptions: Has ``user_id``, and at least one row per subscription.
+        plans: All plans, if there will be joins by plan.
     """
 
-    def __init__(self, orders: DataFrame, subscriptions: DataFrame) -> None:
+    def __init__(self, orders: DataFrame, subscriptions: DataFrame, plans: DataFrame | None = None) -> None:
         self._orders = orders
         self._subscriptions = subscriptions
+        self._plans = plans
 
     def by_subscription(
         self, orders: DataFrame, table: DataFrame, how: str = "inner", max_table_rows: int | None = None
@@ -41,6 +44,23 @@ class KeyJoins:
         keys = ["user_id", *also_on]
         return salted_join(subscriptions, table, keys, "left", hot_keys=self._hot_users, spread_by=["subscription_id"])
 
+    def by_plan(self, rows: DataFrame, plans: DataFrame, how: str = "inner") -> DataFrame:
+        """Join orders or subscriptions to some of the plans. There are normally a handful, each of them hot."""
+        if self._has_few_plans:
+            return rows.join(F.broadcast(plans), "plan_id", how)
+        identity = [name for name in ("subscription_id", "order_identifier") if name in rows.columns]
+        return lookup(rows, plans, "plan_id", how, spread_by=identity, hot_keys=lambda: self._hot_plans)
+
+    @cached_property
+    def _has_few_plans(self) -> bool:
+        return is_short_list(self._plans)
+
+    @cached_property
+    def _hot_plans(self) -> list[int]:
+        """The plans of many subscriptions, and those of the subscriptions with many orders."""
+        of_hot = self._subscriptions.where(F.col("subscription_id").isin(self._hot_subscriptions)).select("plan_id")
+        return [*find_hot_keys(self._subscriptions, "plan_id"), *(row.plan_id for row in of_hot.take(MAX_HOT_KEYS))]
+
     @cached_property
     def _max_subscriptions(self) -> int:
         return self._subscriptions.count()

@@ -129,7 +129,7 @@ def active_by_check_date(books: SourceBooks, check_dates: Mapping[date, str]) ->
     """
     rules = books.rules
     first_orders = first_order_times(books.source_orders, rules)
-    subscriptions = books.access.join(books.source_plans, "plan_id").join(first_orders, "subscription_id", "left")
+    subscriptions = books.joins.by_plan(books.access, books.source_plans).join(first_orders, "subscription_id", "left")
     name, duration = F.col("subscription_name"), F.col("duration")
     is_tracked = name.isin(*rules.paid_plans) & duration.isin(*rules.billing_cycles)
     described = subscriptions.select(

@@ -7,6 +7,7 @@ explicitly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,16 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 BROADCAST_LIMIT_SETTING = "spark.tallybook.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# A key is hot from about 10,000 rows. Keys beyond the 1,000 largest hold under 0.1% of the rows each.
-SAMPLE_FRACTION = 0.001
-MIN_SAMPLED_ROWS = 10
+# A key is hot if it alone would fill a quarter of an average shuffle partition, and was sampled often
+# enough to be sure. Keys beyond the 1,000 largest hold under 0.1% of the rows each.
+HOT_SHARE_OF_PARTITION = 0.25
+SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes several per partition for them to fill evenly.
 SALTS_PER_PARTITION = 8
+# The longest table whose text is measured row by row.
+MAX_MEASURED_ROWS = 10_000
 
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 _BYTES_PER_FIELD = 8
@@ -34,18 +39,27 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
 
     The list only decides where rows are joined, never which rows come out.
     """
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    counts = sampled.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(1 + MAX_HOT_KEYS).collect()
+    if not largest:
+        return []
+    total, *keys = largest
+    threshold = max(MIN_SAMPLED_ROWS, HOT_SHARE_OF_PARTITION * total["_rows"] / _shuffle_partitions(rows))
+    return [row[key] for row in keys if row["_rows"] >= threshold]
 
 
-def fits_broadcast(table: DataFrame, max_rows: int) -> bool:
-    """Whether ``table`` is provably small. A row count proves nothing about text or nested columns."""
-    fields = table.schema.fields
-    if not all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in fields):
-        return False
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return max_rows * (_BYTES_PER_ENTRY + _BYTES_PER_FIELD * len(fields)) <= limit
+def fits_in_memory(table: DataFrame, max_rows: float) -> bool:
+    """Whether ``max_rows`` of ``table`` provably make a small hash table. A count proves nothing about text."""
+    fixed_width = all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in table.schema)
+    return fixed_width and _within_limit(table, max_rows)
+
+
+def is_short_list(table: DataFrame) -> bool:
+    """Whether a stored table, text included, is small enough to broadcast. A long one is not read to its end."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    sizes = [size for (size,) in table.select(F.octet_length(as_text)).take(MAX_MEASURED_ROWS + 1)]
+    return len(sizes) <= MAX_MEASURED_ROWS and _within_limit(table, len(sizes), sum(sizes))
 
 
 def salted_join(
@@ -64,14 +78,11 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join copies its right side, so it cannot be of type {how!r}")
-    if how == "inner":
-        # Spark judges a scan by its compressed size and could otherwise broadcast the many side.
-        table = table.hint("merge")
     if not hot_keys:
         return rows.join(table, list(on), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(on[0])
-    salts = F.when(key.isNull() | key.isin(*hot_keys), SALTS_PER_PARTITION * partitions).otherwise(1)
+    is_hot = key.isNull() | key.isin(*hot_keys)
+    salts = F.when(is_hot, SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
@@ -89,14 +100,30 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per ``key``, to ``rows``.
 
-    The table is broadcast if ``max_table_rows`` proves it small; otherwise the join is salted.
+    The table is broadcast if ``max_table_rows`` proves it small. Otherwise the join is salted, and if
+    each partition's share of the table is provably small, it is hashed so that ``rows`` need no sorting.
 
     Args:
         spread_by: Columns that tell the rows of one key apart.
         max_table_rows: A known upper bound on the rows of ``table``.
         hot_keys: Supplies the keys to salt, if they are known or cheaper to find elsewhere than in ``rows``.
     """
-    if max_table_rows is not None and fits_broadcast(table, max_table_rows):
+    max_rows = math.inf if max_table_rows is None else max_table_rows
+    if fits_in_memory(table, max_rows):
         return rows.join(F.broadcast(table), key, how)
+    if fits_in_memory(table, max_rows / _shuffle_partitions(rows)):
+        table = table.hint("shuffle_hash")
+    elif how == "inner":
+        # Spark judges a scan by its compressed size and could otherwise broadcast the many side.
+        table = table.hint("merge")
     hot = hot_keys() if hot_keys else find_hot_keys(rows, key)
     return salted_join(rows, table, [key], how, hot_keys=hot, spread_by=spread_by)
+
+
+def _within_limit(table: DataFrame, rows: float, text_bytes: int = 0) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return rows * (_BYTES_PER_ENTRY + _BYTES_PER_FIELD * len(table.columns)) + text_bytes <= limit
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

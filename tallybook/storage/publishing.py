@@ -28,9 +28,11 @@ from tallybook.storage.paths import StoragePath
 
 log = logging.getLogger(__name__)
 
-DEFAULT_LEASE_SECONDS = 120.0
+DEFAULT_LEASE_SECONDS = 60.0
+RENEWALS_PER_LEASE = 20
 
 _LEASES = "_leases"
+_ENDED = ".ended"
 _PUBLISHED = "_published"
 _DONE = "_done"
 _MANIFEST = "manifest.json"
@@ -41,11 +43,12 @@ class AnotherRunIsActive(RuntimeError):
 
 
 class Publisher:
-    """An output folder. A run that is killed holds it for ``lease_seconds`` more, then another may take over."""
+    """An output folder. A run that is killed holds it for ``lease_seconds`` more; the next one waits that out."""
 
     def __init__(self, spark: SparkSession, folder: str, lease_seconds: float = DEFAULT_LEASE_SECONDS) -> None:
         self.folder = StoragePath(spark, folder)
         self._lease_seconds = lease_seconds
+        self._renewal_seconds = lease_seconds / RENEWALS_PER_LEASE
 
     def current(self) -> dict[str, str]:
         """The folder of each output of the last published run; empty if there has been none."""
@@ -93,16 +96,22 @@ class Publisher:
         finally:
             over.set()
             heartbeat.join()
-            (leases / f"{last + 1:08d}.ended").write_text()
+            (leases / f"{last + 1:08d}{_ENDED}").write_text()
 
     def _is_live(self, number: int) -> bool:
-        leases = self.folder / _LEASES
-        if (leases / f"{number:08d}.ended").exists():
+        """Whether that run is still going. A fresh lease may be a dead run's, so wait for a sign of life."""
+        lease, ended = (self.folder / _LEASES / f"{number:08d}{suffix}" for suffix in ("", _ENDED))
+        if ended.exists():
             return False
-        return time.time() - (leases / f"{number:08d}").modified_at() < self._lease_seconds
+        renewed_at = lease.modified_at()
+        while time.time() - renewed_at < self._lease_seconds:
+            time.sleep(self._renewal_seconds / 2)
+            if ended.exists() or lease.modified_at() != renewed_at:
+                return True
+        return False
 
     def _keep_fresh(self, lease: StoragePath, over: threading.Event) -> None:
-        while not over.wait(self._lease_seconds / 4):
+        while not over.wait(self._renewal_seconds):
             try:
                 lease.write_text()
             except Exception:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from tallybook.ledger.totals import DAY_COLUMNS, TYPE_COUNTS, daily_totals
 from tallybook.metrics.flows import REVENUE_COLUMNS, flow_measures
 from tallybook.operators.periodic import per_period
 from tallybook.plans.order_store import OrderStore
+from tallybook.plans.parallel import in_parallel
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.schemas import ORDER_CHANGES
 from tallybook.storage.scratch import materialize, temporary_folder
@@ -63,10 +66,7 @@ class PeriodKpiStream(OrderUpsertStream):
         self._kpis = Table(self.spark, f"{output_dir}/period_kpis", self._current_kpis().schema)
 
     def prepare(self) -> None:
-        super().prepare()
-        if not self._totals.exists():
-            self._totals.replace(self._initial_totals)
-        self._kpis.replace(self._current_kpis())
+        in_parallel(self.spark, call, [super().prepare, self._prepare_kpis])
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         """Totals are committed before orders, so a replay that still needs the old orders finds them."""
@@ -81,6 +81,11 @@ class PeriodKpiStream(OrderUpsertStream):
     def result(self) -> DataFrame:
         return self._kpis.read()
 
+    def _prepare_kpis(self) -> None:
+        if not self._totals.exists():
+            self._totals.replace(self._initial_totals)
+        self._kpis.replace(self._current_kpis())
+
     def _signed_totals(self, delta: DataFrame) -> DataFrame:
         rules = self._books.rules
         scoped = delta.withColumns(ledger_columns(self._books.calendar, rules)).where(billing.is_in_scope(rules))

@@ -72,6 +72,6 @@ def session_settings(spark):
 
 @pytest.fixture
 def large_table_plans(session_settings, monkeypatch):
-    """Make small tables take the path of large ones: nothing is proven small, and hot keys are salted."""
-    session_settings({joins.BROADCAST_LIMIT_SETTING: "0"})
+    """Make small tables take the path of large ones: only the plans are proven small, and hot keys are salted."""
+    session_settings({joins.BROADCAST_LIMIT_SETTING: "2000"})
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)

@@ -37,20 +37,34 @@ def test_a_salted_join_refuses_to_keep_unmatched_copies(spark):
         joins.salted_join(labels(spark), labels(spark), ["key"], "full", hot_keys=[7], spread_by=["key"])
 
 
-def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, session_settings):
-    session_settings(KEEP_PARTITIONS)
+@pytest.mark.parametrize(("max_table_rows", "strategy"), [(None, "SortMergeJoin"), (4000, "ShuffledHashJoin")])
+def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, session_settings, capsys, max_table_rows, strategy):
+    session_settings({**KEEP_PARTITIONS, joins.BROADCAST_LIMIT_SETTING: "50000"})
     rows = skewed_rows(spark, 120_000)
     assert joins.find_hot_keys(rows, "key") == [7]
-    joined = joins.lookup(rows, labels(spark), "key", "left", spread_by=["id"])
+    joined = joins.lookup(rows, labels(spark), "key", "left", spread_by=["id"], max_table_rows=max_table_rows)
+    joined.explain()
+    assert strategy in capsys.readouterr().out
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 120_000
     assert max(sizes) < 0.2 * 120_000
 
 
 def test_only_a_provably_small_table_is_broadcast(spark):
-    assert joins.fits_broadcast(labels(spark), 4000)
-    assert not joins.fits_broadcast(labels(spark), 10**9)
-    assert not joins.fits_broadcast(labels(spark).withColumn("label", F.lit("text of any length")), 1)
+    assert joins.fits_in_memory(labels(spark), 4000)
+    assert not joins.fits_in_memory(labels(spark), 10**9)
+    assert not joins.fits_in_memory(labels(spark).withColumn("label", F.lit("text of any length")), 1)
+
+
+def test_a_table_with_text_is_measured(spark, session_settings):
+    session_settings({joins.BROADCAST_LIMIT_SETTING: "1000000"})
+    assert joins.is_short_list(spark.range(10).withColumn("name", F.lit("short")))
+    assert not joins.is_short_list(spark.range(10).withColumn("name", F.repeat(F.lit("x"), 200_000)))
+    assert not joins.is_short_list(spark.range(joins.MAX_MEASURED_ROWS + 1))
+
+
+def test_missing_keys_can_be_hot_too(spark):
+    assert joins.find_hot_keys(spark.range(50_000).selectExpr("if(id % 2 = 0, id, NULL) AS key"), "key") == [None]
 
 
 def roots_by_search(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -11,7 +11,7 @@ QUERIES = catalog.queries()
 
 @pytest.fixture
 def plan_of(spark, small_extract, capsys, session_settings, large_table_plans):
-    session_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    session_settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def explain(name: str) -> str:
         QUERIES[name](spark, small_extract).explain()
@@ -60,7 +60,7 @@ def test_the_status_filter_reaches_the_scan(plan_of):
 def test_orders_are_labelled_by_a_salted_join_and_not_a_window(plan_of):
     plan = plan_of("order_lifecycle")
     assert "Window" not in plan
-    assert re.search(r"hashpartitioning\(subscription_id#\d+L, _salt", plan) or "BroadcastHashJoin" in plan
+    assert re.search(r"hashpartitioning\(subscription_id#\d+L, _salt", plan)
 
 
 def test_the_latest_order_is_narrowed_down_before_the_shuffle(plan_of):

@@ -107,6 +107,15 @@ def test_a_live_run_keeps_its_lease(spark, tmp_path):
             pass
 
 
+def test_a_restart_waits_out_the_lease_of_a_killed_run(spark, tmp_path):
+    (tmp_path / "_leases").mkdir()
+    (tmp_path / "_leases" / "00000001").touch()
+    publisher = Publisher(spark, str(tmp_path), lease_seconds=1)
+    with publisher.run("inputs") as run:
+        run.output("report", write_marker)
+    assert list(publisher.current()) == ["report"]
+
+
 def test_a_run_that_lost_its_lease_does_not_publish(spark, tmp_path):
     publisher = Publisher(spark, str(tmp_path))
     with pytest.raises(AnotherRunIsActive, match="lost its lease"), publisher.run("old") as stalled:
