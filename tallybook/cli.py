@@ -11,12 +11,12 @@ from zoneinfo import ZoneInfo
 
 from tallybook import catalog
 from tallybook.ledger.books import LedgerBooks, SourceBooks, open_books
-from tallybook.ledger.queries import order_ledger
+from tallybook.ledger.profiles import user_profiles
 from tallybook.periods import Calendar
 from tallybook.plans import daily_refresh, exports, stores
 from tallybook.plans.kpi_document import replace_kpi_document
 from tallybook.plans.order_store import OrderStore
-from tallybook.rules import DEFAULT_RULES
+from tallybook.rules import Rules
 from tallybook.session import build_session
 from tallybook.sources.database import DatabaseSettings
 from tallybook.sources.extract import Extract
@@ -30,6 +30,23 @@ from tallybook.streaming.saved_ledgers import SavedLedgerStream
 
 log = logging.getLogger("tallybook")
 
+_OPTIONS = {
+    "--data": {"help": "folder with the source tables, as <table>.parquet"},
+    "--output": {"help": "folder to write to"},
+    "--report-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default the business's today"},
+    "--rules": {"help": "TOML file that overrides business rules"},
+    "--format": {"choices": list(formats.WRITERS), "default": "parquet"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
+    "--dry-run": {"action": "store_true", "help": "check the settings and write nothing"},
+    "--retry-delay": {"type": float, "default": 300, "help": "seconds to wait before a retry"},
+    "--config": {"help": "TOML file with the connection settings"},
+    "--include-personal": {"action": "store_true", "help": "keep the raw export's personal columns"},
+    "--since": {"type": date.fromisoformat, "help": "the first report date"},
+    "--landing": {"help": "folder in which new files appear"},
+    "--files-per-batch": {"type": int},
+    "--interval": {"help": "such as '1 minute'; without it, catch up and stop"},
+}
+
 _STREAMS = {
     "daily-revenue": lambda args: DailyRevenueStream(_books(args), args.output),
     "trial-conversions": lambda args: TrialConversionStream(build_session(), args.output),
@@ -55,7 +72,7 @@ def refresh(args: argparse.Namespace) -> int:
     """Build and publish all daily reports, rosters, snapshots and exports."""
     spark = build_session()
     settings = daily_refresh.RefreshSettings(
-        args.data, args.output, _report_date(args), retry_delay_seconds=args.retry_delay
+        args.data, args.output, _report_date(args), _rules(args), retry_delay_seconds=args.retry_delay
     )
     if args.dry_run:
         daily_refresh.check_settings(spark, settings)
@@ -125,13 +142,15 @@ def superseded(args: argparse.Namespace) -> None:
 
 def store_ledger(args: argparse.Namespace) -> None:
     """Replace the stored order ledger."""
-    stores.store_ledger(order_ledger(build_session(), args.data, _report_date(args)), args.output)
+    books = _books(args)
+    stores.store_ledger(books.ledger_with_profiles(user_profiles(Extract(books.spark, args.data))), args.output)
 
 
 def ledger_kpis(args: argparse.Namespace) -> None:
     """Rebuild the main period KPIs from a ledger file, without the source tables."""
     rows = read_saved_ledger(build_session(), args.ledger, args.format)
-    stores.store_main_kpis(LedgerBooks(rows, Calendar(_report_date(args))), args.output).read().show()
+    books = LedgerBooks(rows, Calendar(_report_date(args)), _rules(args))
+    stores.store_main_kpis(books, args.output).read().show()
 
 
 def snapshots(args: argparse.Namespace) -> None:
@@ -160,14 +179,18 @@ def stream(args: argparse.Namespace) -> None:
     job.start(args.landing, files_per_batch=args.files_per_batch, interval=args.interval).awaitTermination()
 
 
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules.from_file(args.rules) if args.rules else Rules()
+
+
 def _report_date(args: argparse.Namespace) -> date:
-    return args.report_date or datetime.now(ZoneInfo(DEFAULT_RULES.time_zone)).date()
+    return args.report_date or datetime.now(ZoneInfo(_rules(args).time_zone)).date()
 
 
 def _books(args: argparse.Namespace) -> SourceBooks:
     if args.data is None:
         raise ValueError("this job needs the source tables; give --data")
-    return open_books(build_session(), args.data, _report_date(args))
+    return open_books(build_session(), args.data, _report_date(args), _rules(args))
 
 
 def _summary(function: Callable) -> str:
@@ -178,46 +201,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallybook", description="Subscription analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *options: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
-        shared = {
-            "--data": {"help": "folder with the source tables, as <table>.parquet"},
-            "--output": {"help": "folder to write to"},
-            "--report-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default the business's today"},
-            "--format": {"choices": list(formats.WRITERS), "default": "parquet"},
-        }
+    def command(run: Callable, *required: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.replace("_", "-"), help=_summary(run), description=_summary(run))
-        added.set_defaults(run=run)
-        for option in (*options, *optional):
-            added.add_argument(option, required=option in options, **shared[option])
+        added.set_defaults(run=run, rules=None)
+        for option in (*required, *optional):
+            added.add_argument(option, required=option in required, **_OPTIONS[option])
         return added
 
-    refreshing = command(refresh, "--data", "--output", optional=["--report-date"])
-    refreshing.add_argument("--dry-run", action="store_true", help="check the settings and write nothing")
-    refreshing.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
-
-    querying = command(query, "--data", optional=["--report-date", "--output", "--format"])
+    dated = ("--report-date", "--rules")
+    command(refresh, "--data", "--output", optional=[*dated, "--dry-run", "--retry-delay"])
+    querying = command(query, "--data", optional=["--report-date", "--output", "--format", "--rows"])
     querying.add_argument("name", choices=list(catalog.queries()), metavar="name")
-    querying.add_argument("--rows", type=int, default=50, help="how many rows to show")
     command(list_queries)
-
-    command(extract, "--output").add_argument("--config", required=True, help="TOML file with the connection settings")
-    command(ledger_kpis, "--output", optional=["--report-date", "--format"]).add_argument("ledger")
+    command(extract, "--config", "--output")
+    exporting = command(export, "--data", "--output", optional=[*dated, "--include-personal"])
+    exporting.add_argument("name", choices=["raw", "drilldowns", "kpis"])
     for job in (store_ledger, snapshots, freeze_month):
-        command(job, "--data", "--output", optional=["--report-date"])
+        command(job, "--data", "--output", optional=dated)
+    command(ledger_kpis, "--output", optional=[*dated, "--format"]).add_argument("ledger")
     command(clear_snapshots, "--output")
+    command(backfill, "--data", "--output", "--since", optional=dated)
     command(merge_changes, "--data", "--output")
-    command(superseded, "--output")
-
-    exporting = command(export, "--data", "--output", optional=["--report-date"])
-    exporting.add_argument("name", choices=["raw", "drilldowns", "kpis"])
-    exporting.add_argument("--include-personal", action="store_true", help="keep the raw export's personal columns")
-
-    backfilling = command(backfill, "--data", "--output", optional=["--report-date"])
-    backfilling.add_argument("--since", type=date.fromisoformat, required=True, help="the first report date")
-
-    streaming = command(stream, "--output", optional=["--data", "--report-date"])
+    streaming = command(stream, "--landing", "--output", optional=["--data", *dated, "--files-per-batch", "--interval"])
     streaming.add_argument("name", choices=list(_STREAMS))
-    streaming.add_argument("--landing", required=True, help="folder in which new files appear")
-    streaming.add_argument("--files-per-batch", type=int)
-    streaming.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    command(superseded, "--output")
     return parser

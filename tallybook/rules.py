@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import tomllib
+from dataclasses import dataclass, fields, replace
+from pathlib import Path
 
 
 class PaymentClass:
@@ -74,6 +76,14 @@ class Rules:
     max_trial_days_left: int = 31
     use_access_dates: bool = True
 
+    @classmethod
+    def from_file(cls, path: str) -> Rules:
+        """The defaults, overridden by the keys of a TOML file."""
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        if unknown := values.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"unknown rules in {path}: {', '.join(sorted(unknown))}")
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
     @property
     def paid_segments(self) -> tuple[str, ...]:
         return tuple(f"{plan} {cycle}" for plan in self.paid_plans for cycle in self.billing_cycles)

@@ -58,11 +58,15 @@ def write_extract(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def defined_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a SQL definition over an extract."""
+    return sql_result(definitions.statement(name), data_dir)
+
+
+def sql_result(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of a DuckDB query over an extract."""
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        result = database.execute(definitions.statement(name))
+        result = database.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
 
@@ -77,7 +81,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 
 def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
-    columns, rows = defined_result(name, data_dir)
+    assert_matches_sql(actual, definitions.statement(name), data_dir)
+
+
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+    columns, rows = sql_result(statement, data_dir)
     assert actual.columns == columns, f"{actual.columns} != {columns}"
     assert_same_rows(actual, rows)
 

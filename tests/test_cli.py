@@ -4,7 +4,7 @@ from tallybook import catalog, cli
 from tallybook.plans import exports, stores
 from tallybook.plans.order_store import OrderStore
 from tallybook.storage.tables import VersionedFolder
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, assert_same_rows
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -56,6 +56,27 @@ def test_changes_can_be_merged_twice(spark, small_extract, tmp_path):
     assert_matches_definition(OrderStore(spark, str(tmp_path / "orders")).read(), "order_changes_merge", small_extract)
 
 
+def test_rules_come_from_a_file(spark, worked_extract, tmp_path, caplog):
+    rules = tmp_path / "rules.toml"
+    command = ["snapshots", "--data", worked_extract, "--output", str(tmp_path), "--report-date", "2026-06-18"]
+    rules.write_text('paid_plans = ["Lite"]\nbilling_cycles = ["Yearly"]')
+    assert cli.main([*command, "--rules", str(rules)]) == 0
+    segments = stores.snapshot_table(spark, str(tmp_path)).read().select("plan_segment").distinct()
+    assert_same_rows(segments, [("Free Monthly",), ("Lite Yearly",)])
+
+    rules.write_text('timezone = "UTC"')
+    assert cli.main([*command, "--rules", str(rules)]) == 2
+    assert "unknown rules" in caplog.text
+
+
+def test_kpis_can_be_rebuilt_from_the_stored_ledger(spark, worked_extract, tmp_path):
+    common = ["--output", str(tmp_path), "--report-date", "2026-06-18"]
+    assert cli.main(["store-ledger", "--data", worked_extract, *common]) == 0
+    assert cli.main(["ledger-kpis", *stores.ledger_table(spark, str(tmp_path)).current(), *common]) == 0
+    kpis = spark.read.parquet(*VersionedFolder(spark, str(tmp_path / "period_kpis")).current())
+    assert_same_rows(kpis.where("period = 'mtd'").select("total_transactions", "churn_base"), [(8, 5)])
+
+
 def test_a_stream_that_needs_the_sources_says_so(spark, tmp_path, caplog):
     assert cli.main(["stream", "period-kpis", "--landing", str(tmp_path), "--output", str(tmp_path)]) == 2
     assert "--data" in caplog.text

@@ -25,7 +25,7 @@ def test_the_stored_ledger_replaces_a_damaged_one_and_nothing_else(spark, awkwar
 
     stored = stores.store_ledger(order_ledger(spark, small_extract), str(tmp_path)).read()
     assert_matches_definition(stored, "order_ledger", small_extract)
-    assert_matches_definition(stores.ledger_by_month(stored), "ledger_store", small_extract)
+    assert_matches_definition(stores.ledger_by_month(stored), "ledger_by_month", small_extract)
     assert files_under(tmp_path / "active_snapshots") == other_output
 
 

@@ -18,9 +18,9 @@ FEED_END = DEFAULT_REPORT_DATE + 21 * DAY
 
 JOBS = {
     "stream_daily_revenue": ("billing_orders", DailyRevenueStream),
-    "stream_trial_conversions": ("billing_orders", lambda books, out: TrialConversionStream(books.spark, out)),
-    "stream_order_upsert": ("order_changes", lambda books, out: OrderUpsertStream(books.source_orders, out)),
-    "stream_period_kpis": ("order_changes", PeriodKpiStream),
+    "tracked_trials": ("billing_orders", lambda books, out: TrialConversionStream(books.spark, out)),
+    "order_changes_merge": ("order_changes", lambda books, out: OrderUpsertStream(books.source_orders, out)),
+    "kpis_after_changes": ("order_changes", PeriodKpiStream),
     "stream_hourly_changes": ("order_changes", lambda books, out: HourlyChangeStream(books.spark, out)),
     "stream_saved_ledger_ingest": ("saved_ledger", lambda books, out: SavedLedgerStream(books.spark, out)),
 }
@@ -62,7 +62,7 @@ def test_kpis_survive_a_stop_between_their_two_commits(spark, small_extract, tmp
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
         PeriodKpiStream(books, str(tmp_path)).catch_up(feed)
-    assert_matches_definition(PeriodKpiStream(books, str(tmp_path)).catch_up(feed), "stream_period_kpis", small_extract)
+    assert_matches_definition(PeriodKpiStream(books, str(tmp_path)).catch_up(feed), "kpis_after_changes", small_extract)
 
 
 def test_a_late_order_can_undo_and_start_a_trial(spark, tmp_path):
