@@ -14,6 +14,7 @@ Activity, churn, conversion, distinct counts and rosters need nothing else. The
 ``first_order_date``       The day of the first one.
 ``last_order_date``        The day of the last one.
 ``latest_device``          The device of the last one.
+``ever_free``              Whether any is FREE.
 ``first_free_date``        The day of the first FREE one.
 ``ever_paid``              Whether any is PAID.
 ``first_paid_date``        The day of the first payment.
@@ -55,8 +56,8 @@ ROSTER_FACTS = ("latest_device", "last_payment", "trial_device")
 _SUMMARY_COLUMNS = (
     *("subscription_id", "user_id", "plan_segment"),
     *("paid_till", "end_date", "access_end", "curr_status", "active_at_month_start"),
-    *("order_rows", "first_order_date", "last_order_date", "latest_device", "first_free_date"),
-    *("ever_paid", "first_paid_date", "last_payment"),
+    *("order_rows", "first_order_date", "last_order_date", "latest_device"),
+    *("ever_free", "first_free_date", "ever_paid", "first_paid_date", "last_payment"),
     *("orders_in", "paid_in", "renewed_in", "paid_renewal_in"),
     *("has_trial", "trial_start", "trial_paid_till", "trial_device"),
 )
@@ -140,6 +141,7 @@ def _summary_of_notable_orders(calendar: Calendar, rules: Rules) -> dict[str, Co
         "active_at_month_start": is_true((first_day < month_start) & (F.col("access_end") >= month_start)),
         "first_order_date": first_day,
         "last_order_date": local_date("last_settled_ts", zone),
+        "ever_free": billing.is_free_plan(),
         "first_free_date": F.when(billing.is_free_plan(), first_day),
         "ever_paid": paid,
         "first_paid_date": F.when(paid, local_date("first_charge_ts", zone)),
@@ -158,6 +160,7 @@ def _summary_of_notable_orders(calendar: Calendar, rules: Rules) -> dict[str, Co
 def _summary_of_ledger(calendar: Calendar, rules: Rules) -> dict[str, Column]:
     """Aggregates over ledger rows, which carry their labels."""
     day = F.col("subscribed_date")
+    free = billing.has_class(PaymentClass.FREE)
     paid = billing.has_class(PaymentClass.PAID)
     trial = billing.has_type(OrderType.TRIAL)
     renewal = billing.has_type(OrderType.RENEWAL)
@@ -178,7 +181,8 @@ def _summary_of_ledger(calendar: Calendar, rules: Rules) -> dict[str, Column]:
         "first_order_date": F.min(day),
         "last_order_date": F.max(day),
         "latest_device": F.max_by("device_type", recency),
-        "first_free_date": F.min(F.when(billing.has_class(PaymentClass.FREE), day)),
+        "ever_free": is_true(F.bool_or(free)),
+        "first_free_date": F.min(F.when(free, day)),
         "ever_paid": is_true(F.bool_or(paid)),
         "first_paid_date": F.min(F.when(paid, day)),
         "last_payment": F.max_by("total_amt", F.when(paid, recency)),

@@ -17,7 +17,7 @@ def cohort_orders(books: Books) -> DataFrame:
     'ever_paid' is every row of a subscription that has paid, 'trial_paid' the payments of one that
     had a trial, and 'free_user_paid' the payments of a user who has been on a free plan.
     """
-    on_free_plan = books.subscriptions_by("user_id").where(F.isnotnull("first_free_date"))
+    on_free_plan = books.subscriptions_by("user_id").where("ever_free")
     free_users = on_free_plan.groupBy("user_id").agg(F.lit(True).alias("ever_free"))
     payers = books.subscriptions.where("ever_paid").select("subscription_id", "user_id", "has_trial")
     rows = books.clean_with(books.joins.by_user(payers, free_users).drop("user_id"))

@@ -43,6 +43,7 @@ def _user_histories(books: Books) -> DataFrame:
         spells.withColumn("block", F.explode(blocks))
         .groupBy("user_id", "block")
         .agg(
+            F.bool_or("ever_free").alias("ever_free"),
             F.min("first_free_date").alias("first_free_date"),
             F.bit_or(since_start.bitwiseAND(F.bitwise_not(since_end))).alias("free_months"),
             F.bit_or("free_at_start").alias("free_at_start"),
@@ -75,7 +76,7 @@ def _measures() -> Measures:
     free_at_start = once_per_user & is_marked("free_at_start")
     free_months = F.bit_count(F.col("free_months").bitwiseAND(_latest_months("last_month - first_month + 1")))
     free_checks = F.when(averaged, free_months).otherwise(free_at_start.cast("int"))
-    eligible = F.when(averaged, once_per_user & F.isnotnull("first_free_date")).otherwise(free_at_start)
+    eligible = F.when(averaged, once_per_user & F.col("ever_free")).otherwise(free_at_start)
 
     base = whole_mean(sum_counts(free_checks, known), check_days(F.col("first_free_date")))
     converted = F.when(base > 0, F.count_if(eligible & is_marked("paid_in"))).otherwise(0)

@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook import Calendar, LedgerBooks, Rules, open_books
 from tallybook.audits import crosschecks
 from tallybook.ledger import queries, selections
-from tallybook.metrics import activity, breakdowns, figures
+from tallybook.metrics import activity, breakdowns, figures, free_plan
 from tallybook.plans.stores import store_ledger
 from tallybook.reports.metadata import report_metadata
 from tallybook.sources.saved_ledger import conform_ledger
@@ -66,6 +67,15 @@ def test_segment_bases_use_each_segments_own_rows(lapsing_books):
     assert (last_month["Lite Monthly"].churn_base, last_month["Unlimited Monthly"].churn_base) == (0, 1)
 
 
+def test_an_undated_free_order_still_makes_its_user_a_convert(spark):
+    columns = "subscription_id, user_id, subscription_name, trial_check, subscribed_date"
+    rows = [(1, 1, "Free", "FREE", "2025-01-01"), (2, 2, "Free", "FREE", "n/a"), (3, 2, "Lite", "PAID", "2026-02-02")]
+    common = {"order_status": F.lit("Completed"), "duration": F.lit("Monthly"), "paid_till": F.lit("2027-01-01")}
+    ledger = conform_ledger(spark.createDataFrame(rows, columns.split(", ")).withColumns(common))
+    conversion = free_plan.free_conversion(LedgerBooks(ledger, Calendar(date(2026, 6, 18))))
+    assert keyed(conversion, "period")["ytd"] == ("ytd", 1, 1, 1.0)
+
+
 def test_source_tables_cannot_go_by_stored_status(spark, worked_extract):
     with pytest.raises(ValueError, match="no stored status"):
         open_books(spark, worked_extract, rules=Rules(use_access_dates=False))
