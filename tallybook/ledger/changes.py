@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
@@ -10,11 +10,12 @@ from tallybook.functions.conditions import is_true
 from tallybook.ledger.books import SourceBooks
 from tallybook.ledger.orders import ACCOUNT_COLUMNS
 from tallybook.operators.reshape import each_row, union_all
+from tallybook.operators.sequences import first_per_key
 from tallybook.rules import Rules
 from tallybook.sources.schemas import BILLING_ORDERS
+from tallybook.storage.keyed import DELETED
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import materialize
-from tallybook.storage.tables import DELETED
 
 _SIGNS = {"before": -1, "after": 1}
 _HISTORY = ("first_settled_ts", "first_charge_ts", "is_qa")
@@ -22,15 +23,10 @@ _HISTORY = ("first_settled_ts", "first_charge_ts", "is_qa")
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Per order, its state after the change with the greatest id, with ``last_change_id`` and ``is_deleted``."""
-    newest_first = Window.partitionBy("order_identifier").orderBy(F.desc("change_id"))
-    return (
-        changes.withColumn("_rank", F.row_number().over(newest_first))
-        .where("_rank = 1")
-        .select(
-            *BILLING_ORDERS.names,
-            F.col("change_id").alias("last_change_id"),
-            (F.col("change_type") == "delete").alias(DELETED),
-        )
+    return first_per_key(changes, ["order_identifier"], [F.desc("change_id")]).select(
+        *BILLING_ORDERS.names,
+        F.col("change_id").alias("last_change_id"),
+        (F.col("change_type") == "delete").alias(DELETED),
     )
 
 

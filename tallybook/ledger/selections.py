@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
 from tallybook.ledger.books import Books
 from tallybook.operators.reshape import tag_matches
+from tallybook.operators.sequences import first_per_key
 from tallybook.rules import OrderType, PaymentClass
 
 
@@ -32,13 +33,7 @@ def cohort_orders(books: Books) -> DataFrame:
 
 
 def latest_orders(books: Books) -> DataFrame:
-    """Each subscription's latest clean row (``kind`` 'any') and latest Trial row ('trial').
-
-    Spark keeps only each group's first row on the map side of a rank-one window, so a subscription
-    with very many orders sends one row per task into the shuffle.
-    """
+    """Each subscription's latest clean row (``kind`` 'any') and latest Trial row ('trial')."""
     rows = tag_matches(books.clean, "kind", {"any": F.lit(True), "trial": billing.has_type(OrderType.TRIAL)})
-    newest_first = Window.partitionBy("subscription_id", "kind").orderBy(
-        F.desc("subscribed_date"), F.desc("subscribed_time"), F.desc("order_identifier")
-    )
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    newest_first = [F.desc(name) for name in ("subscribed_date", "subscribed_time", "order_identifier")]
+    return first_per_key(rows, ["subscription_id", "kind"], newest_first)

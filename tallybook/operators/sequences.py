@@ -1,13 +1,22 @@
-"""Comparing each row with the one before it, when a single key's rows may not fit in a task."""
+"""Going by the order of rows within a key, when a single key's rows may not fit in a task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Each key's first row in ``order``.
+
+    Spark applies a rank-one filter on the map side too, so a hot key sends one row per task into the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def value_changes(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """A row of ``key``, ``before`` and ``after`` wherever the non-null ``value`` differs between neighbours.
 

@@ -12,9 +12,10 @@ from tallybook.ledger.books import SourceBooks
 from tallybook.ledger.changes import ledger_delta, winning_changes
 from tallybook.ledger.orders import labels
 from tallybook.sources.schemas import BILLING_ORDERS
+from tallybook.storage.keyed import DELETED, KeyedTable
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import materialize, temporary_folder
-from tallybook.storage.tables import DELETED, KeyedTable, Table
+from tallybook.storage.tables import Table
 
 _LABELS = ("subscription_type", "scope")
 _RESTATEMENT_FIELDS = (
@@ -35,7 +36,7 @@ class OrderStore:
         self.table = KeyedTable(spark, path, StructType([*BILLING_ORDERS, *added]), "order_identifier")
 
     def exists(self) -> bool:
-        return self.table.files.exists()
+        return self.table.exists()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -49,7 +50,7 @@ class OrderStore:
 
     def pending(self, changes: DataFrame) -> DataFrame:
         """The ``winning_changes`` that are newer than what is stored. Only orders changed before are read."""
-        applied = self.table.files.read().select(
+        applied = self.table.read_unresolved().select(
             F.col("order_identifier").alias("applied_to"), F.col("last_change_id").alias("applied_id")
         )
         overtaken = F.expr("order_identifier = applied_to AND last_change_id <= applied_id")

@@ -6,6 +6,16 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Fixed when a session starts. These cut the fixed cost of the many small stages that a report has.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The reports share much generated code, which is compiled once if it stays cached in one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Used unless spark-submit or spark-defaults.conf says otherwise.
 _DEFAULTS = {
     # The streams remember every change id and subscription, which would not fit on the heap.
@@ -19,13 +29,7 @@ def build_session() -> SparkSession:
     """The running session if there is one, else a new one on whichever master Spark is configured for."""
     if active := SparkSession.getActiveSession():
         return active
-    spark = (
-        SparkSession.builder.appName("tallybook")
-        .config("spark.ui.enabled", "false")
-        # Recording a Python call site for every expression doubles the time it takes to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName("tallybook").config(map=STARTUP_SETTINGS).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in _DEFAULTS.items():
         if not given.contains(name):

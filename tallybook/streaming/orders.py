@@ -12,7 +12,8 @@ from tallybook.ledger.books import SourceBooks
 from tallybook.ledger.totals import cash_movements, daily_totals
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.schemas import BILLING_ORDERS
-from tallybook.storage.tables import DELETED, KeyedTable, Table
+from tallybook.storage.keyed import DELETED, KeyedTable
+from tallybook.storage.tables import Table
 from tallybook.streaming.increments import add_to_totals
 from tallybook.streaming.job import StreamJob
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallybook.operators import joins
+from tallybook.session import STARTUP_SETTINGS
 from tests import worked_example
 from tests.awkward_data import awkward_tables
 from tests.support import write_extract
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tallybook.storage import formats, scratch
+from tallybook.storage.keyed import DELETED, KeyedTable
 from tallybook.storage.publishing import AnotherRunIsActive, Publisher
-from tallybook.storage.tables import DELETED, KeyedTable, Table
+from tallybook.storage.tables import Table
 from tests.awkward_data import NOTES
 from tests.support import assert_same_rows
 
@@ -54,16 +55,22 @@ def test_a_writer_removes_only_old_versions_of_its_own(spark, tmp_path):
     assert_same_rows(table.read(), [(3, "this run")])
 
 
-@pytest.mark.parametrize("compact_after", [1, 100])
-def test_the_newest_row_of_a_key_wins(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "id", compact_after)
-    table.replace(notes(spark, 0, 4, "first"))
+@pytest.mark.parametrize(
+    ("fold_after", "untouched", "rewritten"), [(20, 0, False), (1, 0, True), (1, 100, False)], ids=str
+)
+def test_the_newest_row_of_a_key_wins(spark, tmp_path, fold_after, untouched, rewritten):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "id", fold_after)
+    table.replace(notes(spark, -untouched, 4, "first"))
     table.upsert(notes(spark, 2, 6, "second"))
     table.upsert(notes(spark, 1, 4, "gone").withColumn(DELETED, F.lit(True)))
     table.upsert(notes(spark, 3, 5, "back"))
-    assert_same_rows(table.read(), [(0, "first"), (3, "back"), (4, "back"), (5, "second")])
-    assert table.read_with_deleted().count() == 6
-    assert len(table.files.current()) == min(4, compact_after + 1)
+    kept = [(number, "first") for number in range(-untouched, 1)]
+    assert_same_rows(table.read(), [*kept, (3, "back"), (4, "back"), (5, "second")])
+    assert table.read_with_deleted().count() == untouched + 6
+    assert (tmp_path / "00000002-full").exists() == rewritten
+
+    table.replace(notes(spark, 3, 4, "reloaded"))
+    assert_same_rows(table.read(), [(3, "reloaded")])
 
 
 def test_any_text_survives_csv(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook import open_books
 from tallybook.periods import DAY, DEFAULT_REPORT_DATE
-from tallybook.storage.tables import KeyedTable
+from tallybook.storage.keyed import KeyedTable
 from tallybook.streaming.changes import HourlyChangeStream, OrderUpsertStream, PeriodKpiStream
 from tallybook.streaming.orders import DailyRevenueStream, TrialConversionStream
 from tallybook.streaming.saved_ledgers import SavedLedgerStream
