@@ -16,13 +16,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallybook-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
+        folder = context.getCheckpointDir()
     return StoragePath(spark, folder)
 
 

@@ -102,6 +102,14 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(cluster)
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert str(scratch.shared_folder(local)) == str(scratch.shared_folder(local)) == str(*tmp_path.iterdir())
+
+
 def write_marker(folder: str) -> None:
     os.makedirs(folder)
 
