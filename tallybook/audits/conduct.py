@@ -13,7 +13,7 @@ from tallybook.ledger.books import Books
 from tallybook.ledger.profiles import phones
 from tallybook.metrics.trials import trials
 from tallybook.operators.components import connected_components
-from tallybook.operators.joins import find_hot_keys, lookup
+from tallybook.operators.joins import find_hot_keys, lookup, salted_join
 from tallybook.operators.sequences import value_changes
 from tallybook.storage.scratch import checkpoint
 
@@ -32,10 +32,14 @@ def user_rule_violations(books: Books) -> DataFrame:
     No pairs of subscriptions are formed. Each user's subscriptions are summed up per start day, a
     window over those days carries the past forward, and each subscription is compared with the one
     row of its own day. On the same day, the smaller id is the earlier.
+
+    The window holds a row per calendar day at most. Only the days that are hot in themselves are salted.
     """
-    subscriptions = books.subscriptions.select(
+    starts = books.subscriptions.select(
         "subscription_id", "user_id", F.col("first_order_date").alias("start_date"), "access_end", "has_trial"
     )
+    user_day = F.xxhash64("user_id", "start_date")
+    subscriptions = checkpoint(starts).withColumn("user_day", user_day)
     own_id = F.col("subscription_id")
     has_access = F.col("access_end") > F.col("start_date")
     days = subscriptions.groupBy("user_id", "start_date").agg(
@@ -46,10 +50,12 @@ def user_rule_violations(books: Books) -> DataFrame:
     earlier_days = Window.partitionBy("user_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         "*",
+        user_day.alias("user_day"),
         F.max("last_end").over(earlier_days).alias("earlier_end"),
         F.count("first_trial").over(earlier_days).alias("earlier_trials"),
     )
-    joined = books.joins.by_user(subscriptions, days, also_on=["start_date"])
+    keys, hot_days = ["user_day", "user_id", "start_date"], find_hot_keys(subscriptions, "user_day")
+    joined = salted_join(subscriptions, days, keys, "left", hot_keys=hot_days, spread_by=["subscription_id"])
     repeat_trial = F.col("has_trial") & ((F.col("earlier_trials") > 0) | (F.col("first_trial") < own_id))
     overlaps = has_access & ((F.col("earlier_end") > F.col("start_date")) | (F.col("first_with_access") < own_id))
     return joined.where(repeat_trial | overlaps).select(

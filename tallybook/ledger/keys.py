@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.joins import MAX_HOT_KEYS, find_hot_keys, is_short_list, lookup, salted_join
+from tallybook.operators.joins import MAX_HOT_KEYS, HotKeys, find_hot_keys, is_short_list, lookup, salted_join
 
 
 class KeyJoins:
@@ -39,10 +39,15 @@ class KeyJoins:
             hot_keys=lambda: self._hot_subscriptions,
         )
 
-    def by_user(self, subscriptions: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Left-join subscriptions to a table with one row per user, or per user and ``also_on``."""
-        keys = ["user_id", *also_on]
-        return salted_join(subscriptions, table, keys, "left", hot_keys=self._hot_users, spread_by=["subscription_id"])
+    def by_user(self, subscriptions: DataFrame, table: DataFrame) -> DataFrame:
+        """Left-join subscriptions to a table with one row per user."""
+        hot = self._hot_users
+        return salted_join(subscriptions, table, ["user_id"], "left", hot_keys=hot, spread_by=["subscription_id"])
+
+    def orders_by_user(self, orders: DataFrame, table: DataFrame) -> DataFrame:
+        """Left-join ledger rows to a table with one row per user."""
+        hot = self._hot_among_orders("user_id")
+        return salted_join(orders, table, ["user_id"], "left", hot_keys=hot, spread_by=["order_identifier"])
 
     def by_plan(self, rows: DataFrame, plans: DataFrame, how: str = "inner") -> DataFrame:
         """Join orders or subscriptions to some of the plans. There are normally a handful, each of them hot."""
@@ -51,24 +56,30 @@ class KeyJoins:
         identity = [name for name in ("subscription_id", "order_identifier") if name in rows.columns]
         return lookup(rows, plans, "plan_id", how, spread_by=identity, hot_keys=lambda: self._hot_plans)
 
+    def _hot_among_orders(self, column: str) -> HotKeys:
+        """The values that many subscriptions share, and those of the subscriptions with many orders."""
+        salts = Counter(find_hot_keys(self._subscriptions, column))
+        busy = self._subscriptions.where(F.col("subscription_id").isin(*self._hot_subscriptions))
+        for subscription, value in busy.select("subscription_id", column).distinct().take(MAX_HOT_KEYS):
+            salts[value] += self._hot_subscriptions[subscription]
+        return salts
+
     @cached_property
     def _has_few_plans(self) -> bool:
         return is_short_list(self._plans)
 
     @cached_property
-    def _hot_plans(self) -> list[int]:
-        """The plans of many subscriptions, and those of the subscriptions with many orders."""
-        of_hot = self._subscriptions.where(F.col("subscription_id").isin(self._hot_subscriptions)).select("plan_id")
-        return [*find_hot_keys(self._subscriptions, "plan_id"), *(row.plan_id for row in of_hot.take(MAX_HOT_KEYS))]
+    def _hot_plans(self) -> HotKeys:
+        return self._hot_among_orders("plan_id")
 
     @cached_property
     def _max_subscriptions(self) -> int:
         return self._subscriptions.count()
 
     @cached_property
-    def _hot_subscriptions(self) -> list[int]:
+    def _hot_subscriptions(self) -> HotKeys:
         return find_hot_keys(self._orders, "subscription_id")
 
     @cached_property
-    def _hot_users(self) -> list[int]:
+    def _hot_users(self) -> HotKeys:
         return find_hot_keys(self._subscriptions, "user_id")

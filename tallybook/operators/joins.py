@@ -8,9 +8,10 @@ explicitly.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -33,20 +34,27 @@ _BYTES_PER_FIELD = 8
 _BYTES_PER_ENTRY = 32
 _SALT = "_salt"
 
+# Each hot value of a key, with the number of salts to spread it over.
+HotKeys = Mapping[Hashable, int]
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of ``key``, null included, estimated from a sample of that one column.
 
-    The list only decides where rows are joined, never which rows come out.
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The most frequent values of ``key``, null included, each with the number of salts that its share calls for.
+
+    They are estimated from a seeded sample of that one column, and only decide where rows are joined,
+    never which rows come out. A key gets no more salts than it has rows in the sample, so the copies
+    that a join makes stay around a hundredth of its rows however many partitions there are.
     """
-    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    sampled = rows.select(key).sample(fraction=SAMPLE_FRACTION, seed=0)
     counts = sampled.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(1 + MAX_HOT_KEYS).collect()
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows"), key).limit(1 + MAX_HOT_KEYS).collect()
     if not largest:
-        return []
+        return {}
     total, *keys = largest
-    threshold = max(MIN_SAMPLED_ROWS, HOT_SHARE_OF_PARTITION * total["_rows"] / _shuffle_partitions(rows))
-    return [row[key] for row in keys if row["_rows"] >= threshold]
+    per_partition = total["_rows"] / shuffle_partitions(rows)
+    threshold = max(MIN_SAMPLED_ROWS, HOT_SHARE_OF_PARTITION * per_partition)
+    per_salt = max(1, per_partition / SALTS_PER_PARTITION)
+    return {row[key]: math.ceil(row["_rows"] / per_salt) for row in keys if row["_rows"] >= threshold}
 
 
 def fits_in_memory(table: DataFrame, max_rows: float) -> bool:
@@ -68,24 +76,26 @@ def salted_join(
     on: Sequence[str],
     how: str,
     *,
-    hot_keys: Sequence,
+    hot_keys: HotKeys,
     spread_by: Sequence[str],
+    strategy: str = "merge",
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, spreading each hot value of ``on[0]`` over all shuffle partitions.
+    """Join ``rows`` to ``table`` by a shuffle, spreading each hot value of ``on[0]`` over its salts.
 
     Only the ``table`` rows of hot keys are copied. The salt is a hash of the ``spread_by`` columns,
     not a random number, so a task that is run again sends every row to the same place.
+
+    The join ``strategy`` is always hinted. Spark's size estimates miss the copies and judge a scan
+    by its compressed size, so left alone it might broadcast either side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join copies its right side, so it cannot be of type {how!r}")
     if not hot_keys:
-        return rows.join(table, list(on), how)
-    key = F.col(on[0])
-    is_hot = key.isNull() | key.isin(*hot_keys)
-    salts = F.when(is_hot, SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+        return rows.join(table.hint(strategy), list(on), how)
+    salts = _salts(F.col(on[0]), hot_keys)
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, _SALT], how).drop(_SALT)
+    copied = table.where(F.isnotnull(on[0])).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint(strategy), [*on, _SALT], how).drop(_SALT)
 
 
 def lookup(
@@ -96,7 +106,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     max_table_rows: int | None = None,
-    hot_keys: Callable[[], Sequence] | None = None,
+    hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per ``key``, to ``rows``.
 
@@ -111,19 +121,23 @@ def lookup(
     max_rows = math.inf if max_table_rows is None else max_table_rows
     if fits_in_memory(table, max_rows):
         return rows.join(F.broadcast(table), key, how)
-    if fits_in_memory(table, max_rows / _shuffle_partitions(rows)):
-        table = table.hint("shuffle_hash")
-    elif how == "inner":
-        # Spark judges a scan by its compressed size and could otherwise broadcast the many side.
-        table = table.hint("merge")
+    strategy = "shuffle_hash" if fits_in_memory(table, max_rows / shuffle_partitions(rows)) else "merge"
     hot = hot_keys() if hot_keys else find_hot_keys(rows, key)
-    return salted_join(rows, table, [key], how, hot_keys=hot, spread_by=spread_by)
+    return salted_join(rows, table, [key], how, hot_keys=hot, spread_by=spread_by, strategy=strategy)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(key: Column, hot_keys: HotKeys) -> Column:
+    """The number of salts of a key. The set test spares ordinary keys the search through the map."""
+    salts = F.when(key.isNull(), hot_keys.get(None, 1))
+    if known := {value: count for value, count in hot_keys.items() if value is not None}:
+        salts = salts.when(key.isin(*known), F.create_map(*map(F.lit, chain(*known.items())))[key])
+    return salts.otherwise(1)
 
 
 def _within_limit(table: DataFrame, rows: float, text_bytes: int = 0) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return rows * (_BYTES_PER_ENTRY + _BYTES_PER_FIELD * len(table.columns)) + text_bytes <= limit
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

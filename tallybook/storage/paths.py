@@ -29,6 +29,10 @@ class StoragePath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the default file system if the path names none."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -58,9 +62,12 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

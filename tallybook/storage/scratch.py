@@ -45,6 +45,12 @@ def materialize(rows: DataFrame, path: StoragePath) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` in a new work folder, which stays for as long as the caller may read the result."""
+    spark = rows.sparkSession
+    return materialize(rows, StoragePath(spark, new_work_folder(spark, purpose)))
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[StoragePath]:
     """A new folder for intermediate tables, removed when the block ends."""

@@ -28,20 +28,21 @@ def labels(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = skewed_rows(spark, 6000)
-    salted = joins.salted_join(rows, labels(spark), ["key"], how, hot_keys=[7, 4500, -1], spread_by=["id"])
+    hot_keys = {7: 20, 4500: 3, -1: 2, None: 5}
+    salted = joins.salted_join(rows, labels(spark), ["key"], how, hot_keys=hot_keys, spread_by=["id"])
     assert_same_rows(salted, rows.join(labels(spark), "key", how))
 
 
 def test_a_salted_join_refuses_to_keep_unmatched_copies(spark):
     with pytest.raises(ValueError, match="cannot be of type 'full'"):
-        joins.salted_join(labels(spark), labels(spark), ["key"], "full", hot_keys=[7], spread_by=["key"])
+        joins.salted_join(labels(spark), labels(spark), ["key"], "full", hot_keys={7: 2}, spread_by=["key"])
 
 
 @pytest.mark.parametrize(("max_table_rows", "strategy"), [(None, "SortMergeJoin"), (4000, "ShuffledHashJoin")])
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, session_settings, capsys, max_table_rows, strategy):
     session_settings({**KEEP_PARTITIONS, joins.BROADCAST_LIMIT_SETTING: "50000"})
     rows = skewed_rows(spark, 120_000)
-    assert joins.find_hot_keys(rows, "key") == [7]
+    assert list(joins.find_hot_keys(rows, "key")) == [7]
     joined = joins.lookup(rows, labels(spark), "key", "left", spread_by=["id"], max_table_rows=max_table_rows)
     joined.explain()
     assert strategy in capsys.readouterr().out
@@ -64,7 +65,25 @@ def test_a_table_with_text_is_measured(spark, session_settings):
 
 
 def test_missing_keys_can_be_hot_too(spark):
-    assert joins.find_hot_keys(spark.range(50_000).selectExpr("if(id % 2 = 0, id, NULL) AS key"), "key") == [None]
+    rows = spark.range(50_000).selectExpr("if(id % 2 = 0, id, NULL) AS key")
+    assert list(joins.find_hot_keys(rows, "key")) == [None]
+
+
+def test_salts_follow_the_share_of_a_key_and_not_the_partition_count(spark, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "2000"})
+    rows = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 30 = 1 THEN 8 ELSE id END AS key")
+    salts = joins.find_hot_keys(rows, "key")
+    assert salts == joins.find_hot_keys(rows, "key")
+    assert salts[7] > 5 * salts[8]
+    assert sum(salts.values()) < 60_000 / 100
+
+
+def test_salted_copies_are_never_broadcast(spark, capsys):
+    rows = skewed_rows(spark, 600)
+    joined = joins.salted_join(rows, labels(spark), ["key"], "left", hot_keys={7: 9}, spread_by=["id"])
+    joined.collect()
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 def roots_by_search(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
