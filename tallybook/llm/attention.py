@@ -18,7 +18,8 @@ import numpy as np
 # The decay of Adam's two moving averages.
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 _MASKED = -1e4
-_SQUARINGS = 7
+# The bits of a 32-bit float, read as an integer: those of 1 and of 2**100, and how much a factor of e adds.
+_BITS_OF_ONE, _MAX_BITS, _BITS_PER_NAT = 127 * 2.0**23, 227 * 2.0**23, 2.0**23 / math.log(2)
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
 
 
 class Network:
@@ -103,8 +104,8 @@ class Network:
 
     def log_probabilities(self, batch: Batch) -> np.ndarray:
         """The natural logarithm of the probability of each place's class."""
-        probabilities = self._forward(self._views(self.parameters), batch.rows).probabilities
-        return np.log(np.maximum(probabilities.take(_true_cells(batch)), np.finfo(np.float32).tiny))
+        odds = self._forward(self._views(self.parameters), batch.rows).odds
+        return np.log(odds.take(_true_cells(batch)) / _column_sums(odds) + np.finfo(np.float32).tiny)
 
     def trained_on(self, batches: Iterable[Batch], learning_rate: float) -> Network:
         """A copy that has taken a step of Adam for each batch."""
@@ -124,7 +125,7 @@ class Network:
         by, seen = self._views(gradient), self._forward(weights, batch.rows)
         window, stride = self._distances.shape
 
-        d_logits = seen.probabilities
+        d_logits = _normalised(seen.odds)
         d_logits.ravel()[_true_cells(batch)] -= 1
         d_logits[:, np.flatnonzero(~batch.is_token)] = 0
         by.output[:] = d_logits @ seen.hidden
@@ -134,8 +135,8 @@ class Network:
         d_attended = d_hidden @ weights.value.T
 
         d_scores = self._match(seen.context, d_attended)
+        d_scores -= (seen.attended * d_attended) @ np.ones(self.architecture.width, gradient.dtype)
         d_scores *= seen.attention
-        d_scores -= seen.attention * d_scores.sum(axis=0)
         per_place = np.ones(len(batch.rows), gradient.dtype) @ d_scores.reshape(window, -1, stride)
         by.distance_bias[:] = np.bincount(self._distances.clip(0).ravel(), per_place.ravel())
         d_queries = self._blend(seen.context, d_scores)
@@ -147,23 +148,23 @@ class Network:
         d_context[:, -stride:] += self._stacked(d_hidden)
         rows, d_rows = batch.rows.ravel(), d_context.reshape(batch.rows.size, -1)
         for column in range(self.architecture.width):
-            np.add.at(by.embedding[:, column], rows, d_rows[:, column])
+            by.embedding[:, column] = np.bincount(rows, d_rows[:, column], self.architecture.inputs)
         return gradient
 
     def _forward(self, weights: Weights, rows: np.ndarray) -> _Activations:
         context = weights.embedding.take(rows, axis=0)
-        current = context[:, -self.architecture.stride :].reshape(-1, self.architecture.width)
+        current = weights.embedding.take(rows[:, -self.architecture.stride :].ravel(), axis=0)
         queries = current @ weights.query
-        scores = self._match(context, queries)
+        scores = self._match(context, queries * _BITS_PER_NAT)
         causal_bias = np.where(self._distances >= 0, weights.distance_bias[self._distances], _MASKED)
-        scores += np.tile(causal_bias, len(rows))
-        attention = _softmax(scores)
+        scores += np.tile(causal_bias * _BITS_PER_NAT + _BITS_OF_ONE, len(rows))
+        attention = _normalised(_exponentials(scores))
         attended = self._blend(context, attention)
         hidden = attended @ weights.value
         hidden += current
-        logits = weights.output @ hidden.T
-        logits += weights.class_bias
-        return _Activations(context, current, queries, attention, attended, hidden, _softmax(logits))
+        logits = (weights.output * _BITS_PER_NAT) @ hidden.T
+        logits += weights.class_bias * _BITS_PER_NAT + _BITS_OF_ONE
+        return _Activations(context, current, queries, attention, attended, hidden, _exponentials(logits))
 
     def _match(self, context: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """The inner product of each token's vector with every embedding of its window."""
@@ -193,16 +194,20 @@ def _true_cells(batch: Batch) -> np.ndarray:
     return batch.classes * len(batch.classes) + np.arange(len(batch.classes))
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Turn each column into a distribution, in place.
+def _exponentials(bits: np.ndarray) -> np.ndarray:
+    """About ``exp(x)``, given ``x * _BITS_PER_NAT + _BITS_OF_ONE``, and exactly zero at masked places.
 
-    The exponential is taken as (1 + x/128) ** 128, by squaring, which every processor does in vector
-    instructions. Columns still sum to one, and masked places get exactly zero.
+    Reading that integer as a float takes one vector instruction on every processor, and is right within 6%
+    (Schraudolph, "A Fast, Compact Approximation of the Exponential Function", 1999). Distributions are
+    normalised afterwards, so they still sum to one.
     """
-    scores *= 0.5**_SQUARINGS
-    scores -= scores.max(axis=0) - 1
-    np.maximum(scores, np.zeros(scores.shape[1], scores.dtype), out=scores)
-    for _ in range(_SQUARINGS):
-        np.square(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
-    return scores
+    return bits.clip(0, _MAX_BITS, out=bits).astype(np.int32).view(np.float32)
+
+
+def _normalised(columns: np.ndarray) -> np.ndarray:
+    columns *= 1 / _column_sums(columns)
+    return columns
+
+
+def _column_sums(columns: np.ndarray) -> np.ndarray:
+    return np.ones(len(columns), np.float32) @ columns + np.finfo(np.float32).tiny
