@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallybook.llm.arrays import chunks, flatten, record, row_sums, split_at
 from tallybook.llm.frames import disclose, enclose
 from tallybook.llm.language_model import Training, train
-from tallybook.llm.tasks import column_function, text_of
+from tallybook.llm.tasks import column_function, session_setting, text_of
 from tallybook.llm.vocabulary import Vocabulary
 from tallybook.llm.word_counts import END, WordCounts, count_words, tokens_of
 from tallybook.operators.joins import lookup
@@ -21,6 +21,8 @@ from tallybook.storage.scratch import stage
 
 _PREPARED = "n_tokens long, common_tokens long, common_log10 double, rare_words array<string>, ids binary"
 _CHUNK_BYTES = 8 << 20
+# The JVM and Python each hold several copies of a batch beside the word tables, so it is no larger than a chunk.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(_CHUNK_BYTES * 15 // 16))
 
 
 def score_documents(
@@ -55,16 +57,14 @@ def score_documents(
         key: Spreads copies of a text over the replicas in training. It may be null or repeat.
         common_words: How many words' counts are sent to every task. The others are joined, with the same result.
     """
-    counts = count_words(documents.where(is_training), text)
-    id_type = vocabulary.narrowest_type(extra_ids=1)
-    common = counts.most_common(common_words)
-    spellings = [_spell(words, vocabulary) for part in common["word"].chunks for words in chunks(part)]
-    common = common.append_column("ids", pa.chunked_array(spellings, pa.binary())).combine_chunks()
-    prepare = column_function(partial(_prepare, common, vocabulary), _PREPARED, partial(chunks, max_bytes=_CHUNK_BYTES))
-    enclosed = enclose(documents, text, key=F.col(key), is_training=is_training, prepared=prepare(text_of(text)))
-    numbered = enclosed.select("*", "prepared.*", F.monotonically_increasing_id().alias("row_number"))
-    prepared = stage(numbered.drop("prepared"), "lm-corpus")
+    with session_setting(documents.sparkSession, *_SMALL_BATCHES):
+        counts = count_words(documents.where(is_training), text)
+        spelled = _prepared(text, counts.most_common(common_words), vocabulary)
+        enclosed = enclose(documents, text, key=F.col(key), is_training=is_training, prepared=spelled)
+        numbered = enclosed.select("*", "prepared.*", F.monotonically_increasing_id().alias("row_number"))
+        prepared = stage(numbered.drop("prepared"), "lm-corpus")
 
+    id_type = vocabulary.narrowest_type(extra_ids=1)
     model = train(prepared.where("is_training"), vocabulary.size, id_type, training)
     scored = prepared.withColumns(
         {"score": model.score("ids"), "n_subwords": (F.octet_length("ids") / id_type.itemsize).cast("long")}
@@ -90,6 +90,14 @@ def _rare_word_sums(prepared: DataFrame, counts: WordCounts) -> DataFrame:
     )
 
 
+def _prepared(text: str, common: pa.Table, vocabulary: Vocabulary) -> Column:
+    """``_prepare`` as a column. The common words are spelled once, here, and not in every task."""
+    spellings = [_spell(words, vocabulary) for part in common["word"].chunks for words in chunks(part)]
+    common = common.append_column("ids", pa.chunked_array(spellings, pa.binary())).combine_chunks()
+    prepare = column_function(partial(_prepare, common, vocabulary), _PREPARED, partial(chunks, max_bytes=_CHUNK_BYTES))
+    return prepare(text_of(text))
+
+
 def _prepare(common: pa.Table, vocabulary: Vocabulary, texts: pa.Array) -> pa.StructArray:
     """Spell texts in subwords, sum up the counts of their common words, and list the rest."""
     distinct, places, bounds = tokens_of(texts)

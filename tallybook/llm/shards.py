@@ -16,7 +16,6 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from tallybook.llm.arrays import bounds_of, chunks, flatten, ranges, split_at
 from tallybook.llm.frames import disclose, enclose, numbered
 from tallybook.llm.permutation import FeistelPermutation
-from tallybook.llm.tasks import Batches, column_function, map_batches, runs, text_of
+from tallybook.llm.tasks import Batches, column_function, map_batches, runs, session_setting, text_of
 from tallybook.llm.vocabulary import Vocabulary
 from tallybook.operators.joins import shuffle_partitions
 from tallybook.storage.paths import StoragePath
@@ -39,6 +38,7 @@ from tallybook.storage.scratch import temporary_folder
 MANIFEST = "manifest.json"
 
 _BLOCK_SLOTS = 1024
+# Has Spark free a job's shuffle files when it ends, and not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -111,7 +111,7 @@ def write_shards(sequences: DataFrame, folder: str, layout: ShardLayout, waves:
         slotted = stored.withColumn("slot", slot_of("sequence_number"))
         shard_count = max(1, math.ceil(count / layout.shard_slots))
         edges = sorted({shard_count * wave // waves for wave in range(waves + 1)})
-        with _prompt_shuffle_cleanup(spark):
+        with session_setting(spark, _SHUFFLE_CLEANUP, "true"):
             for first, stop in pairwise(edges):
                 _write_wave(slotted, range(first, stop), target, layout)
     (target / MANIFEST).write_text(json.dumps(asdict(layout), indent=2))
@@ -217,17 +217,6 @@ def _sequences(vocabulary: Vocabulary, end_id: int, layout: ShardLayout, batches
         yield up_to(len(ids))
 
 
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _whole(numbers: pa.Array) -> list[pa.Array]:
     return [numbers]
 
