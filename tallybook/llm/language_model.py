@@ -1,8 +1,8 @@
 """A causal self-attention model of subword ids, trained on all of a corpus by averaging replicas.
 
-A subword's probability is that of its class, which the network predicts from the context, times the
-subword's share of that class in the corpus. So it is normalised over the whole vocabulary, at the
-cost of a small softmax.
+The output layer has two levels. The network predicts a subword's class from the context, and the corpus
+says what share of that class the subword has after the previous one. So probabilities are normalised over
+the whole vocabulary, at the cost of a small softmax.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from tallybook.operators.joins import shuffle_partitions
 # Weights are summed as integers in units of this size, so that their average does not depend on task order.
 _WEIGHT_UNIT = 2.0**-20
 _PRIOR_COUNT = 0.05
+# After each row, every class is given so many tokens in the shares that they have overall.
+_PRIOR_PAIRS = 10
 _CLUSTERING_CONTEXTS = 256
 _CLUSTERING_STEPS = 15
 _MAX_SHARE_BYTES = 32 << 20
@@ -60,7 +62,8 @@ class LanguageModel:
         id_type: How the ids of a document are packed in its binary value.
         rows: Each id's embedding row.
         classes: Each id's class.
-        log_shares: The natural logarithm of each id's share of its class.
+        log_shares: The natural logarithm of each id's share of its row.
+        log_row_shares: That of each row's share of its class, with a column for each row that may come before.
     """
 
     network: Network
@@ -68,6 +71,7 @@ class LanguageModel:
     rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    log_row_shares: np.ndarray
 
     @property
     def end_id(self) -> int:
@@ -83,6 +87,7 @@ class LanguageModel:
         batches = self._batches(windows, fills, Training.batch_windows)
         of_classes = [self.network.log_probabilities(batch)[batch.is_token] for batch in batches]
         of_tokens = np.concatenate([np.empty(0, np.float32), *of_classes]) + self.log_shares.take(ids)
+        of_tokens += self.log_row_shares.take(_pair_cells(self.rows.take(ids), len(self.log_row_shares)))
         return row_sums(of_tokens, bounds) / math.log(10)
 
     def trained_on(self, documents: pa.BinaryArray, training: Training, learning_rate: float) -> Network:
@@ -147,12 +152,16 @@ def _untrained(documents: DataFrame, counts: np.ndarray, id_type: np.dtype, trai
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     own_rows = sizes.inputs * 3 // 4
     rows = np.where(ranks < own_rows, ranks, own_rows + ranks % (sizes.inputs - own_rows))
-    shape = (sizes.inputs, _CLUSTERING_CONTEXTS)
-    predecessors = sum_arrays(documents.select("ids"), partial(_predecessor_counts, rows, id_type, shape), shape)
-    classes = _cluster(predecessors, sizes.classes)[rows]
-    class_counts = np.bincount(classes, counts, sizes.classes)
-    network = Network.untrained(sizes, class_counts.clip(_PRIOR_COUNT) / counts.sum(), training.seed)
-    return LanguageModel(network, id_type, rows, classes, np.log(counts / class_counts[classes]).astype(np.float32))
+    count_pairs = partial(_pair_counts, rows, id_type, sizes.inputs)
+    pairs = sum_arrays(documents.select("ids"), count_pairs, (sizes.inputs, sizes.inputs))
+    classes = _cluster(np.add.reduceat(pairs, range(min(sizes.inputs, _CLUSTERING_CONTEXTS)), axis=1), sizes.classes)
+    row_counts = np.bincount(rows, counts, sizes.inputs).clip(np.finfo(np.float32).tiny)
+    class_counts = np.bincount(classes, row_counts)
+    smoothed = pairs + _PRIOR_PAIRS * (row_counts / class_counts[classes])[:, None]
+    row_shares = smoothed / (np.eye(sizes.classes)[classes].T @ smoothed)[classes]
+    log_shares = (np.log(shares).astype(np.float32) for shares in (counts / row_counts[rows], row_shares))
+    network = Network.untrained(sizes, class_counts / counts.sum(), training.seed)
+    return LanguageModel(network, id_type, rows, classes[rows], *log_shares)
 
 
 def _cluster(predecessors: np.ndarray, class_count: int) -> np.ndarray:
@@ -187,14 +196,14 @@ def _id_counts(end_id: int, id_type: np.dtype, batches: Batches) -> Iterator[np.
     return (np.bincount(ids, minlength=end_id + 1) for ids in _id_chunks(batches, id_type))
 
 
-def _predecessor_counts(
-    rows: np.ndarray, id_type: np.dtype, shape: tuple[int, int], batches: Batches
-) -> Iterator[np.ndarray]:
-    """How often each row follows each of the most frequent ones. A document's first token follows an end."""
-    row_count, contexts = shape
-    lines, columns = (rows * contexts).astype(np.int32), np.minimum(rows, contexts - 1).astype(np.int32)
+def _pair_counts(rows: np.ndarray, id_type: np.dtype, row_count: int, batches: Batches) -> Iterator[np.ndarray]:
     for ids in _id_chunks(batches, id_type):
-        yield np.bincount(lines.take(ids) + columns.take(np.roll(ids, 1)), minlength=row_count * contexts)
+        yield np.bincount(_pair_cells(rows.take(ids), row_count), minlength=row_count**2)
+
+
+def _pair_cells(rows: np.ndarray, row_count: int) -> np.ndarray:
+    """Each token's place in a table of rows by previous rows. Documents are whole, so a first token follows an end."""
+    return rows * row_count + np.roll(rows, 1)
 
 
 def _replica_weights(model: LanguageModel, training: Training, rate: float, batches: Batches) -> Iterator[np.ndarray]:
