@@ -10,7 +10,7 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from tallybook import catalog
-from tallybook.ledger.books import LedgerBooks, SourceBooks, open_books
+from tallybook.ledger.books import LedgerBooks, SourceBooks, open_books, read_ledger
 from tallybook.ledger.profiles import user_profiles
 from tallybook.periods import Calendar
 from tallybook.plans import daily_refresh, exports, stores
@@ -20,7 +20,6 @@ from tallybook.rules import Rules
 from tallybook.session import build_session
 from tallybook.sources.database import DatabaseSettings
 from tallybook.sources.extract import Extract
-from tallybook.sources.saved_ledger import read_saved_ledger
 from tallybook.storage import formats
 from tallybook.storage.publishing import Publisher
 from tallybook.storage.tables import VersionedFolder
@@ -34,6 +33,7 @@ _OPTIONS = {
     "--data": {"help": "folder with the source tables, as <table>.parquet"},
     "--output": {"help": "folder to write to"},
     "--report-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default the business's today"},
+    "--history-start": {"type": date.fromisoformat, "help": "the first day of series by day or by month end"},
     "--rules": {"help": "TOML file that overrides business rules"},
     "--format": {"choices": list(formats.WRITERS), "default": "parquet"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -88,7 +88,8 @@ def refresh(args: argparse.Namespace) -> int:
 def query(args: argparse.Namespace) -> None:
     """Run one ready-made query, and show its first rows or write all of them."""
     function = catalog.queries()[args.name]
-    dated = {"today": _report_date(args)} if "today" in inspect.signature(function).parameters else {}
+    days = {"today": _report_date(args), "history_start": args.history_start}
+    dated = {name: day for name, day in days.items() if day and name in inspect.signature(function).parameters}
     rows = function(build_session(), args.data, **dated)
     if args.output is None:
         rows.show(args.rows, truncate=False)
@@ -148,7 +149,7 @@ def store_ledger(args: argparse.Namespace) -> None:
 
 def ledger_kpis(args: argparse.Namespace) -> None:
     """Rebuild the main period KPIs from a ledger file, without the source tables."""
-    rows = read_saved_ledger(build_session(), args.ledger, args.format)
+    rows = read_ledger(build_session(), args.ledger, _rules(args), args.format)
     books = LedgerBooks(rows, Calendar(_report_date(args)), _rules(args))
     stores.store_main_kpis(books, args.output).read().show()
 
@@ -210,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
 
     dated = ("--report-date", "--rules")
     command(refresh, "--data", "--output", optional=[*dated, "--dry-run", "--retry-delay"])
-    querying = command(query, "--data", optional=["--report-date", "--output", "--format", "--rows"])
+    querying = command(query, "--data", optional=["--report-date", "--history-start", "--output", "--format", "--rows"])
     querying.add_argument("name", choices=list(catalog.queries()), metavar="name")
     command(list_queries)
     command(extract, "--config", "--output")

@@ -21,11 +21,12 @@ from tallybook.ledger.facts import facts_from_ledger, facts_from_sources
 from tallybook.ledger.keys import KeyJoins
 from tallybook.ledger.spells import spells_from_ledger, with_single_spell
 from tallybook.ledger.totals import PLAN_COLUMNS, daily_totals
-from tallybook.periods import DEFAULT_REPORT_DATE, Calendar
+from tallybook.periods import DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE, Calendar
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.extract import Extract
 from tallybook.sources.saved_ledger import read_saved_ledger
 from tallybook.sources.schemas import LEDGER
+from tallybook.storage.tables import Table
 
 
 class Books(ABC):
@@ -252,17 +253,33 @@ class StagedBooks(Books):
 
 
 def open_books(
-    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    rules: Rules = DEFAULT_RULES,
+    history_start: date = DEFAULT_HISTORY_START,
 ) -> SourceBooks:
-    """The books of the extract in ``data_dir``."""
+    """The books of the extract in ``data_dir``. ``Calendar`` explains the two dates."""
     extract = Extract(spark, data_dir)
     tables = (extract["plans"], extract["subscriptions"], extract["billing_orders"])
-    return SourceBooks(*tables, Calendar(report_date), rules)
+    return SourceBooks(*tables, Calendar(report_date, history_start), rules)
 
 
 def open_saved_books(
-    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    rules: Rules = DEFAULT_RULES,
+    history_start: date = DEFAULT_HISTORY_START,
 ) -> LedgerBooks:
     """The books of the saved ledger in ``data_dir``."""
-    path = Extract(spark, data_dir).path("saved_ledger")
-    return LedgerBooks(read_saved_ledger(spark, str(path)), Calendar(report_date), rules)
+    rows = read_ledger(spark, str(Extract(spark, data_dir).path("saved_ledger")), rules)
+    return LedgerBooks(rows, Calendar(report_date, history_start), rules)
+
+
+def read_ledger(spark: SparkSession, path: str, rules: Rules, file_format: str = "parquet") -> DataFrame:
+    """The rows for ``LedgerBooks``, from the table of a stored ledger or from a saved file that suits the rules."""
+    stored = Table(spark, path, LEDGER)
+    if stored.exists():
+        return stored.read()
+    return read_saved_ledger(spark, path, file_format, needs_access_dates=rules.use_access_dates)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.ledger.books import open_books, open_saved_books
 from tallybook.ledger.changes import apply_changes, winning_changes
 from tallybook.metrics import activity, breakdowns, churn, figures, flows, free_plan, revenue, trials, users, volume
-from tallybook.periods import DEFAULT_REPORT_DATE
+from tallybook.periods import DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE
 from tallybook.rules import Rules
 from tallybook.sources.extract import Extract
 
@@ -97,9 +97,11 @@ def active_by_check_date(
     return activity.active_by_check_date(books, dates)
 
 
-def active_as_of(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+def active_as_of(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE, history_start: date = DEFAULT_HISTORY_START
+) -> DataFrame:
     """Who had access at every past month end, according to the saved ledger."""
-    return activity.active_at_month_ends(open_saved_books(spark, data_dir, today))
+    return activity.active_at_month_ends(open_saved_books(spark, data_dir, today, history_start=history_start))
 
 
 def average_active_base(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -107,9 +109,11 @@ def average_active_base(spark: SparkSession, data_dir: str, today: date = DEFAUL
     return figures.average_active_bases(open_books(spark, data_dir, today))
 
 
-def daily_active_series(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+def daily_active_series(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE, history_start: date = DEFAULT_HISTORY_START
+) -> DataFrame:
     """Active subscriptions, starts and ends per day and segment."""
-    return activity.daily_active_series(open_books(spark, data_dir, today))
+    return activity.daily_active_series(open_books(spark, data_dir, today, history_start=history_start))
 
 
 def status_only_kpis(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -194,9 +198,11 @@ def saved_ledger_free_conversion(spark: SparkSession, data_dir: str, today: date
     return free_plan.free_conversion(open_saved_books(spark, data_dir, today))
 
 
-def approx_rolling_users(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+def approx_rolling_users(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE, history_start: date = DEFAULT_HISTORY_START
+) -> DataFrame:
     """Estimated distinct ordering users of the last 30 days, for every day of history."""
-    return users.rolling_users(open_books(spark, data_dir, today))
+    return users.rolling_users(open_books(spark, data_dir, today, history_start=history_start))
 
 
 def approx_user_value_quantiles(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.ledger.books import open_books, open_saved_books
 from tallybook.models import cash, churn_risk, conversion, projection
-from tallybook.periods import DAY, DEFAULT_REPORT_DATE, month_start
+from tallybook.periods import DAY, DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE, month_start
 from tallybook.sources.extract import Extract
 
 
@@ -33,6 +33,8 @@ def cash_forecast(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPO
     return cash.cash_forecast(books, trained_through=books.calendar.yesterday - 28 * DAY, days=28)
 
 
-def subscriber_projection(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+def subscriber_projection(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE, history_start: date = DEFAULT_HISTORY_START
+) -> DataFrame:
     """The saved ledger's subscriptions projected twelve months ahead by segment."""
-    return projection.subscriber_projection(open_saved_books(spark, data_dir, today))
+    return projection.subscriber_projection(open_saved_books(spark, data_dir, today, history_start=history_start))

@@ -70,7 +70,12 @@ class Period:
 
 @dataclass(frozen=True)
 class Calendar:
-    """The dates of one report. ``today`` is still in progress, so periods end the day before."""
+    """The dates of one report.
+
+    Attributes:
+        today: The report date. It is still in progress, so periods end the day before.
+        history_start: Where series by day or by month end begin. The periods do not depend on it.
+    """
 
     today: date
     history_start: date = DEFAULT_HISTORY_START

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ class Extract:
         return self.path(table).exists()
 
     def __getitem__(self, table: str) -> DataFrame:
-        self.require([table])
+        self.validate([table])
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(str(self.path(table)))
 
     def require(self, tables: Iterable[str] = EXTRACT_TABLES) -> None:
@@ -38,7 +39,8 @@ class Extract:
         """Check that the tables exist and have their columns; a declared column that is absent would read as null."""
         self.require(tables)
         for table in tables:
-            found = {name.lower() for name in self.spark.read.parquet(str(self.path(table))).columns}
+            path = self.path(table)
+            found = _stored_columns(self.spark, str(path), path.modified_at())
             if missing := [name for name in INPUT_TABLES[table].names if name not in found]:
                 raise ValueError(f"source table {table} lacks columns: {', '.join(missing)}")
 
@@ -46,3 +48,9 @@ class Extract:
         """A digest that changes when a table is rewritten, grows or shrinks. No data is read."""
         stamps = [(str(self.path(table)), self.path(table).stamp()) for table in tables]
         return hashlib.sha256(repr(stamps).encode()).hexdigest()
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, modified_at: float) -> frozenset[str]:
+    """Reading a footer takes a Spark job, so it is repeated only when the table has been modified."""
+    return frozenset(name.lower() for name in spark.read.parquet(path).columns)

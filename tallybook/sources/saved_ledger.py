@@ -50,13 +50,22 @@ OLD_HEADERS = {"trial _check": "trial_check", "plan_status": "curr_status"}
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS, "json": {"primitivesAsString": True}}
 
 
-def read_saved_ledger(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Load a Parquet, CSV or JSON-lines ledger as typed ledger rows, one per input row."""
+def read_saved_ledger(
+    spark: SparkSession, path: str, file_format: str = "parquet", *, needs_access_dates: bool = False
+) -> DataFrame:
+    """Load a Parquet, CSV or JSON-lines ledger as typed ledger rows, one per input row.
+
+    Args:
+        needs_access_dates: Refuse a file without ``paid_till``, in which nobody would ever count as active.
+    """
     if file_format not in _READ_OPTIONS:
         raise ValueError(f"unknown ledger format {file_format!r}; expected one of {', '.join(_READ_OPTIONS)}")
     if not StoragePath(spark, path).exists():
         raise FileNotFoundError(f"saved ledger not found: {path}")
-    return conform_ledger(spark.read.load(path, format=file_format, **_READ_OPTIONS[file_format]))
+    raw = spark.read.load(path, format=file_format, **_READ_OPTIONS[file_format])
+    if needs_access_dates and "paid_till" not in _with_current_headers(raw).columns:
+        raise ValueError(f"{path} has no paid_till column; set the rule use_access_dates = false to go by its status")
+    return conform_ledger(raw)
 
 
 def conform_ledger(raw: DataFrame) -> DataFrame:

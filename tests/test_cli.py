@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from tallybook import catalog, cli
@@ -29,6 +31,14 @@ def test_a_command_writes_its_table(spark, small_extract, tmp_path, arguments, t
     assert_matches_definition(written, definition, small_extract)
 
 
+def test_history_can_begin_on_any_day(spark, awkward_extract, tmp_path):
+    command = ["query", "daily_active_series", "--data", awkward_extract, "--output", str(tmp_path)]
+    assert cli.main([*command, "--report-date", "2026-06-18", "--history-start", "2019-01-01"]) == 0
+    series = spark.read.parquet(*VersionedFolder(spark, str(tmp_path)).current())
+    firsts = series.selectExpr("min(day)", "min(day) FILTER (WHERE active > 0)").first()
+    assert firsts == (date(2019, 1, 1), date(2019, 2, 1))
+
+
 def test_snapshots_are_written_and_cleared(spark, worked_extract, tmp_path):
     table = stores.snapshot_table(spark, str(tmp_path))
     output = ["--output", str(tmp_path)]

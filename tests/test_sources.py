@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallybook import Rules, open_saved_books
 from tallybook.reports.signals import AlertLevels, load_alert_levels
 from tallybook.sources.extract import Extract
 from tallybook.sources.saved_ledger import CONFORMED_SCHEMA, conform_ledger, read_saved_ledger
@@ -19,7 +20,15 @@ def test_missing_source_tables_are_all_named(spark, tmp_path):
 def test_a_missing_source_column_is_an_error(spark, tmp_path):
     write_table(tmp_path / "plans.parquet", "subscriptions", [])
     with pytest.raises(ValueError, match="plans lacks columns: product, subscription_name, duration"):
-        Extract(spark, str(tmp_path)).validate(["plans"])
+        Extract(spark, str(tmp_path))["plans"]
+
+
+def test_a_ledger_without_access_dates_points_to_the_status_rule(spark, small_extract, tmp_path):
+    without_dates = Extract(spark, small_extract)["saved_ledger"].drop("paid_till", "end_date")
+    without_dates.write.parquet(str(tmp_path / "saved_ledger.parquet"))
+    with pytest.raises(ValueError, match="no paid_till column.*use_access_dates"):
+        open_saved_books(spark, str(tmp_path))
+    assert not open_saved_books(spark, str(tmp_path), rules=Rules(use_access_dates=False)).spells.isEmpty()
 
 
 def test_a_missing_saved_ledger_is_an_error(spark, tmp_path):

@@ -46,6 +46,11 @@ def test_a_frozen_month_is_not_restated(spark, awkward_extract, worked_extract,
     assert files_under(tmp_path) == frozen
 
 
+def test_a_later_run_fills_a_month_that_an_empty_extract_left_open(spark, empty_extract, worked_extract, tmp_path):
+    assert stores.freeze_month(open_books(spark, empty_extract, date(2026, 6, 2)), str(tmp_path)).read().count() == 0
+    assert stores.freeze_month(open_books(spark, worked_extract), str(tmp_path)).read().count() == 6
+
+
 def test_a_backfill_replaces_only_its_own_dates(spark, worked_extract, empty_extract, tmp_path):
     stores.backfill_kpis(open_books(spark, worked_extract), date(2026, 6, 12), str(tmp_path))
     emptied = open_books(spark, empty_extract, date(2026, 6, 15))
