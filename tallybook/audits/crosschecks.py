@@ -87,7 +87,9 @@ def snapshot_bases(books: Books) -> DataFrame:
 def reconciliation(books: SourceBooks) -> DataFrame:
     """This month's headline metrics beside the same metrics without the product, QA and segment filters."""
     sides = {"kpi_value": books, "source_value": books.with_rules(books.rules.unfiltered())}
-    figures = union_all(overall_figures(side).withColumn("side", F.lit(name)) for name, side in sides.items())
+    figures = union_all(
+        overall_figures(side.with_stored_facts()).withColumn("side", F.lit(name)) for name, side in sides.items()
+    )
     values = melt(figures.where(F.col("period") == "mtd"), ["side"], RECONCILED_METRICS, MONEY)
     gap = (F.col("source_value") - F.col("kpi_value")).cast(MONEY)
     return spread(values, ["metric"], "side", list(sides)).withColumn("gap", gap)

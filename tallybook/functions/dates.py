@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,12 @@ def between_days(day: Column | str, first: date, last: date) -> Column:
     return day.between(day_literal(first), day_literal(last))
 
 
+def near_days(utc: str, first: date, last: date) -> Column:
+    """Plain bounds on a stored UTC time, wide enough for those local days in any zone, for a source to filter by."""
+    earliest, latest = first - timedelta(days=1), last + timedelta(days=2)
+    return F.expr(f"{utc} >= TIMESTAMP_NTZ'{earliest}' AND {utc} < TIMESTAMP_NTZ'{latest}'")
+
+
 def rising_sequence(first: Column, last: Column) -> Column:
     """``first`` through ``last``, or null if there is nothing between; ``sequence`` would count down."""
     return F.when(first <= last, F.sequence(first, last))

@@ -15,17 +15,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions import billing
+from tallybook.functions import billing, devices
+from tallybook.functions.conditions import is_true
+from tallybook.functions.dates import between_days, day_literal, local_seconds, near_days
 from tallybook.ledger import orders as classify
-from tallybook.ledger.facts import facts_from_ledger, facts_from_sources
+from tallybook.ledger.facts import facts_from_ledger, facts_from_summaries, summaries_from_sources
 from tallybook.ledger.keys import KeyJoins
 from tallybook.ledger.spells import spells_from_ledger, with_single_spell
 from tallybook.ledger.totals import PLAN_COLUMNS, daily_totals
+from tallybook.operators.sequences import first_per_key
 from tallybook.periods import DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE, Calendar
-from tallybook.rules import DEFAULT_RULES, Rules
+from tallybook.rules import DEFAULT_RULES, OrderType, PaymentClass, Rules
 from tallybook.sources.extract import Extract
 from tallybook.sources.saved_ledger import read_saved_ledger
 from tallybook.sources.schemas import LEDGER
+from tallybook.storage.paths import StoragePath
+from tallybook.storage.scratch import materialize, stage
 from tallybook.storage.tables import Table
 
 
@@ -74,6 +79,10 @@ class Books(ABC):
         """A row per stretch of access; see ``ledger.spells``."""
         return self.standing().where(F.col("active_from").isNotNull())
 
+    def scoped_between(self, first: date, last: date) -> DataFrame:
+        """The scoped orders placed on a range of days."""
+        return self.scoped.where(between_days("subscribed_date", first, last))
+
     def totals(self, by_plan: bool = False) -> DataFrame:
         """The scoped ledger's daily totals, optionally with the plan's name and segment; see ``ledger.totals``."""
         return daily_totals(self.scoped, self.rules, PLAN_COLUMNS if by_plan else ())
@@ -94,6 +103,32 @@ class Books(ABC):
         """The clean rows, each with its subscription's ``ever_paid``."""
         return self.clean
 
+    def with_latest_order(self, members: DataFrame, kind: str | None = None) -> DataFrame:
+        """Add the ``device_type`` and ``total_amt`` of their latest clean order to some of the facts.
+
+        Ties go by the order's text identifier, which takes a sort. So the members are stored first, and
+        only their orders are sorted.
+
+        Args:
+            kind: ``OrderType.TRIAL`` or ``PaymentClass.PAID``, to consider only such orders.
+        """
+        listed = self._stored(members)
+        orders, latest_first = self._candidate_orders(kind)
+        theirs = self.joins.by_subscription(orders, listed.select("subscription_id"), "left_semi", listed.count())
+        latest = first_per_key(theirs, ["subscription_id"], [*latest_first, F.desc("order_identifier")])
+        return listed.join(latest.select("subscription_id", "device_type", "total_amt"), "subscription_id")
+
+    def _stored(self, members: DataFrame) -> DataFrame:
+        return stage(members, "members")
+
+    def _candidate_orders(self, kind: str | None) -> tuple[DataFrame, list[Column]]:
+        """Orders that include each subscription's latest clean one of that kind, and what sorts it first."""
+        latest_first = [F.desc("subscribed_date"), F.desc("subscribed_time")]
+        if kind == OrderType.TRIAL:
+            begun = F.col("subscribed_date") < day_literal(self.calendar.today)
+            return self.clean.where(billing.has_type(kind)), [begun.desc(), *latest_first]
+        return self.clean.where(billing.has_class(kind)) if kind else self.clean, latest_first
+
 
 class SourceBooks(Books):
     """Books built from the billing tables, where plan and access dates are the subscription's current ones."""
@@ -134,38 +169,71 @@ class SourceBooks(Books):
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._ledger_rows(self._orders_and_blanks, self._accounts)
+        return self._ledger_rows(self.joins.to_all_subscriptions(self.source_orders, self._all_accounts))
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._ledger_rows(self.source_orders, self._accounts)
+        return self._ledger_rows(self.joins.by_subscription(self.source_orders, self._accounts))
 
     @cached_property
     def subscriptions(self) -> DataFrame:
-        with_plans = self.joins.by_plan(self.access, self.plans)
-        return facts_from_sources(with_plans, self.source_orders, self.calendar, self.rules)
+        return facts_from_summaries(self._summaries)
+
+    def with_stored_facts(self, path: StoragePath | None = None) -> StagedBooks:
+        """Books for a report that combines metrics. The facts are written once, by default to a work folder.
+
+        That is one scan of the orders. The totals take one more, since the stored facts label the orders.
+        """
+        stored = materialize(self._summaries, path) if path else stage(self._summaries, "facts")
+        accounts = stored.select(*classify.ACCOUNT_COLUMNS, *classify.HISTORY_COLUMNS)
+        scoped = self._ledger_rows(self.joins.by_subscription(self.source_orders, accounts))
+        return StagedBooks(self, facts_from_summaries(stored), daily_totals(scoped, self.rules, PLAN_COLUMNS))
+
+    def scoped_between(self, first: date, last: date) -> DataFrame:
+        nearby = self.source_orders.where(near_days("order_ts", first, last))
+        rows = self._ledger_rows(self.joins.by_subscription(nearby, self._accounts))
+        return rows.where(billing.is_in_scope(self.rules) & between_days("subscribed_date", first, last))
 
     def ledger_with_profiles(self, profiles: DataFrame) -> DataFrame:
         """The ledger with user details. They join the subscriptions, so orders are still joined only once."""
-        return self._ledger_rows(self._orders_and_blanks, self.joins.by_user(self._accounts, profiles))
+        accounts = self.joins.by_user(self._all_accounts, profiles)
+        return self._ledger_rows(self.joins.to_all_subscriptions(self.source_orders, accounts), profiles.columns)
+
+    def labelled_orders(self, histories: DataFrame | None = None) -> DataFrame:
+        """The billing orders that are in the ledger, unchanged, with their ``subscription_type`` and ``scope``.
 
-    def labelled_orders(self) -> DataFrame:
-        """The billing orders that are in the ledger, unchanged, with their ``subscription_type`` and ``scope``."""
-        joined = self._joined(self.source_orders, self._accounts)
+        Args:
+            histories: Their ``order_histories``, if those are stored already.
+        """
+        accounts = self._all_accounts if histories is None else self._accounts_with(histories)
+        joined = self.joins.by_plan(self.joins.by_subscription(self.source_orders, accounts), self.plans)
         return joined.select(*self.source_orders.columns, *classify.labels(self.rules))
 
     def clean_with(self, per_subscription: DataFrame) -> DataFrame:
-        rows = self._ledger_rows(self.source_orders, self._accounts.join(per_subscription, "subscription_id"))
+        accounts = self._accounts.join(per_subscription, "subscription_id")
+        rows = self._ledger_rows(self.joins.by_subscription(self.source_orders, accounts), per_subscription.columns)
         return rows.where(billing.is_in_scope(self.rules) & billing.is_settled(self.rules))
 
-    def _ledger_rows(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
-        rows = self._joined(orders, accounts).withColumns(classify.ledger_columns(self.calendar, self.rules))
-        available, standard = set(rows.columns), {*self._accounts.columns, *LEDGER.names}
-        added = [name for name in accounts.columns if name not in standard]
-        return rows.select(*(name for name in LEDGER.names if name in available), "is_qa", "ever_paid", *added)
+    def _candidate_orders(self, kind: str | None) -> tuple[DataFrame, list[Column]]:
+        """No labels are needed: a Trial is the earliest waived order, and a payer's charges are all PAID."""
+        settled = self.source_orders.where(billing.is_settled(self.rules))
+        settled = settled.withColumn("device_type", devices.device_type())
+        if kind == OrderType.TRIAL:
+            return settled.where(billing.is_fully_discounted()), [F.asc("order_ts")]
+        # Rosters go by the local wall clock, which steps back once a year.
+        latest_first = [local_seconds("order_ts", self.rules.time_zone).desc()]
+        return settled.where(billing.is_charged()) if kind else settled, latest_first
+
+    def _ledger_rows(self, with_accounts: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+        derived = classify.ledger_columns(self.calendar, self.rules)
+        rows = self.joins.by_plan(with_accounts, self.plans).withColumns(derived)
+        available, wanted = set(rows.columns), dict.fromkeys([*LEDGER.names, "is_qa", "ever_paid", *added])
+        return rows.select(*(name for name in wanted if name in available))
 
-    def _joined(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
-        return self.joins.by_plan(self.joins.by_subscription(orders, accounts), self.plans)
+    @cached_property
+    def _summaries(self) -> DataFrame:
+        with_plans = self.joins.by_plan(self.access, self.plans)
+        return summaries_from_sources(with_plans, self.source_orders, self.calendar, self.rules)
 
     @cached_property
     def _accounts(self) -> DataFrame:
@@ -181,11 +249,13 @@ class SourceBooks(Books):
         )
 
     @cached_property
-    def _orders_and_blanks(self) -> DataFrame:
-        """The orders, and a blank one for each subscription that has none."""
-        ordered = self.source_orders.select("subscription_id").distinct()
-        blanks = self.source_subscriptions.select("subscription_id").join(ordered, "subscription_id", "left_anti")
-        return self.source_orders.unionByName(blanks, allowMissingColumns=True)
+    def _all_accounts(self) -> DataFrame:
+        """``_accounts`` for callers that need every column, from a single aggregate, and with ``has_orders``."""
+        return self._accounts_with(classify.order_histories(self.source_orders, self.rules))
+
+    def _accounts_with(self, histories: DataFrame) -> DataFrame:
+        joined = self.access.select(*classify.ACCOUNT_COLUMNS).join(histories, "subscription_id", "left")
+        return joined.withColumns({"has_orders": F.isnotnull("is_qa"), "is_qa": is_true(F.col("is_qa"))})
 
 
 class LedgerBooks(Books):
@@ -232,17 +302,21 @@ class StagedBooks(Books):
 
     Args:
         totals: The daily totals by plan.
+        ledger: By default that of ``source``.
     """
 
-    def __init__(self, source: SourceBooks, ledger: DataFrame, subscriptions: DataFrame, totals: DataFrame) -> None:
+    def __init__(
+        self, source: SourceBooks, subscriptions: DataFrame, totals: DataFrame, ledger: DataFrame | None = None
+    ) -> None:
         super().__init__(source.spark, source.calendar, source.rules, source.joins)
+        self._source = source
         self._ledger = ledger
         self._subscriptions = subscriptions
         self._totals = totals
 
     @property
     def ledger(self) -> DataFrame:
-        return self._ledger
+        return self._source.ledger if self._ledger is None else self._ledger
 
     @property
     def subscriptions(self) -> DataFrame:
@@ -251,6 +325,9 @@ class StagedBooks(Books):
     def totals(self, by_plan: bool = False) -> DataFrame:
         return self._totals
 
+    def _stored(self, members: DataFrame) -> DataFrame:
+        return members
+
 
 def open_books(
     spark: SparkSession,

@@ -1,6 +1,6 @@
 """Subscription facts: one row per subscription with a clean order, summing up its history.
 
-Activity, churn, conversion, distinct counts and rosters need nothing else. The columns are:
+Activity, churn, conversion, distinct counts and who is on a roster need nothing else. The columns are:
 
 =========================  ==========================================================================
 ``user_id``                Its user.
@@ -13,23 +13,21 @@ Activity, churn, conversion, distinct counts and rosters need nothing else. The
 ``order_rows``             The number of clean orders.
 ``first_order_date``       The day of the first one.
 ``last_order_date``        The day of the last one.
-``latest_device``          The device of the last one.
 ``ever_free``              Whether any is FREE.
 ``first_free_date``        The day of the first FREE one.
 ``ever_paid``              Whether any is PAID.
 ``first_paid_date``        The day of the first payment.
-``last_payment``           The amount of the last payment.
 ``orders_in``              An array with the number of clean orders in each period.
 ``paid_in``                A mask of the periods with a payment.
 ``renewed_in``             A mask of the periods with a Renewal.
 ``paid_renewal_in``        A mask of the periods with a PAID Renewal.
 ``has_trial``              Whether any order is a Trial.
-``trial_start``            The day of the Trial order.
-``trial_paid_till``        Its ``paid_till``.
-``trial_device``           Its device.
+``trial_start``            The day of the first Trial order.
+``trial_paid_till``        The greatest ``paid_till`` of the Trial orders.
+``last_trial``             The ``start``, ``paid_till`` and ``plan_segment`` of the latest one before today.
 ``churn_date``             The day on which a subscription that had paid was lost.
 ``trial_end``              The first payment, else ``trial_paid_till``, else the assumed length later.
-``trial_open``             Whether the trial is still running and unpaid.
+``trial_open``             Whether a trial is still running and unpaid.
 =========================  ==========================================================================
 """
 
@@ -41,33 +39,35 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions import billing, devices
+from tallybook.functions import billing
 from tallybook.functions.conditions import is_true
-from tallybook.functions.dates import between_days, day_literal, local_date, local_seconds
+from tallybook.functions.dates import day_literal, local_date
 from tallybook.functions.reuse import reusable
+from tallybook.ledger.orders import HISTORY_COLUMNS, history_aggregates
 from tallybook.operators.periodic import in_each_period, period_mask
 from tallybook.operators.reshape import named
 from tallybook.periods import DAY, PERIOD_NAMES, Calendar
 from tallybook.rules import OrderType, PaymentClass, Rules, Status
 
-# Picking one order by its text identifier needs a sorting aggregate. Only rosters use these columns.
-ROSTER_FACTS = ("latest_device", "last_payment", "trial_device")
+# With these beside its facts, a subscription can also label its orders.
+LABELLING_COLUMNS = ("plan_id", *HISTORY_COLUMNS)
 
 _SUMMARY_COLUMNS = (
     *("subscription_id", "user_id", "plan_segment"),
     *("paid_till", "end_date", "access_end", "curr_status", "active_at_month_start"),
-    *("order_rows", "first_order_date", "last_order_date", "latest_device"),
-    *("ever_free", "first_free_date", "ever_paid", "first_paid_date", "last_payment"),
+    *("order_rows", "first_order_date", "last_order_date"),
+    *("ever_free", "first_free_date", "ever_paid", "first_paid_date"),
     *("orders_in", "paid_in", "renewed_in", "paid_renewal_in"),
-    *("has_trial", "trial_start", "trial_paid_till", "trial_device"),
+    *("has_trial", "trial_start", "trial_paid_till", "last_trial"),
 )
 
 
-def facts_from_sources(subscriptions: DataFrame, orders: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:
-    """Facts from billing orders and subscriptions that carry their plan and access status.
+def summaries_from_sources(subscriptions: DataFrame, orders: DataFrame, calendar: Calendar, rules: Rules) -> DataFrame:
+    """The facts and ``LABELLING_COLUMNS`` of each scoped subscription with an order, settled or not.
 
-    This takes one scan of the orders and one aggregate. No order is joined to anything, because
-    the labels that matter follow from comparing a few earliest and latest times.
+    ``subscriptions`` carry their plan and access status. This takes one scan of the orders and one
+    fixed-width aggregate. No order is joined to anything, because the labels that matter follow from
+    comparing a few earliest and latest times.
     """
     histories = (
         orders.withColumn("subscribed_date", local_date("order_ts", rules.time_zone))
@@ -76,9 +76,12 @@ def facts_from_sources(subscriptions: DataFrame, orders: DataFrame, calendar: Ca
     )
     # Both sides grow with the data, and the aggregate is already partitioned for the join.
     joined = subscriptions.join(histories.hint("merge"), "subscription_id")
-    counted = joined.where(billing.is_in_scope(rules) & F.expr("order_rows > 0"))
-    summary = counted.withColumns(_summary_of_notable_orders(calendar, rules))
-    return summary.select(*_with_outcomes(calendar, rules))
+    summary = joined.where(billing.is_in_scope(rules)).withColumns(_summary_of_notable_orders(calendar, rules))
+    return summary.select(*_with_outcomes(rules), *LABELLING_COLUMNS)
+
+
+def facts_from_summaries(summaries: DataFrame) -> DataFrame:
+    return summaries.where("order_rows > 0").drop(*LABELLING_COLUMNS)
 
 
 def facts_from_ledger(clean: DataFrame, calendar: Calendar, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
@@ -87,32 +90,24 @@ def facts_from_ledger(clean: DataFrame, calendar: Calendar, rules: Rules, by: Se
     With ``by=["plan_segment"]``, a subscription that changed plan has a row for each of its segments.
     """
     aggregates = {name: column for name, column in _summary_of_ledger(calendar, rules).items() if name not in by}
-    return clean.groupBy("subscription_id", *by).agg(*named(aggregates)).select(*_with_outcomes(calendar, rules))
+    return clean.groupBy("subscription_id", *by).agg(*named(aggregates)).select(*_with_outcomes(rules))
 
 
 @reusable
 def _notable_orders(calendar: Calendar, rules: Rules) -> list[Column]:
-    """Aggregates over billing orders: the times and values of a subscription's first and last settled ones."""
+    """Aggregates over billing orders: the times of a subscription's first and last settled ones."""
     placed = F.col("order_ts")
     settled = billing.is_settled(rules)
     charged = settled & billing.is_charged()
     uncharged = settled & ~billing.is_charged()
     waived = settled & billing.is_fully_discounted()
     periods = in_each_period("subscribed_date", calendar)
-    # Rosters order by the local wall clock, which steps back once a year; labels compare UTC times.
-    recency = F.struct(local_seconds(placed, rules.time_zone), "order_identifier")
-    earliness = F.struct(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - order_ts"), "order_identifier")
     return named(
         {
-            "is_qa": is_true(F.bool_or(billing.has_qa_mark(rules))),
+            **history_aggregates(rules),
             "order_rows": F.count_if(settled),
-            "first_settled_ts": F.min(F.when(settled, placed)),
             "last_settled_ts": F.max(F.when(settled, placed)),
-            "latest_device": F.max_by(devices.device_type(), F.when(settled, recency)),
-            "first_charge_ts": F.min(F.when(charged, placed)),
-            "last_charge": F.max_by("total_amt", F.when(charged, recency)),
             "first_waived_ts": F.min(F.when(waived, placed)),
-            "first_waived_device": F.max_by(devices.device_type(), F.when(waived, earliness)),
             "orders_in": F.array(*(F.count_if(settled & dated) for dated in periods)),
             "last_charged_in": F.array(*(F.max(F.when(charged & dated, placed)) for dated in periods)),
             "last_uncharged_in": F.array(*(F.max(F.when(uncharged & dated, placed)) for dated in periods)),
@@ -132,6 +127,7 @@ def _summary_of_notable_orders(calendar: Calendar, rules: Rules) -> dict[str, Co
     month_start = day_literal(calendar.month_start)
     paid = billing.has_ever_paid()
     trial = F.col("first_waived_ts").eqNullSafe(F.col("first_settled_ts"))
+    begun, running, overlong = _trial_tests(first_day, calendar, rules)
 
     def periods_where(condition: str) -> Column:
         return period_mask(F.expr(condition.format(period=number)) for number in range(len(PERIOD_NAMES)))
@@ -145,14 +141,14 @@ def _summary_of_notable_orders(calendar: Calendar, rules: Rules) -> dict[str, Co
         "first_free_date": F.when(billing.is_free_plan(), first_day),
         "ever_paid": paid,
         "first_paid_date": F.when(paid, local_date("first_charge_ts", zone)),
-        "last_payment": F.when(paid, F.col("last_charge")),
         "paid_in": F.when(paid, periods_where("last_charged_in[{period}] IS NOT NULL")).otherwise(0),
         "renewed_in": periods_where(recharged + " OR last_uncharged_in[{period}] > first_settled_ts"),
         "paid_renewal_in": F.when(paid, periods_where(recharged)).otherwise(0),
         "has_trial": trial,
         "trial_start": F.when(trial, first_day),
         "trial_paid_till": F.when(trial, F.col("paid_till")),
-        "trial_device": F.when(trial, F.col("first_waived_device")),
+        "last_trial": F.when(trial & begun, F.struct(first_day.alias("start"), "paid_till", "plan_segment")),
+        "trial_running": trial & begun & running & ~overlong,
     }
 
 
@@ -166,7 +162,9 @@ def _summary_of_ledger(calendar: Calendar, rules: Rules) -> dict[str, Column]:
     renewal = billing.has_type(OrderType.RENEWAL)
     periods = in_each_period("subscribed_date", calendar)
     periods_of_row = period_mask(periods)
-    recency = F.struct("subscribed_date", "subscribed_time", "order_identifier", "plan_segment")
+    recency = F.struct("subscribed_date", "subscribed_time", "order_identifier", "plan_segment", "paid_till")
+    begun, running, overlong = _trial_tests(day, calendar, rules)
+    terms = F.struct(day.alias("start"), "paid_till", "plan_segment")
 
     def periods_with(kind: Column) -> Column:
         return F.bit_or(F.when(kind, periods_of_row).otherwise(0))
@@ -180,12 +178,10 @@ def _summary_of_ledger(calendar: Calendar, rules: Rules) -> dict[str, Column]:
         "order_rows": F.count("*"),
         "first_order_date": F.min(day),
         "last_order_date": F.max(day),
-        "latest_device": F.max_by("device_type", recency),
         "ever_free": is_true(F.bool_or(free)),
         "first_free_date": F.min(F.when(free, day)),
         "ever_paid": is_true(F.bool_or(paid)),
         "first_paid_date": F.min(F.when(paid, day)),
-        "last_payment": F.max_by("total_amt", F.when(paid, recency)),
         "orders_in": F.array(*map(F.count_if, periods)),
         "paid_in": periods_with(paid),
         "renewed_in": periods_with(renewal),
@@ -193,10 +189,18 @@ def _summary_of_ledger(calendar: Calendar, rules: Rules) -> dict[str, Column]:
         "has_trial": is_true(F.bool_or(trial)),
         "trial_start": F.min(F.when(trial, day)),
         "trial_paid_till": F.max(F.when(trial, F.col("paid_till"))),
-        "trial_device": F.max_by("device_type", F.when(trial, recency)),
+        "last_trial": F.max_by(terms, F.when(trial & begun, recency)),
+        "trial_running": F.bool_or(trial & begun & running) & ~F.bool_or(trial & begun & overlong),
     }
 
 
+def _trial_tests(start: Column, calendar: Calendar, rules: Rules) -> tuple[Column, Column, Column]:
+    """Of one Trial order: whether it began before today, has not run out, and has too long left to be real."""
+    today, paid_till = day_literal(calendar.today), F.col("paid_till")
+    running = F.coalesce(paid_till >= today, F.date_add(start, rules.default_trial_days) > today)
+    return start < today, running, is_true(paid_till > day_literal(calendar.today + rules.max_trial_days_left * DAY))
+
+
 def _standing_by_dates(calendar: Calendar) -> dict[str, Column]:
     """Access from the greatest dates; the status of the row that is paid furthest, or has no date at all."""
     month_start = day_literal(calendar.month_start)
@@ -229,18 +233,13 @@ def _last_status(*order: Column) -> Column:
 
 
 @reusable
-def _with_outcomes(calendar: Calendar, rules: Rules) -> list[Column]:
+def _with_outcomes(rules: Rules) -> list[Column]:
     """The summary's columns, followed by what became of the subscription and of its trial."""
     lost = F.col("ever_paid") & (F.col("curr_status") == Status.INACTIVE)
     assumed_end = F.date_add("trial_start", rules.default_trial_days)
-    begun = F.col("trial_start") <= day_literal(calendar.yesterday)
-    running = F.coalesce(
-        between_days("trial_paid_till", calendar.today, calendar.today + rules.max_trial_days_left * DAY),
-        assumed_end > day_literal(calendar.today),
-    )
     return [
         *map(F.col, _SUMMARY_COLUMNS),
         F.when(lost, F.col("access_end" if rules.use_access_dates else "last_order_date")).alias("churn_date"),
         F.when(F.col("has_trial"), F.coalesce("first_paid_date", "trial_paid_till", assumed_end)).alias("trial_end"),
-        is_true(begun & running & ~F.col("ever_paid")).alias("trial_open"),
+        is_true(F.col("trial_running") & ~F.col("ever_paid")).alias("trial_open"),
     ]

@@ -8,7 +8,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.joins import MAX_HOT_KEYS, HotKeys, find_hot_keys, is_short_list, lookup, salted_join
+from tallybook.operators.joins import (
+    MAX_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    is_short_list,
+    lookup,
+    salted_join,
+    salted_right_join,
+)
 
 
 class KeyJoins:
@@ -39,6 +47,11 @@ class KeyJoins:
             hot_keys=lambda: self._hot_subscriptions,
         )
 
+    def to_all_subscriptions(self, orders: DataFrame, table: DataFrame) -> DataFrame:
+        """Like ``by_subscription``, with a blank order for each subscription whose ``has_orders`` is false."""
+        hot, identity = self._hot_subscriptions, ["order_identifier"]
+        return salted_right_join(orders, table, "subscription_id", "has_orders", hot_keys=hot, spread_by=identity)
+
     def by_user(self, subscriptions: DataFrame, table: DataFrame) -> DataFrame:
         """Left-join subscriptions to a table with one row per user."""
         hot = self._hot_users

@@ -11,15 +11,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing, devices
+from tallybook.functions.conditions import is_true
 from tallybook.functions.dates import local_date, local_time
 from tallybook.functions.numbers import cents
 from tallybook.functions.reuse import reusable
 from tallybook.operators.joins import lookup
+from tallybook.operators.reshape import named
 from tallybook.periods import Calendar
 from tallybook.rules import Rules
 
 # What a ledger row takes from its subscription.
 ACCOUNT_COLUMNS = ("subscription_id", "user_id", "plan_id", "paid_till", "end_date")
+# What its labels take from the subscription's other orders.
+HISTORY_COLUMNS = ("first_settled_ts", "first_charge_ts", "is_qa")
+
+
+def history_aggregates(rules: Rules, among: Column | None = None) -> dict[str, Column]:
+    """The ``HISTORY_COLUMNS`` as aggregates over a subscription's billing orders, or over some ``among`` them."""
+    counted = F.lit(True) if among is None else among
+    placed, settled = F.col("order_ts"), counted & billing.is_settled(rules)
+    return {
+        "first_settled_ts": F.min(F.when(settled, placed)),
+        "first_charge_ts": F.min(F.when(settled & billing.is_charged(), placed)),
+        "is_qa": is_true(F.bool_or(counted & billing.has_qa_mark(rules))),
+    }
+
+
+def order_histories(orders: DataFrame, rules: Rules) -> DataFrame:
+    """The ``HISTORY_COLUMNS`` of every subscription with an order."""
+    return orders.groupBy("subscription_id").agg(*named(history_aggregates(rules)))
 
 
 def first_order_times(orders: DataFrame, rules: Rules) -> DataFrame:

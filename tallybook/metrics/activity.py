@@ -39,12 +39,6 @@ def active_measures(calendar: Calendar) -> Measures:
     return {name: F.count_if(condition) for name, condition in active_conditions(calendar).items()}
 
 
-def plan_bucket(segment: str, day: Column) -> Column:
-    """'Trials' for a trial that had not been paid for before ``day``; otherwise the named segment column."""
-    paid_by_then = is_true(F.col("first_paid_date") < day)
-    return F.when(F.col("has_trial") & ~paid_by_then, TRIALS_BUCKET).otherwise(F.col(segment))
-
-
 def active_subscribers(books: Books) -> DataFrame:
     """One row: the subscriptions active now, and those active when the month began."""
     return books.subscriptions.agg(*named(active_measures(books.calendar)))
@@ -66,15 +60,25 @@ def active_at_month_ends(books: Books) -> DataFrame:
     )
 
 
+def active_in_buckets(books: Books, first: date, last: date) -> DataFrame:
+    """The spells that cover the eve of each ``month_start`` from ``first`` to ``last``, each with its ``bucket``.
+
+    That is the current segment, or 'Trials' for a trial that had not been paid for by then. Such a
+    subscription is judged on its Trial orders alone, which also give its ``access_end``.
+    """
+    on_trial = F.col("has_trial") & ~is_true(F.col("first_paid_date") < F.col("month_start"))
+    judged = {
+        "bucket": F.when(on_trial, TRIALS_BUCKET).otherwise(F.col("current_segment")),
+        "access_end": F.when(on_trial, F.col("trial_access_end")).otherwise(F.col("access_end")),
+    }
+    return at_month_starts(books.spells, first, last).withColumns(judged).where("access_end >= month_start")
+
+
 def active_by_plan(books: Books) -> DataFrame:
     """Active subscriptions at each of the year's month starts, by current segment, with unpaid trials apart."""
     months = month_starts(date(books.calendar.yesterday.year, 1, 1), books.calendar.month_start)
     every_month = constant_table(books.spark, each_date("month_start", months))
-    active = (
-        at_month_starts(books.spells, months[0], months[-1])
-        .withColumn("bucket", plan_bucket("current_segment", F.col("month_start")))
-        .where((F.col("bucket") != TRIALS_BUCKET) | (F.col("trial_access_end") >= F.col("month_start")))
-    )
+    active = active_in_buckets(books, months[0], months[-1])
     buckets = (FREE_SEGMENT, TRIALS_BUCKET, *books.rules.paid_segments)
     return (
         active.unionByName(every_month, allowMissingColumns=True)

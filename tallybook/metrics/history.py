@@ -63,7 +63,8 @@ def kpi_history(books: Books, first_report_date: date) -> DataFrame:
 
 def _order_increments(books: Books, first_day: date) -> DataFrame:
     """Per month start and day: orders, cash, and the users first seen on that day since the month start."""
-    orders = books.clean.select(
+    clean = books.scoped_between(first_day, books.calendar.yesterday).where(billing.is_settled(books.rules))
+    orders = clean.select(
         "user_id",
         "subscribed_date",
         F.col("subscribed_date").alias("day"),

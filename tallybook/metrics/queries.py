@@ -106,7 +106,7 @@ def active_as_of(
 
 def average_active_base(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """The mean month-start counts behind the year-to-date and lifetime rates."""
-    return figures.average_active_bases(open_books(spark, data_dir, today))
+    return figures.average_active_bases(open_books(spark, data_dir, today).with_stored_facts())
 
 
 def daily_active_series(
@@ -188,6 +188,11 @@ def saved_ledger_active_by_plan(spark: SparkSession, data_dir: str, today: date
     return activity.active_by_plan(open_saved_books(spark, data_dir, today))
 
 
+def saved_ledger_open_trials(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The saved ledger's running, unpaid trials, where a subscription may have had several Trial orders."""
+    return trials.open_trials(open_saved_books(spark, data_dir, today))
+
+
 def saved_ledger_segment_churn(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Churn per segment in the saved ledger, where a subscription that changed plan counts under each."""
     return churn.segment_churn(open_saved_books(spark, data_dir, today))

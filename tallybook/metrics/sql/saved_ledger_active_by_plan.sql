@@ -1,24 +1,4 @@
--- A trial that is unpaid at a month start is judged on its Trial rows alone.
--- uses: saved_clean_rows, months_of_year
-WITH histories AS (
-    SELECT
-        subscription_id,
-        bool_or(subscription_type = 'Trial') AS had_trial,
-        min(subscribed_date) FILTER (trial_check = 'PAID') AS first_paid,
-        last(plan_segment ORDER BY subscribed_date NULLS FIRST, order_identifier NULLS FIRST, plan_segment)
-            AS latest_segment
-    FROM saved_clean_rows
-    GROUP BY subscription_id
-),
-active AS (
-    SELECT month_start, if(had_trial AND (first_paid < month_start) IS NOT TRUE, 'Trials', latest_segment) AS bucket
-    FROM months_of_year
-    JOIN saved_clean_rows ON subscribed_date < month_start
-    JOIN histories USING (subscription_id)
-    WHERE bucket <> 'Trials' OR subscription_type = 'Trial'
-    GROUP BY month_start, subscription_id, bucket
-    HAVING if(max(paid_till) <= max(end_date), max(end_date), max(paid_till)) >= month_start
-)
+-- uses: saved_buckets, months_of_year
 SELECT
     month_start,
     count(*) FILTER (bucket = 'Free Monthly') AS free_monthly,
@@ -29,5 +9,5 @@ SELECT
     count(*) FILTER (bucket = 'Unlimited Yearly') AS unlimited_yearly,
     count(bucket) AS total_active
 FROM months_of_year
-LEFT JOIN active USING (month_start)
+LEFT JOIN saved_buckets USING (month_start)
 GROUP BY month_start

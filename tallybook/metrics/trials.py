@@ -30,12 +30,12 @@ def conversion_measures() -> Measures:
 @reusable
 def open_trial_measures(calendar: Calendar, rules: Rules) -> Measures:
     """Aggregates over subscription facts. With no open trial, the range is where a default one would have begun."""
-    started = F.when(F.col("trial_open"), F.col("trial_start"))
+    first, last = (F.when(F.col("trial_open"), F.col(day)) for day in ("trial_start", "last_trial.start"))
     earliest_possible = calendar.today - (rules.default_trial_days - 1) * DAY
     return {
         "open_trials": F.count_if("trial_open"),
-        "first_start": F.coalesce(F.min(started), day_literal(earliest_possible)),
-        "last_start": F.coalesce(F.max(started), day_literal(calendar.yesterday)),
+        "first_start": F.coalesce(F.min(first), day_literal(earliest_possible)),
+        "last_start": F.coalesce(F.max(last), day_literal(calendar.yesterday)),
     }
 
 

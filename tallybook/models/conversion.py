@@ -11,14 +11,16 @@ from tallybook.functions.dates import day_literal
 from tallybook.ledger.books import Books
 from tallybook.metrics.trials import trials
 from tallybook.models import propensity
+from tallybook.rules import OrderType
 
 # Nothing here comes from access dates or from orders after the trial, which would give the outcome away.
-FEATURES = ("plan_segment", "trial_device", "has_phone", "has_address")
+FEATURES = ("plan_segment", "device_type", "has_phone", "has_address")
 
 
 def score_trials(books: Books, contacts: DataFrame, address_links: DataFrame, since: date) -> DataFrame:
     """Each trial begun on or after ``since``, scored by a model of the trials begun before, and its outcome so far."""
-    rows = trials(books).withColumnRenamed("ever_paid", "converted")
+    members = trials(books).select("subscription_id", "user_id", "plan_segment", "trial_start", "ever_paid")
+    rows = books.with_latest_order(members, OrderType.TRIAL).withColumnRenamed("ever_paid", "converted")
     examples = propensity.with_reachability(books, rows, contacts, address_links)
     is_recent = F.col("trial_start") >= day_literal(since)
     scored = propensity.score(examples.where(~is_recent), examples.where(is_recent), FEATURES, "converted")

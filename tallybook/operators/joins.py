@@ -93,9 +93,22 @@ def salted_join(
     if not hot_keys:
         return rows.join(table.hint(strategy), list(on), how)
     salts = _salts(F.col(on[0]), hot_keys)
-    spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    copied = table.where(F.isnotnull(on[0])).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint(strategy), [*on, _SALT], how).drop(_SALT)
+    copied = _copied(table.where(F.isnotnull(on[0])), salts)
+    return _spread(rows, salts, spread_by).join(copied.hint(strategy), [*on, _SALT], how).drop(_SALT)
+
+
+def salted_right_join(
+    rows: DataFrame, table: DataFrame, key: str, has_rows: str, *, hot_keys: HotKeys, spread_by: Sequence[str]
+) -> DataFrame:
+    """A salted join that also keeps the ``table`` rows without a partner.
+
+    No single salt can tell which those are, so the table must say it in its boolean column ``has_rows``.
+    """
+    salts = _salts(F.col(key), hot_keys)
+    spread = _spread(rows.withColumn("_is_row", F.lit(True)), salts, spread_by)
+    copied = _copied(table, F.when(F.col(has_rows), salts).otherwise(1))
+    joined = spread.join(copied.hint("merge"), [key, _SALT], "right")
+    return joined.where(F.col("_is_row") | ~F.col(has_rows)).drop(_SALT, "_is_row", has_rows)
 
 
 def lookup(
@@ -138,6 +151,14 @@ def _salts(key: Column, hot_keys: HotKeys) -> Column:
     return salts.otherwise(1)
 
 
+def _spread(rows: DataFrame, salts: Column, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+
+
+def _copied(table: DataFrame, salts: Column) -> DataFrame:
+    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def _within_limit(table: DataFrame, rows: float, text_bytes: int = 0) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return rows * (_BYTES_PER_ENTRY + _BYTES_PER_FIELD * len(table.columns)) + text_bytes <= limit

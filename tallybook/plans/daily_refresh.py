@@ -169,7 +169,7 @@ def _stages(spark: SparkSession, settings: RefreshSettings, run: Run) -> Iterato
     scoped = ledger.where(billing.is_in_scope(settings.rules))
     yield {"daily_totals": _table(daily_totals, scoped, settings.rules, PLAN_COLUMNS)}
 
-    books = StagedBooks(sources, ledger, stored("subscription_facts"), stored("daily_totals"))
+    books = StagedBooks(sources, stored("subscription_facts"), stored("daily_totals"), ledger)
     yield {
         "raw_csv_export": partial(exports.write_raw_export, books.ledger, books.calendar),
         **{name: _table(compute, books) for name, compute in KPI_TABLES.items()},

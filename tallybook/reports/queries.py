@@ -16,17 +16,17 @@ from tallybook.sources.extract import Extract
 
 def headline_kpis(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """The dashboard's headline values with their changes."""
-    return executive.headline_kpis(overall_figures(open_books(spark, data_dir, today)))
+    return executive.headline_kpis(overall_figures(open_books(spark, data_dir, today).with_stored_facts()))
 
 
 def metrics_matrix(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Fourteen volume, type, revenue and cancellation metrics across the six periods."""
-    return executive.metrics_matrix(overall_figures(open_books(spark, data_dir, today)))
+    return executive.metrics_matrix(overall_figures(open_books(spark, data_dir, today).with_stored_facts()))
 
 
 def period_variance(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """This month's key metrics against last month."""
-    return executive.period_variance(overall_figures(open_books(spark, data_dir, today)))
+    return executive.period_variance(overall_figures(open_books(spark, data_dir, today).with_stored_facts()))
 
 
 def plan_crosstab(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -36,13 +36,13 @@ def plan_crosstab(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPO
 
 def retention_matrix(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Renewal, churn, conversion and cancellation metrics by period, overall and per segment."""
-    books = open_books(spark, data_dir, today)
+    books = open_books(spark, data_dir, today).with_stored_facts()
     return retention.retention_matrix(overall_figures(books), segment_figures(books))
 
 
 def rate_components(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """This month's churn and trial rates with their numerators and denominators."""
-    books = open_books(spark, data_dir, today)
+    books = open_books(spark, data_dir, today).with_stored_facts()
     return retention.rate_components(overall_figures(books), segment_figures(books))
 
 

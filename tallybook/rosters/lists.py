@@ -1,4 +1,4 @@
-"""The rosters. Each selects from the same facts as its count, so the two cannot disagree.
+"""The rosters. Each selects from the same rows as its count, so the two cannot disagree.
 
 They hold no personal details and are unordered; ``rosters.delivery`` adds both.
 """
@@ -14,8 +14,9 @@ from tallybook.functions import billing, devices
 from tallybook.functions.dates import between_days, day_literal
 from tallybook.functions.text import contains_any_case
 from tallybook.ledger.books import Books
-from tallybook.metrics.activity import ACTIVE_COLUMNS, active_conditions, plan_bucket
+from tallybook.metrics.activity import ACTIVE_COLUMNS, active_conditions, active_in_buckets
 from tallybook.operators.reshape import tag_matches
+from tallybook.rules import OrderType, PaymentClass
 
 ACTIVE_DETAILS = ("user_id", "plan_segment", "paid_till", "curr_status")
 
@@ -27,10 +28,15 @@ def active_subscriptions(books: Books) -> DataFrame:
 
 
 def active_by_bucket(books: Books) -> DataFrame:
-    """Subscriptions active when the month began, each under its segment or, if not yet paid for, under 'Trials'."""
-    bucket = plan_bucket("plan_segment", day_literal(books.calendar.month_start))
-    active = books.subscriptions.where("active_at_month_start")
-    return active.select("subscription_id", bucket.alias("bucket"), *ACTIVE_DETAILS)
+    """Subscriptions active when the month began, each under its segment or, if not yet paid for, under 'Trials'.
+
+    ``access_end`` is as it was known then; the other details are the current ones.
+    """
+    listed = ("subscription_id", "bucket", "access_end")
+    active = active_in_buckets(books, books.calendar.month_start, books.calendar.month_start)
+    if not books.has_single_spells:
+        active = active.select(*listed).join(books.subscriptions.drop("access_end"), "subscription_id")
+    return active.select(*listed, *ACTIVE_DETAILS)
 
 
 def behind_counts(books: Books) -> DataFrame:
@@ -42,45 +48,46 @@ def behind_counts(books: Books) -> DataFrame:
         "open_trials": F.col("trial_open"),
     }
     roster = F.col("roster")
-    is_trial = roster == "open_trials"
-    paid_till = F.when(roster.isin(*ACTIVE_COLUMNS), F.col("paid_till")).when(is_trial, F.col("trial_paid_till"))
+    is_trial, is_active = roster == "open_trials", roster.isin(*ACTIVE_COLUMNS)
     return tag_matches(books.subscriptions, "roster", conditions).select(
         "roster",
         "subscription_id",
         "user_id",
-        "plan_segment",
-        paid_till.alias("paid_till"),
+        F.when(is_trial, F.col("last_trial.plan_segment")).otherwise(F.col("plan_segment")).alias("plan_segment"),
+        F.when(is_trial, F.col("last_trial.paid_till")).when(is_active, F.col("paid_till")).alias("paid_till"),
         F.when(roster == "churned_mtd", F.col("churn_date")).alias("churn_date"),
-        F.when(is_trial, _days_until("trial_paid_till", books)).alias("days_remaining"),
+        F.when(is_trial, _days_until("last_trial.paid_till", books)).alias("days_remaining"),
+        F.when(is_trial, F.col("last_trial.start")).alias("trial_start"),
+        F.when(is_active, F.col("curr_status")).alias("curr_status"),
     )
 
 
 def open_trials(books: Books) -> DataFrame:
-    """Running, unpaid trials with the days they have left, if that is known."""
-    return books.subscriptions.where("trial_open").select(
+    """Running, unpaid trials as their latest Trial order has them, with the days left if that is known."""
+    members = books.subscriptions.where("trial_open").select("subscription_id", "user_id", "last_trial.*")
+    return books.with_latest_order(members, OrderType.TRIAL).select(
         "subscription_id",
-        "trial_start",
-        F.col("trial_paid_till").alias("paid_till"),
-        _days_until("trial_paid_till", books).alias("days_remaining"),
-        *_owner_and_device("trial_device"),
+        F.col("start").alias("trial_start"),
+        "paid_till",
+        _days_until("paid_till", books).alias("days_remaining"),
+        *_owner_and_device(),
     )
 
 
 def churned_payers(books: Books) -> DataFrame:
     """Paying subscriptions whose access ended this month."""
-    lost = books.subscriptions.where(_this_month("churn_date", books))
-    return lost.select("subscription_id", "churn_date", *_owner_and_device("latest_device"))
+    return _with_last_device(books, _this_month("churn_date", books), "churn_date")
 
 
 def lapsed_trials(books: Books) -> DataFrame:
     """Trials that ran out this month without a payment."""
-    lapsed = books.subscriptions.where(_lapsed_this_month(books))
-    return lapsed.select("subscription_id", "trial_start", "trial_end", *_owner_and_device("latest_device"))
+    return _with_last_device(books, _lapsed_this_month(books), "trial_start", "trial_end")
 
 
 def cancelled_orders(books: Books) -> DataFrame:
     """Orders placed this month and since cancelled or refunded."""
-    return books.scoped.where(billing.is_cancelled(books.rules) & _this_month("subscribed_date", books)).select(
+    this_month = books.scoped_between(books.calendar.month_start, books.calendar.yesterday)
+    return this_month.where(billing.is_cancelled(books.rules)).select(
         "order_identifier",
         "subscription_id",
         "user_id",
@@ -102,15 +109,10 @@ def renewals_at_risk(books: Books, horizons: Sequence[int] = (14, 30)) -> DataFr
     for days in sorted(horizons):
         risk = risk.when(F.col("end_date").isNull() & (days_left <= days), f"due_{days}")
     payers = books.subscriptions.where(F.col("ever_paid") & billing.is_active_now(F.col("access_end"), books.calendar))
-    return payers.select(
-        "subscription_id",
-        "user_id",
-        "plan_segment",
-        risk.alias("risk"),
-        "access_end",
-        days_left.alias("days_left"),
-        "last_payment",
-    ).where(F.col("risk").isNotNull())
+    columns = ("subscription_id", "user_id", "plan_segment", "risk", "access_end", days_left.alias("days_left"))
+    members = payers.withColumn("risk", risk).where(F.isnotnull("risk")).select(*columns)
+    paid = books.with_latest_order(members, PaymentClass.PAID)
+    return paid.select(*members.columns, F.col("total_amt").alias("last_payment"))
 
 
 def search(roster: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -129,9 +131,15 @@ def _lapsed_this_month(books: Books) -> Column:
 
 
 def _days_until(day: str, books: Books) -> Column:
-    return F.datediff(day, day_literal(books.calendar.today))
+    """0 for a day that is past, and null for an unknown one."""
+    days = F.datediff(day, day_literal(books.calendar.today))
+    return F.when(days < 0, 0).otherwise(days)
+
+
+def _with_last_device(books: Books, is_member: Column, *days: str) -> DataFrame:
+    members = books.subscriptions.where(is_member).select("subscription_id", *days, "user_id", "plan_segment")
+    return books.with_latest_order(members).select("subscription_id", *days, *_owner_and_device())
 
 
-def _owner_and_device(device: str) -> list[Column | str]:
-    platform = devices.platform(F.col(device))
-    return ["user_id", "plan_segment", platform.alias("platform"), F.col(device).alias("device_type")]
+def _owner_and_device() -> list[Column | str]:
+    return ["user_id", "plan_segment", devices.platform(F.col("device_type")).alias("platform"), "device_type"]

@@ -45,7 +45,13 @@ def active_roster(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPO
 
 def active_plan_roster(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """The subscriptions active when the month began, by segment or under Trials."""
-    return lists.active_by_bucket(open_books(spark, data_dir, today))
+    return lists.active_by_bucket(open_books(spark, data_dir, today)).drop("access_end")
+
+
+def saved_ledger_plan_roster(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The saved ledger's subscriptions behind this month's count by plan, with the access that put them there."""
+    active = lists.active_by_bucket(open_saved_books(spark, data_dir, today))
+    return active.select("bucket", "subscription_id", "plan_segment", "access_end")
 
 
 def renewal_risk_roster(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallybook import Calendar, LedgerBooks, Rules, open_books
 from tallybook.audits import crosschecks
 from tallybook.ledger import queries, selections
-from tallybook.metrics import activity, breakdowns, figures, free_plan
+from tallybook.metrics import activity, breakdowns, figures, free_plan, trials
 from tallybook.plans.stores import store_ledger
 from tallybook.reports.metadata import report_metadata
+from tallybook.rosters import lists
 from tallybook.sources.saved_ledger import conform_ledger
 from tests.support import assert_same_rows, keyed
 
@@ -36,6 +37,8 @@ def stored_ledger(spark, awkward_extract, tmp_path_factory):
         breakdowns.monthly_trend,
         breakdowns.plan_performance,
         selections.cohort_orders,
+        lists.active_by_bucket,
+        lists.renewals_at_risk,
         crosschecks.bucket_checks,
         report_metadata,
     ],
@@ -67,6 +70,43 @@ def test_segment_bases_use_each_segments_own_rows(lapsing_books):
     assert (last_month["Lite Monthly"].churn_base, last_month["Unlimited Monthly"].churn_base) == (0, 1)
 
 
+@pytest.fixture(scope="module")
+def repeated_trials(spark):
+    columns = "subscription_id, subscription_type, subscription_name, subscribed_date, paid_till"
+    rows = [
+        # An expired trial, then a running one, with or without an end.
+        *[(1, "Trial", "Lite", "2026-02-01", "2026-02-08"), (1, "Trial", "Unlimited", "2026-06-14", "2026-06-21")],
+        *[(2, "Trial", "Lite", "2026-01-05", "2026-01-12"), (2, "Trial", "Lite", "2026-06-15", None)],
+        # The earlier trial still runs, and one of today does not count yet.
+        *[(3, "Trial", "Lite", "2026-05-30", "2026-06-30"), (3, "Trial", "Lite", "2026-06-02", "2026-06-09")],
+        (3, "Trial", "Unlimited", "2026-06-18", "2026-12-31"),
+        # One trial has too long left to be real.
+        *[(4, "Trial", "Lite", "2026-06-01", "2026-07-20"), (4, "Trial", "Lite", "2026-06-16", "2026-06-23")],
+        # Access at the month start comes from a gift month, not from the trial.
+        *[(5, "Trial", "Lite", "2026-04-01", "2026-04-08"), (5, "Renewal", "Lite", "2026-05-20", "2026-06-20")],
+    ]
+    common = {"order_status": F.lit("Completed"), "duration": F.lit("Monthly"), "trial_check": F.lit("TRIAL")}
+    ledger = conform_ledger(spark.createDataFrame(rows, columns.split(", ")).withColumns(common))
+    return LedgerBooks(ledger, Calendar(date(2026, 6, 18)))
+
+
+def test_open_trials_are_judged_row_by_row(repeated_trials):
+    assert_same_rows(trials.open_trials(repeated_trials), [(3, date(2026, 1, 5), date(2026, 6, 15))])
+    assert_same_rows(
+        lists.open_trials(repeated_trials).select("subscription_id", "trial_start", "days_remaining", "plan_segment"),
+        [
+            (1, date(2026, 6, 14), 3, "Unlimited Monthly"),
+            (2, date(2026, 6, 15), None, "Lite Monthly"),
+            (3, date(2026, 6, 2), 0, "Lite Monthly"),
+        ],
+    )
+
+
+def test_the_trials_roster_agrees_with_its_count(repeated_trials):
+    assert keyed(activity.active_by_plan(repeated_trials), "month_start")[date(2026, 6, 1)].trials == 1
+    assert_same_rows(lists.active_by_bucket(repeated_trials).select("subscription_id", "bucket"), [(3, "Trials")])
+
+
 def test_an_undated_free_order_still_makes_its_user_a_convert(spark):
     columns = "subscription_id, user_id, subscription_name, trial_check, subscribed_date"
     rows = [(1, 1, "Free", "FREE", "2025-01-01"), (2, 2, "Free", "FREE", "n/a"), (3, 2, "Lite", "PAID", "2026-02-02")]

@@ -45,7 +45,12 @@ def test_the_raw_export_is_newest_first(spark, awkward_extract, tmp_path, sessio
 
 def test_both_drilldown_formats_hold_the_same_lists(spark, awkward_extract, tmp_path):
     exports.write_drilldowns(open_books(spark, awkward_extract), str(tmp_path))
-    assert_same_rows(*(exports.read_drilldowns(spark, str(tmp_path), file_format) for file_format in ("csv", "json")))
+    as_csv, as_json = (exports.read_drilldowns(spark, str(tmp_path), name, in_full=True) for name in ("csv", "json"))
+    assert_same_rows(as_csv, as_json)
+    starts = as_json.where("trial_start IS NOT NULL").select("subscription_id", "trial_start")
+    assert_same_rows(starts, [row[:2] for row in defined_result("open_trial_roster", awkward_extract)[1]])
+    statuses = as_json.where("curr_status IS NOT NULL").select("roster", "subscription_id", "curr_status")
+    assert_same_rows(statuses, [(*row[:2], row[-1]) for row in defined_result("active_roster", awkward_extract)[1]])
 
     expected = [row[:2] for row in defined_result("active_plan_roster", awkward_extract)[1]]
     for file_format in ("csv", "json"):

@@ -33,6 +33,13 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_same_rows(salted, rows.join(labels(spark), "key", how))
 
 
+def test_a_salted_right_join_keeps_each_unmatched_row_once(spark):
+    rows, table = skewed_rows(spark, 600), labels(spark)
+    flagged = table.withColumn("has_rows", F.col("key").isin({row.key for row in rows.collect()} - {None}))
+    joined = joins.salted_right_join(rows, flagged, "key", "has_rows", hot_keys={7: 9, 8: 9, 9: 9}, spread_by=["id"])
+    assert_same_rows(joined, rows.join(table, "key", "right"))
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_copies(spark):
     with pytest.raises(ValueError, match="cannot be of type 'full'"):
         joins.salted_join(labels(spark), labels(spark), ["key"], "full", hot_keys={7: 2}, spread_by=["key"])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook import catalog
 
@@ -10,9 +11,16 @@ QUERIES = catalog.queries()
 
 
 @pytest.fixture
-def plan_of(spark, small_extract, capsys, session_settings, large_table_plans):
+def plan_of(spark, small_extract, capsys, session_settings, large_table_plans, monkeypatch):
+    """The plan of a query's result, after those of the tables that it writes on the way."""
     session_settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
+    def explained_writer(rows) -> DataFrameWriter:
+        rows.explain()
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explained_writer))
+
     def explain(name: str) -> str:
         QUERIES[name](spark, small_extract).explain()
         return capsys.readouterr().out
@@ -35,8 +43,11 @@ def test_no_python_and_no_all_pairs_join(plan_of, name):
         ("paid_churn", 1),
         ("free_conversion", 1),
         ("segment_renewals", 1),
-        ("paid_churn_roster", 1),
+        ("average_active_base", 1),
         ("source_quality_audit", 1),
+        ("order_ledger", 2),
+        ("paid_churn_roster", 2),
+        ("cancellation_roster", 2),
         ("cash_and_mrr", 2),
         ("threshold_signals", 2),
         ("type_counts", 3),
@@ -46,6 +57,31 @@ def test_unused_passes_over_the_orders_are_dropped(plan_of, name, scans):
     assert len(order_scans(plan_of(name))) == scans
 
 
+@pytest.mark.parametrize(
+    ("name", "sets_of_rules"),
+    [
+        ("headline_kpis", 1),
+        ("metrics_matrix", 1),
+        ("period_variance", 1),
+        ("rate_components", 1),
+        ("retention_matrix", 1),
+        ("reconciliation", 2),
+    ],
+)
+def test_a_combined_report_scans_the_orders_twice(plan_of, name, sets_of_rules):
+    assert len(order_scans(plan_of(name))) == 2 * sets_of_rules
+
+
+def test_only_a_rosters_members_have_their_orders_sorted(plan_of):
+    plan = plan_of("renewal_risk_roster")
+    assert "SortAggregate" not in plan
+    assert re.search(r"WindowGroupLimit .*Partial.*LeftSemi", plan, re.DOTALL)
+
+
+def test_the_months_bounds_reach_the_scan(plan_of):
+    assert any("GreaterThanOrEqual(order_ts," in scan for scan in order_scans(plan_of("cancellation_roster")))
+
+
 def test_churn_reads_few_columns_and_needs_no_sorting_aggregate(plan_of):
     plan = plan_of("paid_churn")
     read = set(re.findall(r"(\w+):", order_scans(plan)[0].partition("ReadSchema: ")[2]))
