@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.audits import conduct, crosschecks, quality
+from tallybook.audits import charges, conduct, crosschecks, quality
 from tallybook.ledger.books import open_books, open_saved_books
 from tallybook.periods import DEFAULT_REPORT_DATE
 from tallybook.sources.extract import Extract
@@ -42,6 +42,11 @@ def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_quality(open_books(spark, data_dir))
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments submitted more than once in one second, with the cash they overstate."""
+    return charges.duplicate_charges(open_books(spark, data_dir))
+
+
 def user_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second trials, and subscriptions that overlap an earlier one of the same user."""
     return conduct.user_rule_violations(open_books(spark, data_dir))

@@ -39,6 +39,11 @@ def is_fully_discounted() -> Column:
     return F.expr("price > 0 AND discount = price AND total_amt = 0")
 
 
+def is_delete() -> Column:
+    """Whether a row of a change feed removes its order or subscription."""
+    return F.col("change_type") == "delete"
+
+
 def is_free_plan() -> Column:
     return F.col("subscription_name") == FREE_PLAN
 

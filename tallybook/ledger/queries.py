@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions import billing
-from tallybook.ledger import orders, profiles, selections
+from tallybook.ledger import orders, profiles, selections, subscription_log
 from tallybook.ledger.books import open_books, open_saved_books
 from tallybook.operators.periodic import tag_periods
 from tallybook.periods import DEFAULT_REPORT_DATE, Calendar
@@ -99,6 +99,11 @@ def latest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plan each subscription held when, with the orders and cash of each spell."""
+    return subscription_log.plan_history(open_books(spark, data_dir), Extract(spark, data_dir)["subscription_changes"])
+
+
 def saved_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ledger with current column names, typed days and amounts, and its derived columns."""
     return read_saved_ledger(spark, str(Extract(spark, data_dir).path("saved_ledger")))

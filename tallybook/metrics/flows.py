@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions import billing
 from tallybook.functions.dates import month_index
 from tallybook.functions.numbers import MONEY, cents, sum_counts, sum_money
 from tallybook.functions.reuse import reusable
 from tallybook.ledger.books import Books
-from tallybook.ledger.totals import CLASS_COUNTS, TYPE_COUNTS
+from tallybook.ledger.totals import CLASS_COUNTS, DAY_COLUMNS, TYPE_COUNTS
 from tallybook.operators.periodic import Measures, in_period, per_period
+from tallybook.rules import PaymentClass
 
 REVENUE_COLUMNS = ("cash", "mrr", "refunds", "net_cash")
 CANCELLATION_COLUMNS = ("cancelled_orders", "total_refunded")
@@ -63,6 +65,33 @@ def net_revenue(books: Books) -> DataFrame:
     return order_flows(books).select("period", *REVENUE_COLUMNS)
 
 
+def gross_revenue(books: Books) -> DataFrame:
+    """Revenue from payments of every status, less refunds, so that a refunded order is taken off only once.
+
+    The cash is split by status, and its settled part is the ``cash`` of the other reports.
+    """
+    paid = billing.has_class(PaymentClass.PAID)
+    totals = books.scoped.groupBy(*DAY_COLUMNS).agg(
+        sum_money("total_amt", paid).alias("cash"),
+        sum_money("total_amt", paid & billing.is_yearly()).alias("yearly_cash"),
+        sum_money("total_amt", paid & billing.is_settled(books.rules)).alias("settled"),
+        sum_money("total_amt", paid & billing.is_cancelled(books.rules)).alias("cancelled"),
+        sum_money("refund_amount", F.col("refund_amount") > 0).alias("refunds"),
+    )
+    flows = flow_measures()
+    settled, cancelled = (sum_money(name, in_period("subscribed_date")) for name in ("settled", "cancelled"))
+    measures = {
+        "gross_cash": flows["cash"],
+        "gross_mrr": flows["mrr"],
+        "settled_cash": settled,
+        "reversed_cash": cancelled,
+        "other_cash": cents(flows["cash"] - settled - cancelled),
+        "refunds": flows["refunds"],
+        "net_cash": flows["net_cash"],
+    }
+    return per_period(totals, books.calendar, measures)
+
+
 def cancellations(books: Books) -> DataFrame:
     """Cancelled and refunded orders, dated by their refund if they have one, and the money returned."""
     return order_flows(books).select("period", *CANCELLATION_COLUMNS)

@@ -10,7 +10,20 @@ from pyspark.sql import functions as F
 
 from tallybook.ledger.books import open_books, open_saved_books
 from tallybook.ledger.changes import apply_changes, winning_changes
-from tallybook.metrics import activity, breakdowns, churn, figures, flows, free_plan, revenue, trials, users, volume
+from tallybook.metrics import (
+    activity,
+    breakdowns,
+    churn,
+    figures,
+    flows,
+    free_plan,
+    movements,
+    recovery,
+    revenue,
+    trials,
+    users,
+    volume,
+)
 from tallybook.periods import DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE
 from tallybook.rules import Rules
 from tallybook.sources.extract import Extract
@@ -41,6 +54,21 @@ def net_revenue(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT
     return flows.net_revenue(open_books(spark, data_dir, today))
 
 
+def gross_revenue(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Revenue from orders of every status per period, and its gap to the settled cash."""
+    return flows.gross_revenue(open_books(spark, data_dir, today))
+
+
+def mrr_movements(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Each month's change in the saved ledger's recurring revenue: new, upgraded, downgraded, returned and lost."""
+    return movements.mrr_movements(open_saved_books(spark, data_dir, today))
+
+
+def payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many failed renewals were paid within the grace period, and how soon, per segment and month."""
+    return recovery.payment_recovery(open_books(spark, data_dir), Extract(spark, data_dir)["subscription_changes"])
+
+
 def cancellations(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Cancelled and refunded orders, and the money returned, per period."""
     return flows.cancellations(open_books(spark, data_dir, today))

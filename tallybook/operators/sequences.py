@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.reshape import union_all
+from tallybook.storage.scratch import stage
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each key's first row in ``order``.
@@ -17,6 +20,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def with_previous(rows: DataFrame, key: str, order: Sequence[Column | str], value: Column) -> DataFrame:
+    """Add ``previous``, the last non-null ``value`` among the key's earlier rows, and a ``place`` that rises in order.
+
+    A range shuffle cuts long sequences into chunks of even size, which are stored so that the cuts stay
+    put. Each chunk is then opened by one extra row that carries what the chunks before it left off with.
+    """
+    marks = {"place": F.monotonically_increasing_id(), "_chunk": F.spark_partition_id(), "previous": value}
+    stored = stage(rows.orderBy(key, *order).withColumns(marks), "sequences")
+
+    def shifted(frame: DataFrame, group: Sequence[str], by: str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumn("previous", F.last("previous", ignorenulls=True).over(earlier))
+
+    known = F.isnotnull("previous")
+    chunk_ends = stored.groupBy(key, "_chunk").agg(F.max_by("previous", F.when(known, F.col("place"))).alias("previous"))
+    openers = shifted(chunk_ends, [key], "_chunk").where(known)
+    return shifted(union_all([stored, openers]), [key, "_chunk"], "place").where(F.isnotnull("place")).drop("_chunk")
+
+
 def value_changes(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """A row of ``key``, ``before`` and ``after`` wherever the non-null ``value`` differs between neighbours.
 

@@ -58,8 +58,10 @@ EXTRACT_TABLES = {
     "contacts": _schema(user_id=_ID, contact_type=_CODE, contact_value=_TEXT, created_ts=_UTC),
 }
 
-# A feed of changes to orders; each carries the whole order as it stands afterwards.
-ORDER_CHANGES = StructType([*_schema(change_id=_ID, change_ts=_UTC, change_type=_TEXT), *BILLING_ORDERS])
+# Feeds of changes to orders and to subscriptions; each change carries the whole row as it stands afterwards.
+_CHANGE = _schema(change_id=_ID, change_ts=_UTC, change_type=_TEXT)
+ORDER_CHANGES = StructType([*_CHANGE, *BILLING_ORDERS])
+SUBSCRIPTION_CHANGES = StructType([*_CHANGE, *_schema(delivery_no=_CODE), *EXTRACT_TABLES["subscriptions"]])
 
 # A ledger as a spreadsheet saves it: days and amounts are text, and the status has its old name.
 SAVED_LEDGER = _schema(
@@ -83,6 +85,7 @@ SAVED_LEDGER = _schema(
 INPUT_TABLES = {
     **EXTRACT_TABLES,
     "order_changes": ORDER_CHANGES,
+    "subscription_changes": SUBSCRIPTION_CHANGES,
     "saved_ledger": SAVED_LEDGER,
     "thresholds": _schema(row_no=_ID, threshold_key=_TEXT, threshold_value=_TEXT),
 }

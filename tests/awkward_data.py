@@ -57,6 +57,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"row_no": 4, "threshold_key": None, "threshold_value": None},
         ],
         **_user_tables(rng),
+        "subscription_changes": _with_repeats(rng, [_subscription_change(rng, number) for number in range(1500)]),
     }
 
 
@@ -127,6 +128,17 @@ def _changes(rng: random.Random, orders: list[dict]) -> list[dict]:
     return _with_repeats(rng, changes)
 
 
+def _subscription_change(rng: random.Random, number: int) -> dict:
+    """Any field may move either way. Some changes tie with the extract, and some concern unknown subscriptions."""
+    return {
+        "change_id": number,
+        "change_ts": _moment(rng) if number % 50 else datetime(2026, 6, 18, 19),
+        "change_type": rng.choice(["insert", *["update"] * 5, "delete", "Delete"]),
+        "delivery_no": 1,
+        **_subscription(rng, _hot_or_any(rng, SUBSCRIPTIONS + 5)),
+    }
+
+
 def _saved_row(rng: random.Random) -> dict:
     def day_cell(days: list[str]) -> str | None:
         day = datetime.fromisoformat(rng.choice(days))
