@@ -14,6 +14,7 @@ from tallybook.ledger.books import LedgerBooks, SourceBooks, open_books, read_le
 from tallybook.ledger.profiles import user_profiles
 from tallybook.periods import Calendar
 from tallybook.plans import daily_refresh, exports, stores
+from tallybook.plans.inputs import DatabaseInput, ExtractInput, LedgerInput, ReportInput
 from tallybook.plans.kpi_document import replace_kpi_document
 from tallybook.plans.order_store import OrderStore
 from tallybook.rules import Rules
@@ -31,6 +32,7 @@ log = logging.getLogger("tallybook")
 
 _OPTIONS = {
     "--data": {"help": "folder with the source tables, as <table>.parquet"},
+    "--ledger": {"help": "the table of a stored ledger, or a saved ledger file"},
     "--output": {"help": "folder to write to"},
     "--report-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default the business's today"},
     "--history-start": {"type": date.fromisoformat, "help": "the first day of series by day or by month end"},
@@ -69,10 +71,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def refresh(args: argparse.Namespace) -> int:
-    """Build and publish all daily reports, rosters, snapshots and exports."""
+    """Build and publish all daily reports, rosters, snapshots and exports, from tables, a database or a ledger."""
     spark = build_session()
     settings = daily_refresh.RefreshSettings(
-        args.data, args.output, _report_date(args), _rules(args), retry_delay_seconds=args.retry_delay
+        _report_input(args), args.output, _report_date(args), _rules(args), retry_delay_seconds=args.retry_delay
     )
     if args.dry_run:
         daily_refresh.check_settings(spark, settings)
@@ -194,6 +196,12 @@ def _books(args: argparse.Namespace) -> SourceBooks:
     return open_books(build_session(), args.data, _report_date(args), _rules(args))
 
 
+def _report_input(args: argparse.Namespace) -> ReportInput:
+    if args.config:
+        return DatabaseInput(DatabaseSettings.from_file(args.config))
+    return LedgerInput(args.ledger, args.format) if args.ledger else ExtractInput(args.data)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -210,7 +218,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     dated = ("--report-date", "--rules")
-    command(refresh, "--data", "--output", optional=[*dated, "--dry-run", "--retry-delay"])
+    refreshing = command(refresh, "--output", optional=[*dated, "--format", "--dry-run", "--retry-delay"])
+    one_input = refreshing.add_mutually_exclusive_group(required=True)
+    for source in ("--data", "--config", "--ledger"):
+        one_input.add_argument(source, **_OPTIONS[source])
     querying = command(query, "--data", optional=["--report-date", "--history-start", "--output", "--format", "--rows"])
     querying.add_argument("name", choices=list(catalog.queries()), metavar="name")
     command(list_queries)

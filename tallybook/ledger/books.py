@@ -199,14 +199,9 @@ class SourceBooks(Books):
         accounts = self.joins.by_user(self._all_accounts, profiles)
         return self._ledger_rows(self.joins.to_all_subscriptions(self.source_orders, accounts), profiles.columns)
 
-    def labelled_orders(self, histories: DataFrame | None = None) -> DataFrame:
-        """The billing orders that are in the ledger, unchanged, with their ``subscription_type`` and ``scope``.
-
-        Args:
-            histories: Their ``order_histories``, if those are stored already.
-        """
-        accounts = self._all_accounts if histories is None else self._accounts_with(histories)
-        joined = self.joins.by_plan(self.joins.by_subscription(self.source_orders, accounts), self.plans)
+    def labelled_orders(self) -> DataFrame:
+        """The billing orders that are in the ledger, unchanged, with their ``subscription_type`` and ``scope``."""
+        joined = self.joins.by_plan(self.joins.by_subscription(self.source_orders, self._all_accounts), self.plans)
         return joined.select(*self.source_orders.columns, *classify.labels(self.rules))
 
     def clean_with(self, per_subscription: DataFrame) -> DataFrame:
@@ -251,15 +246,16 @@ class SourceBooks(Books):
     @cached_property
     def _all_accounts(self) -> DataFrame:
         """``_accounts`` for callers that need every column, from a single aggregate, and with ``has_orders``."""
-        return self._accounts_with(classify.order_histories(self.source_orders, self.rules))
-
-    def _accounts_with(self, histories: DataFrame) -> DataFrame:
+        histories = classify.order_histories(self.source_orders, self.rules)
         joined = self.access.select(*classify.ACCOUNT_COLUMNS).join(histories, "subscription_id", "left")
         return joined.withColumns({"has_orders": F.isnotnull("is_qa"), "is_qa": is_true(F.col("is_qa"))})
 
 
 class LedgerBooks(Books):
-    """Books of a typed ledger in which user, plan, access dates and status may differ from order to order."""
+    """Books of a typed ledger in which user, plan, access dates and status may differ from order to order.
+
+    Rows that have ``is_qa`` are taken to be the ``ledger`` of other books, and are used as they are.
+    """
 
     has_single_spells = False
 
@@ -271,6 +267,8 @@ class LedgerBooks(Books):
     @cached_property
     def ledger(self) -> DataFrame:
         present = set(self._rows.columns)
+        if "is_qa" in present:
+            return self._rows
         absent = {field.name: F.lit(None).cast(field.dataType) for field in LEDGER if field.name not in present}
         rows = self._rows.withColumns(absent).select(*LEDGER.names)
         if "refund_reason" in absent:
@@ -290,8 +288,9 @@ class LedgerBooks(Books):
         return facts_from_ledger(self.clean, self.calendar, self.rules, columns)
 
     def standing(self, by: Sequence[str] = ()) -> DataFrame:
-        spells = spells_from_ledger(self.clean, self.rules, by).select(*by, "ever_paid", "active_from", "active_to")
-        return self.subscriptions_by(*by).unionByName(spells, allowMissingColumns=True)
+        facts = self.subscriptions_by(*by) if by else self.subscriptions
+        spells = spells_from_ledger(self.clean, self.rules, by) if by else self.spells
+        return facts.unionByName(spells.select(*by, "ever_paid", "active_from", "active_to"), allowMissingColumns=True)
 
     def clean_with_ever_paid(self) -> DataFrame:
         return self.clean_with(self.subscriptions.select("subscription_id", "ever_paid"))
@@ -329,6 +328,23 @@ class StagedBooks(Books):
         return members
 
 
+class StagedLedgerBooks(LedgerBooks):
+    """``LedgerBooks`` whose facts, spells and daily totals by plan have been computed and stored."""
+
+    def __init__(self, source: LedgerBooks, subscriptions: DataFrame, spells: DataFrame, totals: DataFrame) -> None:
+        super().__init__(source.ledger, source.calendar, source.rules)
+        self.joins = KeyJoins(source.ledger, subscriptions)
+        self.subscriptions = subscriptions
+        self.spells = spells
+        self._totals = totals
+
+    def totals(self, by_plan: bool = False) -> DataFrame:
+        return self._totals
+
+    def _stored(self, members: DataFrame) -> DataFrame:
+        return members
+
+
 def open_books(
     spark: SparkSession,
     data_dir: str,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import find_hot_keys, lookup
+from tallybook.operators.sequences import first_per_key
 from tallybook.sources.extract import Extract
 
 # Codes of the billing database: the ``contact_type`` of a phone and the ``entity_type`` of a user.
@@ -65,5 +66,12 @@ def user_profiles(extract: Extract, columns: tuple[str, ...] = LEDGER_PROFILE_CO
     return profiles.select("user_id", *columns)
 
 
+def contacts_in_ledger(ledger: DataFrame) -> DataFrame:
+    """Each user's ``CONTACT_COLUMNS`` as of their latest order that has any."""
+    known = ledger.where(F.isnotnull("user_id")).dropna("all", subset=list(CONTACT_COLUMNS))
+    variants = known.groupBy("user_id", *CONTACT_COLUMNS).agg(F.max("subscribed_date").alias("last_used"))
+    return first_per_key(variants, ["user_id"], list(map(F.desc, ("last_used", *CONTACT_COLUMNS)))).drop("last_used")
+
+
 def _smallest_per_user(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy("user_id").agg(F.min(column).alias(column))

@@ -1,4 +1,4 @@
-"""The daily job: from the nine source tables to every report, roster, snapshot and export.
+"""The daily job: from the source tables, their database or a ledger to every report, roster, snapshot and export.
 
 The ledger, the subscription facts and the daily totals are built once and written, and all outputs are
 computed from those. Writing them costs less than joining the sources for each report, lets any executor
@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -20,30 +20,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
-from tallybook.ledger.books import Books, StagedBooks, open_books
-from tallybook.ledger.profiles import user_profiles
-from tallybook.ledger.totals import PLAN_COLUMNS, daily_totals
+from tallybook.functions.numbers import FIGURE
+from tallybook.ledger.books import Books
 from tallybook.metrics.activity import active_snapshots
 from tallybook.operators.reshape import union_all
+from tallybook.periods import Calendar
 from tallybook.plans import exports
+from tallybook.plans.inputs import ReportInput, Stage, Writer, table_of
 from tallybook.plans.kpi_document import KPI_TABLES, read_period_kpis, write_kpi_document
 from tallybook.plans.parallel import in_parallel
 from tallybook.reports import executive, retention
 from tallybook.rosters import delivery
 from tallybook.rules import DEFAULT_RULES, Rules, Scope
-from tallybook.sources.extract import Extract
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.publishing import AnotherRunIsActive, Publisher, Run
 
 log = logging.getLogger(__name__)
 
-# The tables that readers rely on. A run is published only with all of them.
-REPORT_OUTPUTS = (
-    *("headline_kpis", "metrics_matrix", "period_variance", "monthly_trend", "report_metadata"),
-    *("plan_performance", "plan_crosstab", "retention_matrix", "rate_components", "active_by_plan"),
-    *("open_trial_roster", "paid_churn_roster", "trial_churn_roster"),
-    *("raw_csv_export", "active_snapshots"),
-)
+# The tables that readers rely on, each with a total to check it by. A run is published only with all of them.
+REPORT_OUTPUTS = {
+    "headline_kpis": "sum(value)",
+    "metrics_matrix": "sum(lifetime)",
+    "period_variance": "sum(difference)",
+    "monthly_trend": "sum(cash_revenue)",
+    "report_metadata": "sum(scoped_rows)",
+    "plan_performance": "sum(cash)",
+    "plan_crosstab": "sum(lifetime)",
+    "retention_matrix": "sum(lifetime)",
+    "rate_components": "sum(churn_base)",
+    "active_by_plan": "sum(total_active)",
+    "open_trial_roster": "count(DISTINCT user_id)",
+    "paid_churn_roster": "count(DISTINCT user_id)",
+    "trial_churn_roster": "count(DISTINCT user_id)",
+    "raw_csv_export": "sum(total_amt)",
+    "active_snapshots": "count(DISTINCT user_id)",
+}
 # The web dashboard's files. If one cannot be written, the reports are published without it.
 OPTIONAL_OUTPUTS = ("kpi_json_export", "drilldown_export")
 SUMMARY = "summary"
@@ -55,14 +66,12 @@ _READERS = {
     "kpi_json_export": read_period_kpis,
 }
 
-_Writer = Callable[[str], None]
-
 
 @dataclass(frozen=True)
 class RefreshSettings:
     """What to report on, where to publish it, and how often to try."""
 
-    data_dir: str
+    source: ReportInput
     output_dir: str
     report_date: date
     rules: Rules = DEFAULT_RULES
@@ -82,8 +91,8 @@ class _StopRequested(Exception):
 
 
 def check_settings(spark: SparkSession, settings: RefreshSettings) -> None:
-    """The dry run: raise if a source table or column is missing or the output folder is unusable. Writes nothing."""
-    Extract(spark, settings.data_dir).validate()
+    """The dry run: raise if the input or the output folder is unusable. Fetches and writes nothing."""
+    settings.source.check(spark, settings.rules)
     if StoragePath(spark, settings.output_dir).is_file():
         raise NotADirectoryError(f"the output folder is a file: {settings.output_dir}")
 
@@ -121,21 +130,38 @@ def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return read(spark, published[name]) if read else spark.read.parquet(published[name])
 
 
-def published_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stored rows of each report output of the last published run."""
+def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored rows and the ``check_total`` of each report output of the last published run."""
 
-    def counted(name: str) -> DataFrame:
+    def totalled(name: str) -> DataFrame:
+        total = F.coalesce(F.expr(REPORT_OUTPUTS[name]), F.lit(0)).cast(FIGURE)
         rows = read_output(spark, output_dir, name)
-        return rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-
-    return union_all(in_parallel(spark, counted, REPORT_OUTPUTS))
+        return rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), total.alias("check_total"))
+
+    return union_all(in_parallel(spark, totalled, REPORT_OUTPUTS))
+
+
+def published_rosters(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The three rosters and the lists by plan of the last published run, each member with the day it ``ends_on``."""
+    read = partial(read_output, spark, output_dir)
+    by_plan = exports.read_plan_lists(spark, Publisher(spark, output_dir).current()["drilldown_export"])
+    lists = [
+        (read("open_trial_roster"), F.lit("open_trials"), "paid_till"),
+        (read("paid_churn_roster"), F.lit("paid_churn"), "churn_date"),
+        (read("trial_churn_roster"), F.lit("trial_churn"), "trial_end"),
+        (by_plan, F.col("bucket"), "access_end"),
+    ]
+    return union_all(
+        rows.select(name.alias("roster"), "subscription_id", "plan_segment", F.col(end).alias("ends_on"))
+        for rows, name, end in lists
+    )
 
 
 def _attempt(spark: SparkSession, settings: RefreshSettings, stop_after: str | None) -> None:
-    inputs = (Extract(spark, settings.data_dir).fingerprint(), settings.report_date, settings.rules)
+    inputs = (settings.source.fingerprint(spark), settings.report_date, settings.rules)
     with Publisher(spark, settings.output_dir).run(hashlib.sha256(repr(inputs).encode()).hexdigest()) as run:
 
-        def produce(output: tuple[str, _Writer]) -> None:
+        def produce(output: tuple[str, Writer]) -> None:
             name, write = output
             try:
                 run.output(name, write)
@@ -146,57 +172,37 @@ def _attempt(spark: SparkSession, settings: RefreshSettings, stop_after: str | N
             if name == stop_after:
                 raise _StopRequested
 
-        for stage in _stages(spark, settings, run):
+        for stage in _stages(settings, run):
             in_parallel(spark, produce, stage.items())
 
 
-def _stages(spark: SparkSession, settings: RefreshSettings, run: Run) -> Iterator[Mapping[str, _Writer]]:
+def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
     """The outputs in the order of their dependencies. Each stage is complete before the next is asked for."""
-
-    def stored(name: str) -> DataFrame:
-        return spark.read.parquet(run.path(name))
-
-    sources = open_books(spark, settings.data_dir, settings.report_date, settings.rules)
-    yield {
-        "user_profiles": _table(user_profiles, Extract(spark, settings.data_dir)),
-        "subscription_facts": _table(lambda: sources.subscriptions),
-    }
-
-    profiles = stored("user_profiles")
-    yield {"ledger": _table(sources.ledger_with_profiles, profiles)}
-
-    ledger = stored("ledger")
-    scoped = ledger.where(billing.is_in_scope(settings.rules))
-    yield {"daily_totals": _table(daily_totals, scoped, settings.rules, PLAN_COLUMNS)}
-
-    books = StagedBooks(sources, stored("subscription_facts"), stored("daily_totals"), ledger)
+    books = yield from settings.source.stages(run, Calendar(settings.report_date), settings.rules)
+    profiles = run.table("user_profiles")
     yield {
         "raw_csv_export": partial(exports.write_raw_export, books.ledger, books.calendar),
-        **{name: _table(compute, books) for name, compute in KPI_TABLES.items()},
+        **{name: table_of(compute, books) for name, compute in KPI_TABLES.items()},
         "drilldown_export": partial(exports.write_drilldowns, books),
-        "open_trial_roster": _table(delivery.open_trial_roster, books, profiles),
-        "paid_churn_roster": _table(delivery.paid_churn_roster, books, profiles),
-        "trial_churn_roster": _table(delivery.trial_churn_roster, books, profiles),
-        "active_snapshots": _table(active_snapshots, books),
+        "open_trial_roster": table_of(delivery.open_trial_roster, books, profiles),
+        "paid_churn_roster": table_of(delivery.paid_churn_roster, books, profiles),
+        "trial_churn_roster": table_of(delivery.trial_churn_roster, books, profiles),
+        "active_snapshots": table_of(active_snapshots, books),
     }
 
-    overall, segments = stored("overall_figures"), stored("segment_figures")
+    overall, segments = run.table("overall_figures"), run.table("segment_figures")
     yield {
-        "headline_kpis": _table(executive.headline_kpis, overall),
-        "metrics_matrix": _table(executive.metrics_matrix, overall),
-        "period_variance": _table(executive.period_variance, overall),
-        "plan_crosstab": _table(retention.plan_crosstab, stored("funnel")),
-        "retention_matrix": _table(retention.retention_matrix, overall, segments),
-        "rate_components": _table(retention.rate_components, overall, segments),
-        "kpi_json_export": partial(write_kpi_document, spark, stored),
-        SUMMARY: _table(_summary, books, overall, stored),
+        "headline_kpis": table_of(executive.headline_kpis, overall),
+        "metrics_matrix": table_of(executive.metrics_matrix, overall),
+        "period_variance": table_of(executive.period_variance, overall),
+        "plan_crosstab": table_of(retention.plan_crosstab, run.table("funnel")),
+        "retention_matrix": table_of(retention.retention_matrix, overall, segments),
+        "rate_components": table_of(retention.rate_components, overall, segments),
+        "kpi_json_export": partial(write_kpi_document, run.spark, run.table),
+        SUMMARY: table_of(_summary, books, overall, run.table),
     }
 
 
-def _table(compute: Callable[..., DataFrame], *arguments: object) -> _Writer:
-    return lambda folder: compute(*arguments).write.parquet(folder)
-
-
 def _summary(books: Books, overall: DataFrame, stored: Callable[[str], DataFrame]) -> DataFrame:
     """One row for the job's log and for monitoring, counted from what the run has written."""
     scope = billing.scope(books.rules)

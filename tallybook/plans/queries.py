@@ -15,6 +15,7 @@ from tallybook.metrics.figures import overall_figures
 from tallybook.periods import DAY, DEFAULT_REPORT_DATE, Calendar, month_start
 from tallybook.plans import daily_refresh as job
 from tallybook.plans import exports, stores
+from tallybook.plans.inputs import ExtractInput, LedgerInput, ReportInput
 from tallybook.plans.kpi_document import read_period_kpis, replace_kpi_document
 from tallybook.plans.order_store import LabelledOrderStore, OrderStore
 from tallybook.reports.executive import headline_kpis
@@ -24,17 +25,27 @@ from tallybook.storage.scratch import new_work_folder
 
 def daily_refresh(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Run the whole daily job and return its summary row."""
-    settings = job.RefreshSettings(data_dir, new_work_folder(spark, "refresh"), today, retry_delay_seconds=0)
-    _expect(job.Outcome.PUBLISHED, job.refresh(spark, settings))
-    return job.read_output(spark, settings.output_dir, job.SUMMARY)
+    return job.read_output(spark, _publish(spark, ExtractInput(data_dir), today), job.SUMMARY)
 
 
 def daily_refresh_restart(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Rehearse a restart: stop the daily job among its outputs, start it again, and count what is published."""
-    settings = job.RefreshSettings(data_dir, new_work_folder(spark, "refresh"), today, retry_delay_seconds=0)
+    settings = _settings(spark, ExtractInput(data_dir), today)
     _expect(job.Outcome.STOPPED, job.refresh(spark, settings, stop_after="monthly_trend"))
     _expect(job.Outcome.PUBLISHED, job.refresh(spark, settings))
-    return job.published_row_counts(spark, settings.output_dir)
+    return job.control_totals(spark, settings.output_dir).drop("check_total")
+
+
+def report_from_ledger(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Store the ledger, publish the whole report from it alone, and return each output's control totals."""
+    stored = stores.store_ledger(order_ledger(spark, data_dir, today), new_work_folder(spark, "ledger"))
+    return job.control_totals(spark, _publish(spark, LedgerInput(str(stored.path)), today))
+
+
+def saved_ledger_report(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Publish the whole report from the saved ledger, and return its rosters."""
+    saved = LedgerInput(str(Extract(spark, data_dir).path("saved_ledger")))
+    return job.published_rosters(spark, _publish(spark, saved, today))
 
 
 def active_snapshots(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -102,6 +113,16 @@ def ledger_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(Extract(spark, data_dir)["order_changes"])
 
 
+def _settings(spark: SparkSession, source: ReportInput, today: date) -> job.RefreshSettings:
+    return job.RefreshSettings(source, new_work_folder(spark, "refresh"), today, retry_delay_seconds=0)
+
+
+def _publish(spark: SparkSession, source: ReportInput, today: date) -> str:
+    settings = _settings(spark, source, today)
+    _expect(job.Outcome.PUBLISHED, job.refresh(spark, settings))
+    return settings.output_dir
+
+
 def _expect(wanted: job.Outcome, outcome: job.Outcome) -> None:
     if outcome is not wanted:
         raise RuntimeError(f"the daily refresh ended as '{outcome.value}', not '{wanted.value}'; see its log")

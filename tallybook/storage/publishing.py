@@ -22,7 +22,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.storage.paths import StoragePath
 
@@ -122,7 +122,9 @@ class Run:
     """The outputs of one run, including those it takes over from unpublished runs on the same inputs."""
 
     def __init__(self, folder: StoragePath, number: int, fingerprint: str) -> None:
+        self.spark = folder.spark
         self.outputs: dict[str, str] = {}
+        self._tables: dict[str, DataFrame] = {}
         self._folder = folder
         self._name = _run_name(number)
         self._fingerprint = fingerprint
@@ -148,6 +150,12 @@ class Run:
     def path(self, name: str) -> str:
         return str(self._folder / self.outputs[name])
 
+    def table(self, name: str) -> DataFrame:
+        """A finished Parquet output. Its files are listed and its schema is read only once."""
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(self.path(name))
+        return self._tables[name]
+
 
 def _run_name(number: int) -> str:
     return f"run-{number:08d}"

@@ -1,20 +1,22 @@
 import json
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tallybook import cli
+from tallybook import Rules, cli
+from tallybook.functions.text import column_name
 from tallybook.plans import daily_refresh as job
-from tallybook.plans import exports
+from tallybook.plans import exports, inputs
 from tallybook.storage.publishing import Publisher
-from tests.support import assert_matches_definition, defined_result, files_under
+from tests.support import assert_matches_definition, defined_result, files_under, keyed
 
 TODAY = date(2026, 6, 18)
 
 
 def settings_for(data_dir: str, output_dir: Path) -> job.RefreshSettings:
-    return job.RefreshSettings(data_dir, str(output_dir), TODAY, retry_delay_seconds=0)
+    return job.RefreshSettings(inputs.ExtractInput(data_dir), str(output_dir), TODAY, retry_delay_seconds=0)
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,39 @@ def test_each_published_output_is_whole(spark, awkward_extract, restarted, name)
     assert_matches_definition(job.read_output(spark, restarted, name), name, awkward_extract)
 
 
+@pytest.fixture(scope="module")
+def from_stored_ledger(spark, awkward_extract, tmp_path_factory):
+    store, reports = (str(tmp_path_factory.mktemp(name)) for name in ("store", "reports"))
+    dated = ["--report-date", str(TODAY)]
+    assert cli.main(["store-ledger", "--data", awkward_extract, "--output", store, *dated]) == 0
+    assert cli.main(["refresh", "--ledger", f"{store}/ledger", "--output", reports, "--retry-delay", "0", *dated]) == 0
+    return reports
+
+
+@pytest.mark.parametrize("name", [*job.REPORT_OUTPUTS, *job.OPTIONAL_OUTPUTS])
+def test_a_stored_ledger_gives_the_same_outputs(spark, awkward_extract, from_stored_ledger, name):
+    assert_matches_definition(job.read_output(spark, from_stored_ledger, name), name, awkward_extract)
+
+
+def test_a_saved_ledgers_rosters_agree_with_its_counts(spark, awkward_extract, tmp_path):
+    saved, folder = inputs.LedgerInput(f"{awkward_extract}/saved_ledger.parquet"), str(tmp_path)
+    assert job.refresh(spark, job.RefreshSettings(saved, folder, TODAY, retries=0)) is job.Outcome.PUBLISHED
+    month = keyed(job.read_output(spark, folder, "overall_figures"), "period")["mtd"]
+    by_plan = keyed(job.read_output(spark, folder, "active_by_plan"), "month_start")[date(2026, 6, 1)]
+    assert Counter(row.roster for row in job.published_rosters(spark, folder).collect()) == Counter(
+        {bucket: by_plan[column_name(bucket)] for bucket in ("Trials", *Rules().segments)},
+        open_trials=month.open_trials,
+        paid_churn=month.churn_events,
+        trial_churn=month.trials_ended - month.trials_converted,
+    )
+
+
+def test_a_missing_ledger_is_an_error(spark, tmp_path, caplog):
+    assert cli.main(["refresh", "--ledger", str(tmp_path / "absent"), "--output", str(tmp_path / "reports")]) == 2
+    assert "ledger not found" in caplog.text
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_restart_keeps_the_finished_work(spark, restarted):
     published = Publisher(spark, restarted).current()
     assert Path(published["ledger"]).parent.name == "run-00000002"
@@ -89,7 +124,7 @@ def test_a_failure_is_retried_and_dashboard_files_are_optional(spark, worked_ext
 
 
 def test_after_two_retries_the_command_fails(spark, worked_extract, tmp_path, monkeypatch):
-    monkeypatch.setattr(job, "user_profiles", lambda *_: 1 / 0)
+    monkeypatch.setattr(inputs, "user_profiles", lambda *_: 1 / 0)
     assert cli.main(["refresh", "--data", worked_extract, "--output", str(tmp_path), "--retry-delay", "0"]) == 1
     assert len(list(tmp_path.glob("_leases/*.ended"))) == 3
     assert Publisher(spark, str(tmp_path)).current() == {}
