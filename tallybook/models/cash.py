@@ -1,75 +1,90 @@
 """A forecast of daily cash that follows the billing schedule.
 
-Cash is of two kinds. *Scheduled* cash is the renewal of a payment made one billing cycle earlier, so
-the amount falling due on each coming day is already known, and only the share that gets paid has to
-be learned. *Unscheduled* cash, from first payments and from resellers who order all month long, follows
-its recent level and the day of the week.
+Cash is of two kinds. *Scheduled* cash is paid one billing cycle after the subscription's previous payment,
+so the amount falling due on each coming day is already known, and only the share that gets paid has to
+be learned. *Unscheduled* cash, such as first payments and a reseller's daily orders, follows its own level
+and the day of the week. All three are learned from the whole history, in which recent days weigh more.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
-from tallybook.functions.dates import between_days, day_literal, each_day, month_of
+from tallybook.functions.conditions import is_true
+from tallybook.functions.dates import day_literal, each_day
 from tallybook.functions.numbers import sum_money
 from tallybook.ledger.books import Books
 from tallybook.operators.constants import constant_table
 from tallybook.operators.reshape import each_row, union_all
 from tallybook.periods import DAY
-from tallybook.rules import OrderType, PaymentClass
-
-# Levels drift with growth and season, so they come from recent weeks. The weekly rhythm is stable.
-LEVEL_DAYS = 4 * 7
-RHYTHM_DAYS = 52 * 7
-# A subscription that pays on more days of a month than this is not following a billing cycle.
-MAX_SCHEDULED_DAYS_PER_MONTH = 3
+from tallybook.rules import PaymentClass
 
 _CYCLES = (billing.MONTHLY_CYCLE_DAYS, billing.YEARLY_CYCLE_DAYS)
 
 
-def cash_forecast(books: Books, trained_through: date, days: int = 28) -> DataFrame:
+@dataclass(frozen=True)
+class ForecastSettings:
+    """Each half-life is the age, in days, at which a day's weight in that estimate has halved.
+
+    Attributes:
+        level_half_life: For the level of unscheduled cash, which drifts with growth and season.
+        renewal_half_life: For the share of the cash falling due that is paid.
+        rhythm_half_life: For the weekly rhythm, which is stable.
+        tolerance_days: How early or late a payment may be and still count as scheduled.
+    """
+
+    level_half_life: float = 7
+    renewal_half_life: float = 90
+    rhythm_half_life: float = 365
+    tolerance_days: int = 3
+
+
+def cash_forecast(
+    books: Books, trained_through: date, days: int = 28, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """The ``days`` days after ``trained_through``, each with its forecast and the cash that actually came in."""
     if days > min(_CYCLES):
         raise ValueError(f"cash falling due is known only {min(_CYCLES)} days ahead")
-    daily = _daily_cash(books, trained_through, trained_through + days * DAY)
+    daily = _daily_cash(_payment_totals(books, settings), trained_through + DAY, trained_through + days * DAY)
 
-    # There is a row per day of about a year, however large the ledger.
+    # There is a row per day of the calendar, however large the ledger.
     all_days = Window.partitionBy()
     same_weekday = Window.partitionBy(F.dayofweek("day"))
+    age = F.datediff(day_literal(trained_through), "day")
 
-    def mean(column: str, recent_days: int, over=all_days) -> Column:
-        recent = between_days("day", trained_through - (recent_days - 1) * DAY, trained_through)
-        return F.avg(F.when(recent, F.col(column).cast("double"))).over(over)
+    def ratio(part: str, whole: str, half_life: float, over=all_days) -> Column:
+        weight = F.when(age >= 0, F.pow(0.5, age / half_life))
+        return F.try_divide(*(F.sum(weight * F.expr(amount)).over(over) for amount in (part, whole)))
 
     def renewals(cycle: int) -> Column:
-        renewed, due = mean(f"renewed_{cycle}", LEVEL_DAYS), mean(f"due_{cycle}", LEVEL_DAYS)
-        return F.coalesce(F.try_divide(renewed, due) * F.col(f"due_{cycle}"), renewed)
+        paid_share = ratio(f"renewed_{cycle}", f"due_{cycle}", settings.renewal_half_life)
+        return F.coalesce(paid_share, F.lit(1.0)) * F.col(f"due_{cycle}")
 
-    rhythm = F.try_divide(mean("unscheduled", RHYTHM_DAYS, same_weekday), mean("unscheduled", RHYTHM_DAYS))
-    forecast = sum(map(renewals, _CYCLES)) + mean("unscheduled", LEVEL_DAYS) * F.coalesce(rhythm, F.lit(1.0))
-    result = daily.select("day", "actual_cash", forecast.alias("forecast_cash"))
-    return result.where(F.col("day") > day_literal(trained_through))
+    means = (ratio("unscheduled", "1", settings.rhythm_half_life, over) for over in (same_weekday, all_days))
+    daily = daily.withColumn("rhythm", F.coalesce(F.try_divide(*means), F.lit(1.0)))
+    level = F.coalesce(ratio("unscheduled", "rhythm", settings.level_half_life), F.lit(0.0))
+    forecast = sum(map(renewals, _CYCLES)) + level * F.col("rhythm")
+    return daily.select("day", "actual_cash", forecast.alias("forecast_cash")).where(age < 0)
 
 
-def _daily_cash(books: Books, trained_through: date, last: date) -> DataFrame:
-    """Per day: all cash, unscheduled cash, and for each billing cycle what fell due and what was renewed."""
-    first = trained_through - (max(_CYCLES) + LEVEL_DAYS) * DAY
+def _daily_cash(payments: DataFrame, first_forecast: date, last: date) -> DataFrame:
+    """Every day from the first payment to ``last``: all cash, unscheduled cash, and per cycle what was due and paid."""
     paid_and_due = each_row(
         [
             {"day": F.col("subscribed_date"), "due": F.lit(False)},
-            {"day": F.when(F.col("on_cycle"), F.date_add("subscribed_date", "cycle")), "due": F.lit(True)},
+            {"day": F.when(~F.col("premature"), F.date_add("subscribed_date", "cycle")), "due": F.lit(True)},
         ]
     )
-    entries = _payment_totals(books, first, trained_through, last).select("*", paid_and_due)
-    due, cycle = F.col("due"), F.col("cycle")
-    renewed = F.col("renewal") & F.col("on_cycle")
-    return (
-        union_all([entries, constant_table(books.spark, each_day(first, last).alias("day"))])
-        .where(between_days("day", first, last))
+    forecast_days = constant_table(payments.sparkSession, each_day(first_forecast, last).alias("day"))
+    due, cycle, renewed = F.col("due"), F.col("cycle"), F.col("scheduled")
+    eventful = (
+        union_all([payments.select("*", paid_and_due), forecast_days])
+        .where(F.col("day") <= day_literal(last))
         .groupBy("day")
         .agg(
             sum_money("cash", ~due).alias("actual_cash"),
@@ -78,21 +93,26 @@ def _daily_cash(books: Books, trained_through: date, last: date) -> DataFrame:
             *(sum_money("cash", ~due & renewed & (cycle == length)).alias(f"renewed_{length}") for length in _CYCLES),
         )
     )
+    quiet_days = F.coalesce(F.datediff(F.lead("day").over(Window.orderBy("day")), "day") - 1, F.lit(0))
+    every_day = eventful.withColumn("quiet", quiet_days).withColumn("later", F.explode(F.sequence(F.lit(0), "quiet")))
+    amounts = (f"if(later = 0, {name}, 0) AS {name}" for name in eventful.columns[1:])
+    return every_day.selectExpr("date_add(day, later) AS day", *amounts)
+
 
+def _payment_totals(books: Books, settings: ForecastSettings) -> DataFrame:
+    """Cash per day and billing cycle, by how the payment lies to the end of the previous one's cycle.
 
-def _payment_totals(books: Books, first: date, trained_through: date, last: date) -> DataFrame:
-    """Cash per day, billing cycle, and whether it is a renewal and comes from a subscription ``on_cycle``."""
-    kind = ("subscribed_date", "cycle", "renewal")
-    per_subscription = (
-        books.clean.where(billing.has_class(PaymentClass.PAID) & between_days("subscribed_date", first, last))
-        .withColumns({"cycle": billing.cycle_days(), "renewal": billing.has_type(OrderType.RENEWAL)})
-        .groupBy("subscription_id", *kind)
+    One near that day is ``scheduled``. One well before it is ``premature``, and starts no cycle of its own.
+    """
+    per_day = (
+        books.clean.where(billing.has_class(PaymentClass.PAID))
+        .groupBy("subscription_id", "subscribed_date", billing.cycle_days().alias("cycle"))
         .agg(F.sum("total_amt").alias("cash"))
     )
-    known = F.col("subscribed_date") <= day_literal(trained_through)
-    payment_days = F.count_if(known).over(Window.partitionBy("subscription_id", month_of("subscribed_date")))
-    return (
-        per_subscription.withColumn("on_cycle", payment_days <= MAX_SCHEDULED_DAYS_PER_MONTH)
-        .groupBy(*kind, "on_cycle")
-        .agg(F.sum("cash").alias("cash"))
-    )
+    in_order = Window.partitionBy("subscription_id").orderBy("subscribed_date", "cycle")
+    days_late = F.datediff("subscribed_date", F.lag("subscribed_date").over(in_order)) - F.col("cycle")
+    timing = {
+        "scheduled": is_true(F.abs(days_late) <= settings.tolerance_days),
+        "premature": is_true(days_late < -settings.tolerance_days),
+    }
+    return per_day.withColumns(timing).groupBy("subscribed_date", "cycle", *timing).agg(F.sum("cash").alias("cash"))

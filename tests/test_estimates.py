@@ -13,7 +13,8 @@ from tallybook.models import cash
 from tallybook.models import queries as models
 from tallybook.periods import DAY
 from tallybook.sources.schemas import EXTRACT_TABLES
-from tests.support import assert_same_rows, defined_result, keyed, write_extract
+from tests import worked_example
+from tests.support import assert_same_rows, defined_result, keyed, order, write_extract
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -113,6 +114,18 @@ def test_without_history_the_forecast_is_zero(spark, empty_extract):
     assert_same_rows(models.cash_forecast(spark, empty_extract).drop("day"), [(0, 0)] * 28)
 
 
+def test_payments_of_years_ago_still_inform_the_forecast(spark, tmp_path):
+    """The same payment falls due on June 9. Of two that were due in 2023, one was renewed, or neither."""
+
+    def forecast(second_payment: str) -> float:
+        old = [order("a", 1, "2023-01-01", "10"), order("b", 1, second_payment, "10")]
+        orders = [*old, order("c", 2, "2026-05-10", "8")]
+        folder = write_extract(tmp_path / second_payment, **{**worked_example.TABLES, "billing_orders": orders})
+        return keyed(models.cash_forecast(spark, folder), "day")[date(2026, 6, 9)].forecast_cash
+
+    assert forecast("2023-01-31") - forecast("2023-03-01") == pytest.approx(8 / (1 + 2 ** (30 / 90)), abs=0.5)
+
+
 def test_the_forecast_cannot_reach_past_one_billing_cycle(spark, empty_extract):
     with pytest.raises(ValueError, match="30 days ahead"):
         cash.cash_forecast(open_books(spark, empty_extract), date(2026, 5, 20), days=31)
