@@ -27,6 +27,7 @@ from tallybook.storage.tables import VersionedFolder
 from tallybook.streaming.changes import HourlyChangeStream, OrderUpsertStream, PeriodKpiStream
 from tallybook.streaming.orders import DailyRevenueStream, TrialConversionStream
 from tallybook.streaming.saved_ledgers import SavedLedgerStream
+from tallybook.streaming.subscribers import ActiveChurnStream
 
 log = logging.getLogger("tallybook")
 
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--include-personal": {"action": "store_true", "help": "keep the raw export's personal columns"},
     "--since": {"type": date.fromisoformat, "help": "the first report date"},
     "--landing": {"help": "folder in which new files appear"},
+    "--extracted-at": {"type": datetime.fromisoformat, "help": "the UTC time at which the source tables were taken"},
     "--files-per-batch": {"type": int},
     "--interval": {"help": "such as '1 minute'; without it, catch up and stop"},
 }
@@ -54,6 +56,7 @@ _STREAMS = {
     "trial-conversions": lambda args: TrialConversionStream(build_session(), args.output),
     "order-upsert": lambda args: OrderUpsertStream(_books(args).source_orders, args.output),
     "period-kpis": lambda args: PeriodKpiStream(_books(args), args.output),
+    "active-churn": lambda args: ActiveChurnStream(_books(args), _extracted_at(args), args.output),
     "hourly-changes": lambda args: HourlyChangeStream(build_session(), args.output),
     "saved-ledgers": lambda args: SavedLedgerStream(build_session(), args.output),
 }
@@ -196,6 +199,12 @@ def _books(args: argparse.Namespace) -> SourceBooks:
     return open_books(build_session(), args.data, _report_date(args), _rules(args))
 
 
+def _extracted_at(args: argparse.Namespace) -> datetime:
+    if args.extracted_at is None or args.extracted_at.utcoffset():
+        raise ValueError("this job needs the time of the extract; give --extracted-at in UTC")
+    return args.extracted_at.replace(tzinfo=None)
+
+
 def _report_input(args: argparse.Namespace) -> ReportInput:
     if args.config:
         return DatabaseInput(DatabaseSettings.from_file(args.config))
@@ -234,7 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     command(clear_snapshots, "--output")
     command(backfill, "--data", "--output", "--since", optional=dated)
     command(merge_changes, "--data", "--output")
-    streaming = command(stream, "--landing", "--output", optional=["--data", *dated, "--files-per-batch", "--interval"])
+    pacing = ("--files-per-batch", "--interval")
+    streaming = command(stream, "--landing", "--output", optional=["--data", "--extracted-at", *dated, *pacing])
     streaming.add_argument("name", choices=list(_STREAMS))
     command(superseded, "--output")
     return parser

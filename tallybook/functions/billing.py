@@ -131,6 +131,12 @@ def is_active_now(end_of_access: Column, calendar: Calendar) -> Column:
     return end_of_access > day_literal(calendar.yesterday)
 
 
+def was_active_at_month_start(first_order_date: Column, calendar: Calendar) -> Column:
+    """Whether unbroken access, from the first order to ``access_end``, covers the eve of the report's month."""
+    month_start = day_literal(calendar.month_start)
+    return is_true((first_order_date < month_start) & (F.col("access_end") >= month_start))
+
+
 def current_status(end_of_access: Column, calendar: Calendar) -> Column:
     return F.when(is_active_now(end_of_access, calendar), Status.ACTIVE).otherwise(Status.INACTIVE)
 

@@ -157,6 +157,12 @@ class SourceBooks(Books):
         tables = (self.source_plans, self.source_subscriptions, self.source_orders)
         return SourceBooks(*tables, self.calendar, rules, self.joins)
 
+    def fingerprint(self) -> str:
+        """Text that changes with the rules, and with the content of the plans or subscriptions."""
+        content = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+        digests = [table.agg(content).first()[0] for table in (self.source_plans, self.source_subscriptions)]
+        return repr((self.rules, digests))
+
     @cached_property
     def plans(self) -> DataFrame:
         """The plans of the reported product."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
-from tallybook.functions.conditions import is_true
 from tallybook.ledger.books import SourceBooks
-from tallybook.ledger.orders import ACCOUNT_COLUMNS
+from tallybook.ledger.orders import ACCOUNT_COLUMNS, HISTORY_COLUMNS, history_aggregates
+from tallybook.operators.pruning import few_rows, is_among, narrowed
 from tallybook.operators.reshape import each_row, union_all
 from tallybook.operators.sequences import first_per_key
 from tallybook.rules import Rules
@@ -18,7 +18,14 @@ from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import materialize
 
 _SIGNS = {"before": -1, "after": 1}
-_HISTORY = ("first_settled_ts", "first_charge_ts", "is_qa")
+_KEY = "subscription_id"
+
+# A history can change only by an order with a QA mark, or by one that is no later than a first time.
+_IN_DOUBT = """(
+    is_qa IS NULL OR edited_is_qa
+    OR edited_first_settled_ts <= coalesce(first_settled_ts, edited_first_settled_ts)
+    OR edited_first_charge_ts <= coalesce(first_charge_ts, edited_first_charge_ts)
+) IS TRUE"""
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -26,7 +33,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return first_per_key(changes, ["order_identifier"], [F.desc("change_id")]).select(
         *BILLING_ORDERS.names,
         F.col("change_id").alias("last_change_id"),
-        (F.col("change_type") == "delete").alias(DELETED),
+        billing.is_delete().alias(DELETED),
     )
 
 
@@ -36,51 +43,98 @@ def apply_changes(orders: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(winners.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
 
 
-def ledger_delta(books: SourceBooks, winners: DataFrame, scratch: StoragePath) -> DataFrame:
-    """The orders that ``winning_changes`` alter, once as they were (``sign`` -1) and once as they are (+1).
+class OrderDelta:
+    """What ``winning_changes`` do to the orders of ``books`` and to their subscriptions' histories.
+
+    It reads the changed orders, and the other orders only of subscriptions whose history is in doubt. So a
+    subscription with a third of all orders, which every batch touches, costs no more than its changes.
 
-    Each row has its subscription, plan and history joined on, ready for ``labels`` or ``ledger_columns``.
-    Besides the changed orders, these are the ones that a change relabels: by moving their subscription's
-    first settled or first paid time, or by adding or removing its QA mark.
+    Args:
+        known: The ``order_histories`` of any of the subscriptions. Others are worked out from their orders.
+        also: Further subscriptions whose histories are wanted.
 
-    Histories are only aggregated and filtered, never rewritten. So a subscription with a third of all
-    orders, which every batch touches, adds just the few rows that really differ.
+    Attributes:
+        touched: A stored row per subscription that the changes or ``also`` concern.
+        histories: For each of those, its ``before_*`` and ``after_*`` history, and whether that was ``in_doubt``.
     """
-    stored, changed = books.source_orders, winners.select("order_identifier")
-    outgoing = _present(stored.join(changed, "order_identifier", "left_semi"), before=True, after=False)
-    incoming = _present(winners.where(~F.col(DELETED)).drop(DELETED), before=False, after=True)
-    edited = materialize(union_all([outgoing, incoming]), scratch / "edited")
-    unchanged = _present(stored.join(changed, "order_identifier", "left_anti"), before=True, after=True)
-    orders = union_all([unchanged, edited])
-
-    touched, max_touched = edited.select("subscription_id").distinct(), edited.count()
-    histories = (
-        books.joins.by_subscription(orders, touched, max_table_rows=max_touched)
-        .groupBy("subscription_id")
-        .agg(*(column for side in _SIGNS for column in _history(side, books.rules)))
-    )
-    accounts = books.access.select(*ACCOUNT_COLUMNS).join(histories, "subscription_id")
-    joined = books.joins.by_subscription(orders, accounts, max_table_rows=max_touched)
-
-    old_type, new_type = (billing.order_type(f"{side}_first_settled_ts", f"{side}_first_charge_ts") for side in _SIGNS)
-    altered = joined.where(F.expr("before != after OR before_is_qa != after_is_qa") | (old_type != new_type))
-    sides = each_row(
-        {"sign": F.when(F.col(side), sign), **{name: F.col(f"{side}_{name}") for name in _HISTORY}}
-        for side, sign in _SIGNS.items()
-    )
-    return books.joins.by_plan(altered.select("*", sides).where(F.isnotnull("sign")), books.plans)
+
+    def __init__(
+        self,
+        books: SourceBooks,
+        known: DataFrame,
+        winners: DataFrame,
+        scratch: StoragePath,
+        also: DataFrame | None = None,
+    ) -> None:
+        outgoing = _present(_stored_versions(books.source_orders, winners), before=True, after=False)
+        incoming = _present(winners.where(~F.col(DELETED)).drop(DELETED), before=False, after=True)
+        edited = materialize(union_all([outgoing, incoming]), scratch / "edited")
+
+        concerned = edited if also is None else union_all([edited, also.select(_KEY)])
+        reach = (column.alias(f"edited_{name}") for name, column in history_aggregates(books.rules).items())
+        compared = concerned.groupBy(_KEY).agg(*reach).join(narrowed(known, concerned, _KEY), _KEY, "left")
+        self.touched = materialize(compared.withColumn("in_doubt", F.expr(_IN_DOUBT)), scratch / "touched")
+
+        doubtful = self.touched.where("in_doubt").select(_KEY)
+        nearby = narrowed(books.source_orders, doubtful, _KEY)
+        theirs = books.joins.by_subscription(nearby, doubtful, "left_semi", doubtful.count())
+        unchanged = theirs.join(winners.select("order_identifier"), "order_identifier", "left_anti")
+        self._orders = union_all([_present(materialize(unchanged, scratch / "others"), before=True, after=True), edited])
+        self._books = books
+        self.histories = self._histories()
+
+    def altered_orders(self) -> DataFrame:
+        """The orders that are altered, once as they were (``sign`` -1) and once as they are (+1).
+
+        Each row has its subscription, plan and history joined on, ready for ``labels`` or ``ledger_columns``.
+        Besides the changed orders, these are the ones that a change relabels: by moving their subscription's
+        first settled or first paid time, or by adding or removing its QA mark.
+        """
+        books = self._books
+        accounts = narrowed(books.access, self.touched, _KEY).select(*ACCOUNT_COLUMNS).join(self.histories, _KEY)
+        joined = books.joins.by_subscription(self._orders, accounts, max_table_rows=self.touched.count())
+        old, new = (billing.order_type(f"{side}_first_settled_ts", f"{side}_first_charge_ts") for side in _SIGNS)
+        altered = joined.where(F.expr("before != after OR before_is_qa != after_is_qa") | (old != new))
+        sides = each_row(
+            {"sign": F.when(F.col(side), sign), **{name: F.col(f"{side}_{name}") for name in HISTORY_COLUMNS}}
+            for side, sign in _SIGNS.items()
+        )
+        return books.joins.by_plan(altered.select("*", sides).where(F.isnotnull("sign")), books.plans)
+
+    def signed_histories(self) -> DataFrame:
+        """Each touched subscription's history as it was (``sign`` -1) and as it is (+1)."""
+        sides = each_row(
+            {"sign": F.lit(sign), **{name: F.col(f"{side}_{name}") for name in HISTORY_COLUMNS}}
+            for side, sign in _SIGNS.items()
+        )
+        return self.histories.select(_KEY, sides)
+
+    def _histories(self) -> DataFrame:
+        aggregates = (
+            column.alias(f"{side}_{name}")
+            for side in _SIGNS
+            for name, column in history_aggregates(self._books.rules, F.col(side)).items()
+        )
+        chosen = (f"if(in_doubt, {side}_{name}, {name}) {side}_{name}" for side in _SIGNS for name in HISTORY_COLUMNS)
+        worked_out = self._orders.groupBy(_KEY).agg(*aggregates)
+        return self.touched.join(worked_out, _KEY, "left").selectExpr(_KEY, "in_doubt", *chosen)
+
+
+def _stored_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored rows of the changed orders.
+
+    The store is sorted by subscription, so a few orders are looked for under the subscription that their change
+    names. Only new orders and the rare ones that moved are left for the Bloom filters to search for.
+    """
+    keys = few_rows(winners.select("order_identifier", _KEY))
+    if keys is None:
+        changed = winners.select("order_identifier")
+        return narrowed(stored, changed, "order_identifier").join(changed, "order_identifier", "left_semi")
+    homes = dict(keys)
+    at_home = stored.where(is_among(_KEY, homes.values()) & is_among("order_identifier", homes))
+    elsewhere = homes.keys() - {identifier for (identifier,) in at_home.select("order_identifier").collect()}
+    return at_home.unionByName(stored.where(is_among("order_identifier", elsewhere)))
 
 
 def _present(orders: DataFrame, *, before: bool, after: bool) -> DataFrame:
     return orders.withColumns({"before": F.lit(before), "after": F.lit(after)})
-
-
-def _history(side: str, rules: Rules) -> list[Column]:
-    """Aggregates: what the labels depend on, among the orders present before or after."""
-    present, placed = F.col(side), F.col("order_ts")
-    settled = present & billing.is_settled(rules)
-    return [
-        F.min(F.when(settled, placed)).alias(f"{side}_first_settled_ts"),
-        F.min(F.when(settled & billing.is_charged(), placed)).alias(f"{side}_first_charge_ts"),
-        is_true(F.bool_or(present & billing.has_qa_mark(rules))).alias(f"{side}_is_qa"),
-    ]

@@ -124,7 +124,6 @@ def _summary_of_notable_orders(calendar: Calendar, rules: Rules) -> dict[str, Co
     """
     zone = rules.time_zone
     first_day = local_date("first_settled_ts", zone)
-    month_start = day_literal(calendar.month_start)
     paid = billing.has_ever_paid()
     trial = F.col("first_waived_ts").eqNullSafe(F.col("first_settled_ts"))
     begun, running, overlong = _trial_tests(first_day, calendar, rules)
@@ -134,7 +133,7 @@ def _summary_of_notable_orders(calendar: Calendar, rules: Rules) -> dict[str, Co
 
     recharged = "last_charged_in[{period}] > first_charge_ts"
     return {
-        "active_at_month_start": is_true((first_day < month_start) & (F.col("access_end") >= month_start)),
+        "active_at_month_start": billing.was_active_at_month_start(first_day, calendar),
         "first_order_date": first_day,
         "last_order_date": local_date("last_settled_ts", zone),
         "ever_free": billing.is_free_plan(),

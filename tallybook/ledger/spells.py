@@ -19,17 +19,16 @@ from tallybook.periods import month_number
 from tallybook.rules import OrderType, PaymentClass, Rules, Status
 
 
+def single_spell() -> dict[str, Column]:
+    """The ends of the one spell of a subscription whose access dates are the same on every order; null if empty."""
+    first, end = F.col("first_order_date"), F.col("access_end")
+    return {"active_from": F.when(first < end, first), "active_to": F.when(first < end, end)}
+
+
 def with_single_spell(facts: DataFrame) -> DataFrame:
-    """Add the one spell of subscriptions whose access dates are the same on every order; null if it is empty."""
-    had_access = F.col("first_order_date") < F.col("access_end")
-    return facts.withColumns(
-        {
-            "active_from": F.when(had_access, F.col("first_order_date")),
-            "active_to": F.when(had_access, F.col("access_end")),
-            "current_segment": F.col("plan_segment"),
-            "trial_access_end": F.when(F.col("has_trial"), F.col("access_end")),
-        }
-    )
+    """Add the ``single_spell`` to facts, with the other columns that ``spells_from_ledger`` has."""
+    trial_end = F.when(F.col("has_trial"), F.col("access_end"))
+    return facts.withColumns(single_spell() | {"current_segment": F.col("plan_segment"), "trial_access_end": trial_end})
 
 
 def spells_from_ledger(clean: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:

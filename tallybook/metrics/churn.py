@@ -25,8 +25,8 @@ def churn_rate(events: Column, base: Column) -> Column:
 
 
 @reusable
-def churn_measures() -> Measures:
-    """Measures over ``Books.standing``.
+def churn_measures(members: str = "1") -> Measures:
+    """Measures over ``Books.standing``, or over such rows that each stand for so many ``members``.
 
     The base is the number active on the eve of the period, or for a long period the mean over the
     eves of its months. How many of those days a spell covers is arithmetic on its two ends, so no
@@ -39,9 +39,9 @@ def churn_measures() -> Measures:
     covered = F.when(F.col("averaged"), F.greatest(eves_of_months, F.lit(0))).otherwise(eve_of_period)
     paying = F.col("ever_paid")
 
-    events = F.count_if(in_period("churn_date"))
+    events = sum_counts(F.expr(members), in_period("churn_date"))
     base = whole_mean(
-        sum_counts(covered, paying & F.col("active_from").isNotNull()),
+        sum_counts(covered * F.expr(members), paying & F.col("active_from").isNotNull()),
         check_days(F.when(paying, F.col("first_order_date"))),
     )
     churned_share = churn_rate(events, base)

@@ -6,12 +6,13 @@ Nothing in the library reads the clock to compute a result, so any past report c
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 DAY = timedelta(days=1)
 
-# Defaults of the ready-made queries: the day of the extract they describe and its first day of history.
+# Defaults of the ready-made queries: the day and UTC time of the extract they describe, and its first day of history.
 DEFAULT_REPORT_DATE = date(2026, 6, 18)
+DEFAULT_EXTRACT_TIME = datetime(2026, 6, 18, 19)
 DEFAULT_HISTORY_START = date(2023, 1, 1)
 
 PERIOD_NAMES = ("yesterday", "mtd", "prev_full", "prev_same", "ytd", "lifetime")

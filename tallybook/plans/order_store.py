@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallybook.ledger.books import SourceBooks
-from tallybook.ledger.changes import ledger_delta, winning_changes
-from tallybook.ledger.orders import labels
+from tallybook.ledger.changes import OrderDelta, winning_changes
+from tallybook.ledger.orders import HISTORY_COLUMNS, labels, order_histories
 from tallybook.sources.schemas import BILLING_ORDERS
 from tallybook.storage.keyed import DELETED, KeyedTable
 from tallybook.storage.paths import StoragePath
@@ -18,6 +18,7 @@ from tallybook.storage.scratch import materialize, temporary_folder
 from tallybook.storage.tables import Table
 
 _LABELS = ("subscription_type", "scope")
+_HISTORY_FIELDS = "subscription_id bigint, first_settled_ts timestamp_ntz, first_charge_ts timestamp_ntz, is_qa boolean"
 _RESTATEMENT_FIELDS = (
     "order_identifier string, subscription_id bigint, change string, "
     "old_type string, new_type string, old_scope string, new_scope string"
@@ -31,9 +32,12 @@ class OrderStore:
     or overtaken by a later one has no effect whenever it arrives.
     """
 
+    order_by: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> None:
         added = [StructField("last_change_id", LongType()), *(StructField(name, StringType()) for name in text_columns)]
-        self.table = KeyedTable(spark, path, StructType([*BILLING_ORDERS, *added]), "order_identifier")
+        schema = StructType([*BILLING_ORDERS, *added])
+        self.table = KeyedTable(spark, path, schema, "order_identifier", order_by=self.order_by)
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -57,12 +61,47 @@ class OrderStore:
         return winning_changes(changes).join(applied.where(F.col("applied_id").isNotNull()), overtaken, "left_anti")
 
 
+class TrackedOrderStore(OrderStore):
+    """An ``OrderStore`` that can tell what a batch of changes does to the ledger, reading little besides the batch.
+
+    It is sorted by subscription, and keeps each subscription's history beside the orders. That is only a
+    cache: a history that changes is dropped before the orders are updated, and is worked out again when
+    next needed. So a job may stop between any two writes.
+    """
+
+    order_by = ("subscription_id", "order_identifier")
+
+    def __init__(self, books: SourceBooks, path: str, text_columns: Sequence[str] = ()) -> None:
+        super().__init__(books.spark, path, text_columns)
+        self._books = books
+        self._text_columns = text_columns
+        schema, key = StructType.fromDDL(_HISTORY_FIELDS), "subscription_id"
+        self._histories = KeyedTable(books.spark, f"{path}_histories", schema, key, order_by=[key])
+
+    def reload(self, orders: DataFrame) -> None:
+        if self._histories.exists():
+            self._histories.replace(self._histories.read().limit(0))
+        super().reload(orders)
+        self._histories.replace(order_histories(self.read(), self._books.rules))
+
+    def delta(self, pending: DataFrame, scratch: StoragePath, also: DataFrame | None = None) -> OrderDelta:
+        books = self._books.with_orders(self.read().drop(*self._text_columns))
+        return OrderDelta(books, self._histories.read(), pending, scratch, also)
+
+    def commit(self, delta: OrderDelta, orders: DataFrame) -> None:
+        """Store the ``orders`` that the changes behind ``delta`` have altered."""
+        changed = " OR ".join(f"NOT before_{name} <=> after_{name}" for name in HISTORY_COLUMNS)
+        columns = (*(f"after_{name} AS {name}" for name in HISTORY_COLUMNS), f"{changed} AS {DELETED}")
+        self._histories.upsert(delta.histories.where("in_doubt").selectExpr("subscription_id", *columns))
+        self.table.upsert(orders)
+
+
 class LabelledOrderStore:
     """The ledger's orders with their ``subscription_type`` and ``scope``, relabelled only where changes reach."""
 
     def __init__(self, books: SourceBooks, output_dir: str) -> None:
         self._books = books
-        self.orders = OrderStore(books.spark, f"{output_dir}/labelled_orders", _LABELS)
+        self.orders = TrackedOrderStore(books, f"{output_dir}/labelled_orders", _LABELS)
         self._report = Table(books.spark, f"{output_dir}/restated_orders", StructType.fromDDL(_RESTATEMENT_FIELDS))
 
     def rebuild(self) -> None:
@@ -75,20 +114,20 @@ class LabelledOrderStore:
             pending = materialize(self.orders.pending(changes), scratch / "pending")
             if pending.isEmpty():
                 return self._report.read().limit(0)
-            differences = self._differences(pending, scratch)
+            delta = self.orders.delta(pending, scratch)
+            differences = self._differences(delta, pending, scratch)
             # The report goes first: should the job stop in between, the same changes are still pending.
             report = differences.withColumnsRenamed({"subscription_type": "new_type", "scope": "new_scope"})
             self._report.replace(report.where(F.col("change").isNotNull()))
-            self.orders.table.upsert(differences)
+            self.orders.commit(delta, differences)
         return self._report.read()
 
-    def _differences(self, pending: DataFrame, scratch: StoragePath) -> DataFrame:
+    def _differences(self, delta: OrderDelta, pending: DataFrame, scratch: StoragePath) -> DataFrame:
         """The rows to store, each with its old labels. An order that is not in the ledger is stored as deleted."""
-        books = self._books.with_orders(self.orders.read().drop(*_LABELS))
-        columns = ("sign", *books.source_orders.columns, *labels(books.rules))
-        delta = materialize(ledger_delta(books, pending, scratch).select(*columns), scratch / "delta")
-        new = delta.where("sign > 0")
-        old = delta.where("sign < 0").select("order_identifier", "subscription_id", *_LABELS)
+        columns = ("sign", *BILLING_ORDERS.names, "last_change_id", *labels(self._books.rules))
+        altered = materialize(delta.altered_orders().select(*columns), scratch / "altered")
+        new = altered.where("sign > 0")
+        old = altered.where("sign < 0").select("order_identifier", "subscription_id", *_LABELS)
         old = old.toDF("order_identifier", "old_subscription_id", "old_type", "old_scope")
         changed = pending.select("order_identifier", F.col("last_change_id").alias("pending_id"))
 

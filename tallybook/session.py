@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Fixed when a session starts. These cut the fixed cost of the many small stages that a report has.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,12 +15,7 @@ STARTUP_SETTINGS = {
 }
 
 # Used unless spark-submit or spark-defaults.conf says otherwise.
-_DEFAULTS = {
-    # The streams remember every change id and subscription, which would not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_DEFAULTS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def build_session() -> SparkSession:

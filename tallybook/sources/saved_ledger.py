@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +69,11 @@ def read_saved_ledger(
     return conform_ledger(raw)
 
 
-def conform_ledger(raw: DataFrame) -> DataFrame:
+def conform_ledger(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give raw rows the ledger's names and types, and derive the segment and monthly amount if absent.
 
     Unreadable days become null and unreadable amounts 0. Text is kept exactly as it is. Columns
-    that are not part of the ledger are dropped. Works on streaming input too.
+    that are not part of the ledger are dropped, except those to ``keep``. Works on streaming input too.
     """
     rows = _with_current_headers(raw)
     missing = [name for name in REQUIRED_COLUMNS if name not in rows.columns]
@@ -81,13 +82,13 @@ def conform_ledger(raw: DataFrame) -> DataFrame:
 
     rows = rows.withColumns({name: F.lit(None).cast(LEDGER[name].dataType) for name in missing})
     found = {field.name: field.dataType for field in rows.schema if field.name in LEDGER.names}
-    rows = rows.select(*(_typed(name, data_type).alias(name) for name, data_type in found.items()))
+    rows = rows.select(*(_typed(name, data_type).alias(name) for name, data_type in found.items()), *keep)
     derived = {
         "mrr_amount": billing.monthly_amount(yearly=billing.is_yearly(), monthly=F.lit(True)),
         "plan_segment": billing.plan_segment(F.trim("subscription_name"), F.trim("duration")),
     }
     rows = rows.withColumns({name: column for name, column in derived.items() if name not in found})
-    return rows.select(*(name for name in LEDGER.names if name in rows.columns))
+    return rows.select(*(name for name in LEDGER.names if name in rows.columns), *keep)
 
 
 def _with_current_headers(raw: DataFrame) -> DataFrame:

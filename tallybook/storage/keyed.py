@@ -7,6 +7,8 @@ commit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -26,11 +28,21 @@ class KeyedTable:
 
     Args:
         fold_after: How many upserts may pile up before they are folded into one.
+        order_by: Sort the rows by these columns, so that a filter on the first or on the key reads little.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, fold_after: int = 20) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        fold_after: int = 20,
+        order_by: Sequence[str] = (),
+    ) -> None:
         bookkeeping = [StructField(DELETED, BooleanType()), StructField(_REVISION, LongType())]
-        self._base = Table(spark, path, StructType([*schema, *bookkeeping]))
+        self._base = Table(spark, path, StructType([*schema, *bookkeeping]), _searchable(key) if order_by else None)
+        self._order_by = order_by
         self._side_tables: dict[str, Table] = {}
         self._key = key
         self._fold_after = fold_after
@@ -53,7 +65,7 @@ class KeyedTable:
         return self._base.read().unionByName(self._updates().read()).drop(_REVISION)
 
     def replace(self, rows: DataFrame) -> None:
-        self._base.replace(_stamped(rows, 0))
+        self._base.replace(_stamped(rows.orderBy(*self._order_by) if self._order_by else rows, 0))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace ``rows``, which have distinct keys. A true ``is_deleted`` removes the key."""
@@ -81,6 +93,17 @@ class KeyedTable:
         return first_per_key(updates, [self._key], [F.desc(_REVISION)])
 
 
+def _searchable(key: str) -> dict[str, object]:
+    """Parquet settings for short pages, whose ranges it indexes, and for a Bloom filter on the key."""
+    return {
+        "parquet.page.row.count.limit": 2000,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 8 << 20,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.fpp#{key}": 0.0001,
+    }
+
+
 def _stamped(rows: DataFrame, revision: int) -> DataFrame:
     deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
     return rows.withColumns({DELETED: deleted, _REVISION: F.lit(revision)})

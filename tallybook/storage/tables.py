@@ -18,7 +18,7 @@ them for the retention policy of the storage.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -104,11 +104,16 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table with a declared schema. One that was never written reads as empty."""
+    """A Parquet table with a declared schema. One that was never written reads as empty.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    Args:
+        options: Parquet settings for the files of ``replace``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, options: Mapping | None = None) -> None:
         super().__init__(spark, path)
         self.schema = schema
+        self._options = options or {}
 
     def read(self) -> DataFrame:
         return self._read(self.current())
@@ -117,7 +122,7 @@ class Table(VersionedFolder):
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         extra = [name for name in partition_by if name not in self.schema.names]
         with self.new_version(tag=tag) as folder:
-            self._conformed(rows, extra).write.partitionBy(*partition_by).parquet(folder)
+            self._conformed(rows, extra).write.options(**self._options).partitionBy(*partition_by).parquet(folder)
 
     def append(self, rows: DataFrame, *, tag: str | None = None) -> None:
         with self.new_version(full=False, tag=tag) as folder:

@@ -10,12 +10,11 @@ from pyspark.sql.types import StructType
 
 from tallybook.functions import billing
 from tallybook.ledger.books import SourceBooks
-from tallybook.ledger.changes import ledger_delta
 from tallybook.ledger.orders import ledger_columns
 from tallybook.ledger.totals import DAY_COLUMNS, TYPE_COUNTS, daily_totals
 from tallybook.metrics.flows import REVENUE_COLUMNS, flow_measures
 from tallybook.operators.periodic import per_period
-from tallybook.plans.order_store import OrderStore
+from tallybook.plans.order_store import OrderStore, TrackedOrderStore
 from tallybook.plans.parallel import in_parallel
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.schemas import ORDER_CHANGES
@@ -50,37 +49,45 @@ class OrderUpsertStream(StreamJob):
         return self._orders.read()
 
 
-class PeriodKpiStream(OrderUpsertStream):
+class PeriodKpiStream(StreamJob):
     """The dashboard's order, revenue and cancellation figures, kept current along with the orders.
 
     Daily totals are stored. For the orders that a batch changes or relabels, it takes out what they
     counted for before and adds what they count for now. The totals do not depend on the report date,
-    so the job can be restarted with a new one.
+    so the job can be restarted with a new one. A new extract needs a new output folder.
     """
 
+    input_schema = ORDER_CHANGES
+
     def __init__(self, books: SourceBooks, output_dir: str) -> None:
-        super().__init__(books.source_orders, output_dir)
+        super().__init__(books.spark, output_dir)
         self._books = books
+        self._orders = TrackedOrderStore(books, f"{output_dir}/orders")
         self._initial_totals = books.totals()
         self._totals = Table(self.spark, f"{output_dir}/daily_totals", self._initial_totals.schema)
         self._kpis = Table(self.spark, f"{output_dir}/period_kpis", self._current_kpis().schema)
 
     def prepare(self) -> None:
-        in_parallel(self.spark, call, [super().prepare, self._prepare_kpis])
+        self.require_same(self._books)
+        in_parallel(self.spark, call, [self._prepare_orders, self._prepare_kpis])
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         """Totals are committed before orders, so a replay that still needs the old orders finds them."""
         with temporary_folder(self.spark, "kpi-batch") as scratch:
             pending = materialize(self._orders.pending(batch), scratch / "pending")
+            delta = self._orders.delta(pending, scratch)
             if not self._totals.has(tag):
-                delta = ledger_delta(self._books.with_orders(self._orders.read()), pending, scratch)
-                add_to_totals(self._totals, self._signed_totals(delta), DAY_COLUMNS, tag)
-            self._orders.table.upsert(pending)
+                add_to_totals(self._totals, self._signed_totals(delta.altered_orders()), DAY_COLUMNS, tag)
+            self._orders.commit(delta, pending)
         self._kpis.replace(self._current_kpis())
 
     def result(self) -> DataFrame:
         return self._kpis.read()
 
+    def _prepare_orders(self) -> None:
+        if not self._orders.exists():
+            self._orders.reload(self._books.source_orders)
+
     def _prepare_kpis(self) -> None:
         if not self._totals.exists():
             self._totals.replace(self._initial_totals)
@@ -118,7 +125,7 @@ class HourlyChangeStream(StreamJob):
             # A replayed batch is already counted, but computing it is what advances the stream's state.
             batch.count()
             return
-        deleted = F.col("change_type") == "delete"
+        deleted = billing.is_delete()
         counts = batch.groupBy("hour_start").agg(
             F.count("*").alias("changes"),
             F.count_if(F.col("change_type") == "insert").alias("inserts"),

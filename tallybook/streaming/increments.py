@@ -18,7 +18,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     copies on the map side first. ``current_timestamp`` serves as the batch's identity: it is the same
     for all of its rows, also when the batch is replayed.
 
-    Every distinct row stays in the state store. On a large feed, use RocksDB, which keeps it on disk.
+    Every distinct row stays in the state store. Pass only narrow columns, such as an id or a digest.
     """
     seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
     return seen.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")

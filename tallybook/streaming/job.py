@@ -7,13 +7,26 @@ was working on when it stopped, so every job either writes idempotently or tags
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallybook.ledger.books import SourceBooks
 from tallybook.storage.paths import StoragePath
 
+# The jobs remember every change id or subscription, which would not fit on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """Maintains tables in ``output_dir`` from Parquet files as they land in a folder.
@@ -31,15 +44,16 @@ class StreamJob(ABC):
     def start(self, landing: str, *, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Process what has landed and stop, or with an ``interval`` such as '1 minute', keep watching."""
         self.prepare()
-        rows = self.transform(self._arrivals(landing, files_per_batch))
+        rows = self.transform(self.arrivals(landing, files_per_batch))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
-            .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
-            .trigger(**trigger)
-            .start()
-        )
+        with _state_on_disk(self.spark):
+            return (
+                rows.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
+                .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, landing: str, *, files_per_batch: int | None = None) -> DataFrame:
         """Process every file not seen before, wait until that is done, and return the ``result``."""
@@ -49,6 +63,10 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Set up stored state before the first batch. Most jobs start from nothing."""
 
+    def arrivals(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        """The stream of rows that land."""
+        return read_arrivals(self.spark, self.input_schema, landing, files_per_batch)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan, with Spark keeping any state."""
         return stream
@@ -61,12 +79,35 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def _arrivals(self, landing: str, files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(self.input_schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if StoragePath(self.spark, landing).is_file():
-            # The file source takes a folder or a pattern, so a single file is given as a pattern for itself.
-            folder, separator, name = landing.rpartition("/")
-            landing = f"{folder}{separator}{{{name}}}"
-        return reader.parquet(landing)
+    def require_same(self, books: SourceBooks) -> None:
+        """Refuse to go on from stored totals that were made under other plans, subscriptions or rules."""
+        record, fingerprint = StoragePath(self.spark, f"{self.output_dir}/_books"), books.fingerprint()
+        if not (record.exists() and record.read_text()):
+            record.write_text(fingerprint)
+        elif record.read_text() != fingerprint:
+            raise ValueError(f"{self.output_dir} began with another extract or other rules; use a new output folder")
+
+
+def read_arrivals(spark: SparkSession, schema: StructType, landing: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if StoragePath(spark, landing).is_file():
+        # The file source takes a folder or a pattern, so a single file is given as a pattern for itself.
+        folder, separator, name = landing.rpartition("/")
+        landing = f"{folder}{separator}{{{name}}}"
+    return reader.parquet(landing)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query that starts in the block keeps its state in RocksDB, unless the session names another provider."""
+    with _STARTING:
+        added = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)

@@ -9,10 +9,14 @@ from pyspark.sql.types import StructType
 from tallybook.functions import billing
 from tallybook.functions.numbers import cents
 from tallybook.ledger.books import SourceBooks
+from tallybook.ledger.orders import ACCOUNT_COLUMNS, ledger_columns
 from tallybook.ledger.totals import cash_movements, daily_totals
+from tallybook.operators.joins import lookup
+from tallybook.operators.pruning import narrowed
 from tallybook.rules import DEFAULT_RULES, Rules
 from tallybook.sources.schemas import BILLING_ORDERS
 from tallybook.storage.keyed import DELETED, KeyedTable
+from tallybook.storage.scratch import materialize, temporary_folder
 from tallybook.storage.tables import Table
 from tallybook.streaming.increments import add_to_totals
 from tallybook.streaming.job import StreamJob
@@ -43,16 +47,24 @@ class DailyRevenueStream(StreamJob):
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         if self._table.has(tag):
             return
-        books, rules = self._books, self._books.rules
-        arrived = SourceBooks(books.source_plans, books.source_subscriptions, batch, books.calendar, rules).orders
-        totals = daily_totals(arrived.where(billing.is_tracked(rules)), rules, ["plan_segment"])
-        net_cash = cents(F.col("cash")) - cents(F.col("refunds"))
-        increments = cash_movements(totals, "plan_segment").withColumn("net_cash", net_cash)
-        add_to_totals(self._table, increments, ["day", "plan_segment"], tag)
+        with temporary_folder(self.spark, "revenue-batch") as scratch:
+            totals = self._totals(batch, materialize(batch.select("subscription_id").distinct(), scratch / "ordering"))
+            net_cash = cents(F.col("cash")) - cents(F.col("refunds"))
+            increments = cash_movements(totals, "plan_segment").withColumn("net_cash", net_cash)
+            add_to_totals(self._table, increments, ["day", "plan_segment"], tag)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
+    def _totals(self, batch: DataFrame, ordering: DataFrame) -> DataFrame:
+        """Only the ``ordering`` subscriptions are joined. Money does not depend on their history, so none is read."""
+        books, rules, key = self._books, self._books.rules, "subscription_id"
+        accounts = narrowed(books.access, ordering, key).join(ordering, key, "left_semi").select(*ACCOUNT_COLUMNS)
+        joined = lookup(batch, accounts, key, spread_by=["order_identifier"], max_table_rows=ordering.count())
+        unknown = dict.fromkeys(("first_settled_ts", "first_charge_ts"), F.lit(None).cast("timestamp_ntz"))
+        rows = books.joins.by_plan(joined, books.plans).withColumns(unknown).where(billing.is_tracked(rules))
+        return daily_totals(rows.withColumns(ledger_columns(books.calendar, rules)), rules, ["plan_segment"])
+
 
 class TrialConversionStream(StreamJob):
     """Each subscription that began with a trial, and its payments so far.

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tallybook.functions.dates import month_of
 from tallybook.functions.numbers import sum_money
 from tallybook.functions.text import parse_amount, parse_day
+from tallybook.operators.reshape import union_all
 from tallybook.sources.saved_ledger import CONFORMED_SCHEMA, conform_ledger
 from tallybook.sources.schemas import SAVED_LEDGER
+from tallybook.storage.keyed import KeyedTable
 from tallybook.storage.scratch import materialize, temporary_folder
-from tallybook.storage.tables import Table
 from tallybook.streaming.increments import first_arrivals
 from tallybook.streaming.job import StreamJob
 
@@ -23,35 +24,40 @@ class SavedLedgerStream(StreamJob):
     """Appends each distinct row once: typed to ``ledger``, or unchanged to ``quarantine`` with the reason.
 
     A row is quarantined as 'no_order' without an order identifier, and as 'bad_date' if its day cannot
-    be read. Files overlap freely, so rows seen before are remembered in the state store.
+    be read. Files overlap freely, so the state store remembers a SHA-256 ``digest`` of every row seen.
+    The tables are keyed by it, which makes a replayed batch harmless, and they fold their batches as they grow.
     """
 
     input_schema = SAVED_LEDGER
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, fold_after: int = 20) -> None:
         super().__init__(spark, output_dir)
-        self.ledger = Table(spark, f"{output_dir}/ledger", CONFORMED_SCHEMA)
-        rejected = StructType([*SAVED_LEDGER, StructField("outcome", StringType())])
-        self.quarantine = Table(spark, f"{output_dir}/quarantine", rejected)
+        digest, outcome = StructField("digest", BinaryType()), StructField("outcome", StringType())
+        typed, rejected = StructType([*CONFORMED_SCHEMA, digest]), StructType([*SAVED_LEDGER, outcome, digest])
+        self.ledger = KeyedTable(spark, f"{output_dir}/ledger", typed, "digest", fold_after)
+        self.quarantine = KeyedTable(spark, f"{output_dir}/quarantine", rejected, "digest", fold_after)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """The rows themselves bypass the state. Each new digest follows them in a row of its own."""
+        rows = stream.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        return union_all([rows, first_arrivals(rows.select("digest")).withColumn("is_new", F.lit(True))])
+
+    def apply_batch(self, batch: DataFrame, tag: str) -> None:
+        """The batch is computed exactly once, even on a replay, because that is what advances the state."""
         outcome = (
             F.when(F.col("order_identifier").isNull(), "no_order")
             .when(parse_day(F.col("subscribed_date")).isNull(), "bad_date")
             .otherwise(ACCEPTED)
         )
-        return first_arrivals(stream).withColumn("outcome", outcome)
-
-    def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        """The batch is computed exactly once, even on a replay, because that is what advances the state."""
         with temporary_folder(self.spark, "ledger-batch") as scratch:
-            rows = materialize(batch, scratch / "rows")
+            arrived = materialize(batch, scratch / "arrived")
+            new_digests = arrived.where("is_new").select("digest").hint("merge")
+            new = arrived.where("is_new IS NULL").distinct().join(new_digests, "digest", "left_semi")
+            rows = materialize(new.withColumn("outcome", outcome), scratch / "new")
             accepted = F.col("outcome") == ACCEPTED
-            if not self.ledger.has(tag):
-                self.ledger.append(conform_ledger(rows.where(accepted)), tag=tag)
-            if not self.quarantine.has(tag):
-                self.quarantine.append(rows.where(~accepted), tag=tag)
+            self.ledger.upsert(conform_ledger(rows.where(accepted), keep=["digest"]))
+            self.quarantine.upsert(rows.where(~accepted))
 
     def result(self) -> DataFrame:
         """The rows and amounts in both tables, per outcome and order month."""

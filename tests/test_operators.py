@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import joins
 from tallybook.operators.components import connected_components
-from tallybook.operators.sequences import value_changes
+from tallybook.operators.pruning import narrowed
+from tallybook.operators.sequences import value_changes, with_previous
 from tests.support import assert_same_rows
 
 KEEP_PARTITIONS = {
@@ -135,3 +136,17 @@ def test_value_changes_are_found_across_chunk_cuts(spark, session_settings):
     ]
     frame = spark.createDataFrame(rows, "key long, step long, value string")
     assert_same_rows(value_changes(frame, "key", ["step"], "value"), expected)
+
+
+def test_the_previous_value_is_carried_across_chunks_that_have_none(spark, session_settings):
+    session_settings(KEEP_PARTITIONS)
+    rows = spark.range(1000).selectExpr("int(id >= 900) AS key", "id")
+    carried = with_previous(rows, "key", ["id"], F.when(F.col("id").isin(5, 600), F.col("id"))).orderBy("place")
+    assert [row.previous for row in carried.collect()] == [None] * 6 + [5] * 595 + [600] * 299 + [None] * 100
+
+
+@pytest.mark.parametrize(("keys", "rows_left"), [(0, 0), (35, 35), (300, 300), (3000, 4000)])
+def test_a_table_is_narrowed_only_while_the_keys_are_provably_few(spark, session_settings, keys, rows_left):
+    session_settings({joins.BROADCAST_LIMIT_SETTING: "50000"})
+    found = narrowed(labels(spark), spark.range(keys).toDF("key"), "key")
+    assert_same_rows(found, labels(spark).where(F.col("key") < rows_left))

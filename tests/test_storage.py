@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from tallybook.operators.pruning import is_among
 from tallybook.storage import formats, scratch
 from tallybook.storage.keyed import DELETED, KeyedTable
 from tallybook.storage.publishing import AnotherRunIsActive, Publisher
@@ -73,6 +74,15 @@ def test_the_newest_row_of_a_key_wins(spark, tmp_path, fold_after, untouched, re
     assert_same_rows(table.read(), [(3, "reloaded")])
 
 
+def test_a_few_keys_of_a_sorted_table_read_a_page_each(spark, tmp_path):
+    table, keys = KeyedTable(spark, str(tmp_path), SCHEMA, "id", order_by=["id"]), range(0, 500_000, 20_000)
+    table.replace(notes(spark, 0, 500_000, "any").repartition(4))
+    found = table.read().where(is_among("id", keys))
+    assert_same_rows(found, [(key, "any") for key in keys])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2100 * len(keys)
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     texts = [*filter(None, NOTES), '"', '""', "\n", "\r", " ", "a\0b", "﻿mark", "x" * 100_000, "id,note"]
     rows = list(enumerate([*texts, None]))

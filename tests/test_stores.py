@@ -9,9 +9,10 @@ from tallybook import open_books
 from tallybook.ledger.changes import apply_changes, winning_changes
 from tallybook.ledger.queries import order_ledger
 from tallybook.plans import stores
-from tallybook.plans.order_store import LabelledOrderStore, OrderStore
+from tallybook.plans.order_store import LabelledOrderStore, OrderStore, TrackedOrderStore
 from tallybook.sources.extract import Extract
 from tallybook.sources.schemas import ORDER_CHANGES
+from tallybook.storage.paths import StoragePath
 from tests.support import assert_matches_definition, assert_same_rows, change, files_under, order
 
 
@@ -85,6 +86,20 @@ def test_the_refreshed_labels_equal_a_full_rebuild(spark, awkward_extract, tmp_p
     assert files_under(tmp_path) == stored
 
 
+def test_an_ordinary_order_reads_no_other_of_its_hot_subscription(spark, awkward_extract, tmp_path):
+    books = open_books(spark, awkward_extract)
+    store = TrackedOrderStore(books, str(tmp_path / "orders"))
+    store.reload(books.source_orders)
+
+    def others_read(placed: str) -> int:
+        changes = spark.createDataFrame([change(1, "insert", order("new", 1, placed, "4.99"))], ORDER_CHANGES)
+        store.delta(store.pending(changes), StoragePath(spark, str(tmp_path / placed)))
+        return spark.read.parquet(str(tmp_path / placed / "others")).count()
+
+    assert others_read("2026-06-20") == 0
+    assert others_read("2018-01-01") == books.source_orders.where("subscription_id = 1").count()
+
+
 def test_a_change_restates_other_orders_of_its_subscription(spark, worked_extract, tmp_path):
     changes = [
         change(1, "update", order("1b", 1, "2026-05-08", "4.99", order_status="Cancelled")),

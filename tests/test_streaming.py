@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallybook import open_books
-from tallybook.periods import DAY, DEFAULT_REPORT_DATE
+from tallybook.periods import DAY, DEFAULT_EXTRACT_TIME, DEFAULT_REPORT_DATE
 from tallybook.storage.keyed import KeyedTable
 from tallybook.streaming.changes import HourlyChangeStream, OrderUpsertStream, PeriodKpiStream
 from tallybook.streaming.orders import DailyRevenueStream, TrialConversionStream
 from tallybook.streaming.saved_ledgers import SavedLedgerStream
+from tallybook.streaming.subscribers import FEEDS, ActiveChurnStream
+from tests import worked_example
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_definition, assert_same_rows, order, utc, write_table
+from tests.support import assert_matches_definition, assert_same_rows, order, utc, write_extract, write_table
 
 FEED_END = DEFAULT_REPORT_DATE + 21 * DAY
 
@@ -22,7 +24,7 @@ JOBS = {
     "order_changes_merge": ("order_changes", lambda books, out: OrderUpsertStream(books.source_orders, out)),
     "kpis_after_changes": ("order_changes", PeriodKpiStream),
     "stream_hourly_changes": ("order_changes", lambda books, out: HourlyChangeStream(books.spark, out)),
-    "stream_saved_ledger_ingest": ("saved_ledger", lambda books, out: SavedLedgerStream(books.spark, out)),
+    "stream_saved_ledger_ingest": ("saved_ledger", lambda books, out: SavedLedgerStream(books.spark, out, 1)),
 }
 
 
@@ -65,6 +67,38 @@ def test_kpis_survive_a_stop_between_their_two_commits(spark, small_extract, tmp
     assert_matches_definition(PeriodKpiStream(books, str(tmp_path)).catch_up(feed), "kpis_after_changes", small_extract)
 
 
+def test_two_feeds_survive_a_stop_between_their_commits(spark, awkward_extract, tmp_path, monkeypatch):
+    """The last delivery is small enough for its keys to be pushed into the scans."""
+    books, landing = open_books(spark, awkward_extract, FEED_END), tmp_path / "landing"
+    for feed in FEEDS:
+        rows = awkward_tables()[feed]
+        for number, part in enumerate([rows[20::2], rows[21::2], rows[:20]]):
+            write_table(landing / f"{feed}.parquet" / f"{number}.parquet", feed, part)
+
+    stopping, resuming = (ActiveChurnStream(books, DEFAULT_EXTRACT_TIME, str(tmp_path / "output")) for _ in range(2))
+    monkeypatch.setattr(stopping._subscriptions, "upsert", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException, match="division by zero"):
+        stopping.catch_up(str(landing), files_per_batch=1)
+    assert_matches_definition(resuming.catch_up(str(landing), files_per_batch=1), "churn_after_changes", awkward_extract)
+
+
+def test_kpis_go_on_with_a_new_report_date_but_not_with_a_new_extract(spark, worked_extract, tmp_path):
+    first, *others = worked_example.SUBSCRIPTIONS
+    tables = {**worked_example.TABLES, "subscriptions": [{**first, "plan_id": worked_example.BUSINESS}, *others]}
+    output = str(tmp_path / "output")
+    PeriodKpiStream(open_books(spark, worked_extract), output).prepare()
+    PeriodKpiStream(open_books(spark, worked_extract, FEED_END), output).prepare()
+    with pytest.raises(ValueError, match="another extract"):
+        PeriodKpiStream(open_books(spark, write_extract(tmp_path / "new", **tables)), output).prepare()
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, small_extract, tmp_path):
+    query = HourlyChangeStream(spark, str(tmp_path)).start(f"{small_extract}/order_changes.parquet")
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_order_can_undo_and_start_a_trial(spark, tmp_path):
     job, landing = TrialConversionStream(spark, str(tmp_path / "output")), tmp_path / "landing"
     first = [order("a", 1, "2026-05-02", "0", price="4.99"), order("b", 2, "2026-05-09", "4.99")]
