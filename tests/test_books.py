@@ -65,6 +65,12 @@ def test_a_later_order_does_not_fill_an_earlier_gap(lapsing_books):
     )
 
 
+def test_past_months_count_under_the_latest_segment(lapsing_books):
+    active = [0, 1, 0, 0, 1, 0]
+    expected = [(date(2026, month, 1), 0, 0, 0, 0, count, 0, count) for month, count in enumerate(active, 1)]
+    assert_same_rows(activity.active_by_plan(lapsing_books), expected)
+
+
 def test_segment_bases_use_each_segments_own_rows(lapsing_books):
     last_month = keyed(figures.segment_figures(lapsing_books).where("period = 'prev_full'"), "plan_segment")
     assert (last_month["Lite Monthly"].churn_base, last_month["Unlimited Monthly"].churn_base) == (0, 1)

@@ -1,13 +1,17 @@
 """Results that were worked out by hand, so they check the SQL definitions' reading of the rules as well."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tallybook import Rules, open_books
+from tallybook import Rules, catalog, open_books
 from tallybook.metrics.figures import overall_figures
+from tallybook.periods import month_start
 from tallybook.rosters import lists
-from tests.support import keyed
+from tests.support import assert_same_rows, keyed
+
+LAST_JULY, APRIL, MAY, JUNE = date(2025, 7, 1), date(2026, 4, 1), date(2026, 5, 1), date(2026, 6, 1)
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +24,17 @@ def this_month(books):
     return keyed(overall_figures(books), "period")["mtd"]
 
 
+@pytest.fixture
+def rows_of(spark, worked_extract):
+    """The rows of a query that meet a condition, with decimals as floats."""
+
+    def run(name: str, condition: str = "true", **options) -> list[tuple]:
+        rows = catalog.queries()[name](spark, worked_extract, **options).where(condition).collect()
+        return [tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in rows]
+
+    return run
+
+
 @pytest.mark.parametrize(
     "expected",
     [
@@ -71,3 +86,96 @@ def test_days_remaining_is_unknown_without_an_end(books):
 def test_rules_are_settings(spark, worked_extract, rules, metric, expected):
     figures = overall_figures(open_books(spark, worked_extract, rules=rules)).select("period", metric)
     assert keyed(figures, "period")["mtd"][metric] == expected
+
+
+def test_revenue_is_recognized_over_the_months_it_covers(rows_of):
+    expected = [
+        *(("Lite Monthly", month, 9.98, 9.98, 0, 2) for month in (MAY, JUNE)),
+        *(("Unlimited Monthly", month, 9.99, 9.99, 0, 1) for month in (APRIL, MAY)),
+        *(("Lite Yearly", month_start(LAST_JULY, n), 0 if n else 48, 4, 44 - 4 * n, 1) for n in range(12)),
+    ]
+    assert_same_rows(rows_of("mrr_recognition"), expected)
+
+
+def test_gross_revenue_counts_the_refunded_order(rows_of):
+    expected = [("mtd", 9.98, 23.98, 9.98, 0, 0, 9.99, -0.01), ("prev_full", 29.96, 33.96, 19.97, 9.99, 0, 0, 29.96)]
+    assert_same_rows(rows_of("gross_revenue", "period IN ('mtd', 'prev_full')"), expected)
+
+
+def test_cohorts_a_month_later(rows_of):
+    retained = {
+        ("Lite Monthly", MAY, 2): [2, 1],
+        ("Lite Monthly", JUNE, 1): [1],
+        ("Lite Yearly", LAST_JULY, 1): [1] * 12,
+        ("Unlimited Monthly", APRIL, 1): [1, 1, 0],
+        ("Unlimited Monthly", MAY, 1): [1, 0],
+        ("Unlimited Yearly", JUNE, 1): [1],
+    }
+    expected = [
+        (segment, month, months_after, size, kept, kept / size)
+        for (segment, month, size), counts in retained.items()
+        for months_after, kept in enumerate(counts, 1)
+    ]
+    assert_same_rows(rows_of("cohort_retention", today=date(2026, 7, 18)), expected)
+
+
+def test_this_months_funnel(rows_of):
+    expected = [
+        ("overall", "Overall", "mtd", 8, 5, 1, 2, 2, 1, None, None),
+        ("plan", "Lite", "mtd", None, 5, 1, 1, 2, None, 9.98, 13.98),
+        ("plan", "Unlimited", "mtd", None, 0, 0, 0, 0, None, 0, 10),
+        ("segment", "Free Monthly", "mtd", None, 0, 0, 1, 0, None, 0, 0),
+        ("segment", "Lite Monthly", "mtd", None, 5, 1, 1, 2, None, 9.98, 9.98),
+        ("segment", "Lite Yearly", "mtd", None, 0, 0, 0, 0, None, 0, 4),
+        ("segment", "Unlimited Monthly", "mtd", None, 0, 0, 0, 0, None, 0, 0),
+        ("segment", "Unlimited Yearly", "mtd", None, 0, 0, 0, 0, None, 0, 10),
+    ]
+    assert_same_rows(rows_of("funnel", "period = 'mtd'"), expected)
+
+
+def test_the_trend_skips_months_without_orders_and_includes_today(rows_of):
+    expected = [
+        (LAST_JULY, "Jul 2025", 1, 0, 0, 1, 0, 1, 1, 1, 48, 4, None),
+        (APRIL, "Apr 2026", 1, 0, 0, 1, 0, 1, 1, 1, 9.99, 9.99, None),
+        (MAY, "May 2026", 4, 1, 0, 3, 1, 3, 4, 4, 19.97, 19.97, 1),
+        (JUNE, "Jun MTD", 2, 5, 2, 3, 1, 2, 4, 7, 129.98, 19.98, 0.2),
+    ]
+    assert_same_rows(rows_of("monthly_trend"), expected)
+
+
+def test_retention_across_the_periods(rows_of):
+    assert set(rows_of("retention_matrix")) > {
+        ("Overall", "churn_events", 1, 2, 0, 0, 2, 2),
+        ("Overall", "churn_rate", 0.2, 0.4, 0, 0, 1, 2),
+        ("Overall", "retained", 4, 3, 2, 2, 0, -1),
+        ("Overall", "trials_ended", 0, 2, 1, 1, 3, 3),
+        ("Overall", "trial_rate", None, 0.5, 1, 1, 0.6667, 0.6667),
+        ("Overall", "waiting", None, 4, None, None, None, None),
+        ("Unlimited Monthly", "churn_events", 0, 1, 0, 0, 1, 1),
+        # The year's mean base is one half, which rounds to even.
+        ("Unlimited Monthly", "churn_rate", None, 0.5, 0, 0, 0, 1),
+    }
+
+
+def test_the_bases_of_june_and_their_means_over_six_months(rows_of):
+    expected = [
+        ("paid", JUNE, 5, 11 / 6, 2, 0.4),
+        ("free_users", JUNE, 1, 1 / 6, None, None),
+        ("Free Monthly", JUNE, 1, 1 / 6, None, None),
+        ("Lite Monthly", JUNE, 2, 2 / 6, None, None),
+        ("Lite Yearly", JUNE, 1, 1, None, None),
+        ("Unlimited Monthly", JUNE, 2, 3 / 6, None, None),
+        ("Unlimited Yearly", JUNE, 0, 0, None, None),
+    ]
+    assert_same_rows(rows_of("snapshot_bases", "month(snapshot_date) = 6"), expected)
+
+
+def test_the_qa_account_and_the_untracked_plan_explain_every_gap(rows_of):
+    expected = [
+        ("active_now", 8, 10, 2),
+        ("churn_base", 5, 6, 1),
+        ("active_at_start", 7, 9, 2),
+        ("cash", 9.98, 29.97, 19.99),
+        ("mrr", 23.98, 43.97, 19.99),
+    ]
+    assert_same_rows(rows_of("reconciliation", "gap != 0"), expected)
