@@ -185,12 +185,16 @@ class SourceBooks(Books):
     def subscriptions(self) -> DataFrame:
         return facts_from_summaries(self._summaries)
 
-    def with_stored_facts(self, path: StoragePath | None = None) -> StagedBooks:
+    def with_stored_facts(self, path: StoragePath | None = None, without: Sequence[str] = ()) -> StagedBooks:
         """Books for a report that combines metrics. The facts are written once, by default to a work folder.
 
         That is one scan of the orders. The totals take one more, since the stored facts label the orders.
+
+        Args:
+            without: Facts that the report does not read, and that need not be computed.
         """
-        stored = materialize(self._summaries, path) if path else stage(self._summaries, "facts")
+        summaries = self._summaries.drop(*without)
+        stored = materialize(summaries, path) if path else stage(summaries, "facts")
         accounts = stored.select(*classify.ACCOUNT_COLUMNS, *classify.HISTORY_COLUMNS)
         scoped = self._ledger_rows(self.joins.by_subscription(self.source_orders, accounts))
         return StagedBooks(self, facts_from_summaries(stored), daily_totals(scoped, self.rules, PLAN_COLUMNS))

@@ -79,7 +79,8 @@ class OrderDelta:
         nearby = narrowed(books.source_orders, doubtful, _KEY)
         theirs = books.joins.by_subscription(nearby, doubtful, "left_semi", doubtful.count())
         unchanged = theirs.join(winners.select("order_identifier"), "order_identifier", "left_anti")
-        self._orders = union_all([_present(materialize(unchanged, scratch / "others"), before=True, after=True), edited])
+        others = materialize(unchanged, scratch / "others")
+        self._orders = union_all([_present(others, before=True, after=True), edited])
         self._books = books
         self.histories = self._histories()
 

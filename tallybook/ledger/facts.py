@@ -51,13 +51,15 @@ from tallybook.rules import OrderType, PaymentClass, Rules, Status
 
 # With these beside its facts, a subscription can also label its orders.
 LABELLING_COLUMNS = ("plan_id", *HISTORY_COLUMNS)
+# These take half of the aggregate's work, and only renewal and free-plan measures read them.
+PAYMENT_MASKS = ("paid_in", "renewed_in", "paid_renewal_in")
 
 _SUMMARY_COLUMNS = (
     *("subscription_id", "user_id", "plan_segment"),
     *("paid_till", "end_date", "access_end", "curr_status", "active_at_month_start"),
     *("order_rows", "first_order_date", "last_order_date"),
     *("ever_free", "first_free_date", "ever_paid", "first_paid_date"),
-    *("orders_in", "paid_in", "renewed_in", "paid_renewal_in"),
+    *("orders_in", *PAYMENT_MASKS),
     *("has_trial", "trial_start", "trial_paid_till", "last_trial"),
 )
 

@@ -99,7 +99,8 @@ def _decisive_changes(changes: DataFrame, rules: Rules) -> DataFrame:
         .groupBy("subscription_id", "previous", "paid_till", "end_date")
         .agg(F.min("place").alias("place"), F.min("day").alias("day"))
     )
-    since = Window.partitionBy("subscription_id", "previous").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    per_failure = Window.partitionBy("subscription_id", "previous").orderBy("place")
+    since = per_failure.rowsBetween(Window.unboundedPreceding, -1)
     paid_further, ends_later = (F.col(name) > F.max(name).over(since) for name in ("paid_till", "end_date"))
     flags = {"is_failure": F.count("*").over(since) == 0, "goes_further": paid_further | ends_later}
     return firsts.withColumns(flags).where("is_failure OR goes_further")

@@ -12,31 +12,39 @@ from pyspark.sql import functions as F
 from tallybook.ledger.books import Books
 from tallybook.metrics import activity, churn, flows, free_plan, trials, volume
 from tallybook.operators.constants import constant_table, each_label
-from tallybook.operators.periodic import per_period
+from tallybook.operators.periodic import Measures, per_period
 from tallybook.operators.reshape import each_row
 from tallybook.periods import PERIOD_NAMES
 
 
-def overall_figures(books: Books) -> DataFrame:
-    """A row per period with all KPIs of the whole business. Those without a period repeat in every row."""
+def main_figures(books: Books, more: Measures | None = None) -> DataFrame:
+    """A row per period with the KPIs of the executive pages, which need none of the facts' ``PAYMENT_MASKS``.
+
+    Those without a period repeat in every row. ``more`` are further measures over ``Books.standing``.
+    """
     calendar = books.calendar
     measures = {
-        **volume.ordering_measures(),
+        "unique_subs": volume.ordering_measures()["unique_subs"],
         **churn.churn_measures(),
         **trials.conversion_measures(),
         **activity.active_measures(calendar),
         **trials.open_trial_measures(calendar, books.rules),
-        **churn.renewal_state_measures(calendar),
+        **(more or {}),
     }
     return (
         constant_table(books.spark, each_label("period", PERIOD_NAMES))
         .join(flows.order_flows(books), "period", "left")
         .join(volume.unique_users(books), "period", "left")
         .join(per_period(books.standing(), calendar, measures), "period", "left")
-        .join(free_plan.free_conversion(books), "period", "left")
     )
 
 
+def overall_figures(books: Books) -> DataFrame:
+    """All KPIs of the whole business: ``main_figures``, renewals and conversion from the free plan."""
+    renewals = {**volume.ordering_measures(), **churn.renewal_state_measures(books.calendar)}
+    return main_figures(books, renewals).join(free_plan.free_conversion(books), "period", "left")
+
+
 def segment_figures(books: Books) -> DataFrame:
     """A row per tracked segment and period with its churn, trial conversion and renewing subscriptions."""
     by = ["plan_segment"]

@@ -34,8 +34,8 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[Column | str], valu
         return frame.withColumn("previous", F.last("previous", ignorenulls=True).over(earlier))
 
     known = F.isnotnull("previous")
-    chunk_ends = stored.groupBy(key, "_chunk").agg(F.max_by("previous", F.when(known, F.col("place"))).alias("previous"))
-    openers = shifted(chunk_ends, [key], "_chunk").where(known)
+    last_known = F.max_by("previous", F.when(known, F.col("place"))).alias("previous")
+    openers = shifted(stored.groupBy(key, "_chunk").agg(last_known), [key], "_chunk").where(known)
     return shifted(union_all([stored, openers]), [key, "_chunk"], "place").where(F.isnotnull("place")).drop("_chunk")
 
 

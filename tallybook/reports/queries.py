@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.ledger.books import open_books
+from tallybook.ledger.facts import PAYMENT_MASKS
 from tallybook.metrics.breakdowns import funnel
-from tallybook.metrics.figures import overall_figures, segment_figures
+from tallybook.metrics.figures import main_figures, overall_figures, segment_figures
 from tallybook.periods import DEFAULT_REPORT_DATE
 from tallybook.reports import executive, metadata, retention, signals
 from tallybook.sources.extract import Extract
@@ -16,17 +17,17 @@ from tallybook.sources.extract import Extract
 
 def headline_kpis(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """The dashboard's headline values with their changes."""
-    return executive.headline_kpis(overall_figures(open_books(spark, data_dir, today).with_stored_facts()))
+    return executive.headline_kpis(_main_figures(spark, data_dir, today))
 
 
 def metrics_matrix(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Fourteen volume, type, revenue and cancellation metrics across the six periods."""
-    return executive.metrics_matrix(overall_figures(open_books(spark, data_dir, today).with_stored_facts()))
+    return executive.metrics_matrix(_main_figures(spark, data_dir, today))
 
 
 def period_variance(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """This month's key metrics against last month."""
-    return executive.period_variance(overall_figures(open_books(spark, data_dir, today).with_stored_facts()))
+    return executive.period_variance(_main_figures(spark, data_dir, today))
 
 
 def plan_crosstab(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -55,3 +56,7 @@ def threshold_signals(spark: SparkSession, data_dir: str, today: date = DEFAULT_
     """Churn and conversion rates graded against the alert levels."""
     levels = signals.load_alert_levels(Extract(spark, data_dir))
     return signals.threshold_signals(overall_figures(open_books(spark, data_dir, today)), levels)
+
+
+def _main_figures(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    return main_figures(open_books(spark, data_dir, today).with_stored_facts(without=PAYMENT_MASKS))

@@ -68,17 +68,18 @@ class ActiveChurnStream(StreamJob):
     def arrivals(self, landing: str, files_per_batch: int | None) -> DataFrame:
         def feed(name: str) -> DataFrame:
             folder = str(Extract(self.spark, landing).path(name))
-            return read_arrivals(self.spark, INPUT_TABLES[name], folder, files_per_batch).withColumn("feed", F.lit(name))
+            return read_arrivals(self.spark, INPUT_TABLES[name], folder, files_per_batch)
 
-        return union_all(map(feed, FEEDS))
+        return union_all(feed(name).withColumn("feed", F.lit(name)) for name in FEEDS)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         """Cohorts are committed first, so a replay that still needs the old orders and subscriptions finds them."""
         order_changes, subscription_changes = (batch.where(F.col("feed") == name) for name in FEEDS)
         unseen = subscription_changes.where(f"change_ts >= TIMESTAMP_NTZ'{self._extracted_at}'")
+        unseen = unseen.select(*_STORED.names, billing.is_delete().alias(DELETED))
         with temporary_folder(self.spark, "churn-batch") as scratch:
             pending = materialize(self._orders.pending(order_changes), scratch / "pending")
-            arrived = materialize(unseen.select(*_STORED.names, billing.is_delete().alias(DELETED)), scratch / "arrived")
+            arrived = materialize(unseen, scratch / "arrived")
             delta = self._orders.delta(pending, scratch, also=arrived)
             states = materialize(self._signed_states(delta.touched, arrived), scratch / "states")
             if not self._cohorts.has(tag):

@@ -79,7 +79,8 @@ def test_two_feeds_survive_a_stop_between_their_commits(spark, awkward_extract,
     monkeypatch.setattr(stopping._subscriptions, "upsert", lambda *_: 1 / 0)
     with pytest.raises(StreamingQueryException, match="division by zero"):
         stopping.catch_up(str(landing), files_per_batch=1)
-    assert_matches_definition(resuming.catch_up(str(landing), files_per_batch=1), "churn_after_changes", awkward_extract)
+    result = resuming.catch_up(str(landing), files_per_batch=1)
+    assert_matches_definition(result, "churn_after_changes", awkward_extract)
 
 
 def test_kpis_go_on_with_a_new_report_date_but_not_with_a_new_extract(spark, worked_extract, tmp_path):
