@@ -76,17 +76,30 @@ def concatenate(
     layout: ShardLayout,
     text: str = "text",
     key: str = "doc_id",
+    stream_documents: int = 8192,
 ) -> DataFrame:
-    """Run each partition's documents together, each followed by ``end_id``, and cut them into sequences.
+    """Run the documents together, each followed by ``end_id``, and cut them into sequences.
 
-    A row has a sequence's ``token_ids`` and the ``doc_ids`` of the documents in it, from the integer column
-    ``key``. Only a partition's last sequence may be short. A null or empty text gives the end id alone, and
-    a repeated row is written again. Nothing is shuffled; ``packing`` is the way that cuts fewer documents.
+    A hash deals them into streams of about ``stream_documents``, copies of a text included, and each stream
+    runs in the order of the integer column ``key``. So neither the sequences nor their order depend on how
+    the input is partitioned. ``packing`` is the way that cuts fewer documents.
+
+    A row has a sequence's ``token_ids`` and the ``doc_ids`` of the documents in it. Only a stream's last sequence
+    may be short. A null or empty text gives the end id alone, null keys come first, and a repeated row is
+    written again.
     """
     if max(end_id, vocabulary.size - 1) > np.iinfo(layout.id_type).max:
         raise ValueError(f"the ids do not fit the type {layout.id_type}")
-    rows = documents.select(F.col(key).cast("long"), text_of(text))
-    return map_batches(rows, partial(_sequences, vocabulary, end_id, layout), "doc_ids array<long>, token_ids binary")
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, bounds = vocabulary.encode(texts, end_id)
+        return split_at(ids.astype(layout.id_type), bounds)
+
+    encoded = documents.select(F.col(key).cast("long"), column_function(encode, "binary")(text_of(text)))
+    streams = range(max(1, math.ceil(documents.count() / stream_documents)))
+    dealt = encoded.toDF("key", "ids").withColumn("stream", F.pmod(F.xxhash64("key", "ids"), F.lit(len(streams))))
+    in_order = _in_ranges(dealt, "stream", streams).sortWithinPartitions("stream", "key", "ids")
+    return map_batches(in_order, partial(_cut_streams, layout), "doc_ids array<long>, token_ids binary")
 
 
 def write_shards(sequences: DataFrame, folder: str, layout: ShardLayout, waves: int = 4) -> ShardLayout:
@@ -103,7 +116,7 @@ def write_shards(sequences: DataFrame, folder: str, layout: ShardLayout, waves:
     target = StoragePath(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    with temporary_folder(spark, "sequences") as scratch:
+    with temporary_folder(spark, "sequences") as scratch, session_setting(spark, _SHUFFLE_CLEANUP, "true"):
         enclosed = enclose(sequences, "token_ids", ids=F.coalesce("token_ids", F.lit(b"")))
         stored, count = numbered(enclosed, "sequence_number", scratch)
         layout, permutation = replace(layout, slots=count), FeistelPermutation(count, layout.key)
@@ -111,9 +124,8 @@ def write_shards(sequences: DataFrame, folder: str, layout: ShardLayout, waves:
         slotted = stored.withColumn("slot", slot_of("sequence_number"))
         shard_count = max(1, math.ceil(count / layout.shard_slots))
         edges = sorted({shard_count * wave // waves for wave in range(waves + 1)})
-        with session_setting(spark, _SHUFFLE_CLEANUP, "true"):
-            for first, stop in pairwise(edges):
-                _write_wave(slotted, range(first, stop), target, layout)
+        for first, stop in pairwise(edges):
+            _write_wave(slotted, range(first, stop), target, layout)
     (target / MANIFEST).write_text(json.dumps(asdict(layout), indent=2))
     return layout
 
@@ -155,13 +167,16 @@ class ShardReader:
             slot += count
 
 
+def _in_ranges(rows: DataFrame, group: str, numbers: range) -> DataFrame:
+    """Range partitions of groups that are numbered densely and equally large, so no sampling pass is needed."""
+    tasks = min(len(numbers), shuffle_partitions(rows))
+    return rows.repartitionById(tasks, F.expr(f"int(({group} - {numbers[0]}) * {tasks} div {len(numbers)})"))
+
+
 def _write_wave(slotted: DataFrame, shards: range, target: StoragePath, layout: ShardLayout) -> None:
-    """Slots are dense, so arithmetic gives range partitions of equal size, and no sampling pass is needed."""
-    tasks = min(len(shards), shuffle_partitions(slotted))
+    sharded = slotted.withColumn("shard", F.expr(f"slot div {layout.shard_slots}"))
     in_order = (
-        slotted.withColumn("shard", F.expr(f"slot div {layout.shard_slots}"))
-        .where(F.col("shard").between(shards[0], shards[-1]))
-        .repartitionById(tasks, F.expr(f"int((shard - {shards[0]}) * {tasks} div {len(shards)})"))
+        _in_ranges(sharded.where(F.col("shard").between(shards[0], shards[-1])), "shard", shards)
         .sortWithinPartitions("slot")
         .withColumn("n_tokens", F.expr(f"octet_length(ids) div {layout.id_bytes}"))
     )
@@ -193,7 +208,12 @@ def _padded(sequences: pa.Array, layout: ShardLayout) -> np.ndarray:
     return block.ravel()
 
 
-def _sequences(vocabulary: Vocabulary, end_id: int, layout: ShardLayout, batches: Batches) -> Batches:
+def _cut_streams(layout: ShardLayout, batches: Batches) -> Batches:
+    for _, parts in runs(batches, "stream"):
+        yield from _sequences(layout, parts)
+
+
+def _sequences(layout: ShardLayout, batches: Batches) -> Batches:
     """``ids`` is what has not filled a sequence yet; ``keys`` and ``ends`` are those of the documents in it."""
     ids, ends, keys = np.empty(0, layout.id_type), np.empty(0, np.int64), pa.array([], pa.int64())
 
@@ -205,10 +225,10 @@ def _sequences(vocabulary: Vocabulary, end_id: int, layout: ShardLayout, batches
         return pa.record_batch({"doc_ids": doc_ids, "token_ids": split_at(ids[:stop], cuts)})
 
     for batch in batches:
-        keys = pa.concat_arrays([keys, batch[0]])
-        for texts in chunks(batch[1]):
-            more, bounds = vocabulary.encode(texts, end_id)
-            ids, ends = np.concatenate([ids, more.astype(layout.id_type)]), np.append(ends, len(ids) + bounds[1:])
+        keys = pa.concat_arrays([keys, batch["key"]])
+        for documents in chunks(batch["ids"]):
+            more, bounds = flatten(documents, layout.id_type)
+            ids, ends = np.concatenate([ids, more]), np.append(ends, len(ids) + bounds[1:])
             if filled := len(ids) - len(ids) % layout.sequence_length:
                 yield up_to(filled)
                 finished = np.searchsorted(ends, filled, "right")

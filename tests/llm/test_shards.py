@@ -86,16 +86,27 @@ def test_odd_documents_make_the_round_trip(spark, odd_documents, vocabulary, tok
     layout = shards.ShardLayout(pad_id=end, sequence_length=64, id_type="<u2", shard_slots=1500)
     shards.write_shards(shards.concatenate(odd_documents, vocabulary, end, layout), str(tmp_path), layout)
     rows = shards.read_shards(spark, str(tmp_path)).orderBy("sequence_number").collect()
-    expected = [(number, token) for number, row in enumerate(ODD_DOCUMENTS) for token in [*tokenizers_ids(row[1]), end]]
+    documents = [(key, [*tokenizers_ids(text), end]) for key, text, _ in ODD_DOCUMENTS]
+    documents.sort(key=lambda row: (row[0] is not None, row[0], np.array(row[1], "<u2").tobytes()))
+    expected = [(number, token) for number, (_, ids) in enumerate(documents) for token in ids]
     start = 0
     for row in rows:
         numbers, ids = zip(*expected[start : start + row.n_tokens])
         assert unpacked(row.token_ids, "<u2") == list(ids)
-        assert row.doc_ids == [ODD_DOCUMENTS[number][0] for number in sorted(set(numbers))]
+        assert row.doc_ids == [documents[number][0] for number in sorted(set(numbers))]
         start += row.n_tokens
     assert start == len(expected)
 
 
+def test_sequences_do_not_depend_on_partitioning(odd_documents, vocabulary, session_settings):
+    def sequences_from(partitions: int):
+        session_settings({"spark.sql.shuffle.partitions": str(partitions)})
+        return shards.concatenate(odd_documents.repartition(partitions), vocabulary, 0, layout, stream_documents=3)
+
+    layout = shards.ShardLayout(pad_id=0)
+    assert sequences_from(2).collect() == sequences_from(5).collect()
+
+
 def test_the_corpus_is_written_whole(spark, corpus_dir, corpus_texts, vocabulary, tokenizers_ids):
     rows = queries.training_shards(spark, corpus_dir).orderBy("sequence_number").collect()
     doc_ids = list(dict.fromkeys(chain.from_iterable(row.doc_ids for row in rows)))
@@ -107,5 +118,6 @@ def test_the_corpus_is_written_whole(spark, corpus_dir, corpus_texts, vocabulary
 
 
 def test_an_empty_table_makes_a_folder_without_shards(spark, no_documents, vocabulary, tmp_path):
-    assert shards.write_shards(shards.concatenate(no_documents, vocabulary, 0, LAYOUT), str(tmp_path), LAYOUT).slots == 0
+    nothing = shards.concatenate(no_documents, vocabulary, 0, LAYOUT)
+    assert shards.write_shards(nothing, str(tmp_path), LAYOUT).slots == 0
     assert shards.read_shards(spark, str(tmp_path)).isEmpty()
