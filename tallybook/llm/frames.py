@@ -23,14 +23,14 @@ _ROW_BITS = 33
 
 def enclose(rows: DataFrame, without: str | None = None, /, **working: Column) -> DataFrame:
     """The columns of ``rows``, perhaps less one, in one struct, beside working columns that cannot clash with them."""
-    own = F.struct(*(rows[_quoted(name)] for name in rows.columns if name != without), F.lit(True).alias(_FILLER))
-    return rows.select(own.alias(ROW), *named(working))
+    own = [rows[_quoted(name)] for name in rows.columns if name != without] or [F.lit(True).alias(_FILLER)]
+    return rows.select(F.struct(*own).alias(ROW), *named(working))
 
 
 def disclose(enclosed: DataFrame, /, *outputs: str, **computed: Column) -> DataFrame:
     """The enclosed columns, followed by outputs, which replace those of the same name."""
-    replaced = {_FILLER, *(name.lower() for name in (*outputs, *computed))}
-    own = [name for name in enclosed.schema[ROW].dataType.names if name.lower() not in replaced]
+    replaced, names = {name.lower() for name in (*outputs, *computed)}, enclosed.schema[ROW].dataType.names
+    own = [] if names == [_FILLER] else [name for name in names if name.lower() not in replaced]
     return enclosed.select(*(F.col(ROW)[name].alias(name) for name in own), *outputs, *named(computed))
 
 

@@ -47,7 +47,7 @@ ODD_DOCUMENTS = [
 # Names that the operators use for their own working columns and outputs, and one that needs quoting.
 CLASHING_NAMES = (
     *("row", "key", "row_number", "shard", "ids", "word", "count", "first", "root", "draw", "record", "suffix"),
-    *("fold", "score", "length", "piece", "fingerprint", "host", "kept", "slot", "odd.name"),
+    *("fold", "score", "length", "piece", "fingerprint", "host", "kept", "slot", "_enclosed_row", "odd.name"),
 )
 
 
