@@ -20,9 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def fit_quality_filter(documents: DataFrame, labels: DataFrame) -> quality.QualityFilter:
-    """Compare all ``documents`` with those of them that are labelled as good and not as toxic."""
+def fit_quality_filter(documents: DataFrame, labels: DataFrame, max_trusted: int = 1_000_000) -> quality.QualityFilter:
+    """Compare all ``documents`` with those of them that are labelled as good and not as toxic.
+
+    Args:
+        max_trusted: Of more such labels, a hash chooses about so many. Their ids can then be broadcast, where
+            a join to them all would shuffle every text. The raw counts always cover all documents.
+    """
     approved = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+    approved = approved.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= max_trusted / max(1, approved.count()))
     texts = documents.select("doc_id", "text")
     trusted = lookup(texts, approved, "doc_id", "left_semi", spread_by=["text"], max_table_rows=approved.count())
     return quality.fit(trusted, texts)

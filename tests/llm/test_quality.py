@@ -5,7 +5,7 @@ from statistics import fmean
 
 import pytest
 
-from tallybook.llm import quality, queries
+from tallybook.llm import corpus, quality, queries
 from tests.llm.support import ODD_DOCUMENTS, assert_clashes_pass_through, table_rows, words_of
 from tests.support import assert_same_rows, keyed
 
@@ -41,6 +41,13 @@ def test_verdicts_agree_with_labels_that_were_not_used(spark, corpus_dir, corpus
         assert fmean(verdicts[row["doc_id"]].kept == label for row in undecided if row["quality"] == label) >= 0.95
 
 
+def test_a_bounded_part_of_the_labels_gives_the_same_verdicts(spark, corpus_dir):
+    documents, labels = (corpus.read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    by_all, by_some = (corpus.fit_quality_filter(documents, labels, bound) for bound in (10**6, 150))
+    assert (by_all.log_ratios != by_some.log_ratios).any()
+    assert_same_rows(*(fitted.label(documents).select("doc_id", "kept") for fitted in (by_all, by_some)))
+
+
 def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     def ngrams(text: str) -> list:
         return [*text.split(), *pairwise([None, *text.split()])]
