@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby, pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,25 @@ from tallybook.storage.scratch import new_work_folder
 Batches = Iterable[pa.RecordBatch]
 
 _ARCHIVE = "tallybook-code.zip"
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed on them."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            target = StoragePath(spark, new_work_folder(spark, "code")) / _ARCHIVE
+            target.write_bytes(_zipped(package))
+            context.addPyFile(target.uri())
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    target = StoragePath(spark, new_work_folder(spark, "code")) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
+    return content.getvalue()
 
 
 @contextmanager

@@ -85,6 +85,7 @@ def test_nulls_ties_and_repeats(rotate):
 
 
 @pytest.mark.parametrize("key", [7, None])
+@pytest.mark.side_by_side
 def test_a_long_conversation_goes_on_in_parts_and_loses_no_turn(rotate, key):
     examples = rotate([*((key, turn, "ana", str(turn)) for turn in range(95)), (8, 0, "bo", "Hi")], max_turns=10)
     assert [(row.part, row.n_turns) for row in examples] == [*enumerate([10] * 9 + [5]), (0, 1)]

@@ -138,6 +138,7 @@ def test_the_corpus_is_scored_whole_and_good_text_scores_higher(spark, corpus_di
 
 
 @pytest.mark.parametrize("common_words", [0, 5, 1 << 19])
+@pytest.mark.side_by_side
 def test_odd_rows_with_any_share_of_words_joined(odd_documents, vocabulary, tokenizers_ids, common_words):
     rows = score_documents(odd_documents, vocabulary, F.col("doc_id") % 2 == 0, common_words=common_words).collect()
     training = [text for doc_id, text, _ in ODD_DOCUMENTS if doc_id is not None and doc_id % 2 == 0]

@@ -41,6 +41,7 @@ def test_texts_in_no_known_language_go(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("name", STAGES)
+@pytest.mark.side_by_side
 def test_a_stage_takes_odd_rows_and_none(spark, corpus_dir, odd_documents, no_documents, name):
     result = STAGES[name](spark, odd_documents, corpus_dir)
     assert result.collect()

@@ -25,6 +25,7 @@ def test_the_embeddings_equal_their_definition(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("k", [1, 40])
+@pytest.mark.side_by_side
 def test_many_shards_and_blocks_with_ties_and_a_hot_vector(spark, k):
     vectors = np.random.default_rng(k).integers(-2, 3, (300, 4)).tolist()
     corpus = [(key, vector if key % 3 else [2, 2, -1, 0]) for key, vector in enumerate(vectors, -150)]

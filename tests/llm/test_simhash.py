@@ -58,6 +58,7 @@ def test_every_difference_of_up_to_three_bits_meets_at_an_anchor(spark):
 
 
 @pytest.mark.parametrize(("max_distance", "tile_rows"), [(0, 4096), (1, 4096), (3, 4), (5, 16)])
+@pytest.mark.side_by_side
 def test_crowded_anchors_lose_no_link_and_add_none(spark, max_distance, tile_rows):
     rng = random.Random(max_distance)
     centres = [0, -1, rng.getrandbits(64)]
