@@ -1,6 +1,8 @@
 """Fixtures shared by all tests."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,23 @@ from tests import worked_example
 from tests.awkward_data import awkward_tables
 from tests.support import write_extract
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """On tiny tables a query leaves most cores idle, so the first case of a ``side_by_side`` test runs them all."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                case.stash[_OUTCOME] = pool.submit(test, **arguments | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,20 +12,21 @@ QUERIES = catalog.queries()
 
 
 @pytest.fixture
-def plan_of(spark, small_extract, capsys, session_settings, large_table_plans, monkeypatch):
+def plan_of(spark, small_extract, session_settings, large_table_plans, monkeypatch):
     """The plan of a query's result, after those of the tables that it writes on the way."""
     session_settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    recorded = threading.local()
 
-    def explained_writer(rows) -> DataFrameWriter:
-        rows.explain()
+    def record(rows) -> DataFrameWriter:
+        recorded.plans += rows._jdf.queryExecution().executedPlan().toString()
         return DataFrameWriter(rows)
 
-    monkeypatch.setattr(type(spark.range(0)), "write", property(explained_writer))
-
     def explain(name: str) -> str:
-        QUERIES[name](spark, small_extract).explain()
-        return capsys.readouterr().out
+        recorded.plans = ""
+        record(QUERIES[name](spark, small_extract))
+        return recorded.plans
 
+    monkeypatch.setattr(type(spark.range(0)), "write", property(record))
     return explain
 
 
@@ -33,6 +35,7 @@ def order_scans(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", catalog.queries("ledger", "metrics", "rosters", "reports", "audits"))
+@pytest.mark.side_by_side
 def test_no_python_and_no_all_pairs_join(plan_of, name):
     assert not re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(name))
 
@@ -53,6 +56,7 @@ def test_no_python_and_no_all_pairs_join(plan_of, name):
         ("type_counts", 3),
     ],
 )
+@pytest.mark.side_by_side
 def test_unused_passes_over_the_orders_are_dropped(plan_of, name, scans):
     assert len(order_scans(plan_of(name))) == scans
 
@@ -68,6 +72,7 @@ def test_unused_passes_over_the_orders_are_dropped(plan_of, name, scans):
         ("reconciliation", 2),
     ],
 )
+@pytest.mark.side_by_side
 def test_a_combined_report_scans_the_orders_twice(plan_of, name, sets_of_rules):
     assert len(order_scans(plan_of(name))) == 2 * sets_of_rules
 

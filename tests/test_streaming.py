@@ -40,10 +40,11 @@ def stop_after_writing(job) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
+@pytest.mark.side_by_side
 def test_a_job_resumes_without_losing_or_recounting_rows(spark, awkward_extract, tmp_path, name):
     table, make_job = JOBS[name]
     books = open_books(spark, awkward_extract, FEED_END)
-    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing, output = tmp_path / name / "landing", str(tmp_path / name / "output")
     rows = awkward_tables()[table]
     random.Random(1).shuffle(rows)
 
