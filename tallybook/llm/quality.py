@@ -44,15 +44,15 @@ class Settings:
         min_words: A text with fewer words fails.
         max_repeated_percent: So does one with more of its words in three-word windows that it repeats.
         slot_bits: N-grams are hashed into two to this power slots.
-        prior_ngrams: The trusted counts are smoothed with so many n-grams distributed like the raw corpus.
-            So few trusted documents move a score only a little, and with none every score is 0.
+        prior_count: Added to each slot's trusted count, and to the count that the raw corpus would have it be.
+            So slots that a small trusted set fills by chance stay neutral, and without any every score is 0.
         min_log_ratio: The lowest score that is kept, in nats per n-gram. Ordinary text scores about 0.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     slot_bits: int = 14
-    prior_ngrams: int = 1 << 14
+    prior_count: float = 16
     min_log_ratio: float = -0.2
 
 
@@ -108,8 +108,9 @@ def fit(trusted: DataFrame, raw: DataFrame, text: str = "text", settings: Settin
     count, shape = partial(_slot_counts, settings.slot_bits), (1 << settings.slot_bits,)
     in_trusted, in_raw = (sum_arrays(rows.select(text_of(text)), count, shape) for rows in (trusted, raw))
     raw_shares = (in_raw + 1) / (in_raw + 1).sum()
-    smoothed = in_trusted + settings.prior_ngrams * raw_shares
-    return QualityFilter(settings, np.log(smoothed / smoothed.sum() / raw_shares))
+    ratios = (in_trusted + settings.prior_count) / (in_trusted.sum() * raw_shares + settings.prior_count)
+    trusted_shares = raw_shares * ratios / (raw_shares @ ratios)
+    return QualityFilter(settings, np.log(trusted_shares / raw_shares))
 
 
 def _slot_counts(slot_bits: int, batches: Batches) -> Iterator[np.ndarray]:

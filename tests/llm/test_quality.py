@@ -41,9 +41,9 @@ def test_verdicts_agree_with_labels_that_were_not_used(spark, corpus_dir, corpus
         assert fmean(verdicts[row["doc_id"]].kept == label for row in undecided if row["quality"] == label) >= 0.95
 
 
-def test_a_bounded_part_of_the_labels_gives_the_same_verdicts(spark, corpus_dir):
+def test_fifty_of_the_labels_give_the_same_verdicts(spark, corpus_dir):
     documents, labels = (corpus.read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
-    by_all, by_some = (corpus.fit_quality_filter(documents, labels, bound) for bound in (10**6, 150))
+    by_all, by_some = (corpus.fit_quality_filter(documents, labels, bound) for bound in (10**6, 50))
     assert (by_all.log_ratios != by_some.log_ratios).any()
     assert_same_rows(*(fitted.label(documents).select("doc_id", "kept") for fitted in (by_all, by_some)))
 
@@ -53,12 +53,17 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
         return [*text.split(), *pairwise([None, *text.split()])]
 
     trusted, raw = ["the cat sat", "the dog sat"], ["the cat sat", "the dog sat", "buy buy now", "The cat"]
-    settings = quality.Settings(slot_bits=18, prior_ngrams=3)
+    settings = quality.Settings(slot_bits=18, prior_count=3)
     in_trusted, in_raw = (Counter(ngram for text in texts for ngram in ngrams(text)) for texts in (trusted, raw))
 
-    def log_ratio(ngram) -> float:
+    def shares(ngram) -> tuple[float, float]:
+        """Its raw share, and its trusted one before those are scaled to add up to one."""
         raw_share = (in_raw[ngram] + 1) / (in_raw.total() + 2**18)
-        return math.log((in_trusted[ngram] + 3 * raw_share) / (in_trusted.total() + 3) / raw_share)
+        return raw_share, raw_share * (in_trusted[ngram] + 3) / (in_trusted.total() * raw_share + 3)
+
+    def log_ratio(ngram) -> float:
+        total = sum(shares(seen)[1] for seen in in_raw) + (2**18 - len(in_raw)) * shares("unseen")[1]
+        return math.log(shares(ngram)[1] / total / shares(ngram)[0])
 
     fitted = quality.fit(texts_frame(spark, trusted), texts_frame(spark, raw), settings=settings)
     scores = [row.log_ratio for row in fitted.label(texts_frame(spark, raw).coalesce(1)).collect()]
