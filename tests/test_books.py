@@ -9,6 +9,7 @@ from tallybook import Calendar, LedgerBooks, Rules, open_books
 from tallybook.audits import crosschecks
 from tallybook.ledger import queries, selections
 from tallybook.metrics import activity, breakdowns, figures, free_plan, trials
+from tallybook.models.projection import subscriber_projection
 from tallybook.plans.stores import store_ledger
 from tallybook.reports.metadata import report_metadata
 from tallybook.rosters import lists
@@ -72,6 +73,14 @@ def test_past_months_count_under_the_latest_segment(lapsing_books):
     assert_same_rows(activity.active_by_plan(lapsing_books), expected)
 
 
+def test_the_projection_follows_the_moves_that_were_seen(lapsing_books):
+    """Both plans lapsed after a month. Of two months without access, one led to Unlimited."""
+    expected = subscriber_projection(lapsing_books, months_ahead=3).where("expected_subs > 0")
+    inactive = [1, 0.5, 0.75, 0.625]
+    rows = [(ahead, "Inactive", share) for ahead, share in enumerate(inactive)]
+    assert_same_rows(expected, [*rows, *((ahead, "Unlimited Monthly", 1 - share) for ahead, _, share in rows[1:])])
+
+
 def test_segment_bases_use_each_segments_own_rows(lapsing_books):
     last_month = keyed(figures.segment_figures(lapsing_books).where("period = 'prev_full'"), "plan_segment")
     assert (last_month["Lite Monthly"].churn_base, last_month["Unlimited Monthly"].churn_base) == (0, 1)
