@@ -11,7 +11,6 @@ from tallybook.ledger.orders import ACCOUNT_COLUMNS, HISTORY_COLUMNS, history_ag
 from tallybook.operators.pruning import few_rows, is_among, narrowed
 from tallybook.operators.reshape import each_row, union_all
 from tallybook.operators.sequences import first_per_key
-from tallybook.rules import Rules
 from tallybook.sources.schemas import BILLING_ORDERS
 from tallybook.storage.keyed import DELETED
 from tallybook.storage.paths import StoragePath

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.joins import shuffle_partitions
 from tallybook.operators.reshape import union_all
 from tallybook.storage.scratch import stage
 
@@ -36,7 +37,8 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[Column | str], valu
     known = F.isnotnull("previous")
     last_known = F.max_by("previous", F.when(known, F.col("place"))).alias("previous")
     openers = shifted(stored.groupBy(key, "_chunk").agg(last_known), [key], "_chunk").where(known)
-    return shifted(union_all([stored, openers]), [key, "_chunk"], "place").where(F.isnotnull("place")).drop("_chunk")
+    chunks = union_all([stored, openers]).repartitionById(shuffle_partitions(rows), "_chunk")
+    return shifted(chunks, [key, "_chunk"], "place").where(F.isnotnull("place")).drop("_chunk")
 
 
 def value_changes(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:

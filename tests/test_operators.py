@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -141,8 +141,10 @@ def test_value_changes_are_found_across_chunk_cuts(spark, session_settings):
 def test_the_previous_value_is_carried_across_chunks_that_have_none(spark, session_settings):
     session_settings(KEEP_PARTITIONS)
     rows = spark.range(1000).selectExpr("int(id >= 900) AS key", "id")
-    carried = with_previous(rows, "key", ["id"], F.when(F.col("id").isin(5, 600), F.col("id"))).orderBy("place")
-    assert [row.previous for row in carried.collect()] == [None] * 6 + [5] * 595 + [600] * 299 + [None] * 100
+    carried = with_previous(rows, "key", ["id"], F.when(F.col("id").isin(5, 600), F.col("id")))
+    found = sorted(carried.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.place)
+    assert [row.previous for row in found] == [None] * 6 + [5] * 595 + [600] * 299 + [None] * 100
+    assert max(Counter(row.task for row in found).values()) < 1.1 * 1000 / 8
 
 
 @pytest.mark.parametrize(("keys", "rows_left"), [(0, 0), (35, 35), (300, 300), (3000, 4000)])
