@@ -9,7 +9,7 @@ Order enters through a learned bias for each distance.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,9 @@ import numpy as np
 # The decay of Adam's two moving averages.
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 _MASKED = -1e4
+_TINY = np.finfo(np.float32).tiny
+# A batch is worked off in slices of so many places, whose activations stay in the processor's cache.
+_SLICE_PLACES = 3072
 # The bits of a 32-bit float, read as an integer: those of 1 and of 2**100, and how much a factor of e adds.
 _BITS_OF_ONE, _MAX_BITS, _BITS_PER_NAT = 127 * 2.0**23, 227 * 2.0**23, 2.0**23 / math.log(2)
 
@@ -69,12 +72,21 @@ class Batch(NamedTuple):
     classes: np.ndarray
     is_token: np.ndarray
 
+    def slices(self) -> Iterator[Batch]:
+        stride = len(self.classes) // len(self.rows)
+        windows = max(1, _SLICE_PLACES // stride)
+        for first in range(0, len(self.rows), windows):
+            places = slice(first * stride, (first + windows) * stride)
+            yield Batch(self.rows[first : first + windows], self.classes[places], self.is_token[places])
+
 
 class _Activations(NamedTuple):
+    """``attention`` and ``odds`` are not normalised. The former sums to one when multiplied by ``scale``."""
+
     context: np.ndarray
     current: np.ndarray
-    queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -83,7 +95,8 @@ class _Activations(NamedTuple):
 class Network:
     """The layer with one set of parameters.
 
-    What a softmax runs over is laid out with a column per token, so that it takes a few long vector operations.
+    Activations have a column per token, so that a softmax takes a few long vector operations. Context and hidden
+    vectors end with a constant one, through which the matrix products also add biases and sum up the attention.
     """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray) -> None:
@@ -104,8 +117,11 @@ class Network:
 
     def log_probabilities(self, batch: Batch) -> np.ndarray:
         """The natural logarithm of the probability of each place's class."""
-        odds = self._forward(self._views(self.parameters), batch.rows).odds
-        return np.log(odds.take(_true_cells(batch)) / _column_sums(odds) + np.finfo(np.float32).tiny)
+        weights, shares = self._views(self.parameters), []
+        for part in batch.slices():
+            odds = self._forward(weights, part.rows).odds
+            shares.append(odds.take(_true_cells(part)) / _column_sums(odds))
+        return np.log(np.concatenate(shares) + _TINY)
 
     def trained_on(self, batches: Iterable[Batch], learning_rate: float) -> Network:
         """A copy that has taken a step of Adam for each batch."""
@@ -122,62 +138,69 @@ class Network:
     def gradient(self, batch: Batch) -> np.ndarray:
         """The gradient of the batch's summed cross-entropy, laid out like the parameters."""
         weights, gradient = self._views(self.parameters), np.zeros_like(self.parameters)
-        by, seen = self._views(gradient), self._forward(weights, batch.rows)
-        window, stride = self._distances.shape
-
-        d_logits = _normalised(seen.odds)
-        d_logits.ravel()[_true_cells(batch)] -= 1
-        d_logits[:, np.flatnonzero(~batch.is_token)] = 0
-        by.output[:] = d_logits @ seen.hidden
-        by.class_bias[:, 0] = d_logits @ np.ones(d_logits.shape[1], gradient.dtype)
-        d_hidden = d_logits.T @ weights.output
-        by.value[:] = seen.attended.T @ d_hidden
-        d_attended = d_hidden @ weights.value.T
-
-        d_scores = self._match(seen.context, d_attended)
-        d_scores -= (seen.attended * d_attended) @ np.ones(self.architecture.width, gradient.dtype)
-        d_scores *= seen.attention
-        per_place = np.ones(len(batch.rows), gradient.dtype) @ d_scores.reshape(window, -1, stride)
-        by.distance_bias[:] = np.bincount(self._distances.clip(0).ravel(), per_place.ravel())
-        d_queries = self._blend(seen.context, d_scores)
-        by.query[:] = seen.current.T @ d_queries
-
-        d_context = self._by_window(seen.attention) @ self._stacked(d_attended)
-        d_context += self._by_window(d_scores) @ self._stacked(seen.queries)
-        d_hidden += d_queries @ weights.query.T
-        d_context[:, -stride:] += self._stacked(d_hidden)
-        rows, d_rows = batch.rows.ravel(), d_context.reshape(batch.rows.size, -1)
-        for column in range(self.architecture.width):
-            by.embedding[:, column] = np.bincount(rows, d_rows[:, column], self.architecture.inputs)
+        by = self._views(gradient)
+        for part in batch.slices():
+            self._add_gradient(weights, part, by)
         return gradient
 
     def _forward(self, weights: Weights, rows: np.ndarray) -> _Activations:
-        context = weights.embedding.take(rows, axis=0)
-        current = weights.embedding.take(rows[:, -self.architecture.stride :].ravel(), axis=0)
-        queries = current @ weights.query
-        scores = self._match(context, queries * _BITS_PER_NAT)
+        width, stride = self.architecture.width, self.architecture.stride
+        extended = np.ones((len(weights.embedding), width + 1), np.float32)
+        extended[:, :width] = weights.embedding
+        context, current = extended.take(rows, axis=0), weights.embedding.take(rows[:, -stride:].ravel(), axis=0)
+
+        scores = context[:, :, :width] @ self._by_window((weights.query.T * _BITS_PER_NAT) @ current.T)
         causal_bias = np.where(self._distances >= 0, weights.distance_bias[self._distances], _MASKED)
-        scores += np.tile(causal_bias * _BITS_PER_NAT + _BITS_OF_ONE, len(rows))
-        attention = _normalised(_exponentials(scores))
-        attended = self._blend(context, attention)
-        hidden = attended @ weights.value
-        hidden += current
-        logits = (weights.output * _BITS_PER_NAT) @ hidden.T
-        logits += weights.class_bias * _BITS_PER_NAT + _BITS_OF_ONE
-        return _Activations(context, current, queries, attention, attended, hidden, _exponentials(logits))
-
-    def _match(self, context: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """The inner product of each token's vector with every embedding of its window."""
-        products = np.empty((self.architecture.window, len(vectors)), vectors.dtype)
-        np.matmul(context, self._stacked(vectors).transpose(0, 2, 1), out=self._by_window(products))
-        return products
+        scores += causal_bias * _BITS_PER_NAT + _BITS_OF_ONE
+        attention = _exponentials(scores)
+        blended = self._blend(context, attention)
+        scale = 1 / (blended[width] + _TINY)
+        attended = blended[:width] * scale
+
+        hidden = np.ones_like(blended)
+        np.add(weights.value.T @ attended, current.T, out=hidden[:width])
+        output = np.hstack([weights.output * _BITS_PER_NAT, weights.class_bias * _BITS_PER_NAT + _BITS_OF_ONE])
+        return _Activations(context, current, attention, scale, attended, hidden, _exponentials(output @ hidden))
+
+    def _add_gradient(self, weights: Weights, batch: Batch, by: Weights) -> None:
+        width, stride = self.architecture.width, self.architecture.stride
+        seen = self._forward(weights, batch.rows)
+
+        d_logits = seen.odds
+        d_logits *= batch.is_token / _column_sums(d_logits)
+        d_logits.ravel()[_true_cells(batch)] -= batch.is_token
+        d_output = d_logits @ seen.hidden.T
+        by.output[:] += d_output[:, :width]
+        by.class_bias[:] += d_output[:, width:]
+        d_hidden = weights.output.T @ d_logits
+        by.value[:] += seen.attended @ d_hidden.T
+
+        d_scaled, d_blended = d_hidden * seen.scale, np.empty_like(seen.hidden)
+        np.matmul(weights.value, d_scaled, out=d_blended[:width])
+        d_blended[width] = -np.einsum("ij,ij->j", seen.attended, d_blended[:width])
+        d_scores = seen.context @ self._by_window(d_blended)
+        d_scores *= seen.attention
+        per_place = _column_sums(d_scores.reshape(len(d_scores), -1))
+        by.distance_bias[:] += np.bincount(self._distances.clip(0).ravel(), per_place)
+        d_queries = self._blend(seen.context[:, :, :width], d_scores)
+        by.query[:] += (d_queries @ seen.current).T
+
+        d_context = seen.attention @ self._stacked(d_scaled.T @ weights.value.T)
+        d_context += d_scores @ self._stacked(seen.current @ weights.query)
+        d_hidden += weights.query @ d_queries
+        d_context[:, -stride:] += self._stacked(np.ascontiguousarray(d_hidden.T))
+        rows, d_rows = batch.rows.ravel(), d_context.reshape(batch.rows.size, -1)
+        for column in range(width):
+            by.embedding[:, column] += np.bincount(rows, d_rows[:, column], self.architecture.inputs)
 
     def _blend(self, context: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """For each token, the embeddings of its window summed in the given shares."""
-        return (self._by_window(shares).transpose(0, 2, 1) @ context).reshape(-1, self.architecture.width)
+        """A column per token: the embeddings of its window summed in the given shares."""
+        blended = np.empty((context.shape[2], len(shares) * self.architecture.stride), np.float32)
+        np.matmul(context.transpose(0, 2, 1), shares, out=self._by_window(blended))
+        return blended
 
     def _by_window(self, columns: np.ndarray) -> np.ndarray:
-        return columns.reshape(self.architecture.window, -1, self.architecture.stride).transpose(1, 0, 2)
+        return columns.reshape(len(columns), -1, self.architecture.stride).transpose(1, 0, 2)
 
     def _stacked(self, vectors: np.ndarray) -> np.ndarray:
         return vectors.reshape(-1, self.architecture.stride, self.architecture.width)
@@ -204,10 +227,5 @@ def _exponentials(bits: np.ndarray) -> np.ndarray:
     return bits.clip(0, _MAX_BITS, out=bits).astype(np.int32).view(np.float32)
 
 
-def _normalised(columns: np.ndarray) -> np.ndarray:
-    columns *= 1 / _column_sums(columns)
-    return columns
-
-
 def _column_sums(columns: np.ndarray) -> np.ndarray:
-    return np.ones(len(columns), np.float32) @ columns + np.finfo(np.float32).tiny
+    return np.ones(len(columns), np.float32) @ columns + _TINY

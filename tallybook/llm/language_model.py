@@ -32,6 +32,8 @@ _PRIOR_PAIRS = 10
 _CLUSTERING_CONTEXTS = 256
 _CLUSTERING_STEPS = 15
 _MAX_SHARE_BYTES = 32 << 20
+# Documents are scored in chunks whose per-token arrays stay in the processor's cache.
+_SCORED_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,8 @@ class LanguageModel:
 
     def score(self, ids: Column | str) -> Column:
         """The log10 probability of a column of documents, each scored whole and on its own."""
-        return column_function(lambda documents: pa.array(self.log10_probabilities(documents)), "double")(ids)
+        split = partial(chunks, max_bytes=_SCORED_BYTES)
+        return column_function(lambda documents: pa.array(self.log10_probabilities(documents)), "double", split)(ids)
 
     def log10_probabilities(self, documents: pa.BinaryArray) -> np.ndarray:
         ids, bounds = flatten(documents, self.id_type)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.llm import language_model, queries
+from tallybook.llm import attention, language_model, queries
 from tallybook.llm.attention import Architecture, Batch, Network
 from tallybook.llm.language_model import Training
 from tallybook.llm.lm_scoring import score_documents
@@ -91,6 +91,15 @@ def test_the_gradient_equals_finite_differences(network_and_batch):
         assert np.linalg.norm(found - expected) < 0.05 * np.linalg.norm(expected)
 
 
+def test_slicing_a_batch_changes_neither_scores_nor_gradient(network_and_batch, monkeypatch):
+    network, batch = network_and_batch
+    scores, gradient = network.log_probabilities(batch), network.gradient(batch)
+    monkeypatch.setattr(attention, "_SLICE_PLACES", 10)
+    assert [len(part.rows) for part in batch.slices()] == [3, 3, 2]
+    assert network.log_probabilities(batch) == pytest.approx(scores, abs=1e-4)
+    assert network.gradient(batch) == pytest.approx(gradient, abs=1e-4)
+
+
 def test_no_place_sees_a_later_one(network_and_batch):
     network, batch = network_and_batch
     before = network.log_probabilities(batch).reshape(-1, SMALL.stride)
