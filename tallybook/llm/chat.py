@@ -45,6 +45,7 @@ _EXAMPLE = (
 
 class _Turn(NamedTuple):
     speaker: str | None
+    is_context: bool
     header: str
     header_ids: bytes
     text: str
@@ -61,6 +62,7 @@ def rotate_perspectives(
     text: str = "text",
     marker_ids: tuple[int, int] | None = None,
     max_turns: int = 512,
+    context_turns: int = 8,
 ) -> DataFrame:
     """A row for each conversation and each of its speakers but 'system'. Other input columns are ignored.
 
@@ -68,7 +70,7 @@ def rotate_perspectives(
     ``part``        From 0. A conversation of over ``max_turns`` turns goes on in further parts, each rotated among
                     those who speak in it, so no task has to hold a conversation of any length.
     ``assistant``   The speaker whose perspective this is.
-    ``n_turns``     The turns of the part.
+    ``n_turns``     The part's own turns, without those that it repeats as context.
     ``text``        The rendered dialogue.
     ``spans``       The code points of ``text`` to train on: the assistant's words, each with the end marker.
     ``token_ids``   Its packed ids. Marker strings inside a turn are ordinary text, so they cannot forge a turn.
@@ -83,34 +85,46 @@ def rotate_perspectives(
 
     Args:
         marker_ids: The ids that start and end a turn; by default the two after the vocabulary's end of text.
+        context_turns: A further part opens with up to so many last turns of the part before, so that no answer is
+            trained on without its question. They are not trained on a second time.
     """
+    if max_turns < 1 or context_turns < 0:
+        raise ValueError("max_turns must be positive, and context_turns cannot be negative")
     rows = turns.select(
         F.col(conversation).alias("conversation"),
         F.col(order).alias("position"),
         F.make_valid_utf8(F.col(speaker).cast("string")).alias("speaker"),
         text_of(text).alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "speaker", "text")))
-    parts = _with_part(rows, max_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("own_part", "position", "speaker", "text")))
+    parts = _with_part(rows, max_turns, context_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
     schema = StructType([rows.schema["conversation"], *StructType.fromDDL(_EXAMPLE)])
     template = _Template(vocabulary, marker_ids or (vocabulary.size + 1, vocabulary.size + 2))
     examples = map_batches(parts, partial(_examples, template, to_arrow_schema(schema)), schema)
     return examples.withColumnRenamed("conversation", conversation)
 
 
-def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Only the turns of long conversations need counting off. A range shuffle spreads each of those over the tasks."""
+def _with_part(rows: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Each turn with its ``own_part``, once for each ``part`` that shows it.
+
+    Only the turns of long conversations need counting off. A range shuffle spreads each of those over the tasks.
+    """
+    only_part = dict.fromkeys(("own_part", "part"), F.lit(0).cast("long"))
     keyed = rows.withColumn("key", F.xxhash64("conversation"))
     long_ones = stage(keyed.groupBy("key").count().where(F.col("count") > max_turns).select("key"), "long-chats")
     if not (long_count := long_ones.count()):
-        return rows.withColumn("part", F.lit(0).cast("long"))
+        return rows.withColumns(only_part)
     join = partial(lookup, key="key", spread_by=["position", "text"], max_table_rows=long_count)
     in_order = join(keyed, long_ones, how="left_semi").orderBy("key", "position", "speaker", "text")
     spark = rows.sparkSession
     counted, _ = numbered(in_order, "number", StoragePath(spark, new_work_folder(spark, "long-chat-turns")))
-    firsts = counted.groupBy("key").agg(F.min("number").alias("first"))
-    continued = join(counted, firsts).select(*rows.columns, F.expr(f"(number - first) div {max_turns}").alias("part"))
-    return continued.unionByName(join(keyed, long_ones, how="left_anti").select(*rows.columns, F.lit(0).alias("part")))
+    ends = counted.groupBy("key").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    own, reached, final = (
+        F.expr(f"({number} - first) div {max_turns}") for number in ("number", f"number + {context_turns}", "last")
+    )
+    shown_in = F.explode(F.sequence(own, F.least(own + 1, reached, final)))
+    continued = join(counted, ends).select(*rows.columns, own.alias("own_part"), shown_in.alias("part"))
+    return continued.unionByName(join(keyed, long_ones, how="left_anti").drop("key").withColumns(only_part))
 
 
 class _Template:
@@ -121,15 +135,17 @@ class _Template:
         self._start, self._end = (np.array(marker, ID_TYPE).tobytes() for marker in marker_ids)
         self._assistant_header, self._line_feed = self._encode(["assistant\n", "\n"])
 
-    def dialogues(self, parts: pa.ListArray) -> Iterator[list[_Turn]]:
+    def dialogues(self, batch: pa.RecordBatch) -> Iterator[list[_Turn]]:
+        parts = batch["turns"]
         sizes = pc.binary_length(parts.flatten().field("text")).to_numpy()
         bounds = parts.offsets.to_numpy()
         for rows in slabs(row_sums(sizes, bounds - bounds[0]), CHUNK_BYTES):
-            flat = parts[rows].flatten()
+            flat, counts = parts[rows].flatten(), np.diff(bounds)[rows]
+            is_context = flat.field("own_part").to_numpy() < np.repeat(batch["part"][rows].to_numpy(), counts)
             speakers, texts = as_list(flat.field("speaker")), as_list(flat.field("text"))
             headers = list(map(_header, speakers))
-            turns = map(_Turn, speakers, headers, self._encode(headers), texts, self._encode(texts))
-            for count in np.diff(bounds)[rows]:
+            turns = map(_Turn, speakers, is_context, headers, self._encode(headers), texts, self._encode(texts))
+            for count in counts:
                 yield list(islice(turns, count))
 
     def render(self, turns: list[_Turn], assistant: str | None) -> dict:
@@ -139,7 +155,7 @@ class _Template:
             header, header_ids = ("assistant\n", self._assistant_header) if is_own else (turn.header, turn.header_ids)
             for text, packed, is_trained in (
                 (TURN_START + header, self._start + header_ids, False),
-                (turn.text + TURN_END, turn.ids + self._end, is_own),
+                (turn.text + TURN_END, turn.ids + self._end, is_own and not turn.is_context),
                 ("\n", self._line_feed, False),
             ):
                 if is_trained:
@@ -150,7 +166,7 @@ class _Template:
                 length += len(text)
         return {
             "assistant": assistant,
-            "n_turns": len(turns),
+            "n_turns": sum(not turn.is_context for turn in turns),
             "text": "".join(texts),
             "spans": spans,
             "token_ids": b"".join(ids),
@@ -174,8 +190,9 @@ def _header(speaker: str | None) -> str:
 def _examples(template: _Template, schema: pa.Schema, batches: Batches) -> Batches:
     pending, size = [], 0
     for batch in batches:
-        for place, turns in zip(batch.drop_columns(["turns"]).to_pylist(), template.dialogues(batch["turns"])):
-            for assistant in sorted({turn.speaker for turn in turns} - {None, SYSTEM}) or [None]:
+        for place, turns in zip(batch.drop_columns(["turns"]).to_pylist(), template.dialogues(batch)):
+            speakers = {turn.speaker for turn in turns if not turn.is_context} - {None, SYSTEM}
+            for assistant in sorted(speakers) or [None]:
                 pending.append(place | template.render(turns, assistant))
                 size += len(pending[-1]["text"])
                 if size >= CHUNK_BYTES:

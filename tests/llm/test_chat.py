@@ -1,5 +1,6 @@
 """All dialogues in this file are made up for the tests."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -90,3 +91,22 @@ def test_a_long_conversation_goes_on_in_parts_and_loses_no_turn(rotate, key):
     examples = rotate([*((key, turn, "ana", str(turn)) for turn in range(95)), (8, 0, "bo", "Hi")], max_turns=10)
     assert [(row.part, row.n_turns) for row in examples] == [*enumerate([10] * 9 + [5]), (0, 1)]
     assert [text for row in examples for text in trained_texts(row)] == [*map(str, range(95)), "Hi"]
+
+
+def test_a_further_part_sees_the_turns_before_it_without_training_on_them(rotate):
+    speakers = ["ana", "bo", "cy", "ana", "bo", "ana", "bo"]
+    examples = rotate([(1, turn, name, f"t{turn}") for turn, name in enumerate(speakers)], max_turns=3, context_turns=2)
+    shown = {row.part: re.findall(r"t\d", row.text) for row in examples}
+    assert shown == {0: ["t0", "t1", "t2"], 1: ["t1", "t2", "t3", "t4", "t5"], 2: ["t4", "t5", "t6"]}
+    assert [(row.part, row.assistant, trained_texts(row)) for row in examples if row.part] == [
+        (1, "ana", ["t3", "t5"]),
+        (1, "bo", ["t4"]),
+        (2, "bo", ["t6"]),
+    ]
+    assert examples[-1].text.startswith("<|im_start|>assistant\nt4<|im_end|>\n<|im_start|>user name=ana\nt5")
+    assert examples[-1].n_trained == examples[-2].n_trained
+
+
+def test_no_part_consists_of_context_alone(rotate):
+    examples = rotate([(1, turn, "ana", "Hi") for turn in range(4)], max_turns=2)
+    assert [(row.part, row.n_turns, row.text.count("Hi")) for row in examples] == [(0, 2, 2), (1, 2, 4)]
