@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.functions import billing
 from tallybook.functions.conditions import is_true
 from tallybook.functions.dates import between_days, day_literal, month_index, month_of, rising_sequence
 from tallybook.functions.numbers import exact_rate, rate, sum_counts, whole_mean
@@ -87,6 +88,45 @@ def renewal_state(books: Books) -> DataFrame:
     return books.subscriptions.agg(*named(renewal_state_measures(books.calendar)))
 
 
+def churn_causes(books: Books) -> DataFrame:
+    """The payers ``lost`` per segment and month, by why their access ended. They are the events of ``paid_churn``.
+
+    One that was ended before its paid time ran out has ``cancelled``. One whose grace period ran out counts as
+    ``renewal_failed``, and those make the ``involuntary_share``. The rest ``expired`` with no end on record.
+    """
+    failed = billing.in_grace_period()
+    causes = {
+        "lost": F.count("*"),
+        "cancelled": F.count_if(~failed),
+        "renewal_failed": F.count_if(failed),
+        "expired": F.count_if(F.isnull(failed)),
+        "involuntary_share": rate(F.count_if(failed), F.count("*")),
+    }
+    lost = books.subscriptions.where(F.col("churn_date") <= day_literal(books.calendar.yesterday))
+    return lost.groupBy("plan_segment", month_of("churn_date").alias("month")).agg(*named(causes))
+
+
+def payer_survival(books: Books) -> DataFrame:
+    """Each segment's Kaplan-Meier curve: the chance of keeping access beyond ``tenure_days`` after a first payment.
+
+    There is a row for each tenure at which a payer was ``lost``. A payer who is still active is ``at_risk`` up
+    to yesterday and no longer, so young subscriptions do not drag the curve down as they would a plain mean.
+    Access that ended before the first payment is lost on day 0, and payers without access dates are left out.
+    """
+    yesterday = day_literal(books.calendar.yesterday)
+    tenure = F.greatest(F.datediff(F.least("access_end", yesterday), "first_paid_date"), F.lit(0))
+    tenures = (
+        books.subscriptions.where((F.col("first_paid_date") <= yesterday) & F.isnotnull("access_end"))
+        .groupBy("plan_segment", tenure.alias("tenure_days"))
+        .agg(F.count("*").alias("payers"), F.count_if(F.col("access_end") <= yesterday).alias("lost"))
+    )
+    # A window holds at most a row per day of history.
+    segment = Window.partitionBy("plan_segment")
+    steps = tenures.withColumn("at_risk", F.sum("payers").over(segment.orderBy(F.desc("tenure_days"))))
+    survival = F.product(1 - F.col("lost") / F.col("at_risk")).over(segment.orderBy("tenure_days"))
+    return steps.where("lost > 0").select("plan_segment", "tenure_days", "at_risk", "lost", survival.alias("survival"))
+
+
 def cohort_retention(books: Books) -> DataFrame:
     """For each segment and month of first payment, how many still had access at each later month start."""
     this_month = month_number(books.calendar.today)

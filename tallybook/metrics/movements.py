@@ -1,4 +1,4 @@
-"""Why recurring revenue changed from one month end to the next."""
+"""Why recurring revenue changed from one month end to the next, and how much of it each cohort keeps."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import billing
 from tallybook.functions.dates import day_literal, month_from_index, month_index
-from tallybook.functions.numbers import cents, sum_money
+from tallybook.functions.numbers import cents, rate, sum_counts, sum_money
 from tallybook.ledger.books import Books
-from tallybook.operators.reshape import each_row
+from tallybook.operators.reshape import each_row, named
 from tallybook.periods import month_number
 from tallybook.rules import FREE_SEGMENT
 
@@ -51,6 +51,45 @@ def mrr_movements(books: Books) -> DataFrame:
     )
 
 
+def net_revenue_retention(books: Books) -> DataFrame:
+    """For each cohort and each finished month since: its recurring revenue, as a share of what it began with.
+
+    A subscription is valued as in ``mrr_movements``, and belongs to the first month at whose end it had a value.
+    ``net_retention`` counts upgrades and returns, so it can exceed 1. ``gross_retention`` counts no subscription
+    for more than it began with.
+
+    Only changes of value are added up, per cohort and month, so no row is made per subscription and quiet month.
+    """
+    in_order = Window.partitionBy("subscription_id").orderBy("month")
+    value, before, initial = F.col("value"), F.col("before"), F.col("start.value")
+    start = F.first(F.when(value > 0, F.struct("month", "value")), ignorenulls=True).over(in_order)
+    steps = _value_steps(books).withColumns({"start": start, "before": cents(F.lag("value").over(in_order))})
+    opens = F.col("month") == F.col("start.month")
+    changes = {
+        "cohort_size": F.count_if(opens),
+        "paying": F.count_if(value > 0) - F.count_if(before > 0),
+        "starting_mrr": sum_money(value, opens),
+        "mrr": sum_money(value - before),
+        "kept_mrr": sum_money(F.least(value, initial) - F.least(before, initial)),
+    }
+    cohort = F.col("start.month").alias("cohort")
+    monthly = steps.where(F.isnotnull("start")).groupBy(cohort, "month").agg(*named(changes))
+
+    last_month = month_number(books.calendar.today) - 1
+    months_after = F.explode(F.sequence(F.col("month") - F.col("cohort"), last_month - F.col("cohort")))
+    starting, current, kept = map(sum_money, ("starting_mrr", "mrr", "kept_mrr"))
+    totals = {
+        "cohort_size": sum_counts("cohort_size"),
+        "paying": sum_counts("paying"),
+        "starting_mrr": starting,
+        "mrr": current,
+        "net_retention": rate(100 * current, 100 * starting),
+        "gross_retention": rate(100 * kept, 100 * starting),
+    }
+    lasting = monthly.withColumn("months_after", months_after)
+    return lasting.groupBy(month_from_index(F.col("cohort")).alias("cohort_month"), "months_after").agg(*named(totals))
+
+
 def _value_steps(books: Books) -> DataFrame:
     """A subscription's ``value`` at the end of each ``month`` in which it ordered or its access ran out.
 

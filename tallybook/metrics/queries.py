@@ -64,6 +64,11 @@ def mrr_movements(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPO
     return movements.mrr_movements(open_saved_books(spark, data_dir, today))
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The recurring revenue of each monthly cohort of the saved ledger, as a share of what it began with."""
+    return movements.net_revenue_retention(open_saved_books(spark, data_dir, today))
+
+
 def payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many failed renewals were paid within the grace period, and how soon, per segment and month."""
     return recovery.payment_recovery(open_books(spark, data_dir), Extract(spark, data_dir)["subscription_changes"])
@@ -176,6 +181,16 @@ def segment_renewals(spark: SparkSession, data_dir: str, today: date = DEFAULT_R
     return _longer_than_a_day(volume.segment_renewals(open_books(spark, data_dir, today)))
 
 
+def churn_causes(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Each month's lost payers per segment: those who cancelled, whose renewal failed, or who just expired."""
+    return churn.churn_causes(open_books(spark, data_dir, today))
+
+
+def payer_survival(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Per segment, the chance that a payer still has access so many days after the first payment."""
+    return churn.payer_survival(open_books(spark, data_dir, today))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """How many of each month's first-time payers still have access months later."""
     return churn.cohort_retention(open_books(spark, data_dir, today))

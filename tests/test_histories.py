@@ -3,13 +3,22 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tallybook import Rules
 from tallybook.audits.queries import duplicate_charges
 from tallybook.ledger.queries import plan_history
 from tallybook.ledger.subscription_log import failed_renewals
-from tallybook.metrics.queries import mrr_movements, payment_recovery
+from tallybook.metrics.queries import (
+    churn_causes,
+    mrr_movements,
+    net_revenue_retention,
+    paid_churn,
+    payer_survival,
+    payment_recovery,
+)
 from tallybook.sources.extract import Extract
-from tests.support import assert_same_rows, order, utc, write_extract
+from tests.support import assert_same_rows, keyed, order, utc, write_extract
 from tests.worked_example import LITE_MONTHLY, LITE_YEARLY, TABLES, UNLIMITED_MONTHLY, subscription
 
 UNKNOWN_PLAN = 99
@@ -101,3 +110,50 @@ def test_one_subscription_makes_every_movement(spark, tmp_path):
         (5, 6, 0, 0, 0, 0, 0, 6),
     ]
     assert all(row[8:] == tuple(amount != 0 for amount in row[2:7]) for row in months)
+
+
+def test_an_upgrade_lifts_net_retention_but_not_gross(spark, tmp_path):
+    payments = [
+        *((1, "2026-02-05", "5", "2026-03-05"), (1, "2026-03-05", "12", "2026-07-05")),  # upgrades
+        *((2, "2026-02-10", "5", "2026-03-10"), (2, "2026-05-10", "2.50", "2026-06-10")),  # returns for less
+        *((3, "2026-04-01", "4", "2026-04-20"), (3, "2026-05-01", "8", "2026-06-01")),  # first worth something in May
+    ]
+    common = {"order_status": "Completed", "subscription_name": "Lite", "duration": "Monthly"}
+    fields = ("subscription_id", "subscribed_date", "total_amt", "paid_till")
+    rows = [common | dict(zip(fields, payment)) for payment in payments]
+    february, may = date(2026, 2, 1), date(2026, 5, 1)
+    assert_same_rows(
+        net_revenue_retention(spark, write_extract(tmp_path, saved_ledger=rows)),
+        [
+            (february, 0, 2, 2, 10, 10, 1, 1),
+            (february, 1, 2, 1, 10, 12, 1.2, 0.5),
+            (february, 2, 2, 1, 10, 12, 1.2, 0.5),
+            (february, 3, 2, 2, 10, Decimal("14.50"), 1.45, 0.75),
+            (may, 0, 1, 1, 8, 8, 1, 1),
+        ],
+    )
+
+
+@pytest.fixture
+def six_payers(tmp_path) -> str:
+    payers = [
+        ("2026-04-01", subscription(1, LITE_MONTHLY, "2026-05-01", "2026-04-10")),  # cancels, and is lost on day 30
+        ("2026-04-01", subscription(2, LITE_MONTHLY, "2026-05-01", "2026-05-08")),  # its grace runs out on day 37
+        ("2026-04-01", subscription(3, LITE_MONTHLY, "2026-06-01")),  # expires on day 61
+        ("2026-04-01", subscription(4, LITE_MONTHLY, "2026-06-15", "2026-06-18")),  # still in grace
+        ("2026-05-15", subscription(5, LITE_MONTHLY, "2026-07-15")),  # seen for only 33 days
+        ("2026-04-01", subscription(6, LITE_MONTHLY, None)),
+    ]
+    orders = [order(f"order {row['subscription_id']}", row["subscription_id"], day, "5") for day, row in payers]
+    return write_extract(tmp_path, **{**TABLES, "subscriptions": [row for _, row in payers], "billing_orders": orders})
+
+
+def test_the_causes_add_up_to_the_churn_events(spark, six_payers):
+    expected = [("Lite Monthly", date(2026, 5, 1), 2, 1, 1, 0, 0.5), ("Lite Monthly", date(2026, 6, 1), 1, 0, 0, 1, 0)]
+    assert_same_rows(churn_causes(spark, six_payers), expected)
+    assert keyed(paid_churn(spark, six_payers), "period")["lifetime"].churn_events == 3
+
+
+def test_a_young_payer_leaves_the_risk_set_without_being_lost(spark, six_payers):
+    curve = payer_survival(spark, six_payers).drop("plan_segment")
+    assert_same_rows(curve, [(30, 5, 1, 4 / 5), (37, 3, 1, 8 / 15), (61, 2, 1, 4 / 15)])
