@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def constant(value: list, kind: str) -> Column:
+    """A nested literal in one call to the JVM, where ``lit`` would take one per element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind)
+
+
 def each_record(records: Iterable[Mapping[str, object]], fields: str) -> Column:
     """A generator of one row per record. ``fields`` is like ``'name: string, day: date'``."""
-    document = json.dumps(list(records), default=str)
-    return F.inline(F.from_json(F.lit(document), f"array<struct<{fields}>>"))
+    return F.inline(constant(list(records), f"array<struct<{fields}>>"))
 
 
 def each_label(name: str, labels: Iterable[str]) -> Column:

@@ -3,14 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.constants import constant
 from tallybook.operators.joins import shuffle_partitions
 from tallybook.operators.reshape import union_all
+from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import stage
 
+# ``monotonically_increasing_id`` has the task's number above this many bits, and the row's number below.
+_ROW_BITS = 33
+
+
+def numbered(rows: DataFrame, name: str, path: StoragePath, span: str | None = None) -> tuple[DataFrame, int]:
+    """Store ``rows`` at ``path``. Returns them numbered from 0 in their order, in column ``name``, and the next number.
+
+    Each task numbers its own rows as it writes them, so only one count per task is fetched, and a
+    task that is run again later reads the same numbers.
+
+    Args:
+        span: A positive integer column. A row then uses up so many numbers, and gets the first of them.
+    """
+    width = F.col(span) if span else F.lit(1)
+    steps = rows.withColumn("_step", F.explode(F.sequence(F.lit(1), width)) if span else width)
+    marked = steps.withColumn(name, F.monotonically_increasing_id()).where("_step = 1").drop("_step")
+    marked.write.parquet(str(path), compression="zstd")
+    stored = rows.sparkSession.read.schema(marked.schema).parquet(str(path))
+    task = F.shiftright(name, _ROW_BITS).cast("int")
+    counts = dict(stored.groupBy(task).agg(F.sum(width)).collect())
+    firsts = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0) + 1))]
+    in_task = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return stored.withColumn(name, constant(firsts, "array<long>")[task] + in_task), firsts[-1]
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each key's first row in ``order``.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from tallybook.storage.paths import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The work folders of the innermost ``work_scope``.
+_SCOPE: ContextVar[list[StoragePath] | None] = ContextVar("work_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -27,8 +31,34 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return str(shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}")
+    """A path in the shared folder that nothing else uses. Inside a ``work_scope``, it goes when that ends."""
+    folder = unused_folder(spark, purpose)
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
+    return str(folder)
+
+
+def unused_folder(spark: SparkSession, purpose: str) -> StoragePath:
+    """A path in the shared folder that nothing else uses, and that no scope removes."""
+    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Remove the work folders that are made in the block when it ends.
+
+    A DataFrame that the library returns may read tables that were written on the way to it, so only the
+    caller knows when those can go. Write or collect such results inside the block. Scopes nest, and a
+    thread has its own unless it was started by ``in_parallel``.
+    """
+    made: list[StoragePath] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,10 +81,17 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize(rows, StoragePath(spark, new_work_folder(spark, purpose)))
 
 
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``stage`` the result of ``compute``, and remove the work folders that it took to get there."""
+    target = StoragePath(spark, new_work_folder(spark, purpose))
+    with work_scope():
+        return materialize(compute(), target)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[StoragePath]:
     """A new folder for intermediate tables, removed when the block ends."""
-    folder = StoragePath(spark, new_work_folder(spark, purpose))
+    folder = unused_folder(spark, purpose)
     try:
         yield folder
     finally:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallybook.operators import joins
 from tallybook.operators.components import connected_components
 from tallybook.operators.pruning import narrowed
-from tallybook.operators.sequences import value_changes, with_previous
+from tallybook.operators.sequences import numbered, value_changes, with_previous
+from tallybook.storage.paths import StoragePath
 from tests.support import assert_same_rows
 
 KEEP_PARTITIONS = {
@@ -152,3 +153,9 @@ def test_a_table_is_narrowed_only_while_the_keys_are_provably_few(spark, session
     session_settings({joins.BROADCAST_LIMIT_SETTING: "50000"})
     found = narrowed(labels(spark), spark.range(keys).toDF("key"), "key")
     assert_same_rows(found, labels(spark).where(F.col("key") < rows_left))
+
+
+@pytest.mark.parametrize(("span", "numbers", "following"), [(None, [0, 1, 2, 3], 4), ("id", [0, 1, 3, 6], 10)])
+def test_rows_are_numbered_across_tasks(spark, tmp_path, span, numbers, following):
+    rows, total = numbered(spark.range(1, 5, numPartitions=3), "number", StoragePath(spark, f"{tmp_path}/rows"), span)
+    assert ([row.number for row in rows.orderBy("id").collect()], total) == (numbers, following)

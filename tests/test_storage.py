@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tallybook.operators.pruning import is_among
+from tallybook.plans.parallel import in_parallel
 from tallybook.storage import formats, scratch
 from tallybook.storage.keyed import DELETED, KeyedTable
 from tallybook.storage.publishing import AnotherRunIsActive, Publisher
@@ -106,6 +107,22 @@ def test_scratch_space_is_under_the_sessions_checkpoint_folder(spark):
     assert not folder.exists()
 
 
+def test_a_scope_removes_its_own_work_folders_and_no_others(spark):
+    def staged(purpose: str = "scoped"):
+        return scratch.stage(notes(spark, 0, 2, "x"), purpose)
+
+    def folders() -> list[str]:
+        return [name.partition("-")[0] for name in scratch.shared_folder(spark).names() if name.startswith("scoped")]
+
+    outside = staged("scoped_outside")
+    with scratch.work_scope():
+        in_parallel(spark, staged, ["scoped_thread"])
+        result = scratch.stage_alone(spark, lambda: staged("scoped_step").where("id = 1"), "scoped_result")
+        assert folders() == ["scoped_outside", "scoped_result", "scoped_thread"]
+        assert_same_rows(result, [(1, "x")])
+    assert (folders(), outside.count()) == (["scoped_outside"], 2)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
