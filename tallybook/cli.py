@@ -23,6 +23,7 @@ from tallybook.sources.database import DatabaseSettings
 from tallybook.sources.extract import Extract
 from tallybook.storage import formats
 from tallybook.storage.publishing import Publisher
+from tallybook.storage.scratch import work_scope
 from tallybook.storage.tables import VersionedFolder
 from tallybook.streaming.changes import HourlyChangeStream, OrderUpsertStream, PeriodKpiStream
 from tallybook.streaming.orders import DailyRevenueStream, TrialConversionStream
@@ -53,11 +54,11 @@ _OPTIONS = {
 
 _STREAMS = {
     "daily-revenue": lambda args: DailyRevenueStream(_books(args), args.output),
-    "trial-conversions": lambda args: TrialConversionStream(build_session(), args.output),
+    "trial-conversions": lambda args: TrialConversionStream(build_session(), args.output, _rules(args)),
     "order-upsert": lambda args: OrderUpsertStream(_books(args).source_orders, args.output),
     "period-kpis": lambda args: PeriodKpiStream(_books(args), args.output),
     "active-churn": lambda args: ActiveChurnStream(_books(args), _extracted_at(args), args.output),
-    "hourly-changes": lambda args: HourlyChangeStream(build_session(), args.output),
+    "hourly-changes": lambda args: HourlyChangeStream(build_session(), args.output, _rules(args)),
     "saved-ledgers": lambda args: SavedLedgerStream(build_session(), args.output),
 }
 
@@ -67,7 +68,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        return args.run(args) or 0
+        with work_scope():
+            return args.run(args) or 0
     except (OSError, ValueError) as problem:
         log.error("%s", problem)
         return 2

@@ -2,7 +2,8 @@
 
 Open them from the source tables (``SourceBooks``) or from a stored or saved ledger (``LedgerBooks``)
 and pass them to any function of ``metrics``, ``rosters``, ``reports`` or ``audits``. The datasets are
-lazy. The only jobs that building them starts are the small probes that choose a join strategy.
+lazy, apart from small probes that choose a join strategy. Only ``with_stored_facts`` and ``with_latest_order``
+write a table when they are called; ``work_scope`` removes those.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tallybook.functions import billing, devices
 from tallybook.functions.conditions import is_true
 from tallybook.functions.dates import between_days, day_literal, local_seconds, near_days
+from tallybook.functions.digests import row_hash
 from tallybook.ledger import orders as classify
 from tallybook.ledger.facts import facts_from_ledger, facts_from_summaries, summaries_from_sources
 from tallybook.ledger.keys import KeyJoins
@@ -157,11 +159,10 @@ class SourceBooks(Books):
         tables = (self.source_plans, self.source_subscriptions, self.source_orders)
         return SourceBooks(*tables, self.calendar, rules, self.joins)
 
-    def fingerprint(self) -> str:
-        """Text that changes with the rules, and with the content of the plans or subscriptions."""
-        content = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
-        digests = [table.agg(content).first()[0] for table in (self.source_plans, self.source_subscriptions)]
-        return repr((self.rules, digests))
+    def fingerprint(self, with_orders: bool = True) -> str:
+        """Text that changes with the rules, and with the content of the plans, subscriptions or orders."""
+        tables = [self.source_plans, self.source_subscriptions, *([self.source_orders] if with_orders else [])]
+        return repr((self.rules, [table.agg(F.bit_xor(row_hash(table.columns))).first()[0] for table in tables]))
 
     @cached_property
     def plans(self) -> DataFrame:

@@ -90,3 +90,19 @@ def test_kpis_can_be_rebuilt_from_the_stored_ledger(spark, worked_extract, tmp_p
 def test_a_stream_that_needs_the_sources_says_so(spark, tmp_path, caplog):
     assert cli.main(["stream", "period-kpis", "--landing", str(tmp_path), "--output", str(tmp_path)]) == 2
     assert "--data" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("stream", "landing", "table", "counted"),
+    [
+        ("hourly-changes", "order_changes", "hourly_changes", "cancellations > 0"),
+        ("trial-conversions", "billing_orders", "trials", "true"),
+    ],
+)
+def test_rules_reach_the_streams_that_need_no_source_tables(
+    spark, awkward_extract, tmp_path, stream, landing, table, counted
+):
+    (tmp_path / "rules.toml").write_text('settled_statuses = ["none"]\ncancelled_statuses = ["none"]')
+    arguments = f"--landing {awkward_extract}/{landing}.parquet --output {tmp_path} --rules {tmp_path}/rules.toml"
+    assert cli.main(["stream", stream, *arguments.split()]) == 0
+    assert spark.read.parquet(*VersionedFolder(spark, str(tmp_path / table)).current()).where(counted).isEmpty()

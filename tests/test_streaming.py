@@ -84,9 +84,13 @@ def test_two_feeds_survive_a_stop_between_their_commits(spark, awkward_extract,
     assert_matches_definition(result, "churn_after_changes", awkward_extract)
 
 
-def test_kpis_go_on_with_a_new_report_date_but_not_with_a_new_extract(spark, worked_extract, tmp_path):
-    first, *others = worked_example.SUBSCRIPTIONS
-    tables = {**worked_example.TABLES, "subscriptions": [{**first, "plan_id": worked_example.BUSINESS}, *others]}
+@pytest.mark.parametrize(
+    ("table", "edit"),
+    [("subscriptions", {"plan_id": worked_example.BUSINESS}), ("billing_orders", {"order_status": "Failed"})],
+)
+def test_kpis_go_on_with_a_new_report_date_but_not_with_a_new_extract(spark, worked_extract, tmp_path, table, edit):
+    first, *others = worked_example.TABLES[table]
+    tables = {**worked_example.TABLES, table: [first | edit, *others]}
     output = str(tmp_path / "output")
     PeriodKpiStream(open_books(spark, worked_extract), output).prepare()
     PeriodKpiStream(open_books(spark, worked_extract, FEED_END), output).prepare()
