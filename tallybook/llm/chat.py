@@ -26,10 +26,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallybook.llm.arrays import CHUNK_BYTES, as_list, row_sums, slabs, split_at
-from tallybook.llm.frames import numbered
 from tallybook.llm.tasks import Batches, map_batches, text_of
 from tallybook.llm.vocabulary import ID_TYPE, Vocabulary
 from tallybook.operators.joins import lookup
+from tallybook.operators.sequences import numbered
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import new_work_folder, stage
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import packing, quality
+from tallybook.llm import packing, quality, toxicity
 from tallybook.llm.vocabulary import Vocabulary
 from tallybook.operators.joins import lookup
 
@@ -28,14 +28,29 @@ def fit_quality_filter(documents: DataFrame, labels: DataFrame, max_trusted: int
             a join to them all would shuffle every text. The raw counts always cover all documents.
     """
     approved = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    approved = approved.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= max_trusted / max(1, approved.count()))
+    approved = _about(max_trusted, approved)
     texts = documents.select("doc_id", "text")
     trusted = lookup(texts, approved, "doc_id", "left_semi", spread_by=["text"], max_table_rows=approved.count())
     return quality.fit(trusted, texts)
 
 
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> toxicity.ToxicityModel:
+    """Learn from the ``documents`` that ``labels`` mark as toxic or not.
+
+    Args:
+        max_labels: Of more labels, a hash chooses about so many, as in ``fit_quality_filter``.
+    """
+    marked = _about(max_labels, labels.select("doc_id", "toxic").dropna())
+    texts = documents.select("doc_id", "text")
+    return toxicity.fit(lookup(texts, marked, "doc_id", spread_by=["text"], max_table_rows=marked.count()))
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Where best-fit packing puts each piece of each document, with a checksum in place of the piece's ids."""
     vocabulary = Vocabulary.read(TRAINING_VOCABULARY)
     pieces = packing.cut_documents(documents.select("doc_id", "text"), vocabulary, SEPARATOR_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def _about(count: int, labels: DataFrame) -> DataFrame:
+    return labels.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= count / max(1, labels.count()))

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.reshape import named
-from tallybook.storage.paths import StoragePath
 
 ROW = "row"
 
 # Keeps the struct from being empty, which Parquet cannot store.
 _FILLER = "_enclosed_row"
 
-# ``monotonically_increasing_id`` has the task's number above this many bits, and the row's number below.
-_ROW_BITS = 33
-
 
 def enclose(rows: DataFrame, without: str | None = None, /, **working: Column) -> DataFrame:
     """The columns of ``rows``, perhaps less one, in one struct, beside working columns that cannot clash with them."""
@@ -40,27 +34,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return disclose(enclosed, *enclosed.columns[1:])
 
 
-def numbered(rows: DataFrame, name: str, path: StoragePath) -> tuple[DataFrame, int]:
-    """Store ``rows`` at ``path``. Returns them numbered from 0 in their order, in column ``name``, and their count.
-
-    Each task numbers its own rows as it writes them, so only one count per task is fetched, and a
-    task that is run again later reads the same numbers.
-    """
-    marked = rows.withColumn(name, F.monotonically_increasing_id())
-    marked.write.parquet(str(path), compression="zstd")
-    stored = rows.sparkSession.read.schema(marked.schema).parquet(str(path))
-    task = F.shiftright(name, _ROW_BITS).cast("int")
-    counts = dict(stored.groupBy(task).count().collect())
-    firsts = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0) + 1))]
-    in_task = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    return stored.withColumn(name, constant(firsts, "array<long>")[task] + in_task), firsts[-1]
-
-
-def constant(value: list, kind: str) -> Column:
-    """A nested literal in one call to the JVM, where ``lit`` would take one per element."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def growing_ranges(count: int, factor: int) -> Iterator[range]:
     """The numbers below ``count`` in ranges of 1, ``factor``, ``factor`` squared and so on."""
     start, size = 0, 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bpe, chat, corpus, language_id, lm_scoring, search, shards, simhash, url_filter
+from tallybook.llm import bpe, chat, corpus, language_id, lm_scoring, resampling, search, shards, simhash, url_filter
 from tallybook.llm.corpus import MULTILINGUAL_VOCABULARY, TRAINING_VOCABULARY, read_table
 from tallybook.llm.frames import with_fields
 from tallybook.llm.url_filter import ALLOW, BLOCK, UrlRule
@@ -92,6 +92,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and rank the twentieth that is drawn."""
+    documents = _texts(spark, data_dir)
+    return resampling.fit(read_table(spark, data_dir, "benchmark"), documents).rank(documents)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from the labels of four in five."""
+    documents, held_out = _texts(spark, data_dir), _fold(5) == 0
+    model = corpus.fit_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.label(documents.withColumn("held_out", held_out)).drop("text")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

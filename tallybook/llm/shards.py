@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import bounds_of, chunks, flatten, ranges, split_at
-from tallybook.llm.frames import disclose, enclose, numbered
+from tallybook.llm.frames import disclose, enclose
 from tallybook.llm.permutation import FeistelPermutation
 from tallybook.llm.tasks import Batches, column_function, map_batches, runs, session_setting, text_of
 from tallybook.llm.vocabulary import Vocabulary
 from tallybook.operators.joins import shuffle_partitions
+from tallybook.operators.sequences import numbered
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import temporary_folder
 

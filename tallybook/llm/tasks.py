@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.llm.arrays import CHUNK_ROWS, chunks
-from tallybook.storage.paths import StoragePath
-from tallybook.storage.scratch import new_work_folder
+from tallybook.storage.scratch import unused_folder
 
 Batches = Iterable[pa.RecordBatch]
 
 _ARCHIVE = "tallybook-code.zip"
 _SHIPPING = Lock()
+_SETTING = Lock()
+# Per session and setting: the session's own value, and then that of each block that is running.
+_SETTING_VALUES: dict[tuple[SparkSession, str], list[str]] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -31,7 +33,7 @@ def ship_library(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _SHIPPING:
         if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-            target = StoragePath(spark, new_work_folder(spark, "code")) / _ARCHIVE
+            target = unused_folder(spark, "code") / _ARCHIVE
             target.write_bytes(_zipped(package))
             context.addPyFile(target.uri())
 
@@ -46,13 +48,19 @@ def _zipped(package: Path) -> bytes:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the jobs that a block runs."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting for the jobs that a block runs. Of blocks that overlap, the last to end restores it."""
+    with _SETTING:
+        values = _SETTING_VALUES.setdefault((spark, name), [spark.conf.get(name)])
+        values.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _SETTING:
+            del values[values.index(value, 1)]
+            spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _SETTING_VALUES[spark, name]
 
 
 def text_of(column: Column | str) -> Column:
