@@ -2,6 +2,9 @@
 
 Token ids are a binary column of little-endian unsigned 32-bit numbers. Spark moves such a value as one
 block, and can slice, join and hash it with its own functions; ``id_array`` unpacks it.
+
+These are column functions, so they rename and replace nothing. Every row gets its own result, repeated rows
+the same one, and an empty table stays empty. Of equally ranked pairs in a word, the leftmost merges first.
 """
 
 from __future__ import annotations

@@ -7,9 +7,12 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tallybook.llm.corpus import MULTILINGUAL_VOCABULARY, TRAINING_VOCABULARY
-from tallybook.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from tallybook.llm.vocabulary import Vocabulary
 from tests.llm.support import DOCUMENT_FIELDS, ODD_DOCUMENTS, table_rows, with_clashes
 
+# The published split pattern of the rank files.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="session")
 def corpus_dir(data_root) -> str:
@@ -54,5 +57,5 @@ def tiktoken_ids():
     """The ids of a text in the multilingual vocabulary, according to the ``tiktoken`` library."""
     lines = Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_VOCABULARY).read_text().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")

@@ -1,20 +1,24 @@
 import base64
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
+import regex
+import tiktoken
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallybook.llm import bpe, queries
 from tallybook.llm.arrays import split_at
 from tallybook.llm.merges import BUCKET_WIDTHS
-from tallybook.llm.vocabulary import Vocabulary
+from tallybook.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm.support import ODD_DOCUMENTS, packed, prose, unpacked
 from tests.support import assert_same_rows
 
 # Characters at which the split pattern changes its mind.
 TRICKY = " \n\t\r\x1c\x85\xa0\u2003\u3000'stlred.,aZé×я1²!€🙂"
-TEXTS = strategies.lists(strategies.text(TRICKY) | strategies.text(strategies.characters(max_codepoint=0x52F)))
+TEXTS = strategies.lists(strategies.text(TRICKY) | strategies.text(strategies.characters(codec="utf-8")))
 
 
 def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
@@ -28,6 +32,21 @@ def test_ids_are_those_of_both_libraries(vocabulary, tokenizers_ids, multilingua
     assert encoded(multilingual_vocabulary, texts) == list(map(tiktoken_ids, texts))
 
 
+def test_all_of_unicode_splits_as_in_both_libraries(vocabulary, tokenizers_ids, multilingual_vocabulary, tiktoken_ids):
+    """Assigned characters stand beside a letter, a digit, a blank and a clitic. The others are tried in runs."""
+    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    beside = [f"a{each}'s {each}1" for each in regex.findall(r"[^\p{Cn}\p{Co}]", everything)]
+    texts = ["\n".join(beside[start : start + 1000]) for start in range(0, len(beside), 1000)]
+    assert encoded(vocabulary, texts) == list(map(tokenizers_ids, texts))
+    assert encoded(multilingual_vocabulary, texts) == list(map(tiktoken_ids, texts))
+
+    unassigned = "".join(regex.findall(r"[\p{Cn}\p{Co}]+", everything))
+    assert len(SPLIT_PATTERN.findall(unassigned)) == len(ByteLevel().pre_tokenize_str(unassigned)) == 1
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    classed = tiktoken.Encoding("own", pat_str=r"[\p{L}\p{N}\s]", mergeable_ranks=single_bytes, special_tokens={})
+    assert classed.encode_ordinary(unassigned) == []
+
+
 def test_pieces_at_the_edges_of_every_bucket(multilingual_vocabulary, tiktoken_ids):
     runs = [prose(0, 200).replace(" ", ""), "a" * 300, "=" * 300, "0" * 300]
     texts = [run[: width + extra] for run in runs for width in BUCKET_WIDTHS for extra in (-1, 0, 1)]
