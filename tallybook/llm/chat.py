@@ -26,12 +26,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallybook.llm.arrays import CHUNK_BYTES, as_list, row_sums, slabs, split_at
-from tallybook.llm.tasks import Batches, map_batches, text_of
+from tallybook.llm.dialogues import divide, gathered
+from tallybook.llm.tasks import Batches, map_batches
 from tallybook.llm.vocabulary import ID_TYPE, Vocabulary
-from tallybook.operators.joins import lookup
-from tallybook.operators.sequences import numbered
-from tallybook.storage.paths import StoragePath
-from tallybook.storage.scratch import new_work_folder, stage
+from tallybook.operators.joins import find_hot_keys, lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
@@ -61,16 +59,16 @@ def rotate_perspectives(
     speaker: str = "role",
     text: str = "text",
     marker_ids: tuple[int, int] | None = None,
-    max_turns: int = 512,
-    context_turns: int = 8,
+    max_turns: int = 2048,
+    context_turns: int | None = None,
 ) -> DataFrame:
-    """A row for each conversation and each of its speakers but 'system'. Other input columns are ignored.
+    """Each conversation, whole, from the perspective of each of its speakers but 'system'.
 
     ==============  ================================================================================================
-    ``part``        From 0. A conversation of over ``max_turns`` turns goes on in further parts, each rotated among
-                    those who speak in it, so no task has to hold a conversation of any length.
+    ``part``        From 0. A conversation of over ``max_turns`` turns takes several rows per perspective, so no task
+                    has to hold it whole. Their texts, ids and masks concatenate to exactly its one rendering.
     ``assistant``   The speaker whose perspective this is.
-    ``n_turns``     The part's own turns, without those that it repeats as context.
+    ``n_turns``     The part's own turns.
     ``text``        The rendered dialogue.
     ``spans``       The code points of ``text`` to train on: the assistant's words, each with the end marker.
     ``token_ids``   Its packed ids. Marker strings inside a turn are ordinary text, so they cannot forge a turn.
@@ -79,52 +77,51 @@ def rotate_perspectives(
     ==============  ================================================================================================
 
     Turns are sorted by ``order``, nulls first, and ties by speaker and text. Repeated rows are repeated turns,
-    and a null text is empty. A turn without a speaker is that of a user called 'unknown', who is never the
-    assistant. A part in which nobody could be is rendered once, with a null ``assistant`` and nothing to train
-    on, so no turn is lost. Turns without a conversation form one together. An empty table stays empty.
+    and a null text is empty. A long text is never cut, but counts as several turns towards ``max_turns``. A turn
+    without a speaker is that of a user called 'unknown', who is never the assistant. A conversation in which
+    nobody could be is rendered once, with a null ``assistant`` and nothing to train on. Turns without a
+    conversation form one together. Other input columns are ignored, and an empty table stays empty.
 
     Args:
         marker_ids: The ids that start and end a turn; by default the two after the vocabulary's end of text.
-        context_turns: A further part opens with up to so many last turns of the part before, so that no answer is
-            trained on without its question. They are not trained on a second time.
+        context_turns: If given, each part is instead an example of its own, for a model with a short context. It
+            is rotated among those who speak in it, and opens with up to so many last turns of the part before,
+            which are not trained on a second time.
     """
-    if max_turns < 1 or context_turns < 0:
-        raise ValueError("max_turns must be positive, and context_turns cannot be negative")
-    rows = turns.select(
-        F.col(conversation).alias("conversation"),
-        F.col(order).alias("position"),
-        F.make_valid_utf8(F.col(speaker).cast("string")).alias("speaker"),
-        text_of(text).alias("text"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("own_part", "position", "speaker", "text")))
-    parts = _with_part(rows, max_turns, context_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
-    schema = StructType([rows.schema["conversation"], *StructType.fromDDL(_EXAMPLE)])
+    if context_turns is not None and context_turns < 0:
+        raise ValueError("context_turns cannot be negative")
+    short, long = divide(turns, conversation, order, speaker, text, max_turns)
+    parts = _among_own_speakers(short.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)}))
+    if long is not None and context_turns is None:
+        parts = parts.unionByName(_among_all_speakers(long))
+    elif long is not None:
+        parts = parts.unionByName(_among_own_speakers(_with_context(long, max_turns, context_turns)))
+    schema = StructType([parts.schema["conversation"], *StructType.fromDDL(_EXAMPLE)])
     template = _Template(vocabulary, marker_ids or (vocabulary.size + 1, vocabulary.size + 2))
     examples = map_batches(parts, partial(_examples, template, to_arrow_schema(schema)), schema)
     return examples.withColumnRenamed("conversation", conversation)
 
 
-def _with_part(rows: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
-    """Each turn with its ``own_part``, once for each ``part`` that shows it.
+def _among_own_speakers(turns: DataFrame) -> DataFrame:
+    """A row per part, with its ``turns`` and the ``assistants`` to render it for."""
+    speakers = F.collect_set(F.when(~F.col("is_context") & (F.col("speaker") != SYSTEM), F.col("speaker")))
+    return turns.groupBy("conversation", "part").agg(gathered("is_context"), F.sort_array(speakers).alias("assistants"))
 
-    Only the turns of long conversations need counting off. A range shuffle spreads each of those over the tasks.
-    """
-    only_part = dict.fromkeys(("own_part", "part"), F.lit(0).cast("long"))
-    keyed = rows.withColumn("key", F.xxhash64("conversation"))
-    long_ones = stage(keyed.groupBy("key").count().where(F.col("count") > max_turns).select("key"), "long-chats")
-    if not (long_count := long_ones.count()):
-        return rows.withColumns(only_part)
-    join = partial(lookup, key="key", spread_by=["position", "text"], max_table_rows=long_count)
-    in_order = join(keyed, long_ones, how="left_semi").orderBy("key", "position", "speaker", "text")
-    spark = rows.sparkSession
-    counted, _ = numbered(in_order, "number", StoragePath(spark, new_work_folder(spark, "long-chat-turns")))
-    ends = counted.groupBy("key").agg(F.min("number").alias("first"), F.max("number").alias("last"))
-    own, reached, final = (
-        F.expr(f"({number} - first) div {max_turns}") for number in ("number", f"number + {context_turns}", "last")
-    )
-    shown_in = F.explode(F.sequence(own, F.least(own + 1, reached, final)))
-    continued = join(counted, ends).select(*rows.columns, own.alias("own_part"), shown_in.alias("part"))
-    return continued.unionByName(join(keyed, long_ones, how="left_anti").drop("key").withColumns(only_part))
+
+def _among_all_speakers(turns: DataFrame) -> DataFrame:
+    """A row per part of a long conversation and speaker of any of its parts, since those may be many."""
+    parts = turns.groupBy("conversation", "dialogue", "part").agg(gathered(F.lit(False).alias("is_context")))
+    speakers = turns.where(F.col("speaker") != SYSTEM).select("dialogue", "speaker").distinct()
+    longest = partial(find_hot_keys, turns, "dialogue")
+    joined = lookup(parts, speakers, "dialogue", "left", spread_by=["part"], hot_keys=longest)
+    return joined.select("conversation", "part", "turns", F.array_compact(F.array("speaker")).alias("assistants"))
+
+
+def _with_context(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """The last turns of each part once more, as the context of the next."""
+    reached = F.expr(f"least(part + 1, (place + {context_turns}) div {max_turns}, last_part)")
+    shown = turns.withColumn("shown_in", F.explode(F.sequence("part", reached)))
+    return shown.withColumns({"is_context": F.col("shown_in") > F.col("part"), "part": F.col("shown_in")})
 
 
 class _Template:
@@ -141,8 +138,7 @@ class _Template:
         bounds = parts.offsets.to_numpy()
         for rows in slabs(row_sums(sizes, bounds - bounds[0]), CHUNK_BYTES):
             flat, counts = parts[rows].flatten(), np.diff(bounds)[rows]
-            is_context = flat.field("own_part").to_numpy() < np.repeat(batch["part"][rows].to_numpy(), counts)
-            speakers, texts = as_list(flat.field("speaker")), as_list(flat.field("text"))
+            speakers, texts, is_context = (as_list(flat.field(name)) for name in ("speaker", "text", "is_context"))
             headers = list(map(_header, speakers))
             turns = map(_Turn, speakers, is_context, headers, self._encode(headers), texts, self._encode(texts))
             for count in counts:
@@ -191,8 +187,7 @@ def _examples(template: _Template, schema: pa.Schema, batches: Batches) -> Batch
     pending, size = [], 0
     for batch in batches:
         for place, turns in zip(batch.drop_columns(["turns"]).to_pylist(), template.dialogues(batch)):
-            speakers = {turn.speaker for turn in turns if not turn.is_context} - {None, SYSTEM}
-            for assistant in sorted(speakers) or [None]:
+            for assistant in place["assistants"] or [None]:
                 pending.append(place | template.render(turns, assistant))
                 size += len(pending[-1]["text"])
                 if size >= CHUNK_BYTES:

@@ -93,6 +93,26 @@ def test_a_long_conversation_goes_on_in_parts_and_loses_no_turn(rotate, key):
     assert [text for row in examples for text in trained_texts(row)] == [*map(str, range(95)), "Hi"]
 
 
+def test_the_parts_of_a_long_dialogue_concatenate_to_everyones_whole_rendering(rotate):
+    """One participant speaks only at the start, and one only at the end."""
+    speakers = ["system", "cy", *["ana", "bo"] * 299, "di"]
+    turns = [(1, number, name, f"t{number}") for number, name in enumerate(speakers)]
+    wholes, parts = rotate(turns), rotate(turns, max_turns=100)
+    assert [(row.part, row.assistant) for row in wholes] == [(0, "ana"), (0, "bo"), (0, "cy"), (0, "di")]
+    for whole in wholes:
+        headers = ({whole.assistant: "assistant", "system": "system"}.get(n, f"user name={n}") for n in speakers)
+        assert whole.text == "".join(f"<|im_start|>{header}\nt{n}<|im_end|>\n" for n, header in enumerate(headers))
+        own = [row for row in parts if row.assistant == whole.assistant]
+        assert [row.part for row in own] == list(range(7))
+        for column, nothing in {"text": "", "token_ids": b"", "loss_mask": b""}.items():
+            assert nothing.join(row[column] for row in own) == whole[column]
+
+
+def test_long_turns_fill_a_part_sooner(rotate):
+    examples = rotate([(1, turn, None, "word " * 7000) for turn in range(5)], max_turns=10)
+    assert [(row.part, row.assistant, row.n_turns) for row in examples] == [(0, None, 2), (1, None, 2), (2, None, 1)]
+
+
 def test_a_further_part_sees_the_turns_before_it_without_training_on_them(rotate):
     speakers = ["ana", "bo", "cy", "ana", "bo", "ana", "bo"]
     examples = rotate([(1, turn, name, f"t{turn}") for turn, name in enumerate(speakers)], max_turns=3, context_turns=2)
@@ -108,5 +128,5 @@ def test_a_further_part_sees_the_turns_before_it_without_training_on_them(rotate
 
 
 def test_no_part_consists_of_context_alone(rotate):
-    examples = rotate([(1, turn, "ana", "Hi") for turn in range(4)], max_turns=2)
+    examples = rotate([(1, turn, "ana", "Hi") for turn in range(4)], max_turns=2, context_turns=8)
     assert [(row.part, row.n_turns, row.text.count("Hi")) for row in examples] == [(0, 2, 2), (1, 2, 4)]
