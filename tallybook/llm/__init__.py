@@ -1,5 +1,7 @@
 """Preparing text for language-model training: filtering, scoring, deduplicating, tokenizing and packing.
 
 Spark partitions and shuffles the work; NumPy and Arrow do the arithmetic inside each task, a few megabytes at a
-time. An operator keeps the columns of its input, and an output column replaces an input column of the same name.
+time. An operator whose result has a row per input row, or per piece of one, keeps the columns of its input, and an
+output column replaces an input column of the same name. Those that make new rows (sequences, search results,
+conversations) ignore the columns that they do not name. ``work_scope`` removes the tables that results read.
 """

@@ -67,6 +67,10 @@ def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK
         yield pa.concat_arrays([values[rows]]).cast(narrow)
 
 
+def row_slices(size: int, rows: pa.Array | pa.RecordBatch) -> Iterator:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
 def as_list(values: pa.Array) -> list:
     """``to_pylist`` for text and binary values, at a tenth of its cost."""
     return values.to_numpy(zero_copy_only=False).tolist()

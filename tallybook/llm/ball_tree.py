@@ -1,4 +1,4 @@
-"""Branch and bound for the greatest inner products, over one shard's integer vectors and many queries at once.
+"""Branch and bound for the greatest inner products, over one shard's whole-number vectors and many queries at once.
 
 The bound is that of Ram and Gray, "Maximum Inner-Product Search Using Cone Trees" (2012): no vector in a
 ball scores more than the centre does plus the radius times the length of the query.
@@ -11,10 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_SCORE, NO_ID = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
+# What stands for a score that 64 bits cannot hold.
+TOO_LOW, TOO_HIGH = NO_SCORE + 1, np.iinfo(np.int64).max
 
 # Bounds are computed in floating point, so each ball is widened by far more than any rounding error.
 _SLACK = 1e-9
-_EXACT_IN_FLOAT = 2.0**52
+_EXACT_IN_FLOAT, _EXACT_IN_LONG = 2.0**52, 2.0**62
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,10 @@ class _Ball:
     children: tuple[_Ball, ...]
 
 
+def widened(radii: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return radii + _SLACK * (radii + np.linalg.norm(centres, axis=-1))
+
+
 class Leaders:
     """Each query's best ``k`` so far: higher scores first, then smaller ids.
 
@@ -75,8 +81,6 @@ class BallTree:
         """
         floats = queries.astype(np.float64)
         lengths = np.linalg.norm(floats, axis=1)
-        reach = lengths.max(initial=0) * (np.linalg.norm(self._root.centre) + self._root.radius)
-        factors = floats if reach < _EXACT_IN_FLOAT else queries
 
         def bound(ball: _Ball, active: np.ndarray) -> np.ndarray:
             return floats[active] @ ball.centre + lengths[active] * ball.radius
@@ -87,7 +91,8 @@ class BallTree:
                 return 0
             if not ball.children:
                 ids = self._ids[ball.members]
-                scores = (factors[active] @ self._vectors[ball.members].T.astype(factors.dtype)).astype(np.int64)
+                reach = lengths[active].max() * (np.linalg.norm(ball.centre) + ball.radius)
+                scores = _exact_products(queries[active], self._vectors[ball.members].T, reach)
                 scores[excluded_ids[active, None] == ids] = NO_SCORE
                 leaders.offer(active, scores, ids)
                 return scores.size
@@ -107,10 +112,19 @@ class BallTree:
         points = self._vectors[members].astype(np.float64)
         centre = points.mean(axis=0)
         distances = np.linalg.norm(points - centre, axis=1)
-        radius = distances.max() + _SLACK * (distances.max() + np.linalg.norm(centre))
+        radius = widened(distances.max(), centre)
         if len(members) <= self._leaf_size:
             return _Ball(centre, radius, members, ())
         one = points[distances.argmax()]
         other = points[np.linalg.norm(points - one, axis=1).argmax()]
         halves = np.array_split(members[np.argsort(points @ (other - one))], 2)
-        return _Ball(centre, radius, members, tuple(map(self._build, halves)))
+        return _Ball(centre, radius, members[:0], tuple(map(self._build, halves)))
+
+
+def _exact_products(left: np.ndarray, right: np.ndarray, reach: float) -> np.ndarray:
+    """A product of matrices of whole numbers, in the fastest type that holds every sum of up to ``reach``."""
+    if reach < _EXACT_IN_LONG:
+        kind = np.float64 if reach < _EXACT_IN_FLOAT else np.int64
+        return (left.astype(kind, copy=False) @ right.astype(kind, copy=False)).astype(np.int64)
+    unbounded = np.frompyfunc(int, 1, 1)
+    return (unbounded(left) @ unbounded(right)).clip(TOO_LOW, TOO_HIGH).astype(np.int64)

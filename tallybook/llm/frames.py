@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.joins import find_hot_keys
 from tallybook.operators.reshape import named
 
 ROW = "row"
@@ -34,9 +35,19 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return disclose(enclosed, *enclosed.columns[1:])
 
 
-def growing_ranges(count: int, factor: int) -> Iterator[range]:
-    """The numbers below ``count`` in ranges of 1, ``factor``, ``factor`` squared and so on."""
-    start, size = 0, 1
+def draw(keys: DataFrame, *content: str) -> Column:
+    """A hash of ``key`` and ``content`` that deals rows into even shares, the same however they are partitioned.
+
+    Equal rows would all get one share. So if a value is hot among the ``keys``, its rows go by their task too.
+    """
+    hot = find_hot_keys(keys.select(F.xxhash64("key").alias("hashed")), "hashed")
+    salts = [F.when(F.xxhash64("key").isin(*hot), F.spark_partition_id())] if hot else []
+    return F.xxhash64("key", *content, *salts)
+
+
+def growing_ranges(count: int, factor: int, first: int = 1) -> Iterator[range]:
+    """The numbers below ``count`` in ranges, each ``factor`` times as long as the one before."""
+    start, size = 0, first
     while start < count:
         yield range(start, min(start + size, count))
         start, size = start + size, size * factor

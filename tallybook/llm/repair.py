@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallybook.llm import role_edits
+from tallybook.llm.arrays import row_slices
 from tallybook.llm.dialogues import divide, gathered
 from tallybook.llm.role_edits import END, OTHER_ROLE, OUTSIDE, ROLE_INITIALS, UNUSABLE
 from tallybook.llm.tasks import Batches, column_function, map_batches, runs
@@ -220,10 +221,7 @@ def _per_row(function: Callable, result: str, *arguments: str, rows: int = _ROWS
     def apply(values: pa.StructArray) -> pa.Array:
         return pa.array([function(**named) for named in values.to_pylist()], arrow_type)
 
-    def split(values: pa.StructArray) -> list[pa.Array]:
-        return [values[start : start + rows] for start in range(0, len(values), rows)]
-
-    return column_function(apply, result, split)(F.struct(*arguments))
+    return column_function(apply, result, partial(row_slices, rows))(F.struct(*arguments))
 
 
 def _transcript() -> Column:

@@ -1,30 +1,121 @@
-"""Exact top-k search by inner product, with any number of queries against any number of vectors."""
+"""Exact top-k search by inner product, with any number of queries against any number of vectors.
+
+Vectors are clustered, each cluster is dealt into shards of bounded size, and each shard's ball tree is built once
+and stored. A query searches one shard of its best cluster first. It then takes its k-th score so far through the
+other shards in growing waves, and is sent only to those whose cluster could beat that score.
+"""
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tallybook.llm.ball_tree import NO_ID, NO_SCORE, BallTree, Leaders
+from tallybook.llm.arrays import as_list, bounds_of, owners, record, row_slices
+from tallybook.llm.ball_tree import NO_ID, NO_SCORE, TOO_HIGH, TOO_LOW, BallTree, Leaders, widened
 from tallybook.llm.frames import growing_ranges
-from tallybook.llm.tasks import ship_library
+from tallybook.llm.tasks import Batches, column_function, map_batches, runs
+from tallybook.operators.constants import constant
 from tallybook.operators.joins import shuffle_partitions
-from tallybook.storage.scratch import stage
+from tallybook.storage.paths import StoragePath
+from tallybook.storage.scratch import materialize, new_work_folder, stage, stage_alone, work_scope
 
-# Two vectors whose squared lengths are below this have an inner product that fits a signed 64-bit number.
-_MAX_SQUARED_LENGTH = 9e18
+# The most numbers in one matrix: a shard, the sample that is clustered, or queries against shards.
+_MAX_CELLS = 1 << 22
+_MAX_CLUSTERS, _SAMPLED_PER_CLUSTER, _CLUSTERING_STEPS = 512, 32, 5
+_PIECE_BYTES = 1 << 16
 _WAVE_GROWTH = 8
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down. Null if the vector is, or has a null or non-finite component."""
-    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    """Each component times ``scale``, rounded down. Null if the vector is, or has a null or non-finite component.
+
+    The whole numbers stay doubles, since they need not fit a long.
+    """
+
+    def floored(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(_is_finite(vector), F.transform(vector, floored))
+
+
+@dataclass(frozen=True)
+class Clusters:
+    """A ball around each cluster's vectors. Cluster ``n`` has the shards from ``bounds[n]`` up to ``bounds[n + 1]``."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    bounds: np.ndarray
+
+    def best(self, queries: pa.Array) -> pa.Array:
+        return pa.array((self.matrix(queries) @ self.centres.T).argmax(axis=1), pa.int32())
+
+    def promising_shards(self, shards: range, queries: pa.StructArray) -> pa.ListArray:
+        """Those of ``shards`` that could hold a vector as good as each query's ``floor_score``."""
+        vectors = self.matrix(queries.field("vector")).astype(np.float64)
+        highest = vectors @ self.centres.T + np.linalg.norm(vectors, axis=1, keepdims=True) * self.radii
+        is_promising = (highest >= queries.field("floor_score").to_numpy()[:, None])[:, owners(self.bounds)[shards]]
+        offsets = pa.array(bounds_of(is_promising.sum(axis=1)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(shards.start + np.nonzero(is_promising)[1], pa.int32()))
+
+    def matrix(self, vectors: pa.Array) -> np.ndarray:
+        return _matrix(vectors, self.centres.shape[1])
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """``trees`` is a stored table with each ``shard``'s ball tree, in numbered pieces."""
+
+    clusters: Clusters
+    trees: DataFrame
+
+    def search(
+        self, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding", block_rows: int = 4096
+    ) -> DataFrame:
+        """The rows of ``top_k``. A task loads a shard's tree once, and streams its queries through it in blocks."""
+        if min(k, block_rows) < 1:
+            raise ValueError("k and block_rows must be positive")
+        search = partial(self._search, _taking_part(queries, key, vector), k, block_rows)
+        return stage_alone(queries.sparkSession, search, "top-k")
+
+    def _search(self, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
+        clusters, shard_count = self.clusters, int(self.clusters.bounds[-1])
+        blocks = _slices_of(max(shard_count, clusters.centres.shape[1]))
+        asked = stage(queries.withColumn("cluster", column_function(clusters.best, "int", blocks)("vector")), "queries")
+        home, rank = _shard_in_cluster(clusters.bounds), F.col("rank")
+
+        def results(visits: DataFrame, shards: range) -> DataFrame:
+            trees = self.trees.where(F.col("shard").between(shards[0], shards[-1]))
+            met = trees.unionByName(visits, allowMissingColumns=True)
+            in_order = met.repartitionById(min(len(shards), shuffle_partitions(met)), "shard")
+            in_order = in_order.sortWithinPartitions("shard", F.asc_nulls_last("piece"))
+            fields = "row_number long, query_id long, vec_id long, score long"
+            return map_batches(in_order, partial(_search_shards, clusters, k, block_rows), fields)
+
+        def leaders(contenders: DataFrame) -> DataFrame:
+            place = F.row_number().over(Window.partitionBy("row_number").orderBy(F.desc("score"), "vec_id"))
+            return stage(contenders.withColumn("rank", place).where(rank <= k), "leaders")
+
+        best = leaders(results(_with_floors(asked, None).withColumn("shard", home), range(shard_count)))
+        for wave in growing_ranges(shard_count if shard_count > 1 else 0, _WAVE_GROWTH, first=_WAVE_GROWTH):
+            promising = column_function(partial(clusters.promising_shards, wave), "array<int>", blocks)
+            floored = _with_floors(asked, best.where(rank == k))
+            routed = floored.withColumn("shard", promising(F.struct("vector", "floor_score")))
+            visits = routed.withColumn("shard", F.explode("shard")).where(F.col("shard") != home)
+            best = leaders(results(visits, wave).unionByName(best.drop("rank")))
+        overflow = F.raise_error(F.format_string("the score of %d with %d overflows 64 bits", "query_id", "vec_id"))
+        score = F.when(F.col("score").isin(TOO_LOW, TOO_HIGH), overflow).otherwise(F.col("score"))
+        return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def top_k(
@@ -40,79 +131,137 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Both tables have an integer ``key`` and a ``vector`` of integers. A query is not matched with rows of its own
-    key, ties go to the smaller key, and a query with fewer than ``k`` candidates gets them all, perhaps none.
-    Repeated rows are separate queries and separate candidates. A shorter vector counts as padded with zeros.
-    Rows take no part if the key, the vector or a component is null, or if their scores could exceed 64 bits.
+    Both tables have an integer ``key`` and a ``vector`` of whole numbers; other columns are ignored. A query is not
+    matched with rows of its own key, ties go to the smaller key, and a query with fewer than ``k`` candidates gets
+    them all, perhaps none. Repeated rows are separate queries and separate candidates. A shorter vector counts as
+    padded with zeros. Rows take no part if the key, the vector or a component is null or not finite. Components
+    may be of any size, and it is an error only if a score that belongs in the result overflows 64 bits.
+    """
+
+    def found() -> DataFrame:
+        return build_index(corpus, key, vector, shard_rows, leaf_size).search(queries, k, key, vector, block_rows)
 
-    A hash deals the corpus into shards and the queries into blocks, so copies of a vector spread evenly. One
-    task searches a shard's ball tree for a block. Shards are searched in growing waves, and each query takes
-    its k-th score so far into the next. That prunes those trees, and keeps all but a few of their results
-    out of the shuffle.
+    return stage_alone(corpus.sparkSession, found, "top-k")
+
+
+def build_index(
+    corpus: DataFrame, key: str = "vec_id", vector: str = "embedding", shard_rows: int = 32_768, leaf_size: int = 512
+) -> VectorIndex:
+    """Index every vector, for any number of searches.
+
+    The centres of the clusters come from a sample of at most 16,384 vectors. They decide where a vector lies,
+    never whether it is found. A hash deals a cluster into its shards, so copies of a vector spread evenly.
     """
-    if min(k, shard_rows, block_rows, leaf_size) < 1:
-        raise ValueError("k and the sizes must be positive")
-    ship_library(corpus.sparkSession)
-    points, shard_count = _dealt(corpus, key, vector, "shard", shard_rows)
-    asked, block_count = _dealt(queries, key, vector, "block", block_rows)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard, k, leaf_size)
-
-    best = None
-    for wave in growing_ranges(shard_count, _WAVE_GROWTH):
-        tasks = min(len(wave) * block_count, shuffle_partitions(corpus))
-        blocks = _copied(_with_floors(asked, best, k), "shard", wave, tasks)
-        shards = _copied(points.where(F.col("shard").between(wave[0], wave[-1])), "block", range(block_count), tasks)
-        found = (
-            blocks.groupBy("shard", "block")
-            .cogroup(shards.groupBy("shard", "block"))
-            .applyInArrow(search, "row_number long, query_id long, vec_id long, score long")
-        )
-        contenders = found if best is None else found.unionByName(best.drop("rank"))
-        rank = F.row_number().over(Window.partitionBy("row_number").orderBy(F.desc("score"), "vec_id"))
-        best = stage(contenders.withColumn("rank", rank).where(F.col("rank") <= k), "top-k")
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def _dealt(rows: DataFrame, key: str, vector: str, group: str, group_rows: int) -> tuple[DataFrame, int]:
-    """The rows that take part, stored with a ``row_number`` and dealt into groups, and the number of groups."""
-    typed = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    valid = typed.where(F.isnotnull("id") & (squared_length < _MAX_SQUARED_LENGTH))
-    stored = stage(valid.withColumn("row_number", F.monotonically_increasing_id()), "vectors")
-    count = max(1, math.ceil(stored.count() / group_rows))
-    return stored.withColumn(group, F.pmod(F.xxhash64("row_number"), F.lit(count)).cast("int")), count
-
-
-def _with_floors(asked: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    if min(shard_rows, leaf_size) < 1:
+        raise ValueError("the sizes must be positive")
+    spark = corpus.sparkSession
+    target = StoragePath(spark, new_work_folder(spark, "ball-trees"))
+    with work_scope():
+        points = _taking_part(corpus, key, vector)
+        count, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        shard_rows = min(shard_rows, 1 + _MAX_CELLS // width)
+        centres = _centres(points, count, width, min(_MAX_CLUSTERS, math.ceil(count / shard_rows)))
+        nearest = column_function(partial(_nearest, centres), "cluster int, distance double", _slices_of(centres.size))
+        placed = stage(points.select("*", nearest("vector").alias("at")).select(*points.columns, "at.*"), "vectors")
+
+        sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+        for cluster, size, radius in placed.groupBy("cluster").agg(F.count("*"), F.max("distance")).collect():
+            sizes[cluster], radii[cluster] = size, radius
+        clusters = Clusters(centres, widened(radii, centres), bounds_of(np.maximum(1, -(-sizes // shard_rows))))
+        sharded = placed.withColumn("shard", _shard_in_cluster(clusters.bounds))
+        in_order = sharded.repartitionById(min(int(clusters.bounds[-1]), shuffle_partitions(corpus)), "shard")
+        build, fields = partial(_build_trees, clusters, leaf_size), "shard int, piece int, tree binary"
+        trees = map_batches(in_order.sortWithinPartitions("shard", "row_number"), build, fields)
+        return VectorIndex(clusters, materialize(trees, target))
+
+
+def _taking_part(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    is_integral = isinstance(rows.schema[vector].dataType.elementType, IntegralType)
+    components = F.col(vector).cast("array<long>" if is_integral else "array<double>")
+    typed = rows.select(F.col(key).cast("long").alias("id"), components.alias("vector"))
+    valid = typed.where(F.isnotnull("id") & _is_finite("vector"))
+    return valid.withColumn("row_number", F.monotonically_increasing_id())
+
+
+def _is_finite(vector: Column | str) -> Column:
+    return F.forall(vector, lambda component: F.abs(component.cast("double")) < math.inf)
+
+
+def _centres(points: DataFrame, count: int, width: int, wanted: int) -> np.ndarray:
+    """k-means on a sample, started from points that are each the farthest from those before."""
+    if wanted <= 1:
+        return np.zeros((1, width))
+    size = min(_SAMPLED_PER_CLUSTER * wanted, 1 + _MAX_CELLS // width)
+    drawn = points.select("vector").sample(min(1.0, size / count), seed=0).limit(size).toArrow()
+    sample = _matrix(drawn["vector"], width).astype(np.float64) if len(drawn) else np.zeros((1, width))
+    chosen, distances = [], np.full(len(sample), np.inf)
+    while len(chosen) < wanted and distances.max() > 0:
+        chosen.append(distances.argmax())
+        distances = np.minimum(distances, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
+    centres = sample[chosen]
+    for _ in range(_CLUSTERING_STEPS):
+        nearest = _nearest_centres(sample, centres)
+        centres = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+    return centres
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (2 * points @ centres.T - np.square(centres).sum(axis=1)).argmax(axis=1).astype(np.int32)
+
+
+def _nearest(centres: np.ndarray, vectors: pa.Array) -> pa.StructArray:
+    points = _matrix(vectors, centres.shape[1]).astype(np.float64)
+    nearest = _nearest_centres(points, centres)
+    return record(cluster=nearest, distance=np.linalg.norm(points - centres[nearest], axis=1))
+
+
+def _shard_in_cluster(bounds: np.ndarray) -> Column:
+    first, stop = (constant(bounds.tolist(), "array<int>")[F.col("cluster") + step] for step in (0, 1))
+    return (first + F.pmod(F.xxhash64("row_number"), stop - first)).cast("int")
+
+
+def _with_floors(asked: DataFrame, kth_results: DataFrame | None) -> DataFrame:
     """Add each query's k-th result so far, or one that anything beats."""
-    if best is None:
+    if kth_results is None:
         return asked.withColumns({"floor_score": F.lit(NO_SCORE), "floor_id": F.lit(NO_ID)})
-    joined = asked.join(best.where(F.col("rank") == k).hint("merge"), "row_number", "left")
+    joined = asked.join(kth_results.hint("merge"), "row_number", "left")
     floors = {"floor_score": F.coalesce("score", F.lit(NO_SCORE)), "floor_id": F.coalesce("vec_id", F.lit(NO_ID))}
     return joined.withColumns(floors).select(*asked.columns, *floors)
 
 
-def _copied(rows: DataFrame, name: str, values: range, tasks: int) -> DataFrame:
-    """The task count is given, because Spark would merge these small partitions although each is much work."""
-    copies = rows.withColumn(name, F.explode(F.sequence(F.lit(values[0]), F.lit(values[-1]))))
-    return copies.repartition(tasks, "shard", "block")
+def _build_trees(clusters: Clusters, leaf_size: int, batches: Batches) -> Batches:
+    schema = pa.schema({"shard": pa.int32(), "piece": pa.int32(), "tree": pa.binary()})
+    for shard, parts in runs(batches, "shard"):
+        members = pa.Table.from_batches(parts)
+        tree = pickle.dumps(BallTree(members["id"].to_numpy(), clusters.matrix(members["vector"]), leaf_size))
+        pieces = [tree[start : start + _PIECE_BYTES] for start in range(0, len(tree), _PIECE_BYTES)]
+        yield pa.record_batch([[shard] * len(pieces), range(len(pieces)), pieces], schema=schema)
+
+
+def _search_shards(clusters: Clusters, k: int, block_rows: int, batches: Batches) -> Batches:
+    """A shard's rows are the pieces of its tree, and then its queries. An empty shard has no tree."""
+    for _, parts in runs(batches, "shard"):
+        pieces, tree = [], None
+        for part in parts:
+            pieces += as_list(part["tree"].drop_null())
+            for block in row_slices(block_rows, part.filter(part["tree"].is_null())) if pieces else ():
+                tree = tree or pickle.loads(b"".join(pieces))
+                numbers, query_ids = block["row_number"].to_numpy(), block["id"].to_numpy()
+                leaders = Leaders(k, block["floor_score"].to_numpy(), block["floor_id"].to_numpy())
+                tree.search(clusters.matrix(block["vector"]), query_ids, leaders)
+                asked, ids, scores = leaders.newcomers()
+                found = {"row_number": numbers[asked], "query_id": query_ids[asked], "vec_id": ids, "score": scores}
+                yield pa.record_batch(found)
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, leaf_size: int) -> pa.Table:
-    query_ids = block["id"].to_numpy()
-    leaders = Leaders(k, block["floor_score"].to_numpy(), block["floor_id"].to_numpy())
-    if len(block) and len(shard):
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
-        tree = BallTree(shard["id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
-        tree.search(_matrix(block["vector"], width), query_ids, leaders)
-    queries, ids, scores = leaders.newcomers()
-    numbers = block["row_number"].to_numpy()
-    return pa.table({"row_number": numbers[queries], "query_id": query_ids[queries], "vec_id": ids, "score": scores})
+def _slices_of(cells_per_row: int) -> Callable:
+    return partial(row_slices, 1 + _MAX_CELLS // cells_per_row)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Rows padded with zeros. No indexed vector goes on beyond ``width``, so a query's further components count 0."""
+    vectors = pc.list_slice(vectors, 0, width)
+    components = pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), width), components.dtype)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = components
     return matrix

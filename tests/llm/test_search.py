@@ -1,9 +1,12 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook.llm import queries, search
+from tallybook.llm.arrays import owners
 from tallybook.llm.ball_tree import NO_ID, NO_SCORE, BallTree, Leaders
 from tests.llm.support import defined_rows, with_clashes
 from tests.support import assert_same_rows
@@ -36,13 +39,34 @@ def test_many_shards_and_blocks_with_ties_and_a_hot_vector(spark, k):
 
 def test_odd_rows(spark):
     valid = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 5]), (5, [2**31 - 1, 1]), (6, [2**31 - 1, 2])]
-    invalid = [(None, [1, 1]), (7, None), (8, [1, None]), (9, [2**62, 0])]
+    invalid = [(None, [1, 1]), (7, None), (8, [1, None])]
     rows = with_clashes(spark.createDataFrame(valid + invalid, FIELDS))
     assert_same_rows(search.top_k(rows, rows, 20), brute_force(valid, valid, 20))
     assert search.top_k(rows, rows.limit(0), 3).isEmpty()
     assert search.top_k(rows.limit(0), rows, 3).isEmpty()
 
 
+def test_every_finite_vector_takes_part_and_only_a_returned_score_can_overflow(spark):
+    vectors = [(0, [1.0, 0.0]), (1, [5e7, 0.0]), (2, [1.0, 1e30]), (3, [-1e30, 0.0])]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    rows = rows.withColumn("embedding", search.quantize("embedding", 64))
+    assert_same_rows(search.top_k(rows.limit(1), rows, 2), [(0, 1, 1, 204_800_000_000), (0, 2, 2, 4096)])
+    with pytest.raises(Exception, match="the score of 0 with 3 overflows"):
+        search.top_k(rows.limit(1), rows, 3)
+
+
+def test_the_shards_of_far_clusters_are_never_opened(spark):
+    vectors = 1000 * np.eye(8, dtype=int).repeat(60, axis=0) + np.random.default_rng(0).integers(-9, 10, (480, 8))
+    corpus = list(enumerate(vectors.tolist()))
+    index = search.build_index(spark.createDataFrame(corpus, FIELDS), shard_rows=40, leaf_size=8)
+    far = np.flatnonzero(index.clusters.centres[owners(index.clusters.bounds), 0] < 500).tolist()
+    assert len(far) > 0.75 * index.clusters.bounds[-1]
+    # Those trees are deliberately corrupted for the test.
+    broken = index.trees.withColumn("tree", F.when(F.col("shard").isin(far), F.lit(b"")).otherwise(F.col("tree")))
+    found = replace(index, trees=broken).search(spark.createDataFrame(corpus[:60:7], FIELDS), 3)
+    assert_same_rows(found, brute_force(corpus[:60:7], corpus, 3))
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = [[0.99, -0.01, 0.0], None, [None], [math.nan], [1.0, math.inf], [-math.inf]]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>")
