@@ -7,10 +7,12 @@ training texts of its length do.
 
 from __future__ import annotations
 
+import codecs
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.arrays import as_list, bounds_of, chunks, owners, record
+from tallybook.llm.arrays import as_list, bounds_of, chunks, flatten, owners, record
 from tallybook.llm.frames import with_fields
 from tallybook.llm.tasks import Batches, column_function, sum_arrays, text_of
 
@@ -70,18 +72,22 @@ class LanguageIdentifier:
     languages: tuple[str, ...]
     usual_cosines: np.ndarray
 
+    @property
+    def is_untrained(self) -> bool:
+        return not self.centroids.any()
+
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, its cosine as ``score`` from 0 to 1, and whether the text is ``rejected``.
 
-        Only the text counts, and all of it. A rejected text still gets its nearest language, and a tie goes to
-        the first in sorted order. A null text, or one without a letter, is 'und', has score 0 and is rejected,
-        as is every text if no language was learned.
+        Only the text counts, and all of it; a long one is counted in slices. A rejected text still gets its nearest
+        language, and a tie goes to the first in sorted order. A null text, or one without a letter, is 'und', has
+        score 0 and is rejected, as is every text if the identifier ``is_untrained``.
         """
         fields = "lang_pred string, score double, rejected boolean"
         return column_function(self._identify, fields, self.settings.chunks)(text_of(text))
 
     def label(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Add the fields of ``identify`` to every row, repeated ones included."""
+        """Add the fields of ``identify`` to every row, repeated ones included. An empty table stays empty."""
         return with_fields(documents, self.identify(text))
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,6 +107,10 @@ class LanguageIdentifier:
         )
 
 
+def has_letter(text: Column | str) -> Column:
+    return F.rlike(text, F.lit(_LETTER.pattern))
+
+
 def fit(
     documents: DataFrame, text: str = "text", language: str = "lang", settings: Settings = Settings()
 ) -> LanguageIdentifier:
@@ -110,7 +120,7 @@ def fit(
     that are clustered, so a large group of copies cannot take over a language's centroids.
     """
     examples = documents.select(F.col(language).cast("string").alias("language"), text_of(text).alias("text"))
-    examples = examples.where(F.isnotnull("language") & F.col("text").rlike(_LETTER.pattern))
+    examples = examples.where(F.isnotnull("language") & has_letter("text"))
     texts, slots = examples.select("text"), 1 << settings.slot_bits
 
     frequencies = sum_arrays(texts, partial(_document_frequencies, settings), (slots + 1,))
@@ -181,22 +191,52 @@ def _cosine_histograms(model: LanguageIdentifier, batches: Batches) -> Iterator[
 
 def _ngram_counts(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """A row of counts per text, and its length, once it is reduced to words in lower case between single blanks."""
-    padded = [f" {text} " for text in as_list(texts)]
-    codes = _folding().take(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
-    starts, is_blank = bounds_of([len(text) for text in padded]), codes == ord(" ")
+    if len(texts) == 1:
+        return _counts_in_slices(flatten(texts)[0], settings)
+    codes, bounds = _reduced([f" {text} " for text in as_list(texts)])
+    return _counts(codes, bounds, settings), np.diff(bounds)
+
+
+def _counts_in_slices(data: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The same for one text of any length. A slice opens with the end of the last, whose n-grams are taken off."""
+    slices = (data[start : start + _CHUNK_BYTES].tobytes() for start in range(0, len(data), _CHUNK_BYTES))
+    counts, length, carried = 0, 0, np.empty(0, np.uint32)
+    for text in chain(" ", codecs.iterdecode(slices, "utf-8"), " "):
+        codes = np.append(carried, _folded(text))
+        codes = codes[_is_kept(codes, [0])]
+        with_slice, without = _counts(np.append(codes, carried), bounds_of([len(codes), len(carried)]), settings)
+        counts, length = counts + with_slice - without, length + len(codes) - len(carried)
+        carried = codes[-settings.max_order :]
+    return counts[None], np.array([length])
+
+
+def _reduced(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    codes, starts = _folded("".join(texts)), bounds_of([len(text) for text in texts])
+    kept = np.flatnonzero(_is_kept(codes, starts[:-1]))
+    return codes.take(kept), np.searchsorted(kept, starts)
+
+
+def _folded(text: str) -> np.ndarray:
+    return _folding().take(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+
+
+def _is_kept(codes: np.ndarray, starts: np.typing.ArrayLike) -> np.ndarray:
+    """All but the blanks that follow a blank of the same text."""
+    is_blank = codes == ord(" ")
     is_kept = ~(is_blank & np.roll(is_blank, 1))
-    is_kept[starts[:-1]] = True
-    kept = np.flatnonzero(is_kept)
-    codes, bounds = codes.take(kept), np.searchsorted(kept, starts)
+    is_kept[starts] = True
+    return is_kept
+
 
-    size, rows = len(texts) << settings.slot_bits, owners(bounds) << settings.slot_bits
-    cells, hashes = np.empty((settings.max_order, len(codes)), np.int64), np.zeros_like(codes)
+def _counts(codes: np.ndarray, bounds: np.ndarray, settings: Settings) -> np.ndarray:
+    size, rows = len(bounds) - 1 << settings.slot_bits, owners(bounds) << settings.slot_bits
+    cells, hashes = np.full((settings.max_order, len(codes) + 1), size), np.zeros_like(codes)
     for extra in range(settings.max_order):
         hashes = ((hashes ^ (hashes >> 15)) + np.roll(codes, -extra)) * _MULTIPLIER
-        np.add(rows, hashes >> 32 - settings.slot_bits, out=cells[extra])
+        np.add(rows, hashes >> 32 - settings.slot_bits, out=cells[extra, :-1])
         # N-grams that would run on into the next text go to a spare cell.
         cells[extra, np.maximum(bounds[1:, None] - 1 - np.arange(extra), bounds[:-1, None])] = size
-    return np.bincount(cells.ravel(), minlength=size + 1)[:size].reshape(len(texts), -1), np.diff(bounds)
+    return np.bincount(cells.ravel(), minlength=size + 1)[:size].reshape(len(bounds) - 1, -1)
 
 
 def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from tallybook.llm.arrays import as_list, chunks, flatten, mix, owners, record, row_sums, split_at, split_words
+from tallybook.llm.arrays import as_list, bounds_of, chunks, flatten, mix, owners, record, row_sums
 from tallybook.llm.frames import with_fields
 from tallybook.llm.tasks import Batches, column_function, sum_arrays, text_of
+from tallybook.llm.words import BETWEEN_SPACES, byte_kinds, sums_by_row, word_blocks
 
 # The characters that ``n_symbols`` counts.
 SYMBOLS = b"#*$%&|<>"
@@ -29,10 +30,9 @@ _ASSESSMENT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, log_ratio double"
 )
-_SPACE, _PUNCTUATION, _WORD = range(3)
-_BYTE_KINDS = np.full(256, _WORD, np.uint8)
-_BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
-_BYTE_KINDS[list(string.punctuation.encode())] = _PUNCTUATION
+# A token is a run of ASCII punctuation, or of anything else but white space.
+_TOKENS = byte_kinds(string.whitespace, string.punctuation)
+_WINDOWS_AT_ONCE = 1 << 18
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 
@@ -64,7 +64,7 @@ class QualityFilter:
     log_ratios: np.ndarray
 
     def assess(self, text: Column | str = "text") -> Column:
-        """A struct that describes and judges a whole text. Words lie between ASCII white space.
+        """A struct that describes and judges a whole text, read in blocks. Words lie between ASCII white space.
 
         ==================  =============================================================================
         ``n_words``         The number of words. A null or empty text has none, and so fails.
@@ -80,20 +80,24 @@ class QualityFilter:
         return column_function(self._assess, _ASSESSMENT)(text_of(text))
 
     def label(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Add the fields of ``assess`` to every row. Equal texts get equal verdicts."""
+        """Add the fields of ``assess`` to every row. Equal texts get equal verdicts; an empty table stays empty."""
         return with_fields(documents, self.assess(text))
 
+    def _scores(self, texts: pa.Array) -> np.ndarray:
+        totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
+        for rows, slots in _ngram_slots(texts, self.settings.slot_bits):
+            totals += sums_by_row(self.log_ratios.take(slots).sum(axis=0), rows, len(texts))
+            counts += len(slots) * np.bincount(rows, minlength=len(texts))
+        return totals / np.maximum(counts, 1)
+
     def _assess(self, texts: pa.Array) -> pa.StructArray:
-        words, bounds = split_words(texts)
-        data, text_bounds = flatten(texts)
-        n_words, n_repeated, settings = np.diff(bounds), _repeated_words(words, bounds), self.settings
+        scores, settings, (data, text_bounds) = self._scores(texts), self.settings, flatten(texts)
+        codes, n_words, word_chars = _words(texts)
+        n_repeated = _repeated_words(codes, n_words)
         failed = (n_words < settings.min_words) | (100 * n_repeated > settings.max_repeated_percent * n_words)
-        slots, token_bounds = _ngram_slots(texts, settings.slot_bits)
-        totals = row_sums(self.log_ratios.take(slots).sum(axis=0), token_bounds)
-        scores = totals / np.maximum(len(slots) * np.diff(token_bounds), 1)
         return record(
             n_words=n_words,
-            word_chars=row_sums(pc.utf8_length(words).to_numpy(), bounds),
+            word_chars=word_chars,
             n_symbols=np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[data]), text_bounds)),
             n_dup_lines=_duplicate_lines(texts),
             n_repeat_words=n_repeated,
@@ -115,41 +119,50 @@ def fit(trusted: DataFrame, raw: DataFrame, text: str = "text", settings: Settin
 
 def _slot_counts(slot_bits: int, batches: Batches) -> Iterator[np.ndarray]:
     for texts in (chunk for batch in batches for chunk in chunks(batch[0])):
-        yield np.bincount(_ngram_slots(texts, slot_bits)[0].ravel(), minlength=1 << slot_bits)
+        for _, slots in _ngram_slots(texts, slot_bits):
+            yield np.bincount(slots.ravel(), minlength=1 << slot_bits)
 
 
-def _ngram_slots(texts: pa.Array, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of each token's unigram and of the bigram that it ends, and each text's bounds among the tokens.
+def _ngram_slots(texts: pa.Array, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A block of tokens at a time: the row of each, and the slots of its unigram and of the bigram that it ends.
 
-    A token is a run of ASCII punctuation, or of anything else but white space. Case is kept, as it tells
-    shouting from prose. A text's first bigram starts with a mark of the beginning.
+    Case is kept, as it tells shouting from prose. A text's first bigram starts with a mark of the beginning.
+    """
+    for block in word_blocks(texts, _TOKENS, overlap=1):
+        unigrams = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(block.distinct)), np.uint64).take(block.codes)
+        previous = np.roll(unigrams, 1)
+        previous[np.diff(block.rows, prepend=np.int32(-1)) > 0] = 1
+        slots = np.stack([unigrams, mix(3 * previous + unigrams)])[:, block.carried :] >> 64 - slot_bits
+        yield block.rows[block.carried :], slots.view(np.int64)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each word, the same only for equal words, and each text's count of words and of their characters."""
+    blocks, (n_words, n_characters) = [], np.zeros((2, len(texts)), np.int64)
+    for block in word_blocks(texts, BETWEEN_SPACES):
+        blocks.append(pa.DictionaryArray.from_arrays(block.codes, block.distinct, safe=False))
+        lengths = pc.utf8_length(block.distinct.view(pa.string())).to_numpy()
+        n_words += np.bincount(block.rows, minlength=len(texts))
+        n_characters += sums_by_row(lengths.take(block.codes), block.rows, len(texts))
+    words = pa.chunked_array(blocks, pa.dictionary(pa.int32(), pa.binary())).unify_dictionaries().combine_chunks()
+    return words.indices.to_numpy(), n_words, n_characters
+
+
+def _repeated_words(codes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Windows are numbered exactly, a word at a time, so no two are confused as they might be by a hash.
+
+    Equal windows fall into the same lot, so the lots can be compared one after another in little memory.
     """
-    data, text_bounds = flatten(texts)
-    kinds = _BYTE_KINDS[data]
-    is_edge = np.append(kinds != np.roll(kinds, 1), True)
-    is_edge[text_bounds] = True
-    edges = np.flatnonzero(is_edge)
-    is_token = kinds.take(edges[:-1]) != _SPACE
-    tokens = split_at(data, edges).filter(is_token).dictionary_encode()
-    bounds = np.searchsorted(edges[:-1][is_token], text_bounds)
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(tokens.dictionary)), np.uint64)
-    unigrams = distinct.take(tokens.indices.to_numpy())
-    previous = np.append(np.uint64(0), unigrams)
-    previous[bounds] = 1
-    bigrams = mix(3 * previous[:-1] + unigrams)
-    return (np.stack([unigrams, bigrams]) >> 64 - slot_bits).view(np.int64), bounds
-
-
-def _repeated_words(words: pa.Array, bounds: np.ndarray) -> np.ndarray:
-    """Windows are numbered exactly, a word at a time, so no two are confused as they might be by a hash."""
-    codes, texts, base = _codes(words), owners(bounds), len(words)
-    starts = np.flatnonzero(texts[:-2] == texts[2:])
-    pairs = _codes(pa.array((texts[starts] * base + codes[starts]) * base + codes[starts + 1]))
-    windows = _codes(pa.array(pairs * base + codes[starts + 2]))
-    repeated = starts[np.bincount(windows)[windows] > 1]
-    is_covered = np.zeros(len(words), bool)
-    is_covered[repeated[:, None] + np.arange(3)] = True
-    return row_sums(is_covered, bounds)
+    texts, base = np.repeat(np.arange(len(n_words), dtype=np.int32), n_words), np.int64(len(codes))
+    lot_count, is_covered = 1 + len(codes) // _WINDOWS_AT_ONCE, np.zeros(len(codes), bool)
+    lots = (codes[:-2] ^ codes[1:-1] ^ codes[2:]) % lot_count
+    lots[texts[:-2] != texts[2:]] = -1
+    for lot in range(lot_count):
+        starts = np.flatnonzero(lots == lot)
+        pairs = _codes(pa.array((texts[starts] * base + codes[starts]) * base + codes[starts + 1]))
+        windows = _codes(pa.array(pairs * base + codes[starts + 2]))
+        is_covered[starts[np.bincount(windows)[windows] > 1, None] + np.arange(3)] = True
+    return row_sums(is_covered, bounds_of(n_words))
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

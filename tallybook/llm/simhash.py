@@ -6,9 +6,11 @@ at any size. ``anchors`` links the distinct fingerprints, and groups are the con
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,11 @@ from tallybook.llm.frames import disclose, enclose
 from tallybook.llm.tasks import column_function, text_of
 from tallybook.operators.components import connected_components
 from tallybook.operators.joins import lookup
-from tallybook.storage.scratch import stage
+from tallybook.storage.scratch import stage, stage_alone
 
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+_SLICE_BYTES = 1 << 20
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ def fingerprint(text: Column | str, settings: Settings = Settings()) -> Column:
 
     Words lie between ASCII white space and have A to Z in lower case. Every window of ``shingle_words`` words,
     joined by blanks, is a shingle, repeats included. A shorter text is one shingle, and a text that is null or
-    has no word has the fingerprint 0.
+    has no word has the fingerprint 0. A long text is read whole, a slice at a time.
     """
 
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -60,7 +64,8 @@ def find_groups(
     only in a group without another, and an empty table stays empty.
     """
     rows = _stored(enclose(documents, text, key=F.col(key), fingerprint=fingerprint(text, settings)))
-    return disclose(_with_leader(rows, settings), "fingerprint", component_id=F.col("leader_key"))
+    leaders = stage_alone(rows.sparkSession, partial(_leaders, rows, settings), "group-leaders")
+    return disclose(_with_leader(rows, leaders), "fingerprint", component_id=F.col("leader_key"))
 
 
 def drop_near_duplicates(
@@ -68,7 +73,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``find_groups``, unchanged: one with the smallest key, even if rows repeat."""
     rows = _stored(enclose(documents, key=F.col(key), fingerprint=fingerprint(text, settings)))
-    surplus = stage(_with_leader(rows, settings).where("row_number != leader_row").select("row_number"), "duplicates")
+
+    def followers() -> DataFrame:
+        return _with_leader(rows, _leaders(rows, settings)).where("row_number != leader_row").select("row_number")
+
+    surplus = stage_alone(rows.sparkSession, followers, "duplicates")
     # Row numbers are unique, so none is hot.
     kept = lookup(rows, surplus, "row_number", "left_anti", spread_by=[], max_table_rows=surplus.count(), hot_keys=dict)
     return disclose(kept)
@@ -78,8 +87,12 @@ def _stored(rows: DataFrame) -> DataFrame:
     return stage(rows.withColumn("row_number", F.monotonically_increasing_id()), "fingerprints")
 
 
-def _with_leader(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Add the ``leader_key`` and ``leader_row`` of the first row of each row's group, by salted shuffle joins."""
+def _with_leader(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    return lookup(rows, leaders, "fingerprint", spread_by=["row_number"])
+
+
+def _leaders(rows: DataFrame, settings: Settings) -> DataFrame:
+    """For each ``fingerprint``, the ``leader_key`` and ``leader_row`` of its group's first row, by salted joins."""
     precedence = F.struct(F.isnull("key").alias("no_key"), "key", "row_number")
     distinct = stage(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "distinct-fingerprints")
     links = spanning_links(distinct.select("fingerprint"), settings.max_distance, settings.tile_rows)
@@ -88,13 +101,11 @@ def _with_leader(rows: DataFrame, settings: Settings) -> DataFrame:
     rooted = stage(rooted, "fingerprint-roots")
     leaders = rooted.groupBy("root").agg(F.min("first").alias("first"))
     leaders = leaders.selectExpr("root", "first.key AS leader_key", "first.row_number AS leader_row")
-    led = lookup(rooted.drop("first"), leaders, "root", spread_by=["fingerprint"])
-    return lookup(rows, led.drop("root"), "fingerprint", spread_by=["row_number"])
+    return lookup(rooted.drop("first"), leaders, "root", spread_by=["fingerprint"]).drop("root")
 
 
 def _fingerprint(settings: Settings, text: bytes) -> int:
-    words = text.lower().split()
-    windows = zip(*(words[skipped:] for skipped in range(min(settings.shingle_words, len(words)))))
+    windows = chain.from_iterable(_windows(text, settings.shingle_words))
     hashes = map(xxhash.xxh64_digest, map(b" ".join, windows), repeat(settings.seed))
     votes, total = np.zeros(64, np.int64), 0
     while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
@@ -102,3 +113,15 @@ def _fingerprint(settings: Settings, text: bytes) -> int:
         votes += bits.sum(axis=0, dtype=np.uint16)
         total += len(bits)
     return int.from_bytes(np.packbits(2 * votes > total), "big", signed=True)
+
+
+def _windows(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The windows of one slice of the text after another, so that a long text's words are never listed all at once."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        stop = _WORD_END.search(text, start + _SLICE_BYTES).start()
+        words = words[max(0, len(words) - size + 1) :] + text[start:stop].lower().split()
+        yield zip(*(words[skipped:] for skipped in range(size)))
+        start, is_short = stop, is_short and len(words) < size
+    if is_short and words:
+        yield [words]

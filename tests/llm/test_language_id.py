@@ -1,12 +1,15 @@
+import math
 import zlib
-from statistics import fmean
+from collections import defaultdict
+from statistics import fmean, median_low
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from tallybook.llm import language_id, queries
-from tests.llm.support import ODD_DOCUMENTS, assert_clashes_pass_through, prose, table_rows
+from tests.llm.support import ODD_DOCUMENTS, ODD_TEXTS, assert_clashes_pass_through, prose, table_rows
 
 # Made-up languages. The second is written in two scripts, which one centroid could not cover.
 SCRIPTS = [("aa", "etaoinshr"), ("bb", "kwzyuj"), ("bb", "абвгде")]
@@ -44,6 +47,52 @@ def test_each_script_has_a_centroid_and_an_unknown_one_is_rejected(spark, identi
     assert unknown.score < 0.2 < 0.6 < min(row.score for row in known)
 
 
+def plain_counts(text: str) -> tuple[np.ndarray, int]:
+    """The slot counts of a text's n-grams, a character at a time, and its length once reduced."""
+    reduced = regex.sub(r"[^\p{L}\p{M}]+", " ", f" {text} ").lower()
+    counts = np.zeros(1 << 14)
+    for start in range(len(reduced)):
+        hashed = 0
+        for character in reduced[start : start + 3]:
+            hashed = ((hashed ^ hashed >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 18] += 1
+    return counts, len(reduced)
+
+
+def test_weights_cosines_and_rejections_equal_the_plain_version(spark, examples, identifier):
+    training = [plain_counts(row.text) for row in examples.collect() if row.lang in ("aa", "bb")]
+    idf = 1 + np.log((1 + len(training)) / (1 + sum(counts > 0 for counts, _ in training)))
+
+    def nearest(counts: np.ndarray) -> tuple[float, str]:
+        vector = np.sqrt(counts) * idf
+        return max(zip(identifier.centroids @ vector / np.linalg.norm(vector), identifier.languages))
+
+    bands = defaultdict(list)
+    for counts, length in training:
+        bands[int(math.log2(length))].append(nearest(counts)[0])
+    middles, medians = zip((-0.5, 0), *((band + 0.5, median_low(bands[band])) for band in sorted(bands)))
+    texts = [f"{prose(7, 30)}, {prose(8, foreign, 'αβγδ')}!" for foreign in (0, 10, 40, 400)] + [prose(9, 40, "KWZ")]
+    rows = identified(spark, identifier, texts)
+    for row, (counts, length) in zip(rows, map(plain_counts, texts)):
+        cosine, language = nearest(counts)
+        is_far = cosine < np.interp(math.log2(length), middles, medians) / 2
+        assert (row.lang_pred, row.score, row.rejected) == (language, pytest.approx(cosine, abs=1e-5), is_far)
+    assert {row.rejected for row in rows} == {False, True}
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = language_id.fit(spark.createDataFrame([("ab", "zz"), ("ab", "mm")], ["text", "lang"]))
+    assert identified(spark, twins, ["ab"])[0].lang_pred == "mm"
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 2, 7, 1000])
+def test_a_long_text_is_counted_in_slices_of_any_size(monkeypatch, slice_bytes):
+    monkeypatch.setattr(language_id, "_CHUNK_BYTES", slice_bytes)
+    for text in ODD_TEXTS[1:10]:
+        [counts], [length] = language_id._ngram_counts(pa.array([text]), language_id.Settings())
+        assert (counts.tolist(), length) == (plain_counts(text)[0].tolist(), plain_counts(text)[1])
+
+
 def test_the_whole_text_counts(spark, identifier):
     [row] = identified(spark, identifier, [prose(0, 500) + " " + prose(0, 20_000, "kwzyuj")])
     assert row.lang_pred == "bb"

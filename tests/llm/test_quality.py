@@ -3,10 +3,12 @@ from collections import Counter
 from itertools import pairwise
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallybook.llm import corpus, quality, queries
-from tests.llm.support import ODD_DOCUMENTS, assert_clashes_pass_through, table_rows, words_of
+from tallybook.llm import corpus, quality, queries, words
+from tests.llm.support import ODD_DOCUMENTS, ODD_TEXTS, assert_clashes_pass_through, prose, table_rows, words_of
 from tests.support import assert_same_rows, keyed
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -80,6 +82,21 @@ def test_the_rules_at_their_limits(spark, no_documents):
     assert [row.log_ratio for row in rows] == pytest.approx([0] * 4)
 
 
+def test_a_score_exactly_at_the_threshold_is_kept(spark):
+    texts, log_ratios = texts_frame(spark, [prose(0, 64)]), np.full(1 << 14, -0.25)
+    filters = (quality.QualityFilter(quality.Settings(min_log_ratio=limit), log_ratios) for limit in (-0.25, -0.2499))
+    assert [each.label(texts).first().kept for each in filters] == [True, False]
+
+
+def test_blocks_of_any_size_give_the_same_assessment(monkeypatch):
+    texts = pa.array([text or "" for text in ODD_TEXTS[:-1]] + [prose(0, 3000, "ab")])
+    assess = quality.QualityFilter(quality.Settings(), np.random.default_rng(0).normal(size=1 << 14))._assess
+    whole = assess(texts).to_pylist()
+    monkeypatch.setattr(words, "BLOCK_BYTES", 37)
+    monkeypatch.setattr(quality, "_WINDOWS_AT_ONCE", 100)
+    assert assess(texts).to_pylist() == list(map(pytest.approx, whole))
+
+
 def test_odd_rows(odd_documents):
     rows = quality.fit(odd_documents.where("doc_id = 20"), odd_documents).label(odd_documents).collect()
     assert [tuple(row[name] for name in MEASURES) for row in rows] == [plain_measures(row[1]) for row in ODD_DOCUMENTS]

@@ -7,7 +7,7 @@ import xxhash
 
 from tallybook.llm import queries, simhash
 from tallybook.llm.anchors import spanning_links
-from tests.llm.support import ODD_DOCUMENTS, assert_clashes_pass_through, lower_words_of, prose
+from tests.llm.support import ODD_DOCUMENTS, ODD_TEXTS, assert_clashes_pass_through, lower_words_of, prose
 from tests.support import assert_same_rows
 
 
@@ -79,6 +79,13 @@ def test_a_chain_of_edits_and_a_hot_group_of_copies(spark):
     assert_same_rows(groups.select("doc_id", "component_id"), expected.items())
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 4, 50])
+def test_slices_of_any_size_give_the_same_fingerprint(monkeypatch, slice_bytes):
+    monkeypatch.setattr(simhash, "_SLICE_BYTES", slice_bytes)
+    for text in ODD_TEXTS[1:-1]:
+        assert simhash._fingerprint(simhash.Settings(), text.encode()) % 2**64 == plain_fingerprint(text)
+
+
 def test_odd_rows(odd_documents):
     rows = simhash.find_groups(odd_documents).collect()
     fingerprints = [plain_fingerprint(text) for _, text, _ in ODD_DOCUMENTS]
