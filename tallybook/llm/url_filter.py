@@ -6,17 +6,19 @@ Features, training and verdicts are all Spark's own functions; no Python runs on
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import boosting
 from tallybook.llm.frames import disclose, enclose
+from tallybook.operators.constants import constant_table, each_record
 from tallybook.operators.joins import find_hot_keys, lookup
-from tallybook.storage.scratch import stage
+from tallybook.operators.sequences import first_per_key
+from tallybook.storage.scratch import materialize, stage, stage_alone, temporary_folder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -48,7 +50,7 @@ FEATURES = (*_LEXICAL_FEATURES, *(f"{suffix}_{measure}" for suffix in _SUFFIXES
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict for a host and all its subdomains, on paths that begin with ``path``."""
+    """A verdict for a host, in any letter case, and all its subdomains, on paths that begin with ``path``."""
 
     verdict: str
     host: str
@@ -58,8 +60,9 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
 
-    def __str__(self) -> str:
-        return self.host + self.path
+
+# Some rules, or a table of any size with their fields. There a null path is '/', and other odd rows are ignored.
+Rules = Iterable[UrlRule] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -114,32 +117,35 @@ def fit(
     """
     known = labelled.where(F.col(verdict).isin(ALLOW, BLOCK))
     urls = _parsed(known, url, key, is_blocked=F.col(verdict) == BLOCK)
-    urls = stage(urls.select("url", "key", "host", "path", "fold", "is_blocked"), "labelled-urls")
-    suffixes = _suffix_statistics(urls)
-    examples = stage(suffixes.add_features(urls).select(*FEATURES, "is_blocked"), "url-features")
-    return UrlModel(suffixes, boosting.fit(examples, FEATURES, "is_blocked", settings))
+    with temporary_folder(labelled.sparkSession, "url-examples") as scratch:
+        urls = materialize(urls.select("url", "key", "host", "path", "fold", "is_blocked"), scratch / "urls")
+        suffixes = _suffix_statistics(urls)
+        examples = materialize(suffixes.add_features(urls).select(*FEATURES, "is_blocked"), scratch / "features")
+        return UrlModel(suffixes, boosting.fit(examples, FEATURES, "is_blocked", settings))
 
 
-def apply_rules(rows: DataFrame, rules: Iterable[UrlRule], url: str = "url") -> DataFrame:
+def apply_rules(rows: DataFrame, rules: Rules, url: str = "url", key: str | None = None) -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, both null if none does."""
-    return disclose(_with_rule(_parsed(rows, url), rules), "host", "path", "rule", "verdict")
+    parsed = _parsed(rows, url, key)
+    return disclose(_with_rule(parsed, parsed, rules), "host", "path", "rule", "verdict")
 
 
 def judge(
-    rows: DataFrame, model: UrlModel, rules: Iterable[UrlRule] = (), *, url: str = "url", key: str | None = None
+    rows: DataFrame, model: UrlModel, rules: Rules = (), *, url: str = "url", key: str | None = None
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_probability`` to every row.
 
     The host runs from the first '://' to a '/', '?' or '#', with A to Z in lower case, and the path from
     there to a '?' or '#'. A null URL, or one without '://', has neither and is left to the model. The
     longest rule that fits gives the verdict; of equally long ones, that with the longer host, and then one
-    that blocks. Without a rule, a probability above one half blocks. Repeated rows are judged alike, and an
-    empty table stays empty.
+    that blocks. Without a rule, a probability above one half blocks. A URL of any length is judged whole,
+    repeated rows are judged alike, and an empty table stays empty.
 
     Args:
         key: A column that tells rows with the same URL apart, so that a salted join can spread them too.
     """
-    ruled = _with_rule(model.suffixes.add_features(_parsed(rows, url, key)), rules)
+    parsed = _parsed(rows, url, key)
+    ruled = _with_rule(model.suffixes.add_features(parsed), parsed, rules)
     scored = ruled.withColumn("block_probability", model.trees.probability())
     verdict = F.coalesce("verdict", F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW))
     return disclose(scored.withColumn("verdict", verdict), "host", "path", "rule", "verdict", "block_probability")
@@ -149,20 +155,61 @@ def _parsed(rows: DataFrame, url: str, key: str | None = None, **others: Column)
     host, path = (F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return enclose(rows, url=F.coalesce(url, F.lit("")), key=F.col(key or url), **others).withColumns(
         {
-            "host": F.translate(host, ascii_uppercase, ascii_lowercase),
+            "host": _lower_case(host),
             "path": path,
             "fold": F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int"),
         }
     )
 
 
-def _with_rule(urls: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
-    dotted_host = F.concat(F.lit("."), "host")
-    fitting = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (len(str(rule)), len(rule.host), rule.verdict == BLOCK), reverse=True):
-        fits = dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        fitting = fitting.when(fits, F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict")))
-    return urls.withColumn("fitting", fitting).select(*urls.columns, "fitting.*")
+def _with_rule(urls: DataFrame, parsed: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``rule`` and ``verdict`` to ``urls``, which are the ``parsed`` ones with any further columns.
+
+    URLs that agree as far as any rule looks are one *site*, and the rules are joined to those.
+    """
+    table = _rule_table(urls.sparkSession, rules)
+    labels, longest = table.agg(F.max(F.regexp_count("rule_host", F.lit("[.]")) + 1), F.max("path_length")).first()
+    start = F.left("path", F.lit(longest or 0))
+    sites = parsed.select("host", start.alias("path"), _address("host", start).alias("site"))
+    fitting = stage_alone(urls.sparkSession, partial(_fitting_rules, sites, table, labels or 1), "url-rules")
+    located, busiest = urls.withColumn("site", _address("host", start)), partial(find_hot_keys, sites, "site")
+    return lookup(located, fitting, "site", "left", spread_by=["url", "key"], hot_keys=busiest)
+
+
+def _rule_table(spark: SparkSession, rules: Rules) -> DataFrame:
+    """A row per ``address``. If it is both allowed and blocked, it is blocked, the greater text."""
+    if not isinstance(rules, DataFrame):
+        rules = constant_table(spark, each_record(map(asdict, rules), "verdict: string, host: string, path: string"))
+    known = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("host"))
+    host, path = _lower_case(F.col("host")), F.coalesce("path", F.lit("/"))
+    keys = (host.alias("rule_host"), F.length(path).alias("path_length"), _address(host, path).alias("address"))
+    return known.groupBy(*keys).agg(F.max("verdict").alias("verdict"))
+
+
+def _fitting_rules(sites: DataFrame, rules: DataFrame, max_labels: int) -> DataFrame:
+    """Each site's longest rule. A suffix of its host finds the lengths of that host's paths, and those the rules.
+
+    So a host with millions of rules costs a site no more rows than its path has characters.
+    """
+    suffixes = F.expr(f"array_distinct(transform(sequence(1, {max_labels}), n -> substring_index(host, '.', -n)))")
+    hosts = stage(sites.distinct(), "sites").withColumn("rule_host", F.explode(suffixes))
+    lengths = rules.groupBy("rule_host").agg(F.collect_set("path_length").alias("lengths"))
+    prefixes = F.expr("transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))")
+    tried = lookup(hosts, lengths, "rule_host", spread_by=["site"]).withColumn("prefix", F.explode(prefixes))
+    tried = tried.withColumn("address", _address("rule_host", "prefix"))
+    found = lookup(tried, rules.select("address", "verdict"), "address", spread_by=["site"])
+    ruled = found.withColumn("rule", F.concat("rule_host", "prefix"))
+    longest = [F.length("rule").desc(), F.length("rule_host").desc()]
+    return first_per_key(ruled, ["site"], longest).select("site", "rule", "verdict")
+
+
+def _address(host: Column | str, path: Column | str) -> Column:
+    """Neither a URL's host nor its path can hold a question mark."""
+    return F.concat(host, F.lit("?"), path)
+
+
+def _lower_case(host: Column) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def _suffix_statistics(urls: DataFrame) -> SuffixStatistics:

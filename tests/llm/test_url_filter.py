@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -73,6 +74,67 @@ def test_odd_urls_are_parsed_and_the_longest_rule_wins(odd_urls, model):
     assert_clashes_pass_through(rows, "host")
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_table_of_rules_equals_trying_each_on_each_url(spark):
+    """The few letters make many rules fit, repeat, contradict each other and tie in length."""
+    rng = random.Random(0)
+
+    def address() -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "B", "ab"], k=rng.randint(1, 4)))
+        return host, "/" + "".join(rng.choices("x/", k=rng.randrange(5)))
+
+    def plain_rule(host: str, path: str) -> tuple:
+        fitting = [
+            (len(name + start), len(name), verdict, name.lower() + start)
+            for verdict, name, start in rules
+            if f".{host.lower()}".endswith(f".{name.lower()}") and path.startswith(start)
+        ]
+        return max(fitting, default=[None] * 4)[2:]
+
+    ties = [(BLOCK, "c", "/xx"), (ALLOW, "A.c", "/"), (ALLOW, "d", "/"), (BLOCK, "D", "/")]
+    rules = [*ties, *((rng.choice([ALLOW, BLOCK]), *address()) for _ in range(60))]
+    addresses = [("a.c", "/xx"), ("d", "/"), *(address() for _ in range(400))]
+    urls = spark.createDataFrame([(f"http://{host}{path}",) for host, path in addresses], ["url"])
+    ruled = url_filter.apply_rules(urls, spark.createDataFrame(rules, ["verdict", "host", "path"]))
+    expected = [(f"http://{host}{path}", *plain_rule(host, path)) for host, path in addresses]
+    assert [row[1:] for row in expected[:2]] == [(ALLOW, "a.c/"), (BLOCK, "d/")]
+    assert_same_rows(ruled.select("url", "verdict", "rule"), expected)
+
+
+def test_several_trees_equal_boosting_by_trying_every_cut(spark):
+    rng = random.Random(1)
+    points = [tuple(rng.choices(range(6), k=3)) for _ in range(300)]
+    labels = [(x > 2) != (y > 3) if rng.random() < 0.9 else z > 1 for x, y, z in points]
+    log_odds = [math.log((sum(labels) + 0.5) / (len(labels) - sum(labels) + 0.5))] * len(points)
+
+    def worth_and_step(members: list[int]) -> tuple[float, float]:
+        estimates = {n: 1 / (1 + math.exp(-log_odds[n])) for n in members}
+        gradient = sum(estimate - labels[n] for n, estimate in estimates.items())
+        curvature = sum(estimate * (1 - estimate) for estimate in estimates.values())
+        return gradient**2 / (curvature + 1), -gradient / (curvature + 1) / 2
+
+    def grow(members: list[int], depth: int) -> None:
+        splits = (
+            [[n for n in members if (points[n][feature] < cut) == is_low] for is_low in (True, False)]
+            for feature, cut in product(range(3), range(1, 6))
+        )
+        worth, sides = max((sum(worth_and_step(side)[0] for side in sides), sides) for sides in splits)
+        own_worth, step = worth_and_step(members)
+        if depth and worth - own_worth > 0.5:
+            for side in sides:
+                grow(side, depth - 1)
+        else:
+            for n in members:
+                log_odds[n] += step
+
+    for _ in range(FEW_TREES.trees):
+        grow(list(range(len(points))), FEW_TREES.depth)
+    examples = spark.createDataFrame([(*point, label) for point, label in zip(points, labels)], [*"xyz", "label"])
+    ensemble = boosting.fit(examples, list("xyz"), "label", FEW_TREES)
+    found = [row[0] for row in examples.select(ensemble.probability()).collect()]
+    assert found == pytest.approx([1 / (1 + math.exp(-value)) for value in log_odds], abs=1e-4)
+
+
 def test_salted_suffix_joins_give_the_same_verdicts(odd_urls, model, request):
     broadcast = url_filter.judge(odd_urls, model).collect()
     request.getfixturevalue("large_table_plans")
