@@ -1,9 +1,11 @@
 """One layer of causal self-attention in NumPy, with its gradients.
 
 The network reads windows of embedding rows. At each of a window's last ``stride`` places it gives a
-distribution over the classes of the next token; the places before those are context only. It has one
-head, so the query and key projections fold into one matrix, as do the value and output projections.
-Order enters through a learned bias for each distance.
+distribution over the next token's row; the places before those are context only. It has one head, so the
+query and key projections fold into one matrix, as do the value and output projections. Order enters through
+a learned bias for each distance.
+
+The softmax has two levels, and the attended state drives both: first a class, and then a member of that class.
 """
 
 from __future__ import annotations
@@ -15,12 +17,16 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tallybook.llm.arrays import bounds_of, ranges
+
 # The decay of Adam's two moving averages.
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 _MASKED = -1e4
 _TINY = np.finfo(np.float32).tiny
 # A batch is worked off in slices of so many places, whose activations stay in the processor's cache.
 _SLICE_PLACES = 3072
+# Places of one class meet that class's output matrix in tiles of this size.
+_TILE_PLACES = 32
 # The bits of a 32-bit float, read as an integer: those of 1 and of 2**100, and how much a factor of e adds.
 _BITS_OF_ONE, _MAX_BITS, _BITS_PER_NAT = 127 * 2.0**23, 227 * 2.0**23, 2.0**23 / math.log(2)
 
@@ -31,7 +37,7 @@ class Architecture:
 
     Attributes:
         inputs: Embedding rows. The most frequent subwords have three quarters of them; the others share the rest.
-        classes: The groups of subwords that the output layer tells apart.
+        classes: The groups, of equal size, into which the output layer divides those rows.
         width: The length of an embedding.
         window: The tokens in a context window.
         stride: How far apart windows begin. They overlap by the rest, the least context that a token gets.
@@ -47,11 +53,16 @@ class Architecture:
         if not (0 < self.stride <= self.window and 0 < self.classes <= self.inputs):
             raise ValueError("the stride must lie within the window, and the classes cannot outnumber the inputs")
 
+    @property
+    def members(self) -> int:
+        return math.ceil(self.inputs / self.classes)
+
     @property
     def shapes(self) -> list[tuple[int, ...]]:
         """The shape of each field of ``Weights``."""
         width, classes = self.width, self.classes
-        return [(self.inputs, width), (width, width), (self.window,), (width, width), (classes, width), (classes, 1)]
+        attention = [(width, width), (self.window,), (width, width)]
+        return [(self.inputs, width), *attention, (classes, width), (classes, 1), (classes, width, self.members)]
 
 
 class Weights(NamedTuple):
@@ -63,6 +74,7 @@ class Weights(NamedTuple):
     value: np.ndarray
     output: np.ndarray
     class_bias: np.ndarray
+    member_output: np.ndarray
 
 
 class Batch(NamedTuple):
@@ -70,6 +82,7 @@ class Batch(NamedTuple):
 
     rows: np.ndarray
     classes: np.ndarray
+    members: np.ndarray
     is_token: np.ndarray
 
     def slices(self) -> Iterator[Batch]:
@@ -77,7 +90,7 @@ class Batch(NamedTuple):
         windows = max(1, _SLICE_PLACES // stride)
         for first in range(0, len(self.rows), windows):
             places = slice(first * stride, (first + windows) * stride)
-            yield Batch(self.rows[first : first + windows], self.classes[places], self.is_token[places])
+            yield Batch(self.rows[first : first + windows], *(entries[places] for entries in self[1:]))
 
 
 class _Activations(NamedTuple):
@@ -92,40 +105,63 @@ class _Activations(NamedTuple):
     odds: np.ndarray
 
 
+class _Tiles(NamedTuple):
+    """Places sorted into padded tiles of one class each. ``slots`` has each place's line in ``odds``."""
+
+    classes: np.ndarray
+    slots: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+
+    def true_cells(self, batch: Batch) -> np.ndarray:
+        return self.slots * self.odds.shape[1] + batch.members
+
+    def totals(self) -> np.ndarray:
+        return _column_sums(self.odds.T).take(self.slots)
+
+
 class Network:
     """The layer with one set of parameters.
 
     Activations have a column per token, so that a softmax takes a few long vector operations. Context and hidden
     vectors end with a constant one, through which the matrix products also add biases and sum up the attention.
+
+    Args:
+        member_shares: The fixed bias of the second level: for each previous row and class, a weight per member.
     """
 
-    def __init__(self, architecture: Architecture, parameters: np.ndarray) -> None:
+    def __init__(self, architecture: Architecture, parameters: np.ndarray, member_shares: np.ndarray) -> None:
         self.architecture = architecture
         self.parameters = parameters
+        self.member_shares = member_shares
         places = np.arange(architecture.window)
         self._distances = places[-architecture.stride :] - places[:, None]
 
     @classmethod
-    def untrained(cls, architecture: Architecture, class_shares: np.ndarray, seed: int) -> Network:
-        """A network that predicts each class by its share, whatever came before."""
+    def untrained(
+        cls, architecture: Architecture, class_shares: np.ndarray, member_shares: np.ndarray, seed: int
+    ) -> Network:
+        """A network that predicts each class and member by its share."""
         size = sum(map(math.prod, architecture.shapes))
-        network = cls(architecture, np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32))
+        network = cls(architecture, np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32), member_shares)
         weights = network._views(network.parameters)
-        weights.output[:] = 0
+        weights.output[:] = weights.member_output[:] = 0
         weights.class_bias[:, 0] = np.log(class_shares)
         return network
 
     def log_probabilities(self, batch: Batch) -> np.ndarray:
-        """The natural logarithm of the probability of each place's class."""
+        """The natural logarithm of the probability of each place's class and member."""
         weights, shares = self._views(self.parameters), []
         for part in batch.slices():
-            odds = self._forward(weights, part.rows).odds
-            shares.append(odds.take(_true_cells(part)) / _column_sums(odds))
+            seen = self._forward(weights, part.rows)
+            tiles = self._member_odds(weights, part, seen.hidden)
+            of_class = seen.odds.take(_true_cells(part)) / _column_sums(seen.odds)
+            shares.append(of_class * (tiles.odds.take(tiles.true_cells(part)) / tiles.totals()))
         return np.log(np.concatenate(shares) + _TINY)
 
     def trained_on(self, batches: Iterable[Batch], learning_rate: float) -> Network:
         """A copy that has taken a step of Adam for each batch."""
-        network = Network(self.architecture, self.parameters.copy())
+        network = Network(self.architecture, self.parameters.copy(), self.member_shares)
         mean, square = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
         for step, batch in enumerate(batches, 1):
             gradient = network.gradient(batch)
@@ -162,6 +198,36 @@ class Network:
         output = np.hstack([weights.output * _BITS_PER_NAT, weights.class_bias * _BITS_PER_NAT + _BITS_OF_ONE])
         return _Activations(context, current, attention, scale, attended, hidden, _exponentials(output @ hidden))
 
+    def _member_odds(self, weights: Weights, batch: Batch, hidden: np.ndarray) -> _Tiles:
+        sizes = self.architecture
+        counts = np.bincount(batch.classes, minlength=sizes.classes)
+        tile_counts, order = -(-counts // _TILE_PLACES), np.argsort(batch.classes.astype(np.uint16), kind="stable")
+        filled = ranges(bounds_of(tile_counts)[:-1] * _TILE_PLACES, counts)
+        slots, places = np.empty_like(order), np.zeros(tile_counts.sum() * _TILE_PLACES, order.dtype)
+        slots[order], places[filled] = filled, order
+
+        classes = np.repeat(np.arange(sizes.classes), tile_counts)
+        output = np.full((sizes.classes, sizes.width + 1, sizes.members), _BITS_OF_ONE, np.float32)
+        np.multiply(weights.member_output, _BITS_PER_NAT, out=output[:, : sizes.width])
+        tiled = np.ascontiguousarray(hidden.T).take(places, axis=0).reshape(len(classes), _TILE_PLACES, -1)
+        odds = _exponentials(tiled @ output.take(classes, axis=0)).reshape(-1, sizes.members)
+        biases = batch.rows[:, -sizes.stride :].ravel() * sizes.classes + batch.classes
+        odds *= self.member_shares.reshape(-1, sizes.members).take(biases.take(places), axis=0)
+        return _Tiles(classes, slots, tiled, odds)
+
+    def _add_member_gradient(self, weights: Weights, batch: Batch, hidden: np.ndarray, by: Weights) -> np.ndarray:
+        """Returns the gradient that the second level passes on to the hidden vectors."""
+        sizes, tiles = self.architecture, self._member_odds(weights, batch, hidden)
+        scale = np.zeros((len(tiles.odds), 1), np.float32)
+        scale[tiles.slots, 0] = batch.is_token / tiles.totals()
+        d_logits = np.multiply(tiles.odds, scale, out=tiles.odds).reshape(-1, _TILE_PLACES, sizes.members)
+        d_logits.ravel()[tiles.true_cells(batch)] -= batch.is_token
+        per_tile = (tiles.hidden[:, :, : sizes.width].transpose(0, 2, 1) @ d_logits).reshape(len(d_logits), -1)
+        is_of_class = (tiles.classes == np.arange(sizes.classes)[:, None]).astype(np.float32)
+        by.member_output[:] += (is_of_class @ per_tile).reshape(by.member_output.shape)
+        d_hidden = d_logits @ weights.member_output.transpose(0, 2, 1).take(tiles.classes, axis=0)
+        return d_hidden.reshape(-1, sizes.width).take(tiles.slots, axis=0).T
+
     def _add_gradient(self, weights: Weights, batch: Batch, by: Weights) -> None:
         width, stride = self.architecture.width, self.architecture.stride
         seen = self._forward(weights, batch.rows)
@@ -173,6 +239,7 @@ class Network:
         by.output[:] += d_output[:, :width]
         by.class_bias[:] += d_output[:, width:]
         d_hidden = weights.output.T @ d_logits
+        d_hidden += self._add_member_gradient(weights, batch, seen.hidden, by)
         by.value[:] += seen.attended @ d_hidden.T
 
         d_scaled, d_blended = d_hidden * seen.scale, np.empty_like(seen.hidden)

@@ -1,8 +1,8 @@
 """A causal self-attention model of subword ids, trained on all of a corpus by averaging replicas.
 
-The output layer has two levels. The network predicts a subword's class from the context, and the corpus
-says what share of that class the subword has after the previous one. So probabilities are normalised over
-the whole vocabulary, at the cost of a small softmax.
+From the context, the network predicts a subword's class and then the subword within that class, starting from
+how often each follows the previous one. Rare subwords share an embedding row, and divide its probability by their
+counts. So probabilities are normalised over the whole vocabulary, at the cost of two small softmaxes.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import as_list, bounds_of, chunks, flatten, owners, ranges, row_sums
 from tallybook.llm.attention import Architecture, Batch, Network
-from tallybook.llm.frames import growing_ranges
+from tallybook.llm.frames import draw, growing_ranges
 from tallybook.llm.tasks import Batches, column_function, runs, sum_arrays
 from tallybook.operators.joins import shuffle_partitions
 
@@ -63,17 +63,16 @@ class LanguageModel:
     Attributes:
         id_type: How the ids of a document are packed in its binary value.
         rows: Each id's embedding row.
-        classes: Each id's class.
+        classes, members: The class of each id's row, and the row's number within it.
         log_shares: The natural logarithm of each id's share of its row.
-        log_row_shares: That of each row's share of its class, with a column for each row that may come before.
     """
 
     network: Network
     id_type: np.dtype
     rows: np.ndarray
     classes: np.ndarray
+    members: np.ndarray
     log_shares: np.ndarray
-    log_row_shares: np.ndarray
 
     @property
     def end_id(self) -> int:
@@ -88,9 +87,8 @@ class LanguageModel:
         ids, bounds = flatten(documents, self.id_type)
         windows, fills = self._windows(ids, bounds)
         batches = self._batches(windows, fills, Training.batch_windows)
-        of_classes = [self.network.log_probabilities(batch)[batch.is_token] for batch in batches]
-        of_tokens = np.concatenate([np.empty(0, np.float32), *of_classes]) + self.log_shares.take(ids)
-        of_tokens += self.log_row_shares.take(_pair_cells(self.rows.take(ids), len(self.log_row_shares)))
+        of_rows = [self.network.log_probabilities(batch)[batch.is_token] for batch in batches]
+        of_tokens = np.concatenate([np.empty(0, np.float32), *of_rows]) + self.log_shares.take(ids)
         return row_sums(of_tokens, bounds) / math.log(10)
 
     def trained_on(self, documents: pa.BinaryArray, training: Training, learning_rate: float) -> Network:
@@ -121,20 +119,22 @@ class LanguageModel:
         stride = self.network.architecture.stride
         for first in range(0, len(windows), size):
             ids, is_token = windows[first : first + size], np.arange(stride) < fills[first : first + size, None]
-            yield Batch(self.rows.take(ids[:, :-1]), self.classes.take(ids[:, -stride:]).ravel(), is_token.ravel())
+            targets = (labels.take(ids[:, -stride:]).ravel() for labels in (self.classes, self.members))
+            yield Batch(self.rows.take(ids[:, :-1]), *targets, is_token.ravel())
 
 
 def train(documents: DataFrame, end_id: int, id_type: np.dtype, training: Training = Training()) -> LanguageModel:
     """Train on all ``documents``, which have a ``key`` and their packed ``ids``. Without any, ids are about alike.
 
     A hash deals the documents into shares of bounded size, copies included, and each share trains one
-    replica. So the model depends on the documents and the settings, but not on how they are partitioned.
+    replica. So the model depends on the documents and the settings, but not on how they are partitioned,
+    unless one key is hot.
     """
     counts = sum_arrays(documents.select("ids"), partial(_id_counts, end_id, id_type), (end_id + 1,))
     model = _untrained(documents, counts + _PRIOR_COUNT, id_type, training)
     share_count = math.ceil(counts.sum() / training.share_tokens)
-    draw = F.xxhash64("key", "ids")
-    dealt = documents.select(F.pmod(draw, F.lit(share_count)).cast("int").alias("share"), draw.alias("draw"), "ids")
+    drawn = documents.select(draw(documents, "ids").alias("draw"), "ids")
+    dealt = drawn.withColumn("share", F.pmod("draw", F.lit(share_count)).cast("int"))
     for number, wave in enumerate(growing_ranges(share_count, training.growth), 1):
         shares = (
             dealt.where(F.col("share").between(wave[0], wave[-1]))
@@ -145,7 +145,7 @@ def train(documents: DataFrame, end_id: int, id_type: np.dtype, training: Traini
         sums = sum_arrays(shares, replicas, (len(model.network.parameters) + 1,))
         if replica_count := sums[-1]:
             average = (sums[:-1] * _WEIGHT_UNIT / replica_count).astype(np.float32)
-            model = replace(model, network=Network(training.architecture, average))
+            model = replace(model, network=Network(training.architecture, average, model.network.member_shares))
     return model
 
 
@@ -162,15 +162,19 @@ def _untrained(documents: DataFrame, counts: np.ndarray, id_type: np.dtype, trai
     class_counts = np.bincount(classes, row_counts)
     smoothed = pairs + _PRIOR_PAIRS * (row_counts / class_counts[classes])[:, None]
     row_shares = smoothed / (np.eye(sizes.classes)[classes].T @ smoothed)[classes]
-    log_shares = (np.log(shares).astype(np.float32) for shares in (counts / row_counts[rows], row_shares))
-    network = Network.untrained(sizes, class_counts / counts.sum(), training.seed)
-    return LanguageModel(network, id_type, rows, classes[rows], *log_shares)
+    members = np.eye(sizes.classes, dtype=int)[classes].cumsum(axis=0)[np.arange(sizes.inputs), classes] - 1
+    member_shares = np.zeros((sizes.inputs, sizes.classes, sizes.members), np.float32)
+    member_shares[:, classes, members] = row_shares.T
+    network = Network.untrained(sizes, class_counts / counts.sum(), member_shares, training.seed)
+    log_shares = np.log(counts / row_counts[rows]).astype(np.float32)
+    return LanguageModel(network, id_type, rows, classes[rows], members[rows], log_shares)
 
 
 def _cluster(predecessors: np.ndarray, class_count: int) -> np.ndarray:
     """Group rows that follow the same tokens, by k-means under the Kullback-Leibler divergence.
 
-    Each class is founded by, and keeps, the row that the earlier founders explain worst.
+    Each class is founded by, and keeps, the row that the earlier founders explain worst. Classes have equal room,
+    and the most frequent rows choose first.
     """
 
     def log_likelihoods(profiles: np.ndarray) -> np.ndarray:
@@ -185,8 +189,11 @@ def _cluster(predecessors: np.ndarray, class_count: int) -> np.ndarray:
         founders.append(int(shortfall.argmax()))
     profiles = predecessors[founders]
     for _ in range(_CLUSTERING_STEPS):
-        classes = log_likelihoods(profiles).argmax(axis=1)
-        classes[founders] = np.arange(class_count)
+        classes, room = np.full(len(predecessors), -1), np.full(class_count, (len(predecessors) - 1) // class_count)
+        classes[founders], fits = np.arange(class_count), log_likelihoods(profiles)
+        for row in np.flatnonzero(classes < 0):
+            classes[row] = np.where(room > 0, fits[row], -np.inf).argmax()
+            room[classes[row]] -= 1
         profiles = np.eye(class_count)[classes].T @ predecessors
     return classes
 

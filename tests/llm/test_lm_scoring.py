@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -34,18 +35,21 @@ def baseline_of(row) -> tuple:
     return row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 4)
 
 
-def plain_log_probabilities(parameters: np.ndarray, batch: Batch) -> np.ndarray:
-    """The network, a token at a time and with true exponentials."""
-    parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in SMALL.shapes]))
-    embedding, query, distance_bias, value, output, class_bias = map(np.reshape, parts, SMALL.shapes)
-    distributions = []
-    for rows in batch.rows:
-        for place in range(SMALL.window - SMALL.stride, SMALL.window):
-            visible = embedding[rows[: place + 1]]
-            attention = np.exp(visible @ (visible[-1] @ query) + distance_bias[place::-1])
-            logits = output @ (visible[-1] + attention / attention.sum() @ visible @ value) + class_bias[:, 0]
-            distributions.append(logits - np.log(np.exp(logits).sum()))
-    return np.array(distributions)[np.arange(len(batch.classes)), batch.classes]
+def plain_log_probability(network: Network, rows, next_class: int, next_member: int, exp=np.exp) -> float:
+    """The network on one token after the given rows, by default with true exponentials."""
+    parts = np.split(network.parameters, np.cumsum([math.prod(shape) for shape in SMALL.shapes]))
+    embedding, query, distance_bias, value, output, class_bias, member_output = map(np.reshape, parts, SMALL.shapes)
+    visible = embedding[rows]
+    attention = exp(visible @ (visible[-1] @ query) + distance_bias[len(rows) - 1 :: -1])
+    hidden = visible[-1] + attention / attention.sum() @ visible @ value
+    classes = exp(output @ hidden + class_bias[:, 0])
+    members = exp(hidden @ member_output[next_class]) * network.member_shares[rows[-1], next_class]
+    return math.log(classes[next_class] / classes.sum() * members[next_member] / members.sum())
+
+
+def plain_log_probabilities(network: Network, batch: Batch) -> np.ndarray:
+    contexts = (rows[: place + 1] for rows in batch.rows for place in range(SMALL.window - SMALL.stride, SMALL.window))
+    return np.array([plain_log_probability(network, *token) for token in zip(contexts, batch.classes, batch.members)])
 
 
 def echoing_documents(seed: int, count: int) -> list[bytes]:
@@ -70,12 +74,13 @@ def network_and_batch():
     rng = np.random.default_rng(0)
     parameters = rng.normal(0, 0.4, sum(map(math.prod, SMALL.shapes))).astype(np.float32)
     rows, classes = rng.integers(SMALL.inputs, size=(8, SMALL.window)), rng.integers(SMALL.classes, size=24)
-    return Network(SMALL, parameters), Batch(rows, classes, rng.random(24) < 0.8)
+    network = Network(SMALL, parameters, 0.1 + rng.random((SMALL.inputs, SMALL.classes, SMALL.members), np.float32))
+    return network, Batch(rows, classes, rng.integers(SMALL.members, size=24), rng.random(24) < 0.8)
 
 
 def test_batched_attention_equals_the_plain_version(network_and_batch):
     network, batch = network_and_batch
-    expected = plain_log_probabilities(network.parameters, batch)
+    expected = plain_log_probabilities(network, batch)
     assert network.log_probabilities(batch) == pytest.approx(expected, abs=0.07)
 
 
@@ -83,7 +88,8 @@ def test_the_gradient_equals_finite_differences(network_and_batch):
     network, batch = network_and_batch
 
     def loss(step: np.ndarray) -> float:
-        return -plain_log_probabilities(network.parameters + step, batch)[batch.is_token].sum()
+        moved = Network(SMALL, network.parameters + step, network.member_shares)
+        return -plain_log_probabilities(moved, batch)[batch.is_token].sum()
 
     numeric = np.array([(loss(step) - loss(-step)) / 2e-5 for step in 1e-5 * np.eye(len(network.parameters))])
     cuts = np.cumsum([math.prod(shape) for shape in SMALL.shapes])[:-1]
@@ -114,6 +120,32 @@ def test_attention_learns_what_the_previous_token_cannot_tell(echo_model):
     assert 10 ** (-scores.mean() / 31) < 2
 
 
+def test_a_documents_score_is_the_sum_over_its_tokens_in_their_windows(echo_model):
+    def linear_between_powers_of_two(values: np.ndarray) -> np.ndarray:
+        whole, fraction = np.divmod(values / math.log(2), 1)
+        return 2**whole * (1 + fraction)
+
+    def plain_score(ids: list[int]) -> float:
+        lead, total = SMALL.window - SMALL.stride + 1, 0
+        rows = echo_model.rows[[END_ID] * lead + ids]
+        for place, token in enumerate(ids):
+            context = rows[place - place % SMALL.stride : place + lead]
+            target = echo_model.classes[token], echo_model.members[token]
+            total += plain_log_probability(echo_model.network, context, *target, exp=linear_between_powers_of_two)
+            total += echo_model.log_shares[token]
+        return total / math.log(10)
+
+    documents = [[*np.random.default_rng(size).integers(END_ID, size=size), END_ID] for size in (0, 1, 2, 3, 10, 50)]
+    scores = echo_model.log10_probabilities(pa.array([np.array(ids, ID_TYPE).tobytes() for ids in documents]))
+    assert scores == pytest.approx(list(map(plain_score, documents)), rel=1e-4)
+
+
+def test_attention_chooses_the_subword_even_within_a_single_class(spark):
+    documents = spark.createDataFrame(enumerate(echoing_documents(0, 2000)), "key long, ids binary")
+    model = language_model.train(documents, END_ID, ID_TYPE, Training(replace(SMALL, classes=1)))
+    assert 10 ** (-model.log10_probabilities(pa.array(echoing_documents(1, 100))).mean() / 31) < 2
+
+
 def test_the_next_ids_probabilities_add_up_to_one(echo_model):
     for known in range(8):
         start = [1, 5, 1, 2, 7, 7, 0][:known]
