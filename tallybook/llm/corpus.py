@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import packing, quality, toxicity
+from tallybook.llm.shards import ShardLayout
 from tallybook.llm.vocabulary import Vocabulary
 from tallybook.operators.joins import lookup
 
@@ -14,6 +16,10 @@ TRAINING_VOCABULARY = "byte_bpe_50k.json"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The id that follows each document in packed sequences.
 SEPARATOR_ID = 0
+# How packed sequences are written. The ids of the training vocabulary fit 16 bits.
+SHARD_LAYOUT = ShardLayout(pad_id=SEPARATOR_ID, sequence_length=packing.SEQUENCE_LENGTH, id_type="<u2")
+# So many pieces hold at most 100 MB of ids, which one task sorts.
+_SHARD_PIECES = 25_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,11 +51,11 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_labels: int
     return toxicity.fit(lookup(texts, marked, "doc_id", spread_by=["text"], max_table_rows=marked.count()))
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Where best-fit packing puts each piece of each document, with a checksum in place of the piece's ids."""
-    vocabulary = Vocabulary.read(TRAINING_VOCABULARY)
-    pieces = packing.cut_documents(documents.select("doc_id", "text"), vocabulary, SEPARATOR_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+def packed_pieces(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where best-fit packing puts each piece of each document, with a checksum of its ids and perhaps those too."""
+    texts, vocabulary = documents.select("doc_id", "text"), Vocabulary.read(TRAINING_VOCABULARY)
+    pieces = packing.cut_documents(texts, vocabulary, SEPARATOR_ID, id_type=np.dtype(SHARD_LAYOUT.id_type))
+    return packing.pack(pieces, shard_pieces=_SHARD_PIECES) if with_ids else packing.pack(pieces.drop("token_ids"))
 
 
 def _about(count: int, labels: DataFrame) -> DataFrame:

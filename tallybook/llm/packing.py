@@ -6,6 +6,7 @@ The method is from Ding et al., "Fewer Truncations Improve Language Modeling" (2
 from __future__ import annotations
 
 import math
+import zlib
 from functools import partial
 
 import numpy as np
@@ -14,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.llm.arrays import bounds_of, ranges, split_at
-from tallybook.llm.bpe import id_count
-from tallybook.llm.frames import ROW, disclose, enclose
+from tallybook.llm.arrays import bounds_of, ranges, record, split_at
+from tallybook.llm.frames import ROW, disclose, draw, enclose
 from tallybook.llm.tasks import Batches, column_function, map_batches, runs, text_of
-from tallybook.llm.vocabulary import Vocabulary
+from tallybook.llm.vocabulary import ID_TYPE, Vocabulary
 from tallybook.operators.joins import shuffle_partitions
 from tallybook.storage.scratch import stage
 
 SEQUENCE_LENGTH = 2048
 
+_PIECES = "array<struct<start: long, length: long, ids_crc32: long, token_ids: binary>>"
+
 
 class BestFit:
     """Bins of one capacity, in a segment tree over the room that they have left.
@@ -69,20 +71,26 @@ class BestFit:
 
 
 def cut_documents(
-    documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = SEQUENCE_LENGTH, text: str = "text"
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    capacity: int = SEQUENCE_LENGTH,
+    text: str = "text",
+    id_type: np.dtype = ID_TYPE,
 ) -> DataFrame:
     """Encode each text, add ``end_id``, and cut what is longer than ``capacity`` into pieces of that length.
 
     Only a document's first piece may be shorter. A null or empty text is one piece of the end id alone. Each
     piece is a row with the document's columns but the text, and with ``piece`` (from 0), ``start`` (the
-    document's ids before it), ``length`` and ``token_ids``.
+    document's ids before it), ``length``, ``ids_crc32`` and ``token_ids``. The ids are packed as ``id_type``,
+    while their checksum is always that of 32-bit ids.
     """
-    cut = column_function(partial(_cut, vocabulary, end_id, capacity), "array<binary>")
+    if max(end_id, vocabulary.size - 1) > np.iinfo(id_type).max:
+        raise ValueError(f"the ids do not fit the type {id_type}")
+    cut = column_function(partial(_cut, vocabulary, end_id, capacity, id_type), _PIECES)
     whole = enclose(documents, text, pieces=cut(text_of(text)))
-    sized = whole.withColumn("first_length", id_count(F.col("pieces")[0]))
-    pieces = sized.select(ROW, "first_length", F.posexplode("pieces").alias("piece", "token_ids"))
-    start = F.greatest(F.lit(0), F.col("first_length") + (F.col("piece").cast("long") - 1) * capacity)
-    return disclose(pieces, "piece", start=start, length=id_count("token_ids"), token_ids=F.col("token_ids"))
+    pieces = whole.select(ROW, F.posexplode("pieces").alias("piece", "content")).select(ROW, "piece", "content.*")
+    return disclose(pieces, *pieces.columns[1:])
 
 
 def pack(
@@ -95,13 +103,13 @@ def pack(
     the numbers of the open bins.
 
     Pieces of equal length are taken in the order of ``key``, nulls first, so the result does not depend on
-    partitioning. Repeated rows are each packed, and an empty table stays empty. All columns are carried
-    along, so drop ``token_ids`` first if only the layout is wanted.
+    partitioning, unless one key is hot. Repeated rows are each packed, and an empty table stays empty. All
+    columns are carried along, so drop ``token_ids`` first if only the layout is wanted.
     """
     stored = stage(enclose(pieces, key=F.col(key), piece=F.col("piece"), length=F.col("length")), "pieces")
     shard_count = max(1, math.ceil(stored.count() / shard_pieces))
     shards = (
-        stored.withColumn("shard", F.pmod(F.xxhash64("key", "piece", "length"), F.lit(shard_count)).cast("int"))
+        stored.withColumn("shard", F.pmod(draw(stored, "piece", "length"), F.lit(shard_count)).cast("int"))
         .repartitionById(min(shard_count, shuffle_partitions(pieces)), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "key", "piece")
         .select(ROW, "shard", "length")
@@ -125,11 +133,17 @@ def assemble(packed: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
-def _cut(vocabulary: Vocabulary, end_id: int, capacity: int, texts: pa.Array) -> pa.ListArray:
+def _cut(vocabulary: Vocabulary, end_id: int, capacity: int, id_type: np.dtype, texts: pa.Array) -> pa.ListArray:
     ids, bounds = vocabulary.encode(texts, end_id)
     counts = -(-np.diff(bounds) // capacity)
-    piece_ends = np.repeat(bounds[1:], counts) + capacity * ranges(1 - counts, counts)
-    return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), split_at(ids, np.append(0, piece_ends)))
+    cuts = np.append(0, np.repeat(bounds[1:], counts) + capacity * ranges(1 - counts, counts))
+    pieces = record(
+        start=cuts[:-1] - np.repeat(bounds[:-1], counts),
+        length=np.diff(cuts),
+        ids_crc32=np.fromiter(map(zlib.crc32, np.split(ids, cuts[1:-1])), np.int64),
+        token_ids=split_at(ids.astype(id_type, copy=False), cuts),
+    )
+    return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), pieces)
 
 
 def _place(capacity: int, batches: Batches) -> Batches:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import bounds_of, chunks, flatten, ranges, split_at
-from tallybook.llm.frames import disclose, enclose
+from tallybook.llm.frames import disclose, draw, enclose
 from tallybook.llm.permutation import FeistelPermutation
 from tallybook.llm.tasks import Batches, column_function, map_batches, runs, session_setting, text_of
 from tallybook.llm.vocabulary import Vocabulary
@@ -83,11 +83,11 @@ def concatenate(
 
     A hash deals them into streams of about ``stream_documents``, copies of a text included, and each stream
     runs in the order of the integer column ``key``. So neither the sequences nor their order depend on how
-    the input is partitioned. ``packing`` is the way that cuts fewer documents.
+    the input is partitioned, unless one key is hot. ``packing`` is the way that cuts fewer documents.
 
     A row has a sequence's ``token_ids`` and the ``doc_ids`` of the documents in it. Only a stream's last sequence
     may be short. A null or empty text gives the end id alone, null keys come first, and a repeated row is
-    written again.
+    written again. Other columns are ignored, and an empty table stays empty.
     """
     if max(end_id, vocabulary.size - 1) > np.iinfo(layout.id_type).max:
         raise ValueError(f"the ids do not fit the type {layout.id_type}")
@@ -96,9 +96,10 @@ def concatenate(
         ids, bounds = vocabulary.encode(texts, end_id)
         return split_at(ids.astype(layout.id_type), bounds)
 
-    encoded = documents.select(F.col(key).cast("long"), column_function(encode, "binary")(text_of(text)))
+    keyed = documents.select(F.col(key).cast("long").alias("key"), text_of(text).alias("text"))
+    encoded = keyed.select("key", column_function(encode, "binary")("text").alias("ids"))
     streams = range(max(1, math.ceil(documents.count() / stream_documents)))
-    dealt = encoded.toDF("key", "ids").withColumn("stream", F.pmod(F.xxhash64("key", "ids"), F.lit(len(streams))))
+    dealt = encoded.withColumn("stream", F.pmod(draw(keyed, "ids"), F.lit(len(streams))))
     in_order = _in_ranges(dealt, "stream", streams).sortWithinPartitions("stream", "key", "ids")
     return map_batches(in_order, partial(_cut_streams, layout), "doc_ids array<long>, token_ids binary")
 

@@ -60,6 +60,12 @@ def test_long_pieces_are_placed_first(spark):
     assert sequence_lengths(packing.pack(pieces, capacity=10).collect()) == [10, 10, 10]
 
 
+def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark):
+    pieces = spark.range(0, 30_000, 1, 30).selectExpr("if(id % 3 = 0, 7, id) AS doc_id", "0 AS piece", "5 AS length")
+    shards = packing.pack(pieces, shard_pieces=3000).selectExpr("shiftright(sequence_id, 32) AS shard")
+    assert max(row["count"] for row in shards.groupBy("shard").count().collect()) < 5000
+
+
 def test_odd_rows_in_many_shards(odd_documents, vocabulary, tokenizers_ids):
     def pack(documents):
         return packing.pack(packing.cut_documents(documents, vocabulary, 7, capacity=100), 100, shard_pieces=150)

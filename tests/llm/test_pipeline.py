@@ -1,20 +1,54 @@
 from itertools import pairwise
+from pathlib import Path
 from statistics import fmean
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import table_rows
-from tests.llm.test_packing import sequence_lengths
+from tallybook.llm import packing, shards
+from tallybook.storage.publishing import Publisher
+from tallybook.storage.scratch import shared_folder
+from tests.llm.support import ODD_DOCUMENTS, ODD_TEXTS, assert_clashes_pass_through, prose, table_rows, unpacked
+from tests.llm.test_packing import plain_pieces, sequence_lengths
 from tests.llm.test_quality import plain_measures
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
+from tests.support import assert_same_rows, keyed
 
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, corpus_texts, tokenizers_ids, tmp_path):
-    pieces = corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect()
-    paths = [f"{corpus_dir}/documents.parquet", *(str(tmp_path / name) for name in list(STAGES)[:-1])]
+@pytest.fixture(scope="module")
+def published(spark, corpus_dir, tmp_path_factory) -> dict[str, str]:
+    """The outputs of a run that stopped in its last stage and was started again."""
+    output, before = str(tmp_path_factory.mktemp("corpus")), shared_folder(spark).names()
+    with patch.object(packing, "pack", side_effect=OSError), pytest.raises(OSError):
+        corpus_pipeline.run(spark, corpus_dir, output)
+    corpus_pipeline.run(spark, corpus_dir, output)
+    added = (Path(str(shared_folder(spark)), name) for name in shared_folder(spark).names() if name not in before)
+    assert [table for folder in added for table in folder.rglob("*.parquet")] == []
+    return Publisher(spark, output).current()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(published):
+    runs = [Path(published[name]).parent.name[-1] for name in (*STAGES, corpus_pipeline.SHARDS)]
+    assert runs == ["1", "1", "1", "2", "2"]
+
+
+def test_the_shards_decode_to_the_kept_texts(spark, published, vocabulary):
+    sequences, ids = keyed(shards.read_shards(spark, published[corpus_pipeline.SHARDS]), "sequence_id"), {}
+    for piece in spark.read.parquet(published["best_fit_packing"]).orderBy("piece").collect():
+        stored = unpacked(sequences[piece.sequence_id].token_ids, "<u2")
+        ids.setdefault(piece.doc_id, []).extend(stored[piece.offset :][: piece.length])
+    texts = (vocabulary.decode(np.array(each), np.array([0, len(each) - 1]))[0].as_py() for each in ids.values())
+    kept = spark.read.parquet(published["simhash_near_dedup"]).selectExpr("doc_id", "binary(text)")
+    assert_same_rows(kept, zip(ids, texts))
+
+
+def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, corpus_texts, tokenizers_ids, published):
+    pieces = spark.read.parquet(published["best_fit_packing"]).collect()
+    paths = [f"{corpus_dir}/documents.parquet", *(published[name] for name in list(STAGES)[:-1])]
     tables = [set(spark.read.parquet(path).collect()) for path in paths]
     assert all(later <= earlier for earlier, later in pairwise(tables))
     _, _, good, distinct = ({row.doc_id: row.text for row in table} for table in tables)
@@ -40,10 +74,40 @@ def test_texts_in_no_known_language_go(spark, corpus_dir):
     assert len(kept) >= 0.98 * docs.count()
 
 
+def test_a_corpus_without_languages_needs_examples(spark, small_extract, tmp_path):
+    labelled = spark.read.parquet(f"{small_extract}/documents.parquet")
+    unlabelled = labelled.selectExpr("doc_id", "text", "string(NULL) AS lang")
+    unlabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="no document is labelled"):
+        corpus_pipeline.run(spark, str(tmp_path))
+
+    def kept(docs, **options):
+        return STAGES["language_id"](spark, docs, small_extract, **options).select("doc_id")
+
+    assert_same_rows(kept(unlabelled, examples=labelled), kept(labelled))
+    assert_same_rows(kept(unlabelled), [row[:1] for row in labelled.collect() if any(map(str.isalpha, row.text))])
+
+
 @pytest.mark.parametrize("name", STAGES)
 @pytest.mark.side_by_side
-def test_a_stage_takes_odd_rows_and_none(spark, corpus_dir, odd_documents, no_documents, name):
-    result = STAGES[name](spark, odd_documents, corpus_dir)
-    assert result.collect()
-    assert result.columns == odd_documents.columns or name == "best_fit_packing"
+def test_a_stage_takes_odd_rows_and_none(spark, corpus_dir, odd_documents, no_documents, tokenizers_ids, name):
     assert STAGES[name](spark, no_documents, corpus_dir).collect() == []
+    result = STAGES[name](spark, odd_documents, corpus_dir)
+    rows = result.collect()
+    if name == "best_fit_packing":
+        cut = ((key, plain_pieces([*tokenizers_ids(text), 0], 2048)) for key, text, _ in ODD_DOCUMENTS)
+        expected = [(key, *place, *unpacked(ids)) for key, pieces in cut for *place, ids in pieces]
+        assert_same_rows([(*row[:4], *unpacked(row.token_ids, "<u2")) for row in rows], expected)
+        return
+
+    # The labelled texts and those in the same made-up language stay; the latter alone are long and varied enough.
+    in_language = [ODD_TEXTS[-1], prose(1, 60), prose(2, 60)]
+    firsts = plain_groups({number: plain_fingerprint(row[1]) for number, row in enumerate(ODD_DOCUMENTS)})
+    expected = {
+        "language_id": [row for row in ODD_DOCUMENTS if row[1] in (*ODD_TEXTS[3::3], *in_language)],
+        "quality_rules": [row for row in ODD_DOCUMENTS if row[1] in in_language],
+        "simhash_near_dedup": [ODD_DOCUMENTS[number] for number in set(firsts.values())],
+    }
+    assert_same_rows([row[:3] for row in rows], expected[name])
+    assert result.columns == odd_documents.columns
+    assert_clashes_pass_through(rows)

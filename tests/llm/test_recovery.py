@@ -16,7 +16,14 @@ from tallybook.llm import queries
 from tallybook.session import STARTUP_SETTINGS
 from tests.support import assert_same_rows
 
-JOBS = [corpus_pipeline.run, queries.language_model_scores, queries.training_shards, queries.chat_perspectives]
+JOBS = [
+    corpus_pipeline.run,
+    queries.language_model_scores,
+    queries.training_shards,
+    queries.chat_perspectives,
+    queries.importance_ranks,
+    queries.toxicity_scores,
+]
 
 
 def results(spark: SparkSession, data_dir: str) -> list[list[tuple]]:

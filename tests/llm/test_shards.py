@@ -1,6 +1,8 @@
+import hashlib
+import struct
 import zlib
 from dataclasses import replace
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pytest
@@ -46,8 +48,28 @@ def test_the_permutation_mixes_and_depends_on_its_key():
         FeistelPermutation(5, "a").forward(np.array([5]))
 
 
+def plain_slot(number: int, size: int, key: str) -> int:
+    """The Feistel network on one number, in Python's integers, walked until it falls below ``size``."""
+    half = next(2**bits for bits in count(1) if 4**bits >= size)
+    left, right = divmod(number, half)
+    for step_key in struct.unpack("<8Q", hashlib.blake2b(key.encode(), digest_size=64).digest()):
+        mixed = (right + step_key) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        left, right = right, left ^ mixed % half
+    slot = right * half + left
+    return slot if slot < size else plain_slot(slot, size, key)
+
+
+@pytest.mark.parametrize("size", [1, 5, 64, 65, 10**12])
+def test_the_permutation_equals_the_plain_one(size):
+    numbers = range(0, size, 1 + size // 70)
+    slots = FeistelPermutation(size, "key").forward(np.array(numbers))
+    assert slots.tolist() == [plain_slot(number, size, "key") for number in numbers]
+
+
 def test_the_files_hold_every_sequence_in_its_slot(folder):
-    order = FeistelPermutation(len(SEQUENCES), LAYOUT.key).backward(np.arange(len(SEQUENCES)))
+    order = sorted(range(len(SEQUENCES)), key=lambda number: plain_slot(number, len(SEQUENCES), LAYOUT.key))
     slots = [packed([*SEQUENCES[number], 9, 9, 9, 9][:4]) for number in order]
     assert shard_bytes(folder) == [b"".join(slots[first : first + 7]) for first in range(0, len(slots), 7)]
 
