@@ -1,40 +1,72 @@
 """From raw documents to packed training sequences: language, quality, near duplicates, packing.
 
 Run it as ``python corpus_pipeline.py CORPUS OUTPUT``. Each stage is written as Parquet and read again by the
-next, so a lost executor costs a part of one stage at most.
+next, so a lost executor costs a part of one stage at most, and a run that stopped goes on after its last finished
+stage. Every stage reads whole texts of any length, and leaves an empty table empty. The filtering stages return
+the rows that they keep unchanged, with any further columns, whatever those are called.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.llm import corpus, language_id, simhash
+from tallybook.llm import corpus, language_id, packing, shards, simhash
 from tallybook.session import build_session
 from tallybook.storage.paths import StoragePath
-from tallybook.storage.scratch import materialize, new_work_folder
+from tallybook.storage.publishing import Publisher
+from tallybook.storage.scratch import new_work_folder, work_scope
 
+log = logging.getLogger(__name__)
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are far from every language that the corpus is labelled with."""
-    return docs.where(~language_id.fit(docs).identify("text")["rejected"])
+SHARDS = "training_shards"
+
+
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, examples: DataFrame | None = None
+) -> DataFrame:
+    """Drop the documents that are null, have no letter, or are far from every language that was learned.
+
+    Languages are learned from the ``examples``, by default from the documents that have a ``lang``. Repeated rows
+    share their fate. With nothing to learn from, nothing can be far: all documents with a letter stay, with a warning.
+    """
+    identifier = language_id.fit(docs if examples is None else examples)
+    if identifier.is_untrained:
+        log.warning("no document is labelled with a language, so only those without a letter are dropped")
+        return docs.where(language_id.has_letter("text"))
+    return docs.where(~identifier.identify("text")["rejected"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, null, repetitive, or unlike those labelled as good."""
+    """Drop the documents that are null, short, repetitive, or unlike those that the folder's labels call good.
+
+    A score exactly at the threshold stays, and repeated rows share their fate. A null id has no label. Without
+    any good label, the rules on length and repetition decide alone.
+    """
     quality_filter = corpus.fit_quality_filter(docs, corpus.read_table(spark, sf_dir, "labels"))
     return docs.where(quality_filter.assess("text")["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, the one with the smallest id."""
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    A null id stays only in a group without another, and of repeated rows one stays. Null and empty texts are
+    copies of each other.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2048 tokens."""
-    return corpus.packed_pieces(docs)
+    """A row per piece of each document, with its 16-bit ``token_ids`` and its place in a sequence of 2048 tokens.
+
+    Only longer documents are cut, and a null or empty one is the separator alone. Repeated rows are each packed.
+    Pieces of equal length are placed in the order of their ids, nulls first. Further columns are dropped.
+    """
+    return corpus.packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
@@ -45,18 +77,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is kept under its name in ``output``, or in a work folder."""
-    folder = StoragePath(spark, output or new_work_folder(spark, "corpus-pipeline"))
-    docs = corpus.read_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        docs = materialize(apply_stage(spark, docs, sf_dir), folder / name)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, languages: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the packed pieces.
+
+    Args:
+        output: Where to publish each stage's result, and the sequences as shuffled binary ``SHARDS``. Without it,
+            the stages go to a work folder and no shards are written.
+        languages: A Parquet table of ``text`` and ``lang`` to learn the languages from.
+
+    Raises:
+        ValueError: If there are documents, but no labelled text to learn a language from.
+    """
+    docs, stages = corpus.read_table(spark, sf_dir, "documents"), dict(STAGES)
+    examples = spark.read.parquet(languages) if languages else docs
+    if examples.where("lang IS NOT NULL").isEmpty() and not docs.isEmpty():
+        raise ValueError("no document is labelled with a language; give a table of labelled texts as 'languages'")
+    stages["language_id"] = partial(stages["language_id"], examples=examples)
+
+    inputs = filter(None, [f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet", languages])
+    fingerprint = repr([(path, StoragePath(spark, path).stamp()) for path in inputs])
+    with Publisher(spark, output or new_work_folder(spark, "corpus-pipeline")).run(fingerprint) as job:
+        for name, apply_stage in stages.items():
+            job.output(name, partial(_write_stage, partial(apply_stage, spark, docs, sf_dir)))
+            docs = job.table(name)
+        if output:
+            job.output(SHARDS, partial(_write_shards, docs))
     return docs
 
 
+def _write_stage(compute: Callable[[], DataFrame], folder: str) -> None:
+    with work_scope():
+        compute().write.parquet(folder)
+
+
+def _write_shards(pieces: DataFrame, folder: str) -> None:
+    shards.write_shards(packing.assemble(pieces).sortWithinPartitions("sequence_id"), folder, corpus.SHARD_LAYOUT)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the result of each stage")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.corpus, arguments.output)
+    parser.add_argument("output", help="the folder for each stage's result and the shards")
+    parser.add_argument("--languages", help="a Parquet table of text and lang, for a corpus without languages")
+    arguments, session = parser.parse_args(), build_session()
+    run(session, arguments.corpus, arguments.output, arguments.languages)
+    print(Publisher(session, arguments.output).current()[SHARDS])
