@@ -13,6 +13,7 @@ from tallybook.functions import billing
 from tallybook.functions.numbers import cents
 from tallybook.functions.reuse import reusable
 from tallybook.functions.text import parse_amount, parse_day
+from tallybook.operators.reshape import named
 from tallybook.sources.schemas import LEDGER
 from tallybook.storage.formats import CSV_READ_OPTIONS
 from tallybook.storage.paths import StoragePath
@@ -64,16 +65,24 @@ def read_saved_ledger(
     if not StoragePath(spark, path).exists():
         raise FileNotFoundError(f"saved ledger not found: {path}")
     raw = spark.read.load(path, format=file_format, **_READ_OPTIONS[file_format])
-    if needs_access_dates and "paid_till" not in _with_current_headers(raw).columns:
-        raise ValueError(f"{path} has no paid_till column; set the rule use_access_dates = false to go by its status")
+    if needs_access_dates:
+        require_access_dates(raw, path)
     return conform_ledger(raw)
 
 
-def conform_ledger(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def require_access_dates(raw: DataFrame, source: str) -> None:
+    if "paid_till" not in _with_current_headers(raw).columns:
+        raise ValueError(f"{source} has no paid_till column; set the rule use_access_dates = false to go by its status")
+
+
+def conform_ledger(raw: DataFrame, keep: Sequence[str] = (), *, null_amounts: bool = False) -> DataFrame:
     """Give raw rows the ledger's names and types, and derive the segment and monthly amount if absent.
 
     Unreadable days become null and unreadable amounts 0. Text is kept exactly as it is. Columns
     that are not part of the ledger are dropped, except those to ``keep``. Works on streaming input too.
+
+    Args:
+        null_amounts: Leave a null amount null, since a database means it, where a spreadsheet's blank is 0.
     """
     rows = _with_current_headers(raw)
     missing = [name for name in REQUIRED_COLUMNS if name not in rows.columns]
@@ -82,13 +91,20 @@ def conform_ledger(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     rows = rows.withColumns({name: F.lit(None).cast(LEDGER[name].dataType) for name in missing})
     found = {field.name: field.dataType for field in rows.schema if field.name in LEDGER.names}
-    rows = rows.select(*(_typed(name, data_type).alias(name) for name, data_type in found.items()), *keep)
-    derived = {
+    cells = {name: typed_cell(name, data_type) for name, data_type in found.items()}
+    if null_amounts:
+        cells = {name: F.when(F.isnotnull(name), cell) for name, cell in cells.items()}
+    rows = rows.select(*named(cells), *keep)
+    rows = rows.withColumns({name: column for name, column in derived_columns().items() if name not in found})
+    return rows.select(*(name for name in LEDGER.names if name in rows.columns), *keep)
+
+
+def derived_columns() -> dict[str, Column]:
+    """The two columns that a ledger may leave out, over its typed ones."""
+    return {
         "mrr_amount": billing.monthly_amount(yearly=billing.is_yearly(), monthly=F.lit(True)),
         "plan_segment": billing.plan_segment(F.trim("subscription_name"), F.trim("duration")),
     }
-    rows = rows.withColumns({name: column for name, column in derived.items() if name not in found})
-    return rows.select(*(name for name in LEDGER.names if name in rows.columns), *keep)
 
 
 def _with_current_headers(raw: DataFrame) -> DataFrame:
@@ -98,7 +114,8 @@ def _with_current_headers(raw: DataFrame) -> DataFrame:
 
 
 @reusable
-def _typed(name: str, found: DataType) -> Column:
+def typed_cell(name: str, found: DataType) -> Column:
+    """A ledger column that has the type ``found``, in the type that it should have."""
     cell, wanted = F.col(name), LEDGER[name].dataType
     is_text = isinstance(found, StringType)
     if isinstance(wanted, DecimalType):
