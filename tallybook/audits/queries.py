@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.audits import charges, conduct, crosschecks, quality
+from tallybook.audits import charges, conduct, crosschecks, differences, quality
 from tallybook.ledger.books import open_books, open_saved_books
+from tallybook.ledger.changes import apply_changes, winning_changes
 from tallybook.periods import DEFAULT_REPORT_DATE
 from tallybook.sources.extract import Extract
+from tallybook.storage.scratch import stage
 
 
 def active_case_audit(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -32,6 +34,13 @@ def reconciliation(spark: SparkSession, data_dir: str, today: date = DEFAULT_REP
     return crosschecks.reconciliation(open_books(spark, data_dir, today))
 
 
+def order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and columns in which the extract differs from the orders as the change feed leaves them."""
+    extract = Extract(spark, data_dir)
+    current = apply_changes(extract["billing_orders"], winning_changes(extract["order_changes"]))
+    return differences.order_differences(extract["billing_orders"], stage(current, "current-orders"))
+
+
 def bucket_checks(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Whether the buckets of orders, subscriptions and cash add up."""
     return crosschecks.bucket_checks(open_books(spark, data_dir, today))
