@@ -53,6 +53,11 @@ from tallybook.rules import OrderType, PaymentClass, Rules, Status
 LABELLING_COLUMNS = ("plan_id", *HISTORY_COLUMNS)
 # These take half of the aggregate's work, and only renewal and free-plan measures read them.
 PAYMENT_MASKS = ("paid_in", "renewed_in", "paid_renewal_in")
+# The facts that describe where a subscription stands, whatever the report date.
+STATE_COLUMNS = (
+    *("subscription_id", "order_rows", "ever_paid", "first_order_date", "last_order_date"),
+    *("paid_till", "end_date", "access_end", "curr_status"),
+)
 
 _SUMMARY_COLUMNS = (
     *("subscription_id", "user_id", "plan_segment"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.functions import billing
 from tallybook.ledger import orders, profiles, selections, subscription_log
 from tallybook.ledger.books import open_books, open_saved_books
+from tallybook.ledger.facts import STATE_COLUMNS
 from tallybook.operators.periodic import tag_periods
 from tallybook.periods import DEFAULT_REPORT_DATE, Calendar
 from tallybook.rules import DEFAULT_RULES
@@ -111,14 +112,4 @@ def saved_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ledger collapsed to one row of current state per subscription."""
-    return open_saved_books(spark, data_dir).subscriptions.select(
-        "subscription_id",
-        "order_rows",
-        "ever_paid",
-        "first_order_date",
-        "last_order_date",
-        "paid_till",
-        "end_date",
-        "access_end",
-        "curr_status",
-    )
+    return open_saved_books(spark, data_dir).subscriptions.select(*STATE_COLUMNS)
