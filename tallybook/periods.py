@@ -41,6 +41,11 @@ def month_starts(first: date, last: date) -> list[date]:
     return [month_start(first, step) for step in range(month_number(last) - month_number(first) + 1)]
 
 
+def same_day_each_month(first: date, last: date) -> list[date]:
+    """The day of the month of ``last``, or a shorter month's end, in all months from that of ``first`` on."""
+    return [min(start + (last.day - 1) * DAY, month_start(start, 1) - DAY) for start in month_starts(first, last)]
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of local days with both ends included; empty when ``start`` is after ``end``.

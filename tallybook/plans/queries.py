@@ -10,9 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.ledger.books import LedgerBooks, open_books, open_saved_books
+from tallybook.ledger.bucketed import store_by_subscription
+from tallybook.ledger.facts import STATE_COLUMNS
 from tallybook.ledger.queries import order_ledger
 from tallybook.metrics.figures import overall_figures
-from tallybook.periods import DAY, DEFAULT_REPORT_DATE, Calendar, month_start
+from tallybook.metrics.ranges import RangeSummary
+from tallybook.periods import DAY, DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE, Calendar, month_start, same_day_each_month
 from tallybook.plans import daily_refresh as job
 from tallybook.plans import exports, stores
 from tallybook.plans.inputs import ExtractInput, LedgerInput, ReportInput
@@ -22,6 +25,9 @@ from tallybook.reports.executive import headline_kpis
 from tallybook.sources.extract import Extract
 from tallybook.storage.scratch import new_work_folder
 
+# The ranges of ``date_range_uniques``: so many days up to yesterday, and up to the same day of each earlier month.
+RANGE_LENGTHS = (1, 7, 17, 90, 365)
+
 
 def daily_refresh(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Run the whole daily job and return its summary row."""
@@ -79,6 +85,22 @@ def stored_ledger_headlines(spark: SparkSession, data_dir: str, today: date = DE
     return headline_kpis(overall_figures(LedgerBooks(stored.read(), Calendar(today))))
 
 
+def bucketed_subscription_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the saved ledger by subscription, then sum up each subscription from there without a shuffle."""
+    stored = store_by_subscription(open_saved_books(spark, data_dir), new_work_folder(spark, "bucketed-ledger"))
+    return stored.subscriptions.select(*STATE_COLUMNS)
+
+
+def date_range_uniques(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE, history_start: date = DEFAULT_HISTORY_START
+) -> DataFrame:
+    """Store who ordered on each day as bitmaps, then count exact distinct users for many ranges from those alone."""
+    summary = RangeSummary(spark, new_work_folder(spark, "range-summary"))
+    summary.replace(open_books(spark, data_dir, today))
+    last_days = same_day_each_month(history_start, today - DAY)
+    return summary.count((last - (days - 1) * DAY, last) for last in last_days for days in RANGE_LENGTHS)
+
+
 def raw_csv_export(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Export the ledger up to yesterday as CSV, without personal columns."""
     books, extract = open_books(spark, data_dir, today), Extract(spark, data_dir)
