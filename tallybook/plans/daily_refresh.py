@@ -2,7 +2,8 @@
 
 The ledger, the subscription facts and the daily totals are built once and written, and all outputs are
 computed from those. Writing them costs less than joining the sources for each report, lets any executor
-be lost without starting over, and gives a restarted run something to continue from.
+be lost without starting over, and gives a restarted run something to continue from. Readers get the
+outputs only if all ``controls`` hold.
 """
 
 from __future__ import annotations
@@ -10,30 +11,32 @@ from __future__ import annotations
 import hashlib
 import logging
 import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing
 from tallybook.functions.numbers import FIGURE
 from tallybook.ledger.books import Books
 from tallybook.metrics.activity import active_snapshots
-from tallybook.operators.reshape import union_all
+from tallybook.operators.reshape import named, union_all
 from tallybook.periods import Calendar
-from tallybook.plans import exports
-from tallybook.plans.inputs import ReportInput, Stage, Writer, table_of
+from tallybook.plans import controls, exports
+from tallybook.plans.inputs import ReportInput, Stage, TableOutput, table_of
 from tallybook.plans.kpi_document import KPI_TABLES, read_period_kpis, write_kpi_document
 from tallybook.plans.parallel import in_parallel
 from tallybook.reports import executive, retention
 from tallybook.rosters import delivery
 from tallybook.rules import DEFAULT_RULES, Rules, Scope
+from tallybook.storage.formats import write_csv
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.publishing import AnotherRunIsActive, Publisher, Run
+from tallybook.storage.scratch import work_scope
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +72,11 @@ _READERS = {
 
 @dataclass(frozen=True)
 class RefreshSettings:
-    """What to report on, where to publish it, and how often to try."""
+    """What to report on, where to publish it, and how often to try.
+
+    Attributes:
+        adjustments: A last step for some tables by name, such as masking a column. The controls see its result.
+    """
 
     source: ReportInput
     output_dir: str
@@ -77,14 +84,20 @@ class RefreshSettings:
     rules: Rules = DEFAULT_RULES
     retries: int = 2
     retry_delay_seconds: float = 300
+    adjustments: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
 
 class Outcome(Enum):
     PUBLISHED = "published"
     SKIPPED = "skipped, because another run is active"
     STOPPED = "stopped on request"
+    BLOCKED = "blocked, because its control totals disagree"
     FAILED = "failed"
 
+    @property
+    def is_failure(self) -> bool:
+        return self in (Outcome.BLOCKED, Outcome.FAILED)
+
 
 class _StopRequested(Exception):
     pass
@@ -104,6 +117,14 @@ def refresh(spark: SparkSession, settings: RefreshSettings, stop_after: str | No
         stop_after: Stop without publishing once this output is written, as when rehearsing a restart.
     """
     check_settings(spark, settings)
+    started = time.monotonic()
+    outcome = _with_retries(spark, settings, stop_after)
+    log.info("refresh for %s: %s; %.1f s elapsed", settings.report_date, outcome.value, time.monotonic() - started)
+    return outcome
+
+
+def _with_retries(spark: SparkSession, settings: RefreshSettings, stop_after: str | None) -> Outcome:
+    """Broken controls are not tried again, since the same inputs would break them again."""
     for attempt in range(1 + settings.retries):
         if attempt:
             time.sleep(settings.retry_delay_seconds)
@@ -112,6 +133,9 @@ def refresh(spark: SparkSession, settings: RefreshSettings, stop_after: str | No
         except AnotherRunIsActive as reason:
             log.warning("%s; leaving it to finish", reason)
             return Outcome.SKIPPED
+        except controls.ControlsBroken as broken:
+            log.error("the earlier report stays, because of these controls: %s", broken)
+            return Outcome.BLOCKED
         except _StopRequested:
             return Outcome.STOPPED
         except Exception:
@@ -158,13 +182,14 @@ def published_rosters(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _attempt(spark: SparkSession, settings: RefreshSettings, stop_after: str | None) -> None:
-    inputs = (settings.source.fingerprint(spark), settings.report_date, settings.rules)
-    with Publisher(spark, settings.output_dir).run(hashlib.sha256(repr(inputs).encode()).hexdigest()) as run:
+    inputs = (settings.source.fingerprint(spark), settings.report_date, settings.rules, sorted(settings.adjustments))
+    fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    with Publisher(spark, settings.output_dir).run(fingerprint) as run, work_scope():
 
-        def produce(output: tuple[str, Writer]) -> None:
-            name, write = output
+        def produce(item: tuple[str, TableOutput | Callable]) -> None:
+            name, output = item
             try:
-                run.output(name, write)
+                run.output(name, partial(_save, settings, name, output) if isinstance(output, TableOutput) else output)
             except Exception:
                 if name not in OPTIONAL_OUTPUTS:
                     raise
@@ -176,12 +201,26 @@ def _attempt(spark: SparkSession, settings: RefreshSettings, stop_after: str | N
             in_parallel(spark, produce, stage.items())
 
 
+def _save(settings: RefreshSettings, name: str, output: TableOutput, folder: str) -> dict:
+    """Write a table, and return what the controls and the summary need to know of it."""
+    rows, measures = output.compute(), controls.measures_of(name, Calendar(settings.report_date))
+    if name in settings.adjustments:
+        rows = settings.adjustments[name](rows)
+    if name == "ledger":
+        measures |= {
+            "ledger_rows": F.count("*"),
+            "untracked_rows": F.count_if(billing.scope(settings.rules) == Scope.UNTRACKED),
+            "scoped_rows": F.count_if(billing.is_in_scope(settings.rules)),
+        }
+    return controls.save_observed(rows, measures, lambda observed: output.save(observed, folder))
+
+
 def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
     """The outputs in the order of their dependencies. Each stage is complete before the next is asked for."""
     books = yield from settings.source.stages(run, Calendar(settings.report_date), settings.rules)
     profiles = run.table("user_profiles")
     yield {
-        "raw_csv_export": partial(exports.write_raw_export, books.ledger, books.calendar),
+        "raw_csv_export": TableOutput(partial(exports.raw_export_rows, books.ledger, books.calendar), write_csv),
         **{name: table_of(compute, books) for name, compute in KPI_TABLES.items()},
         "drilldown_export": partial(exports.write_drilldowns, books),
         "open_trial_roster": table_of(delivery.open_trial_roster, books, profiles),
@@ -199,34 +238,34 @@ def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
         "retention_matrix": table_of(retention.retention_matrix, overall, segments),
         "rate_components": table_of(retention.rate_components, overall, segments),
         "kpi_json_export": partial(write_kpi_document, run.spark, run.table),
-        SUMMARY: table_of(_summary, books, overall, run.table),
+        SUMMARY: table_of(_summary, books, overall, run),
     }
+    controls.enforce(run, settings.output_dir, books.calendar, from_source_tables=books.has_single_spells)
+
+
+def _summary(books: Books, overall: DataFrame, run: Run) -> DataFrame:
+    """One row for the job's log and for monitoring.
 
+    Rows were counted as they were written. Only the two distinct counts cannot be, and read three ledger columns.
+    """
+
+    def observed(output: str, measure: str) -> Column:
+        return F.lit(int(run.totals(output)[measure])).cast("long")
 
-def _summary(books: Books, overall: DataFrame, stored: Callable[[str], DataFrame]) -> DataFrame:
-    """One row for the job's log and for monitoring, counted from what the run has written."""
-    scope = billing.scope(books.rules)
-
-    def rows_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.count("*").alias(name))
-
-    parts = union_all(
-        [
-            books.ledger.agg(
-                F.count("*").alias("ledger_rows"),
-                F.count_distinct("user_id").alias("ledger_users"),
-                F.count_distinct(F.when(scope == Scope.QA, F.col("subscription_id"))).alias("qa_subscriptions"),
-                F.count_if(scope == Scope.UNTRACKED).alias("untracked_rows"),
-                F.count_if(billing.is_in_scope(books.rules)).alias("scoped_rows"),
-            ),
-            overall.where(F.col("period") == "mtd").select(
-                "active_now", *(F.col(name).alias(f"mtd_{name}") for name in ("new_subs", "cash", "churn_rate"))
-            ),
-            rows_of(stored("open_trial_roster"), "open_trials"),
-            rows_of(stored("paid_churn_roster"), "paid_churned"),
-            rows_of(stored("trial_churn_roster"), "trial_churned"),
-            rows_of(exports.raw_export_rows(books.ledger, books.calendar), "raw_rows"),
-            rows_of(stored("active_snapshots"), "snapshot_rows"),
-        ]
+    distinct = books.ledger.agg(
+        F.count_distinct("user_id").alias("ledger_users"),
+        F.count_distinct(F.when(F.col("is_qa"), F.col("subscription_id"))).alias("qa_subscriptions"),
     )
-    return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
+    columns = {
+        "ledger_rows": observed("ledger", "ledger_rows"),
+        **{name: F.max(name) for name in distinct.columns},
+        **{name: observed("ledger", name) for name in ("untracked_rows", "scoped_rows")},
+        "active_now": F.max("active_now"),
+        **{f"mtd_{name}": F.max(name) for name in ("new_subs", "cash", "churn_rate")},
+        "open_trials": observed("open_trial_roster", "open_trials_actual"),
+        "paid_churned": observed("paid_churn_roster", "paid_churn_actual"),
+        "trial_churned": observed("trial_churn_roster", "trial_churn_actual"),
+        "raw_rows": observed("raw_csv_export", "raw_rows_actual"),
+        "snapshot_rows": observed("active_snapshots", "snapshots_actual"),
+    }
+    return union_all([distinct, overall.where(F.col("period") == "mtd")]).agg(*named(columns))

@@ -1,4 +1,4 @@
-"""What the daily job can start from: an extract folder, the database itself, or a ledger alone.
+"""What the daily job can start from: an extract folder, the database's tables, or a ledger alone, stored or fetched.
 
 Each input names the intermediate tables that lead up to its books, in stages. The job writes a stage before it
 asks for the next, and keeps what a stopped run has finished. All inputs provide ``user_profiles`` for the rosters.
@@ -6,6 +6,7 @@ asks for the next, and keeps what a stopped run has finished. All inputs provide
 
 from __future__ import annotations
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Generator, Mapping
@@ -13,27 +14,43 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.functions import billing
-from tallybook.ledger.books import Books, LedgerBooks, StagedBooks, StagedLedgerBooks, open_books, read_ledger
+from tallybook.ledger.books import Books, LedgerBooks, StagedBooks, StagedLedgerBooks, open_books
+from tallybook.ledger.bucketed import BucketedBooks, open_ledger
 from tallybook.ledger.profiles import contacts_in_ledger, user_profiles
 from tallybook.ledger.totals import PLAN_COLUMNS, daily_totals
-from tallybook.periods import Calendar
+from tallybook.periods import DEFAULT_REPORT_DATE, Calendar
 from tallybook.plans.stores import copy_source_tables
 from tallybook.rules import Rules
-from tallybook.sources.database import DatabaseSettings
+from tallybook.sources.database import DatabaseSettings, read_database
 from tallybook.sources.extract import Extract
+from tallybook.sources.saved_ledger import conform_ledger, require_access_dates
 from tallybook.sources.schemas import EXTRACT_TABLES
+from tallybook.storage.formats import write_parquet
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.publishing import Run
 
-# Fills a new folder with one output.
-Writer = Callable[[str], None]
-Stage = Mapping[str, Writer]
+log = logging.getLogger(__name__)
 
+FETCH_SUMMARY = "fetch_summary"
 
-def table_of(compute: Callable[..., DataFrame], *arguments: object) -> Writer:
-    return lambda folder: compute(*arguments).write.parquet(folder)
+
+@dataclass(frozen=True)
+class TableOutput:
+    """An output that is one table, so that the job can take its totals while it is saved."""
+
+    compute: Callable[[], DataFrame]
+    save: Callable[[DataFrame, str], None] = write_parquet
+
+
+# Outputs by name. Any other than a table is a function that fills a new folder.
+Stage = Mapping[str, TableOutput | Callable[[str], None]]
+
+
+def table_of(compute: Callable[..., DataFrame], *arguments: object) -> TableOutput:
+    return TableOutput(partial(compute, *arguments))
 
 
 class ReportInput(ABC):
@@ -103,19 +120,59 @@ class LedgerInput(ReportInput):
     file_format: str = "parquet"
 
     def check(self, spark: SparkSession, rules: Rules) -> None:
-        read_ledger(spark, self.path, rules, self.file_format)
+        open_ledger(spark, self.path, Calendar(DEFAULT_REPORT_DATE), rules, self.file_format)
 
     def fingerprint(self, spark: SparkSession) -> object:
         return self, StoragePath(spark, self.path).stamp()
 
     def stages(self, run: Run, calendar: Calendar, rules: Rules) -> Generator[Stage, None, Books]:
-        rows = read_ledger(run.spark, self.path, rules, self.file_format)
-        yield {"ledger": table_of(lambda: LedgerBooks(rows, calendar, rules).ledger)}
-        books = LedgerBooks(run.table("ledger"), calendar, rules)
-        yield {
-            "user_profiles": table_of(contacts_in_ledger, books.ledger),
-            "subscription_facts": table_of(lambda: books.subscriptions),
-            "access_spells": table_of(lambda: books.spells),
-            "daily_totals": table_of(lambda: books.totals(by_plan=True)),
-        }
-        return StagedLedgerBooks(books, *map(run.table, ("subscription_facts", "access_spells", "daily_totals")))
+        return _ledger_stages(run, open_ledger(run.spark, self.path, calendar, rules, self.file_format))
+
+
+@dataclass(frozen=True)
+class LedgerSqlInput(ReportInput):
+    """The ledger as the database's ``sql_file`` returns it, reloaded in full by every attempt.
+
+    The query can be changed without a release. ``mrr_amount`` and ``plan_segment`` are derived if it lacks them.
+    """
+
+    database: DatabaseSettings
+
+    def check(self, spark: SparkSession, rules: Rules) -> None:
+        self.database.query()
+
+    def fingerprint(self, spark: SparkSession) -> object:
+        return uuid.uuid4()
+
+    def stages(self, run: Run, calendar: Calendar, rules: Rules) -> Generator[Stage, None, Books]:
+        rows = read_database(run.spark, self.database)
+        if rules.use_access_dates:
+            require_access_dates(rows, self.database.sql_file)
+        yield {"fetched": table_of(rows.withColumn, "fetch_part", F.spark_partition_id())}
+        yield {FETCH_SUMMARY: table_of(_fetch_summary, run.table("fetched"))}
+        log.info("fetched %d rows of %d users; the largest part has %d", *run.table(FETCH_SUMMARY).first())
+        ledger = conform_ledger(run.table("fetched"), null_amounts=True)
+        return (yield from _ledger_stages(run, LedgerBooks(ledger, calendar, rules)))
+
+
+def _ledger_stages(run: Run, source: LedgerBooks) -> Generator[Stage, None, Books]:
+    yield {"ledger": table_of(lambda: source.ledger)}
+    books = LedgerBooks(run.table("ledger"), source.calendar, source.rules)
+    by_subscription = source if isinstance(source, BucketedBooks) else books
+    yield {
+        "user_profiles": table_of(contacts_in_ledger, books.ledger),
+        "subscription_facts": table_of(lambda: by_subscription.subscriptions),
+        "access_spells": table_of(lambda: by_subscription.spells),
+        "daily_totals": table_of(lambda: books.totals(by_plan=True)),
+    }
+    return StagedLedgerBooks(books, *map(run.table, ("subscription_facts", "access_spells", "daily_totals")))
+
+
+def _fetch_summary(fetched: DataFrame) -> DataFrame:
+    counts = fetched.groupingSets([["fetch_part"], ["user_id"]], "fetch_part", "user_id").count()
+    part_rows = F.when(F.isnotnull("fetch_part"), F.col("count"))
+    return counts.agg(
+        F.sum(part_rows).alias("fetched_rows"),
+        F.count("user_id").alias("fetched_users"),
+        F.max(part_rows).alias("largest_part"),
+    ).fillna(0)

@@ -5,9 +5,11 @@
     reports/
         run-00000007/<output>/        written by run 7, which stopped
         run-00000007/_done/<output>   that output is complete; holds a fingerprint of its inputs
+        run-00000007/_totals/<output> what was counted while it was written
         run-00000008/<output>/        the rest, written by run 8
         run-00000008/manifest.json    every output's folder, in whichever run it was written
         _published/00000008           readers follow the manifest of the highest number
+        _rejected/00000006            nothing that run 6 had is taken over
         _leases/00000008              kept fresh while run 8 lives; 00000008.ended once it is over
 
 Nothing is overwritten or deleted, so a reader always sees one complete set.
@@ -19,8 +21,9 @@ import json
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,8 @@ _LEASES = "_leases"
 _ENDED = ".ended"
 _PUBLISHED = "_published"
 _DONE = "_done"
+_TOTALS = "_totals"
+_REJECTED = "_rejected"
 _MANIFEST = "manifest.json"
 
 
@@ -58,6 +63,10 @@ class Publisher:
         manifest = json.loads((self.folder / _run_name(number) / _MANIFEST).read_text())
         return {name: str(self.folder / relative) for name, relative in manifest.items()}
 
+    def published_runs(self) -> list[int]:
+        """The numbers of the runs whose outputs have ever reached readers."""
+        return [int(name) for name in (self.folder / _PUBLISHED).names() if name.isdigit()]
+
     def superseded(self) -> list[str]:
         """The folders of earlier runs that hold no current output, for the retention policy of the storage."""
         in_use = {path.rpartition("/")[0] for path in self.current().values()}
@@ -123,12 +132,14 @@ class Run:
 
     def __init__(self, folder: StoragePath, number: int, fingerprint: str) -> None:
         self.spark = folder.spark
+        self.number = number
         self.outputs: dict[str, str] = {}
         self._tables: dict[str, DataFrame] = {}
         self._folder = folder
         self._name = _run_name(number)
         self._fingerprint = fingerprint
-        unpublished = map(_run_name, range(_highest_number(folder / _PUBLISHED) + 1, number))
+        last_finished = max(_highest_number(folder / outcome) for outcome in (_PUBLISHED, _REJECTED))
+        unpublished = map(_run_name, range(last_finished + 1, number))
         self._reusable = {
             output: f"{run}/{output}"
             for run in unpublished
@@ -136,17 +147,27 @@ class Run:
             if (folder / run / _DONE / output).read_text() == fingerprint
         }
 
-    def output(self, name: str, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill a new folder, unless a stopped run already finished this output."""
-        relative = self._reusable.get(name)
+    def output(self, name: str, write: Callable[[str], Mapping[str, Decimal] | None]) -> str:
+        """Have ``write`` fill a new folder, unless a stopped run already finished this output. It may return totals."""
+        relative, started = self._reusable.get(name), time.monotonic()
         if relative is None:
             relative = f"{self._name}/{name}"
-            write(str(self._folder / relative))
+            if totals := write(str(self._folder / relative)):
+                (self._folder / self._name / _TOTALS / name).write_text(json.dumps(totals, default=str))
             (self._folder / self._name / _DONE / name).write_text(self._fingerprint)
-        log.info("%s is in %s", name, relative)
+        log.info("%s is in %s after %.1f s", name, relative, time.monotonic() - started)
         self.outputs[name] = relative
         return self.path(name)
 
+    def totals(self, name: str) -> dict[str, Decimal]:
+        """What ``write`` returned for a finished output, in whichever run that was."""
+        stored = self._folder / self.outputs[name].partition("/")[0] / _TOTALS / name
+        return {measure: Decimal(total) for measure, total in json.loads(stored.read_text()).items()}
+
+    def reject(self) -> None:
+        """Mark the outputs as wrong, so that no later run takes them over."""
+        (self._folder / _REJECTED / f"{self.number:08d}").write_text()
+
     def path(self, name: str) -> str:
         return str(self._folder / self.outputs[name])
 
