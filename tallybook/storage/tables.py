@@ -61,7 +61,11 @@ class VersionedFolder:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was committed, so that a repeated job or batch can skip it."""
-        return any(version.tag == tag for version in self._committed())
+        return tag in self.tags()
+
+    def tags(self) -> list[str]:
+        """The tags of the committed writes, oldest first."""
+        return [version.tag for version in self._committed() if version.tag]
 
     def current(self) -> list[str]:
         """The folders to read: the last full version and what was appended to it."""

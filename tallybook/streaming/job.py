@@ -79,9 +79,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def require_same(self, books: SourceBooks) -> None:
-        """Refuse to go on from stored totals that were made under other plans, subscriptions or rules."""
-        record, fingerprint = StoragePath(self.spark, f"{self.output_dir}/_books"), books.fingerprint()
+    def require_same(self, books: SourceBooks, with_orders: bool = True) -> None:
+        """Refuse to go on from stored totals that were made from another extract, or under other rules."""
+        record, fingerprint = StoragePath(self.spark, f"{self.output_dir}/_books"), books.fingerprint(with_orders)
         if not (record.exists() and record.read_text()):
             record.write_text(fingerprint)
         elif record.read_text() != fingerprint:
