@@ -15,7 +15,7 @@ from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import stage
 
 # ``monotonically_increasing_id`` has the task's number above this many bits, and the row's number below.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def numbered(rows: DataFrame, name: str, path: StoragePath, span: str | None = None) -> tuple[DataFrame, int]:
@@ -32,10 +32,10 @@ def numbered(rows: DataFrame, name: str, path: StoragePath, span: str | None = N
     marked = steps.withColumn(name, F.monotonically_increasing_id()).where("_step = 1").drop("_step")
     marked.write.parquet(str(path), compression="zstd")
     stored = rows.sparkSession.read.schema(marked.schema).parquet(str(path))
-    task = F.shiftright(name, _ROW_BITS).cast("int")
+    task = F.shiftright(name, ROW_BITS).cast("int")
     counts = dict(stored.groupBy(task).agg(F.sum(width)).collect())
     firsts = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0) + 1))]
-    in_task = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    in_task = F.col(name).bitwiseAND((1 << ROW_BITS) - 1)
     return stored.withColumn(name, constant(firsts, "array<long>")[task] + in_task), firsts[-1]
 
 

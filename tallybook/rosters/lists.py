@@ -117,9 +117,12 @@ def renewals_at_risk(books: Books, horizons: Sequence[int] = (14, 30)) -> DataFr
 
 def search(roster: DataFrame, terms: Sequence[str]) -> DataFrame:
     """A row per ``term`` and roster row whose fields, run together, contain it literally in any letter case."""
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in roster.columns))
     matches = {term: contains_any_case(F.col("_text"), term) for term in terms}
-    return tag_matches(roster.withColumn("_text", text), "term", matches).drop("_text")
+    return tag_matches(roster.withColumn("_text", row_text(roster.columns)), "term", matches).drop("_text")
+
+
+def row_text(columns: Sequence[str]) -> Column:
+    return F.concat_ws("", *(F.col(name).cast("string") for name in columns))
 
 
 def _this_month(day: str, books: Books) -> Column:

@@ -12,7 +12,9 @@ from tallybook.ledger.books import open_books, open_saved_books
 from tallybook.ledger.profiles import CONTACT_COLUMNS, user_profiles
 from tallybook.periods import DEFAULT_REPORT_DATE
 from tallybook.rosters import delivery, lists
+from tallybook.rosters.search_index import SearchIndex
 from tallybook.sources.extract import Extract
+from tallybook.storage.scratch import new_work_folder
 
 # Typical searches: a billing cycle, a month, text that spans two fields, digits of an id, and a literal sign.
 DEFAULT_SEARCH_TERMS = ("YEARLY", "2026-07", "monthly2026-06-2", "777", "%")
@@ -63,8 +65,20 @@ def roster_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_SEARCH_TERMS, today: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """The active subscriptions whose row contains each search term."""
-    active = active_roster(spark, data_dir, today).where(F.col("roster") == "active_now").drop("roster")
-    return lists.search(active, terms)
+    return lists.search(_active_now(spark, data_dir, today), terms)
+
+
+def indexed_roster_search(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_SEARCH_TERMS, today: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Store the active subscriptions with a trigram index, then search only the blocks that can hold each term."""
+    index = SearchIndex(spark, new_work_folder(spark, "search-index"))
+    index.replace(_active_now(spark, data_dir, today))
+    return index.search(terms)
+
+
+def _active_now(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    return active_roster(spark, data_dir, today).where(F.col("roster") == "active_now").drop("roster")
 
 
 def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
