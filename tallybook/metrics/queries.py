@@ -17,6 +17,7 @@ from tallybook.metrics import (
     figures,
     flows,
     free_plan,
+    hindsight,
     movements,
     recovery,
     revenue,
@@ -24,7 +25,7 @@ from tallybook.metrics import (
     users,
     volume,
 )
-from tallybook.periods import DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE
+from tallybook.periods import DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE, month_start, same_day_each_month
 from tallybook.rules import Rules
 from tallybook.sources.extract import Extract
 
@@ -246,6 +247,13 @@ def saved_ledger_free_conversion(spark: SparkSession, data_dir: str, today: date
     return free_plan.free_conversion(open_saved_books(spark, data_dir, today))
 
 
+def kpis_as_known(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The KPIs of this day in each of the last twelve months as they stood then, beside today's restated values."""
+    extract, report_dates = Extract(spark, data_dir), same_day_each_month(month_start(today, -11), today)
+    history = (extract["subscription_changes"], extract["subscription_renewals"])
+    return hindsight.kpis_as_known(open_books(spark, data_dir, today), *history, report_dates)
+
+
 def approx_rolling_users(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE, history_start: date = DEFAULT_HISTORY_START
 ) -> DataFrame:

@@ -86,6 +86,8 @@ INPUT_TABLES = {
     **EXTRACT_TABLES,
     "order_changes": ORDER_CHANGES,
     "subscription_changes": SUBSCRIPTION_CHANGES,
+    # The routine renewals that have been pruned from that feed's log.
+    "subscription_renewals": _schema(subscription_id=_ID, renewed_ts=_UTC, paid_till_ts=_UTC),
     "saved_ledger": SAVED_LEDGER,
     "thresholds": _schema(row_no=_ID, threshold_key=_TEXT, threshold_value=_TEXT),
 }

@@ -58,6 +58,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         **_user_tables(rng),
         "subscription_changes": _with_repeats(rng, [_subscription_change(rng, number) for number in range(1500)]),
+        "subscription_renewals": _with_repeats(rng, [_renewal(rng) for _ in range(900)]),
     }
 
 
@@ -139,6 +140,15 @@ def _subscription_change(rng: random.Random, number: int) -> dict:
     }
 
 
+def _renewal(rng: random.Random) -> dict:
+    """Some are booked at the very moment of a daily report's extract."""
+    return {
+        "subscription_id": _hot_or_any(rng, SUBSCRIPTIONS + 5),
+        "renewed_ts": rng.choice([_moment(rng), _moment(rng), _moment(rng), datetime(2026, 5, 18, 11)]),
+        "paid_till_ts": rng.choice([None, _moment(rng), _moment(rng, DAYS[-14:])]),
+    }
+
+
 def _saved_row(rng: random.Random) -> dict:
     def day_cell(days: list[str]) -> str | None:
         day = datetime.fromisoformat(rng.choice(days))
