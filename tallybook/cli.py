@@ -9,23 +9,32 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import DataFrame
+
 from tallybook import catalog
-from tallybook.ledger.books import LedgerBooks, SourceBooks, open_books, read_ledger
+from tallybook.audits import differences
+from tallybook.ledger.books import LedgerBooks, SourceBooks, open_books
+from tallybook.ledger.bucketed import open_ledger, store_by_subscription
 from tallybook.ledger.profiles import user_profiles
+from tallybook.metrics.ranges import RangeSummary
 from tallybook.periods import Calendar
 from tallybook.plans import daily_refresh, exports, stores
-from tallybook.plans.inputs import DatabaseInput, ExtractInput, LedgerInput, ReportInput
+from tallybook.plans.controls import read_controls
+from tallybook.plans.inputs import DatabaseInput, ExtractInput, LedgerInput, LedgerSqlInput, ReportInput
 from tallybook.plans.kpi_document import replace_kpi_document
 from tallybook.plans.order_store import OrderStore
+from tallybook.rosters.search_index import SearchIndex
 from tallybook.rules import Rules
 from tallybook.session import build_session
 from tallybook.sources.database import DatabaseSettings
 from tallybook.sources.extract import Extract
+from tallybook.sources.ledger_folder import FolderLoad
 from tallybook.storage import formats
 from tallybook.storage.publishing import Publisher
 from tallybook.storage.scratch import work_scope
-from tallybook.storage.tables import VersionedFolder
+from tallybook.storage.tables import Table, VersionedFolder
 from tallybook.streaming.changes import HourlyChangeStream, OrderUpsertStream, PeriodKpiStream
+from tallybook.streaming.lapses import TrialLapseStream
 from tallybook.streaming.orders import DailyRevenueStream, TrialConversionStream
 from tallybook.streaming.saved_ledgers import SavedLedgerStream
 from tallybook.streaming.subscribers import ActiveChurnStream
@@ -46,6 +55,8 @@ _OPTIONS = {
     "--config": {"help": "TOML file with the connection settings"},
     "--include-personal": {"action": "store_true", "help": "keep the raw export's personal columns"},
     "--since": {"type": date.fromisoformat, "help": "the first report date"},
+    "--buckets": {"type": int, "help": "lay the ledger out by subscription, in so many buckets"},
+    "--range": {"type": date.fromisoformat, "nargs": 2, "action": "append", "metavar": ("FIRST", "LAST")},
     "--landing": {"help": "folder in which new files appear"},
     "--extracted-at": {"type": datetime.fromisoformat, "help": "the UTC time at which the source tables were taken"},
     "--files-per-batch": {"type": int},
@@ -55,6 +66,7 @@ _OPTIONS = {
 _STREAMS = {
     "daily-revenue": lambda args: DailyRevenueStream(_books(args), args.output),
     "trial-conversions": lambda args: TrialConversionStream(build_session(), args.output, _rules(args)),
+    "trial-lapses": lambda args: TrialLapseStream(_books(args), args.output),
     "order-upsert": lambda args: OrderUpsertStream(_books(args).source_orders, args.output),
     "period-kpis": lambda args: PeriodKpiStream(_books(args), args.output),
     "active-churn": lambda args: ActiveChurnStream(_books(args), _extracted_at(args), args.output),
@@ -86,18 +98,20 @@ def refresh(args: argparse.Namespace) -> int:
         log.info("the settings are usable: %s", settings)
         return 0
     outcome = daily_refresh.refresh(spark, settings)
-    log.info("refresh for %s: %s", settings.report_date, outcome.value)
     if outcome is daily_refresh.Outcome.PUBLISHED:
         daily_refresh.read_output(spark, args.output, daily_refresh.SUMMARY).show(vertical=True)
-    return int(outcome is daily_refresh.Outcome.FAILED)
+    return int(outcome.is_failure)
+
+
+def controls(args: argparse.Namespace) -> None:
+    """Show the control totals of the daily runs, the latest first."""
+    totals = read_controls(build_session(), args.output)
+    totals.orderBy(totals["run_no"].desc(), "control").show(args.rows, truncate=False)
 
 
 def query(args: argparse.Namespace) -> None:
     """Run one ready-made query, and show its first rows or write all of them."""
-    function = catalog.queries()[args.name]
-    days = {"today": _report_date(args), "history_start": args.history_start}
-    dated = {name: day for name, day in days.items() if day and name in inspect.signature(function).parameters}
-    rows = function(build_session(), args.data, **dated)
+    rows = _query_rows(args)
     if args.output is None:
         rows.show(args.rows, truncate=False)
         return
@@ -141,6 +155,18 @@ def merge_changes(args: argparse.Namespace) -> None:
     store.merge(tables["order_changes"])
 
 
+def diff_orders(args: argparse.Namespace) -> None:
+    """List the orders in which a new extract differs from the stored ones, and show what makes up the gaps."""
+    spark = build_session()
+    store = OrderStore(spark, f"{args.output}/orders")
+    if not store.exists():
+        raise FileNotFoundError(f"no orders are stored in {args.output}")
+    found = differences.order_differences(store.read(), Extract(spark, args.data)["billing_orders"], _rules(args))
+    table = Table(spark, f"{args.output}/order_diff", found.schema)
+    table.replace(found)
+    differences.gap_causes(table.read()).show(args.rows, truncate=False)
+
+
 def superseded(args: argparse.Namespace) -> None:
     """Print the folders of a table, or of the daily reports, that nothing reads any more."""
     for owner in (VersionedFolder, Publisher):
@@ -149,18 +175,46 @@ def superseded(args: argparse.Namespace) -> None:
 
 
 def store_ledger(args: argparse.Namespace) -> None:
-    """Replace the stored order ledger."""
+    """Replace the stored order ledger, laid out by order month or in buckets by subscription."""
     books = _books(args)
-    stores.store_ledger(books.ledger_with_profiles(user_profiles(Extract(books.spark, args.data))), args.output)
+    ledger = books.ledger_with_profiles(user_profiles(Extract(books.spark, args.data)))
+    if args.buckets is None:
+        stores.store_ledger(ledger, args.output)
+    else:
+        rows = LedgerBooks(ledger.drop("ever_paid"), books.calendar, books.rules)
+        store_by_subscription(rows, f"{args.output}/ledger", args.buckets)
+
+
+def load_ledgers(args: argparse.Namespace) -> None:
+    """Replace the stored ledger with a folder of saved CSV files in any layouts, and quarantine broken records."""
+    FolderLoad(build_session(), f"{args.output}/ledger").replace(args.folder)
 
 
 def ledger_kpis(args: argparse.Namespace) -> None:
     """Rebuild the main period KPIs from a ledger file, without the source tables."""
-    rows = read_ledger(build_session(), args.ledger, _rules(args), args.format)
-    books = LedgerBooks(rows, Calendar(_report_date(args)), _rules(args))
+    books = open_ledger(build_session(), args.ledger, Calendar(_report_date(args)), _rules(args), args.format)
     stores.store_main_kpis(books, args.output).read().show()
 
 
+def uniques(args: argparse.Namespace) -> None:
+    """Count distinct users and subscriptions in ranges of days from a stored summary, which --data renews first."""
+    summary = RangeSummary(build_session(), f"{args.output}/range_summary")
+    if args.data:
+        summary.replace(_books(args))
+    counts = summary.count(map(tuple, args.range or ()), _rules(args).segments)
+    counts.orderBy("first_day", "last_day", "segment").show(args.rows, truncate=False)
+
+
+def index_roster(args: argparse.Namespace) -> None:
+    """Store a roster with an index for searching it."""
+    SearchIndex(build_session(), f"{args.output}/{args.name}_index").replace(_query_rows(args))
+
+
+def search(args: argparse.Namespace) -> None:
+    """Show the rows of an indexed roster that contain some terms."""
+    SearchIndex(build_session(), f"{args.output}/{args.name}_index").search(args.terms).show(args.rows, truncate=False)
+
+
 def snapshots(args: argparse.Namespace) -> None:
     """Regenerate this year's month-start snapshots."""
     stores.regenerate_snapshots(_books(args), args.output)
@@ -184,7 +238,17 @@ def backfill(args: argparse.Namespace) -> None:
 def stream(args: argparse.Namespace) -> None:
     """Keep stored tables current from Parquet files that land in a folder."""
     job = _STREAMS[args.name](args)
-    job.start(args.landing, files_per_batch=args.files_per_batch, interval=args.interval).awaitTermination()
+    if args.interval is None:
+        job.catch_up(args.landing, files_per_batch=args.files_per_batch)
+    else:
+        job.start(args.landing, files_per_batch=args.files_per_batch, interval=args.interval).awaitTermination()
+
+
+def _query_rows(args: argparse.Namespace) -> DataFrame:
+    function = catalog.queries()[args.name]
+    days = {"today": _report_date(args), "history_start": args.history_start}
+    dated = {name: day for name, day in days.items() if day and name in inspect.signature(function).parameters}
+    return function(build_session(), args.data, **dated)
 
 
 def _rules(args: argparse.Namespace) -> Rules:
@@ -209,7 +273,8 @@ def _extracted_at(args: argparse.Namespace) -> datetime:
 
 def _report_input(args: argparse.Namespace) -> ReportInput:
     if args.config:
-        return DatabaseInput(DatabaseSettings.from_file(args.config))
+        database = DatabaseSettings.from_file(args.config)
+        return LedgerSqlInput(database) if database.sql_file else DatabaseInput(database)
     return LedgerInput(args.ledger, args.format) if args.ledger else ExtractInput(args.data)
 
 
@@ -223,7 +288,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *required: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.replace("_", "-"), help=_summary(run), description=_summary(run))
-        added.set_defaults(run=run, rules=None)
+        added.set_defaults(run=run, rules=None, report_date=None, history_start=None)
         for option in (*required, *optional):
             added.add_argument(option, required=option in required, **_OPTIONS[option])
         return added
@@ -233,18 +298,28 @@ def _parser() -> argparse.ArgumentParser:
     one_input = refreshing.add_mutually_exclusive_group(required=True)
     for source in ("--data", "--config", "--ledger"):
         one_input.add_argument(source, **_OPTIONS[source])
+    command(controls, "--output", optional=["--rows"])
     querying = command(query, "--data", optional=["--report-date", "--history-start", "--output", "--format", "--rows"])
     querying.add_argument("name", choices=list(catalog.queries()), metavar="name")
     command(list_queries)
     command(extract, "--config", "--output")
     exporting = command(export, "--data", "--output", optional=[*dated, "--include-personal"])
     exporting.add_argument("name", choices=["raw", "drilldowns", "kpis"])
-    for job in (store_ledger, snapshots, freeze_month):
+    command(store_ledger, "--data", "--output", optional=[*dated, "--buckets"])
+    command(load_ledgers, "--output").add_argument("folder")
+    command(uniques, "--output", optional=["--data", "--range", "--rules", "--rows"])
+    indexing = command(index_roster, "--data", "--output", optional=["--report-date"])
+    searching = command(search, "--output", optional=["--rows"])
+    for roster_command in (indexing, searching):
+        roster_command.add_argument("name", choices=list(catalog.queries("rosters")), metavar="roster")
+    searching.add_argument("terms", nargs="+")
+    for job in (snapshots, freeze_month):
         command(job, "--data", "--output", optional=dated)
     command(ledger_kpis, "--output", optional=[*dated, "--format"]).add_argument("ledger")
     command(clear_snapshots, "--output")
     command(backfill, "--data", "--output", "--since", optional=dated)
     command(merge_changes, "--data", "--output")
+    command(diff_orders, "--data", "--output", optional=["--rules", "--rows"])
     pacing = ("--files-per-batch", "--interval")
     streaming = command(stream, "--landing", "--output", optional=["--data", "--extracted-at", *dated, *pacing])
     streaming.add_argument("name", choices=list(_STREAMS))

@@ -1,16 +1,21 @@
 import json
+import logging
+import re
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook import Rules, cli
 from tallybook.functions.text import column_name
 from tallybook.plans import daily_refresh as job
-from tallybook.plans import exports, inputs
+from tallybook.plans import controls, exports, inputs
+from tallybook.storage import formats
 from tallybook.storage.publishing import Publisher
-from tests.support import assert_matches_definition, defined_result, files_under, keyed
+from tests.support import assert_matches_definition, assert_same_rows, defined_result, files_under, keyed
 
 TODAY = date(2026, 6, 18)
 
@@ -110,19 +115,55 @@ def test_the_document_nests_each_table_by_its_keys(spark, awkward_extract, resta
 
 
 def test_a_failure_is_retried_and_dashboard_files_are_optional(spark, worked_extract, tmp_path, monkeypatch, caplog):
-    write_raw_export = exports.write_raw_export
-
     def fail_once(*arguments):
-        monkeypatch.setattr(exports, "write_raw_export", write_raw_export)
-        write_raw_export(*arguments)
+        monkeypatch.setattr(job, "write_csv", formats.write_csv)
+        formats.write_csv(*arguments)
         raise OSError("lost the connection after writing")
 
-    monkeypatch.setattr(exports, "write_raw_export", fail_once)
+    monkeypatch.setattr(job, "write_csv", fail_once)
     monkeypatch.setattr(exports, "write_drilldowns", lambda *_: 1 / 0)
     assert job.refresh(spark, settings_for(worked_extract, tmp_path)) is job.Outcome.PUBLISHED
     assert_matches_definition(job.read_output(spark, str(tmp_path), "raw_csv_export"), "raw_csv_export", worked_extract)
     assert "drilldown_export" not in Publisher(spark, str(tmp_path)).current()
     assert "drilldown_export could not be written" in caplog.text
+    assert "attempt 1 of 3 failed" in caplog.text
+
+
+def test_totals_that_a_stopped_run_observed_are_checked_by_the_next(spark, awkward_extract, restarted):
+    stored = controls.read_controls(spark, restarted)
+    assert_same_rows(stored.select("run_no", "holds", "published"), [(1, True, True), (3, True, True)] * 7)
+    totals = stored.where("run_no = 3").select("control", "expected", "actual")
+    assert_matches_definition(totals, "control_totals", awkward_extract)
+
+
+def test_broken_controls_keep_the_earlier_report_and_the_next_run_starts_afresh(
+    spark, awkward_extract, tmp_path, monkeypatch, caplog
+):
+    """It is January 1, when the counts by plan and the snapshots cover different months."""
+    settings = replace(settings_for(awkward_extract, tmp_path), report_date=date(2026, 1, 1))
+    command = ["refresh", "--data", awkward_extract, "--output", str(tmp_path), "--report-date", "2026-01-01"]
+    with Publisher(spark, str(tmp_path)).run("earlier inputs") as earlier:
+        earlier.output("report", lambda folder: None)
+    with monkeypatch.context() as patch:
+        raw_rows, snapshots = exports.raw_export_rows, job.active_snapshots
+        patch.setattr(exports, "raw_export_rows", lambda *given: raw_rows(*given).where("subscription_id != 1"))
+        patch.setattr(job, "active_snapshots", lambda books: snapshots(books).where("false"))
+        assert cli.main(command) == 1
+    assert re.search(r"controls: snapshots is 0, not \d+; raw_rows is \d+, not \d+\n", caplog.text)
+    assert list(Publisher(spark, str(tmp_path)).current()) == ["report"]
+
+    with caplog.at_level(logging.INFO, "tallybook"):
+        assert job.refresh(spark, settings) is job.Outcome.PUBLISHED
+    assert re.search(r"published; \d+\.\d s elapsed", caplog.text)
+    assert {Path(path).parent.name for path in Publisher(spark, str(tmp_path)).current().values()} == {"run-00000003"}
+    verdicts = controls.read_controls(spark, str(tmp_path)).groupBy("run_no", "holds", "published").count()
+    assert_same_rows(verdicts, [(2, True, False, 5), (2, False, False, 2), (3, True, True, 7)])
+
+
+def test_a_sorted_table_is_counted_once_although_the_sort_samples_it(spark, tmp_path):
+    rows, measures = spark.range(1000).orderBy(F.desc("id")), {"rows": F.count("*"), "none": F.expr("sum(NULL)")}
+    totals = controls.save_observed(rows, measures, lambda observed: observed.write.parquet(f"{tmp_path}/rows"))
+    assert totals == {"rows": 1000, "none": 0}
 
 
 def test_after_two_retries_the_command_fails(spark, worked_extract, tmp_path, monkeypatch):

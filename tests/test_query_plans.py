@@ -48,6 +48,7 @@ def test_no_python_and_no_all_pairs_join(plan_of, name):
         ("segment_renewals", 1),
         ("average_active_base", 1),
         ("source_quality_audit", 1),
+        ("kpis_as_known", 1),
         ("order_ledger", 2),
         ("paid_churn_roster", 2),
         ("cancellation_roster", 2),
