@@ -11,7 +11,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.storage.scratch import checkpoint
+from tallybook.storage.scratch import materialize, temporary_folder
 
 # Gradients are summed as integers in units of this size, so that the trees do not depend on task order.
 _GRADIENT_UNIT = 1e-6
@@ -66,9 +66,14 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, settings: Boos
     """
     cuts = _quantile_cuts(examples, features, settings.bins)
     binned = [_lower_cut(name, cuts[name]).alias(name) for name in features]
-    cells = checkpoint(examples.groupBy(*binned).agg(F.count("*").alias("_all"), F.count_if(label).alias("_positive")))
+    counted = examples.groupBy(*binned).agg(F.count("*").alias("_all"), F.count_if(label).alias("_positive"))
+    with temporary_folder(examples.sparkSession, "boosting-cells") as scratch:
+        return _boosted(materialize(counted, scratch), features, settings)
+
+
+def _boosted(cells: DataFrame, features: Sequence[str], settings: Boosting) -> Ensemble:
     cell_count, total, positive = (n or 0 for n in cells.agg(F.count("*"), F.sum("_all"), F.sum("_positive")).first())
-    cells = checkpoint(cells.coalesce(1 + cell_count // _CELLS_PER_TASK))
+    cells = cells.coalesce(1 + cell_count // _CELLS_PER_TASK)
     ensemble = Ensemble(math.log((positive + 0.5) / (total - positive + 0.5)))
     for _ in range(settings.trees):
         tree = _grow(cells.withColumn("_estimate", ensemble.probability()), features, settings)

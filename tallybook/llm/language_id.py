@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.arrays import as_list, bounds_of, chunks, flatten, owners, record
+from tallybook.llm.arrays import as_list, bounds_of, chunks, flatten, owners, record, split_at
 from tallybook.llm.frames import with_fields
 from tallybook.llm.tasks import Batches, column_function, sum_arrays, text_of
 
@@ -139,10 +139,18 @@ def fit(
 
 
 def _sample(examples: DataFrame, settings: Settings) -> DataFrame:
-    """The distinct texts of each language with the smallest hashes.
+    """The ``counts`` of the distinct texts of each language with the smallest hashes, as pairs of slot and count.
 
-    A first pass finds the hash below which about twice as many lie, so only those are shuffled.
+    A first pass finds the hash below which about twice as many lie, so only those are shuffled. They are
+    counted before they meet by language, so that the length of a text does not weigh on that task.
     """
+
+    def sparse_counts(texts: pa.Array) -> pa.Array:
+        counts, _ = _ngram_counts(texts, settings)
+        rows, slots = np.nonzero(counts)
+        pairs = np.stack([slots, counts[rows, slots]], axis=1).astype(np.uint32)
+        return split_at(pairs.ravel(), 2 * bounds_of(np.count_nonzero(counts, axis=1)))
+
     drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     per_language = drawn.groupBy("language").agg(F.approx_count_distinct("draw"), F.min("draw"))
     sizes = per_language.take(settings.max_languages + 1)
@@ -151,15 +159,18 @@ def _sample(examples: DataFrame, settings: Settings) -> DataFrame:
     limit = F.when(F.lit(False), 0.0)
     for name, distinct, lowest in sizes:
         limit = limit.when(F.col("language") == name, max(lowest, 2 * settings.sample_size / distinct))
-    candidates = drawn.where(F.col("draw") <= limit).distinct()
+    counted = column_function(sparse_counts, "binary", settings.chunks)("text").alias("counts")
+    candidates = drawn.where(F.col("draw") <= limit).distinct().select("language", "draw", counted)
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
     return candidates.withColumn("place", place).where(F.col("place") <= settings.sample_size)
 
 
 def _centroids(sample: DataFrame, idf: np.ndarray, settings: Settings) -> DataFrame:
     def cluster(group: pa.Table) -> pa.Table:
-        texts = group.sort_by("place")["text"].combine_chunks()
-        vectors = np.vstack([_unit_vectors(_ngram_counts(chunk, settings)[0], idf) for chunk in settings.chunks(texts)])
+        pairs, bounds = flatten(group.sort_by("place")["counts"].combine_chunks().cast(pa.binary()), np.uint32)
+        counts = np.zeros((len(group), len(idf)), np.float32)
+        counts[owners(bounds // 2), pairs[::2]] = pairs[1::2]
+        vectors = _unit_vectors(counts, idf)
         centroids = [centroid.tobytes() for centroid in _spherical_k_means(vectors, settings.centroids)]
         return pa.table({"language": pa.repeat(group["language"][0], len(centroids)), "centroid": centroids})
 
@@ -241,7 +252,7 @@ def _counts(codes: np.ndarray, bounds: np.ndarray, settings: Settings) -> np.nda
 
 def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Term frequencies are damped by a square root, so that a repeated word does not drown the others."""
-    vectors = np.sqrt(counts.astype(np.float32))
+    vectors = np.sqrt(counts.astype(np.float32, copy=False))
     vectors *= idf
     vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     return vectors

@@ -26,8 +26,7 @@ def published(spark, corpus_dir, tmp_path_factory) -> dict[str, str]:
     with patch.object(packing, "pack", side_effect=OSError), pytest.raises(OSError):
         corpus_pipeline.run(spark, corpus_dir, output)
     corpus_pipeline.run(spark, corpus_dir, output)
-    added = (Path(str(shared_folder(spark)), name) for name in shared_folder(spark).names() if name not in before)
-    assert [table for folder in added for table in folder.rglob("*.parquet")] == []
+    assert all(name in before or name.startswith("code-") for name in shared_folder(spark).names())
     return Publisher(spark, output).current()
 
 
