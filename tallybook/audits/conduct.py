@@ -15,7 +15,7 @@ from tallybook.metrics.trials import trials
 from tallybook.operators.components import connected_components
 from tallybook.operators.joins import find_hot_keys, lookup, salted_join
 from tallybook.operators.sequences import value_changes
-from tallybook.storage.scratch import checkpoint
+from tallybook.storage.scratch import stage
 
 # For each segment, the segments that a subscription may move to.
 ALLOWED_UPGRADES = {
@@ -39,7 +39,7 @@ def user_rule_violations(books: Books) -> DataFrame:
         "subscription_id", "user_id", F.col("first_order_date").alias("start_date"), "access_end", "has_trial"
     )
     user_day = F.xxhash64("user_id", "start_date")
-    subscriptions = checkpoint(starts).withColumn("user_day", user_day)
+    subscriptions = stage(starts, "starts").withColumn("user_day", user_day)
     own_id = F.col("subscription_id")
     has_access = F.col("access_end") > F.col("start_date")
     days = subscriptions.groupBy("user_id", "start_date").agg(
@@ -92,10 +92,11 @@ def linked_accounts(books: Books, accounts: DataFrame, contacts: DataFrame, paym
     user_count = users.count()
     groups = connected_components(_links(users, user_count, contacts, payment_options)).toDF("user_id", "group_id")
     trial_counts = trials(books).groupBy("user_id").agg(F.count("*").alias("trials"))
-    members = checkpoint(
+    members = stage(
         users.join(groups, "user_id", "left")
         .join(trial_counts, "user_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "user_id"))
+        .withColumn("group_id", F.coalesce("group_id", "user_id")),
+        "group-members",
     )
     totals = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), sum_counts("trials").alias("group_trials")

@@ -16,7 +16,7 @@ from tallybook.operators.constants import each_date
 from tallybook.operators.reshape import position_in
 from tallybook.periods import DAY
 from tallybook.rules import PaymentClass
-from tallybook.storage.scratch import checkpoint
+from tallybook.storage.scratch import stage
 
 FEATURES = ("plan_segment", "billing_phase", "tenure", "discounted", "device", "has_phone", "has_address")
 
@@ -35,7 +35,7 @@ def score_churn_risk(
     """
     cutoffs = [cutoff - steps * horizon_days * DAY for steps in range(training_cutoffs + 1)]
     examples = _examples(books, cutoffs, horizon_days)
-    examples = checkpoint(propensity.with_reachability(books, examples, contacts, address_links))
+    examples = stage(propensity.with_reachability(books, examples, contacts, address_links), "churn-examples")
     is_current = F.col("cutoff") == day_literal(cutoff)
     scored = propensity.score(examples.where(~is_current), examples.where(is_current), FEATURES, "churned")
     return scored.select("subscription_id", "churned", "score")

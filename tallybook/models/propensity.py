@@ -14,7 +14,7 @@ from tallybook.functions.numbers import sum_counts
 from tallybook.ledger.books import Books
 from tallybook.ledger.profiles import phones, user_address_links
 from tallybook.operators.reshape import union_all
-from tallybook.storage.scratch import checkpoint
+from tallybook.storage.scratch import stage
 
 _HASHED_FEATURES = 1 << 14
 # Weights are pulled towards 0 as if by a prior with this precision, which fades as examples accumulate.
@@ -45,7 +45,7 @@ def score(training: DataFrame, candidates: DataFrame, features: Sequence[str], l
     Examples with equal features are interchangeable, so they are counted once and the regression is
     fitted to the weighted counts. Its iterations then never touch the large table again.
     """
-    cells = checkpoint(training.groupBy(*features, F.col(label).cast("double").alias("_label")).count())
+    cells = stage(training.groupBy(*features, F.col(label).cast("double").alias("_label")).count(), "example-counts")
     total, positives = cells.agg(sum_counts("count"), sum_counts("count", F.col("_label") == 1)).first()
     if positives in (0, total):
         return candidates.withColumn("score", F.lit((positives + 1) / (total + 2)))

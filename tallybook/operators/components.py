@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup
 from tallybook.operators.reshape import each_row
-from tallybook.storage.scratch import checkpoint
+from tallybook.storage.scratch import stage, stage_alone
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -20,14 +20,19 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has two columns, the ends of an edge. Roots themselves have no row.
     """
+    return stage_alone(pairs.sparkSession, lambda: _flattened(pairs), "components")
+
+
+def _flattened(pairs: DataFrame) -> DataFrame:
+    """The edges are written after every pass, which cuts their lineage."""
     one, other = pairs.columns
     directed = pairs.select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))
-    edges = checkpoint(directed.where("child > parent").distinct())
+    edges = stage(directed.where("child > parent").distinct(), "edges")
     while True:
         edge_count, is_flat = _inspect(edges)
         if is_flat:
             return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
-        edges = checkpoint(_small_star(_large_star(edges, edge_count), edge_count))
+        edges = stage(_small_star(_large_star(edges, edge_count), edge_count), "edges")
 
 
 def _inspect(edges: DataFrame) -> tuple[int, bool]:

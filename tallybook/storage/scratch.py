@@ -61,14 +61,6 @@ def work_scope() -> Iterator[None]:
             folder.remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, reliably."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(str(shared_folder(rows.sparkSession)))
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, path: StoragePath) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back; unlike a checkpoint, this prunes columns."""
     rows.write.parquet(str(path))
