@@ -27,7 +27,7 @@ from tallybook.ledger.spells import spells_from_ledger, with_single_spell
 from tallybook.ledger.totals import PLAN_COLUMNS, daily_totals
 from tallybook.operators.sequences import first_per_key
 from tallybook.periods import DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE, Calendar
-from tallybook.rules import DEFAULT_RULES, OrderType, PaymentClass, Rules
+from tallybook.rules import DEFAULT_RULES, OrderType, Rules
 from tallybook.sources.extract import Extract
 from tallybook.sources.saved_ledger import read_saved_ledger
 from tallybook.sources.schemas import LEDGER

@@ -15,7 +15,14 @@ from tallybook.ledger.facts import STATE_COLUMNS
 from tallybook.ledger.queries import order_ledger
 from tallybook.metrics.figures import overall_figures
 from tallybook.metrics.ranges import RangeSummary
-from tallybook.periods import DAY, DEFAULT_HISTORY_START, DEFAULT_REPORT_DATE, Calendar, month_start, same_day_each_month
+from tallybook.periods import (
+    DAY,
+    DEFAULT_HISTORY_START,
+    DEFAULT_REPORT_DATE,
+    Calendar,
+    month_start,
+    same_day_each_month,
+)
 from tallybook.plans import daily_refresh as job
 from tallybook.plans import exports, stores
 from tallybook.plans.inputs import ExtractInput, LedgerInput, ReportInput

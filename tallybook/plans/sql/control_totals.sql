@@ -9,7 +9,8 @@ FROM (
     SELECT 'paid_churn', (SELECT churn_events FROM rate_components WHERE segment = 'Overall'), count(*)
     FROM paid_churn_roster
     UNION ALL
-    SELECT 'trial_churn', (SELECT trials_ended - trials_converted FROM rate_components WHERE segment = 'Overall'), count(*)
+    SELECT 'trial_churn', (SELECT trials_ended - trials_converted FROM rate_components WHERE segment = 'Overall'),
+        count(*)
     FROM trial_churn_roster
     UNION ALL
     SELECT 'snapshots', (SELECT sum(total_active)::BIGINT FROM active_by_plan), count(*)

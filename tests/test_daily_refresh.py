@@ -72,6 +72,12 @@ def test_a_saved_ledgers_rosters_agree_with_its_counts(spark, awkward_extract, t
     )
 
 
+def test_the_controls_hold_for_a_ledger_read_by_its_status_with_all_its_plans(spark, awkward_extract, tmp_path):
+    saved, rules = f"{awkward_extract}/saved_ledger.parquet", Rules(tracked_only=False, use_access_dates=False)
+    settings = job.RefreshSettings(inputs.LedgerInput(saved), str(tmp_path), TODAY, rules, retries=0)
+    assert job.refresh(spark, settings) is job.Outcome.PUBLISHED
+
+
 def test_a_missing_ledger_is_an_error(spark, tmp_path, caplog):
     assert cli.main(["refresh", "--ledger", str(tmp_path / "absent"), "--output", str(tmp_path / "reports")]) == 2
     assert "ledger not found" in caplog.text

@@ -3,7 +3,6 @@
 from datetime import date
 from types import SimpleNamespace
 
-import pytest
 from hypothesis import given, settings, strategies
 
 from tallybook import cli
