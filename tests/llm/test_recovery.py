@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
-from tallybook.llm import queries
+from tallybook.llm import corpus, queries, repair
 from tallybook.session import STARTUP_SETTINGS
 from tests.support import assert_same_rows
 
+
+def conversations_repaired_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair(corpus.read_table(spark, data_dir, "conversations"), max_turns=4).report()
+
+
 JOBS = [
     corpus_pipeline.run,
     queries.language_model_scores,
@@ -23,6 +28,7 @@ JOBS = [
     queries.chat_perspectives,
     queries.importance_ranks,
     queries.toxicity_scores,
+    conversations_repaired_in_parts,
 ]
 
 
