@@ -95,15 +95,18 @@ class FolderLoad:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every ``record`` with its ``file``, and a ``position`` that counts up through the file."""
+    """The text of every ``record`` with its ``file``, and a ``position`` that counts up through the file.
+
+    A quote that is never closed makes the reader run on into the records after it. So what it returns with wrong
+    quotes is taken apart again, and each line is a record.
+    """
     names = [*(f"field_{number}" for number in range(_DECLARED_FIELDS)), "record"]
     raw = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_READ_OPTIONS).csv(folder)
-    return raw.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.xxhash64("_metadata.file_path").alias("file_key"),
-        F.monotonically_increasing_id().alias("position"),
-        F.coalesce("record", "field_0", F.lit("")).alias("record"),
-    )
+    text = F.coalesce("record", "field_0", F.lit(""))
+    has_run_on = text.contains("\n") & (F.array_join(_fields(text), ",") != text)
+    lines = F.when(has_run_on, F.array_remove(F.split(text, r"\r?\n"), "")).otherwise(F.array(text))
+    records = raw.select(F.col("_metadata.file_path").alias("file"), F.explode(lines).alias("record"))
+    return records.withColumns({"file_key": F.xxhash64("file"), "position": F.monotonically_increasing_id()})
 
 
 def _layouts(records: DataFrame) -> DataFrame:

@@ -73,6 +73,17 @@ def test_broken_records_are_quarantined_unchanged_and_stop_nothing(load):
     )
 
 
+def test_an_unclosed_quote_costs_only_its_own_line(load):
+    loaded = load(
+        {
+            "bare.csv": b'order_identifier,user_id\r\n"a,1\r\nb,2\r\n\r\nc,3\r\n',
+            "quoted.csv": b'"order_identifier","user_id"\n"d","4\n"e","5"\n"f","6"\n',
+        }
+    )
+    assert_same_rows(loaded.quarantine().select("record_no", "record"), [(1, '"a,1'), (1, '"d","4')])
+    assert_same_rows(loaded.ledger().select("order_identifier", "user_id"), [("b", 2), ("c", 3), ("e", 5), ("f", 6)])
+
+
 def test_any_text_survives_in_files_longer_than_the_readers_buffer(load):
     rng, files, sound, broken = random.Random(0), {}, [], []
     texts = [*NOTES, None, '"', '""', ",", '","', "\n", "\n\n", "\r", " ", "x" * 700]
