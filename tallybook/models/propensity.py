@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tallybook.functions.numbers import sum_counts
 from tallybook.ledger.books import Books
 from tallybook.ledger.profiles import phones, user_address_links
 from tallybook.operators.reshape import union_all
-from tallybook.storage.scratch import stage
+from tallybook.storage.scratch import materialize, temporary_folder
 
 _HASHED_FEATURES = 1 << 14
 # Weights are pulled towards 0 as if by a prior with this precision, which fades as examples accumulate.
@@ -45,21 +45,27 @@ def score(training: DataFrame, candidates: DataFrame, features: Sequence[str], l
     Examples with equal features are interchangeable, so they are counted once and the regression is
     fitted to the weighted counts. Its iterations then never touch the large table again.
     """
-    cells = stage(training.groupBy(*features, F.col(label).cast("double").alias("_label")).count(), "example-counts")
-    total, positives = cells.agg(sum_counts("count"), sum_counts("count", F.col("_label") == 1)).first()
-    if positives in (0, total):
-        return candidates.withColumn("score", F.lit((positives + 1) / (total + 2)))
-
     hasher = FeatureHasher(
         inputCols=list(features), categoricalCols=list(features), outputCol="_features", numFeatures=_HASHED_FEATURES
     )
-    model = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_label",
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / total,
-        standardization=False,
-        tol=1e-4,
-    ).fit(hasher.transform(cells))
+    counts = training.groupBy(*features, F.col(label).cast("double").alias("_label")).count()
+    with temporary_folder(training.sparkSession, "propensity") as scratch:
+        cells = materialize(counts, scratch / "cells")
+        total, positives = cells.agg(sum_counts("count"), sum_counts("count", F.col("_label") == 1)).first()
+        if positives in (0, total):
+            return candidates.withColumn("score", F.lit((positives + 1) / (total + 2)))
+
+        regression = LogisticRegression(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / total,
+            standardization=False,
+            tol=1e-4,
+        )
+        # A fresh model's training summary holds the session, which Spark 4.1 cannot send to tasks once an
+        # ``Observation`` has been used in it. A model that is loaded again has no summary.
+        regression.fit(hasher.transform(cells)).save(str(scratch / "model"))
+        model = LogisticRegressionModel.load(str(scratch / "model"))
     scored = model.transform(hasher.transform(candidates))
     return scored.select(*candidates.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -6,12 +6,14 @@ from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook import open_books
 from tallybook.metrics import queries as metrics
-from tallybook.models import cash
+from tallybook.models import cash, propensity
 from tallybook.models import queries as models
 from tallybook.periods import DAY
+from tallybook.plans.controls import save_observed
 from tallybook.sources.schemas import EXTRACT_TABLES
 from tests import worked_example
 from tests.support import assert_same_rows, defined_result, keyed, order, write_extract
@@ -110,6 +112,13 @@ def test_the_forecast_beats_repeating_the_last_week(spark, real_extract):
     assert sum(row.forecast_cash for row in rows) == pytest.approx(total, rel=0.25)
 
 
+def test_a_model_scores_in_a_session_that_has_taken_control_totals(spark):
+    examples = spark.range(100).selectExpr("id % 2 AS parity", "id % 2 = 1 AS label")
+    save_observed(examples, {"rows": F.count("*")}, lambda rows: rows.collect())
+    scored = propensity.score(examples, examples, ["parity"], "label")
+    assert all((row.score > 0.5) == row.label for row in scored.collect())
+
+
 def test_without_history_the_forecast_is_zero(spark, empty_extract):
     assert_same_rows(models.cash_forecast(spark, empty_extract).drop("day"), [(0, 0)] * 28)
 
