@@ -75,7 +75,7 @@ class RefreshSettings:
     """What to report on, where to publish it, and how often to try.
 
     Attributes:
-        adjustments: A last step for some tables by name, such as masking a column. The controls see its result.
+        adjustments: A last step for some ``REPORT_OUTPUTS``, such as masking a column. The controls see its result.
     """
 
     source: ReportInput
@@ -106,6 +106,8 @@ class _StopRequested(Exception):
 def check_settings(spark: SparkSession, settings: RefreshSettings) -> None:
     """The dry run: raise if the input or the output folder is unusable. Fetches and writes nothing."""
     settings.source.check(spark, settings.rules)
+    if unknown := settings.adjustments.keys() - REPORT_OUTPUTS.keys():
+        raise ValueError(f"these are not report tables, and cannot be adjusted: {', '.join(sorted(unknown))}")
     if StoragePath(spark, settings.output_dir).is_file():
         raise NotADirectoryError(f"the output folder is a file: {settings.output_dir}")
 

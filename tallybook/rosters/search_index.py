@@ -74,7 +74,8 @@ class SearchIndex:
             blocks = stage(_blocks_with(terms, spark.read.parquet(f"{version}/trigrams")), "matching-blocks")
             # There are no more of these numbers than files, which Spark lists in this process anyway.
             files = blocks.select(F.shiftright("_block", ROW_BITS - BLOCK_BITS)).distinct().collect()
-            rows = narrowed(rows.where(f"_file IN (-1{''.join(f', {file}' for (file,) in files)})"), blocks, "_block")
+            listed = ", ".join(str(file) for (file,) in files) or "NULL"
+            rows = narrowed(rows.where(f"_file IN ({listed})"), blocks, "_block")
         return rows.drop("_row", "_block", "_file")
 
 

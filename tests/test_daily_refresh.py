@@ -166,6 +166,11 @@ def test_broken_controls_keep_the_earlier_report_and_the_next_run_starts_afresh(
     assert_same_rows(verdicts, [(2, True, False, 5), (2, False, False, 2), (3, True, True, 7)])
 
 
+def test_an_adjustment_of_an_unknown_table_is_refused(spark, worked_extract, tmp_path):
+    with pytest.raises(ValueError, match="cannot be adjusted: rooster"):
+        job.refresh(spark, replace(settings_for(worked_extract, tmp_path), adjustments={"rooster": lambda rows: rows}))
+
+
 def test_a_sorted_table_is_counted_once_although_the_sort_samples_it(spark, tmp_path):
     rows, measures = spark.range(1000).orderBy(F.desc("id")), {"rows": F.count("*"), "none": F.expr("sum(NULL)")}
     totals = controls.save_observed(rows, measures, lambda observed: observed.write.parquet(f"{tmp_path}/rows"))
