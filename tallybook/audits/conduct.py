@@ -15,7 +15,7 @@ from tallybook.metrics.trials import trials
 from tallybook.operators.components import connected_components
 from tallybook.operators.joins import find_hot_keys, lookup, salted_join
 from tallybook.operators.sequences import value_changes
-from tallybook.storage.scratch import stage
+from tallybook.storage.scratch import stage, stage_alone
 
 # For each segment, the segments that a subscription may move to.
 ALLOWED_UPGRADES = {
@@ -90,14 +90,14 @@ def linked_accounts(books: Books, accounts: DataFrame, contacts: DataFrame, paym
     """
     users = accounts.select("user_id")
     user_count = users.count()
-    groups = connected_components(_links(users, user_count, contacts, payment_options)).toDF("user_id", "group_id")
     trial_counts = trials(books).groupBy("user_id").agg(F.count("*").alias("trials"))
-    members = stage(
-        users.join(groups, "user_id", "left")
-        .join(trial_counts, "user_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "user_id")),
-        "group-members",
-    )
+
+    def users_in_groups() -> DataFrame:
+        groups = connected_components(_links(users, user_count, contacts, payment_options)).toDF("user_id", "group_id")
+        grouped = users.join(groups, "user_id", "left").join(trial_counts, "user_id", "left")
+        return grouped.withColumn("group_id", F.coalesce("group_id", "user_id"))
+
+    members = stage_alone(books.spark, users_in_groups, "group-members")
     totals = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), sum_counts("trials").alias("group_trials")
     )

@@ -16,6 +16,8 @@ from tallybook.ledger.orders import reported_plans
 from tallybook.operators.reshape import union_all
 from tallybook.operators.sequences import first_per_key, with_previous
 from tallybook.rules import Rules
+from tallybook.storage.paths import StoragePath
+from tallybook.storage.scratch import temporary_folder
 
 
 def plan_history(books: SourceBooks, changes: DataFrame) -> DataFrame:
@@ -30,7 +32,9 @@ def plan_history(books: SourceBooks, changes: DataFrame) -> DataFrame:
     )
     is_switch = F.isnull("order")
     switched_at = F.when(is_switch, F.col("moment"))
-    events = with_previous(union_all([_switches(changes), orders]), "subscription_id", ["moment", "order"], switched_at)
+    with temporary_folder(books.spark, "plan-switches") as scratch:
+        together = union_all([_switches(changes, scratch), orders])
+        events = with_previous(together, "subscription_id", ["moment", "order"], switched_at)
     opens = F.col("moment") == F.col("valid_from")
     spells = (
         events.withColumn("valid_from", F.explode(F.array_compact(F.array("previous", switched_at))))
@@ -71,12 +75,12 @@ def failed_renewals(changes: DataFrame, rules: Rules) -> DataFrame:
     return histories.select("subscription_id", F.inline(F.array_compact(F.transform("steps", outcome))))
 
 
-def _switches(changes: DataFrame) -> DataFrame:
+def _switches(changes: DataFrame, scratch: StoragePath) -> DataFrame:
     """The moments at which a subscription's plan became another, or null by a delete."""
     final = first_per_key(changes, ["subscription_id", "change_ts"], [F.desc("change_id")])
     plan = F.when(~billing.is_delete(), F.col("plan_id"))
     states = final.select("subscription_id", F.col("change_ts").alias("moment"), plan.alias("plan_id"))
-    compared = with_previous(states, "subscription_id", ["moment"], F.struct("plan_id"))
+    compared = with_previous(states, "subscription_id", ["moment"], F.struct("plan_id"), scratch)
     return compared.where("NOT plan_id <=> previous.plan_id").select(*states.columns)
 
 

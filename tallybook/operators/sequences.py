@@ -12,7 +12,7 @@ from tallybook.operators.constants import constant
 from tallybook.operators.joins import shuffle_partitions
 from tallybook.operators.reshape import union_all
 from tallybook.storage.paths import StoragePath
-from tallybook.storage.scratch import stage
+from tallybook.storage.scratch import materialize, stage
 
 # ``monotonically_increasing_id`` has the task's number above this many bits, and the row's number below.
 ROW_BITS = 33
@@ -48,14 +48,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[Column | str], value: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[Column | str], value: Column, path: StoragePath | None = None
+) -> DataFrame:
     """Add ``previous``, the last non-null ``value`` among the key's earlier rows, and a ``place`` that rises in order.
 
     A range shuffle cuts long sequences into chunks of even size, which are stored so that the cuts stay
     put. Each chunk is then opened by one extra row that carries what the chunks before it left off with.
+
+    Args:
+        path: Where to store the chunks; by default in a work folder.
     """
     marks = {"place": F.monotonically_increasing_id(), "_chunk": F.spark_partition_id(), "previous": value}
-    stored = stage(rows.orderBy(key, *order).withColumns(marks), "sequences")
+    marked = rows.orderBy(key, *order).withColumns(marks)
+    stored = materialize(marked, path) if path else stage(marked, "sequences")
 
     def shifted(frame: DataFrame, group: Sequence[str], by: str) -> DataFrame:
         earlier = Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)

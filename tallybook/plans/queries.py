@@ -30,7 +30,7 @@ from tallybook.plans.kpi_document import read_period_kpis, replace_kpi_document
 from tallybook.plans.order_store import LabelledOrderStore, OrderStore
 from tallybook.reports.executive import headline_kpis
 from tallybook.sources.extract import Extract
-from tallybook.storage.scratch import new_work_folder
+from tallybook.storage.scratch import new_work_folder, temporary_folder
 
 # The ranges of ``date_range_uniques``: so many days up to yesterday, and up to the same day of each earlier month.
 RANGE_LENGTHS = (1, 7, 17, 90, 365)
@@ -51,8 +51,9 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str, today: date = DEFA
 
 def report_from_ledger(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Store the ledger, publish the whole report from it alone, and return each output's control totals."""
-    stored = stores.store_ledger(order_ledger(spark, data_dir, today), new_work_folder(spark, "ledger"))
-    return job.control_totals(spark, _publish(spark, LedgerInput(str(stored.path)), today))
+    with temporary_folder(spark, "ledger") as scratch:
+        stored = stores.store_ledger(order_ledger(spark, data_dir, today), str(scratch))
+        return job.control_totals(spark, _publish(spark, LedgerInput(str(stored.path)), today))
 
 
 def saved_ledger_report(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:

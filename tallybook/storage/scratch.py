@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,8 +44,8 @@ def unused_folder(spark: SparkSession, purpose: str) -> StoragePath:
 
 
 @contextmanager
-def work_scope() -> Iterator[None]:
-    """Remove the work folders that are made in the block when it ends.
+def work_scope() -> Iterator[Sequence[StoragePath]]:
+    """List the work folders that are made in the block, and remove them when it ends.
 
     A DataFrame that the library returns may read tables that were written on the way to it, so only the
     caller knows when those can go. Write or collect such results inside the block. Scopes nest, and a
@@ -54,7 +54,7 @@ def work_scope() -> Iterator[None]:
     made: list[StoragePath] = []
     token = _SCOPE.set(made)
     try:
-        yield
+        yield made
     finally:
         _SCOPE.reset(token)
         for folder in made:

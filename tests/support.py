@@ -1,7 +1,7 @@
 """Building input tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallybook import definitions
 from tallybook.sources.schemas import INPUT_TABLES
+from tallybook.storage.scratch import work_scope
 
 BUSINESS_ZONE = ZoneInfo("America/Los_Angeles")
 
@@ -90,6 +91,13 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(actual, rows)
 
 
+def unread_work_folders(query: Callable[[], DataFrame]) -> list[str]:
+    """The work folders that a query leaves behind although its result does not read them."""
+    with work_scope() as made:
+        files = " ".join(query().inputFiles())
+        return [str(folder) for folder in made if str(folder) not in files]
+
+
 def keyed(rows: DataFrame, key: str) -> dict[object, Row]:
     return {row[key]: row for row in rows.collect()}
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallybook import catalog
+from tests.support import unread_work_folders
 
 QUERIES = catalog.queries()
 
@@ -107,3 +108,9 @@ def test_orders_are_labelled_by_a_salted_join_and_not_a_window(plan_of):
 
 def test_the_latest_order_is_narrowed_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("latest_order"))
+
+
+@pytest.mark.parametrize("name", ["headline_kpis", "plan_history", "linked_accounts", "order_diff", "churn_risk_model"])
+@pytest.mark.side_by_side
+def test_a_query_leaves_only_the_tables_that_its_result_reads(spark, small_extract, name):
+    assert unread_work_folders(lambda: QUERIES[name](spark, small_extract)) == []
