@@ -51,14 +51,15 @@ def divide(turns: DataFrame, conversation: str, order: str, speaker: str, text:
     places = F.expr(f"least({max_places}, 1 + octet_length(text) div {BYTES_PER_PLACE})")
     keyed = rows.withColumns({"key": F.xxhash64("conversation"), "places": places})
     sizes = keyed.groupBy("key").agg(F.sum("places").alias("places"))
-    long_keys = stage(sizes.where(F.col("places") > max_places).select("key"), "long-dialogues")
-    if not (long_count := long_keys.count()):
-        return Divided(rows, None)
-
-    spark, join = turns.sparkSession, partial(lookup, key="key", spread_by=_ORDER, max_table_rows=long_count)
-    with temporary_folder(spark, "unsorted-turns") as scratch:
+    spark = turns.sparkSession
+    with temporary_folder(spark, "dialogues") as scratch:
+        found = materialize(sizes.where(F.col("places") > max_places).select("key"), scratch / "keys")
+        if not (long_count := found.count()):
+            return Divided(rows, None)
+        long_keys = stage(found, "long-dialogues")
+        join = partial(lookup, key="key", spread_by=_ORDER, max_table_rows=long_count)
         marked = join(keyed, long_keys, how="left_semi").withColumn("copy", F.monotonically_increasing_id())
-        in_order = materialize(marked, scratch).orderBy("key", "conversation", *_ORDER, "copy")
+        in_order = materialize(marked, scratch / "turns").orderBy("key", "conversation", *_ORDER, "copy")
         counted, _ = numbered(in_order, "number", StoragePath(spark, new_work_folder(spark, "long-turns")), "places")
     ends = counted.groupBy("key", "conversation").agg(F.min("number").alias("dialogue"), F.max("number").alias("last"))
     # Two conversations may share a key, but not a range of numbers.

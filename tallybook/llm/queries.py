@@ -23,8 +23,8 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. The URLs that a rule fits are the labels from which the trees judge the others."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.fit(url_filter.apply_rules(pages, URL_RULES, key="page_id"), key="page_id")
-    return url_filter.judge(pages, model, URL_RULES, key="page_id").drop("url")
+    ruled = url_filter.apply_rules(pages, URL_RULES, key="page_id")
+    return url_filter.judge_the_rest(ruled, url_filter.fit(ruled, key="page_id"), key="page_id").drop("url")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

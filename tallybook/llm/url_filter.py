@@ -126,8 +126,7 @@ def fit(
 
 def apply_rules(rows: DataFrame, rules: Rules, url: str = "url", key: str | None = None) -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, both null if none does."""
-    parsed = _parsed(rows, url, key)
-    return disclose(_with_rule(parsed, parsed, rules), "host", "path", "rule", "verdict")
+    return disclose(_with_rule(_parsed(rows, url, key), rules), "host", "path", "rule", "verdict")
 
 
 def judge(
@@ -144,11 +143,15 @@ def judge(
     Args:
         key: A column that tells rows with the same URL apart, so that a salted join can spread them too.
     """
-    parsed = _parsed(rows, url, key)
-    ruled = _with_rule(model.suffixes.add_features(parsed), parsed, rules)
-    scored = ruled.withColumn("block_probability", model.trees.probability())
+    return judge_the_rest(apply_rules(rows, rules, url, key), model, url, key)
+
+
+def judge_the_rest(ruled: DataFrame, model: UrlModel, url: str = "url", key: str | None = None) -> DataFrame:
+    """The second half of ``judge``, for a result of ``apply_rules`` that has also served as labels."""
+    features = model.suffixes.add_features(_parsed(ruled, url, key, verdict=F.col("verdict")))
+    scored = features.withColumn("block_probability", model.trees.probability())
     verdict = F.coalesce("verdict", F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW))
-    return disclose(scored.withColumn("verdict", verdict), "host", "path", "rule", "verdict", "block_probability")
+    return disclose(scored.withColumn("verdict", verdict), "verdict", "block_probability")
 
 
 def _parsed(rows: DataFrame, url: str, key: str | None = None, **others: Column) -> DataFrame:
@@ -162,15 +165,12 @@ def _parsed(rows: DataFrame, url: str, key: str | None = None, **others: Column)
     )
 
 
-def _with_rule(urls: DataFrame, parsed: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``rule`` and ``verdict`` to ``urls``, which are the ``parsed`` ones with any further columns.
-
-    URLs that agree as far as any rule looks are one *site*, and the rules are joined to those.
-    """
+def _with_rule(urls: DataFrame, rules: Rules) -> DataFrame:
+    """URLs that agree as far as any rule looks are one *site*, and the rules are joined to those."""
     table = _rule_table(urls.sparkSession, rules)
     labels, longest = table.agg(F.max(F.regexp_count("rule_host", F.lit("[.]")) + 1), F.max("path_length")).first()
     start = F.left("path", F.lit(longest or 0))
-    sites = parsed.select("host", start.alias("path"), _address("host", start).alias("site"))
+    sites = urls.select("host", start.alias("path"), _address("host", start).alias("site"))
     fitting = stage_alone(urls.sparkSession, partial(_fitting_rules, sites, table, labels or 1), "url-rules")
     located, busiest = urls.withColumn("site", _address("host", start)), partial(find_hot_keys, sites, "site")
     return lookup(located, fitting, "site", "left", spread_by=["url", "key"], hot_keys=busiest)

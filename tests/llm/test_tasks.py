@@ -1,6 +1,10 @@
 from contextlib import ExitStack
 
+import pytest
+
+from tallybook.llm import queries
 from tallybook.llm.tasks import session_setting
+from tests.support import unread_work_folders
 
 NAME = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -13,3 +17,9 @@ def test_the_last_of_overlapping_blocks_restores_a_setting(spark):
         earlier.close()
         assert spark.conf.get(NAME) == "7"
     assert spark.conf.get(NAME) == own
+
+
+@pytest.mark.parametrize("name", ["url_verdicts", "chat_perspectives", "nearest_embeddings", "near_duplicate_groups"])
+@pytest.mark.side_by_side
+def test_a_query_leaves_only_the_tables_that_its_result_reads(spark, small_extract, name):
+    assert unread_work_folders(lambda: getattr(queries, name)(spark, small_extract)) == []
