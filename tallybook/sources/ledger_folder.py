@@ -145,7 +145,8 @@ def _judged(records: DataFrame, layouts: DataFrame) -> DataFrame:
 def _typed(sound: DataFrame) -> DataFrame:
     derived = derived_columns()
     given = {f"has_{name}": F.isnotnull(name) for name in derived}
-    cells = sound.select("file", *named(given), *(_cell(F.get("fields", name)).alias(name) for name in LEDGER.names))
+    unquoted = sound.withColumn("cells", F.transform("fields", _cell))
+    cells = unquoted.select("file", *named(given), *(F.get("cells", name).alias(name) for name in LEDGER.names))
     typed = cells.withColumns({name: typed_cell(name, StringType()) for name in LEDGER.names})
     chosen = {name: F.when(F.col(f"has_{name}"), F.col(name)).otherwise(column) for name, column in derived.items()}
     return typed.withColumns(chosen).select(*LEDGER.names, "file")
