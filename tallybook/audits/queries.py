@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.audits import charges, conduct, crosschecks, differences, quality
+from tallybook.audits import charges, conduct, crosschecks, differences, exclusions, quality
 from tallybook.ledger.books import open_books, open_saved_books
 from tallybook.ledger.changes import apply_changes, winning_changes
 from tallybook.periods import DEFAULT_REPORT_DATE
@@ -34,6 +34,11 @@ def reconciliation(spark: SparkSession, data_dir: str, today: date = DEFAULT_REP
     return crosschecks.reconciliation(open_books(spark, data_dir, today))
 
 
+def reconciliation_rows(spark: SparkSession, data_dir: str, today: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The subscriptions that make up each gap of the reconciliation, with why the KPIs leave them out."""
+    return exclusions.rows_behind_gaps(open_books(spark, data_dir, today))
+
+
 def order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and columns in which the extract differs from the orders as the change feed leaves them."""
     extract = Extract(spark, data_dir)
