@@ -49,16 +49,20 @@ class TrialLapseStream(StreamJob):
 
     The report date follows the latest order seen, and never moves back. It stops at that of ``books``, so that one
     misdated order cannot end every trial. Plans and subscriptions are those of ``books``.
+
+    Args:
+        fold_after: How many folders the log may have before the next step writes them as one. Every entry stays.
     """
 
     input_schema = BILLING_ORDERS
     output_mode = "update"
 
-    def __init__(self, books: SourceBooks, output_dir: str) -> None:
+    def __init__(self, books: SourceBooks, output_dir: str, fold_after: int = 200) -> None:
         super().__init__(books.spark, output_dir)
         entry, timer = map(StructType.fromDDL, (_ENTRY_FIELDS, _TRIAL_FIELDS))
         self.log = Table(self.spark, f"{output_dir}/trial_lapses", entry)
         self._books = books
+        self._fold_after = fold_after
         self._timers = KeyedTable(self.spark, f"{output_dir}/timers", timer, _KEY, order_by=["trial_end", _KEY])
         self._last_batch_applied = StoragePath(self.spark, f"{output_dir}/_timers_of")
 
@@ -138,5 +142,9 @@ class TrialLapseStream(StreamJob):
                 (RETRACTED, changes.select("was.*").where(has_lapsed(before))),
             ]
         stamp = {"step": F.lit(self.log.next_number()), "report_date": day_literal(after)}
-        rows = union_all(trials.withColumn("action", F.lit(action)) for action, trials in entries)
-        self.log.append(rows.withColumns(stamp), tag=f"{cause}{_ON}{after}")
+        rows = union_all(trials.withColumn("action", F.lit(action)) for action, trials in entries).withColumns(stamp)
+        tag = f"{cause}{_ON}{after}"
+        if len(self.log.current()) < self._fold_after:
+            self.log.append(rows, tag=tag)
+        else:
+            self.log.replace(self.log.read().unionByName(rows), tag=tag)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallybook import open_books
+from tallybook.periods import DAY
 from tallybook.streaming.lapses import ANNOUNCED, RETRACTED, TrialLapseStream
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -64,6 +65,25 @@ def test_a_lapse_is_announced_without_a_row_and_retracted_by_a_late_one(spark, t
     assert_same_rows(job.result().select("subscription_id"), [(3,), (5,), (6,)])
 
 
+def test_folding_the_log_keeps_every_entry_and_the_clock(spark, tmp_path):
+    ends = {day: date(2026, 5, day) for day in range(2, 7)}
+    extract = write_extract(
+        tmp_path / "extract",
+        plans=[{"plan_id": 1, "product": "core", "subscription_name": "Lite", "duration": "Monthly"}],
+        subscriptions=[{"subscription_id": n, "plan_id": 1, "paid_till_ts": utc(str(day))} for n, day in ends.items()],
+    )
+    write_table(tmp_path / "landing" / "0.parquet", "billing_orders", [trial(key, "2026-05-01") for key in ends])
+    job, restarted = (TrialLapseStream(open_books(spark, extract), str(tmp_path / "output"), 2) for _ in range(2))
+    job.start(str(tmp_path / "landing")).awaitTermination()
+    for day in ends.values():
+        job.advance(day + DAY)
+        assert len(job.log.current()) <= 2
+    assert len(job.log.tags()) <= 4
+    assert restarted.report_date() == date(2026, 5, 7)
+    entries = restarted.log.read().orderBy("step").select("report_date", "action", "subscription_id").collect()
+    assert entries == [(day + DAY, ANNOUNCED, key) for key, day in ends.items()]
+
+
 def test_stops_at_either_commit_lose_and_repeat_no_announcement(spark, awkward_extract, tmp_path, monkeypatch):
     books, landing = open_books(spark, awkward_extract), tmp_path / "landing"
     orders = awkward_tables()["billing_orders"]
