@@ -7,10 +7,11 @@ are the slots that tell most about the label on their own, and the most common o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallybook.llm.arrays import as_list, chunks, record
 from tallybook.llm.factorization import FactorizationMachine, Training, sparse_rows, train
@@ -33,6 +35,7 @@ _PRIOR_TEXTS, _HALF_TRUST = 4, 10
 # The scale of a feature that tells nothing on its own.
 _MIN_SCALE = 0.5
 _CHUNK_CELLS = 1 << 22
+_PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "score": pa.float64()}))
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,34 @@ class ToxicityModel:
         """
         return with_fields(documents, self.assess(text))
 
+    def passages(self, text: Column | str = "text", words: int = 200, threshold: float = 0.5) -> Column:
+        """An array of a text's toxic stretches in order, so that a long and mostly clean text cannot hide one.
+
+        The whole text is scored in windows of so many ``words`` that overlap by half, so any two terms within half
+        a window meet in one. Neighbours that reach the ``threshold`` are merged. A stretch has its ``start``
+        from 0 and its ``length`` in characters, and the highest ``score`` of its windows. A text that is null or
+        has no words has none, and one that fits a single window has the score of ``assess``.
+        """
+        if words < 2:
+            raise ValueError("a window needs at least two words")
+        find = partial(self._passages, re.compile(rf"\S++(?:\s++\S++){{0,{words // 2 - 1}}}", re.ASCII), threshold)
+        return column_function(find, from_arrow_type(_PASSAGES).simpleString())(text_of(text))
+
+    def _passages(self, half_window: re.Pattern, threshold: float, texts: pa.Array) -> pa.ListArray:
+        texts = as_list(texts)
+        spans = [(row, *span) for row, text in enumerate(texts) for span in _windows(half_window, text)]
+        windows = pa.array([texts[row][start:stop] for row, start, stop in spans], pa.large_string())
+        scores = (self.machine.probabilities(self.features.values(some)) for some in self.features.chunks(windows))
+        found: list[list[tuple]] = [[] for _ in texts]
+        for (row, start, stop), score in zip(spans, chain.from_iterable(scores)):
+            if score < threshold:
+                continue
+            if found[row] and start <= sum(found[row][-1][:2]):
+                start, _, earlier_score = found[row].pop()
+                score = max(score, earlier_score)
+            found[row].append((start, stop - start, score))
+        return pa.array(found, _PASSAGES)
+
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         scores = self.machine.probabilities(self.features.values(texts))
         return record(score=scores, predicted=(scores >= 0.5).astype(np.int32))
@@ -122,6 +153,12 @@ def fit(
     return ToxicityModel(features, machine)
 
 
+def _windows(half_window: re.Pattern, text: str) -> list[tuple[int, int]]:
+    """The bounds of every two neighbouring halves, or those of the only one."""
+    halves = [half.span() for half in half_window.finditer(text)]
+    return [(start, stop) for (start, _), (_, stop) in pairwise(halves)] or halves
+
+
 def _chosen_features(frequencies: np.ndarray, settings: Settings) -> Features:
     """Scaling a feature by its log ratio between the labels lets few examples go a long way.
 

@@ -2,16 +2,19 @@
 
 import math
 import random
+import re
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, groupby
 from statistics import fmean
 
 import numpy as np
 import pytest
+import xxhash
 
 from tallybook.llm import corpus, queries, toxicity
 from tallybook.llm.factorization import FactorizationMachine, Training
-from tests.llm.support import ODD_DOCUMENTS, assert_clashes_pass_through, prose, table_rows
+from tests.llm.support import ODD_DOCUMENTS, assert_clashes_pass_through, prose, table_rows, words_of
 from tests.support import assert_same_rows
 
 
@@ -32,6 +35,59 @@ def plain_probability(parameters: np.ndarray, values: np.ndarray) -> float:
     return 1 / (1 + math.exp(-(parameters[-1, 0] + values @ parameters[:-1, 0] + paired)))
 
 
+def random_model() -> toxicity.ToxicityModel:
+    """Few slots, so that many terms share each, and half of them are features."""
+    rng, numbers = np.random.default_rng(1), np.where(np.arange(16) % 2, -1, np.arange(16) // 2)
+    features = toxicity.Features(toxicity.Settings(slot_bits=4), numbers, rng.random(8))
+    return toxicity.ToxicityModel(features, FactorizationMachine(rng.normal(0, 0.2, (9, 4))))
+
+
+def plain_score(model: toxicity.ToxicityModel, text: str | None) -> float:
+    """Every word and stem is spelled out and counted, and every pair of features is added on its own."""
+    words = [word.lower() for word in re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+", text or "")]
+    terms = (term for word in words for term in enumerate((word, word[:4], word[:6])))
+    counts = Counter(model.features.numbers[xxhash.xxh3_64_intdigest(term.encode(), kind) >> 60] for kind, term in terms)
+    rates = [100 * counts[number] / (len(words) + 100) for number in range(len(model.features.scales))]
+    return plain_probability(model.machine.parameters, np.log1p(rates) * model.features.scales)
+
+
+def test_whole_texts_get_the_plain_score(odd_documents):
+    model = random_model()
+    scores = [row.score for row in model.label(odd_documents).collect()]
+    assert scores == pytest.approx([plain_score(model, text) for _, text, _ in ODD_DOCUMENTS])
+
+
+def test_passages_are_the_runs_of_windows_that_plainly_reach_the_threshold(odd_documents):
+    def scored_windows(words: list[str]) -> list[tuple[int, float]]:
+        firsts = range(0, max(len(words) - 10, bool(words)), 10)
+        return [(first, plain_score(model, " ".join(words[first : first + 20]))) for first in firsts]
+
+    model = random_model()
+    threshold = fmean(score for _, score in scored_windows(words_of(prose(3, 500))))
+    rows = odd_documents.select("text", model.passages(words=20, threshold=threshold)).collect()
+    assert max(len(passages) for _, passages in rows) > 100
+    for text, passages in rows:
+        words = words_of(text)
+        runs = [list(run) for flagged, run in groupby(scored_windows(words), lambda at: at[1] >= threshold) if flagged]
+        found = [words_of(text[start : start + length]) for start, length, _ in passages]
+        assert found == [words[run[0][0] : run[-1][0] + 20] for run in runs]
+        assert [each.score for each in passages] == pytest.approx([max(score for _, score in run) for run in runs])
+
+
+def test_a_passage_is_found_in_a_text_that_is_clean_on_the_whole(spark, no_documents):
+    def abuse(seed: int) -> str:
+        return " grumbly elves ".join(prose(4 * seed + part, 10) for part in range(4))
+
+    examples = [(abuse(seed), 1) for seed in range(60)] + [(prose(-seed, 46), 0) for seed in range(1000, 1240)]
+    model = toxicity.fit(spark.createDataFrame(examples, "text string, toxic int"))
+    text = f"é🙁 {prose(5000, 20_000)} {abuse(100)} {abuse(101)} {prose(5001, 20_000)}"
+    row = spark.createDataFrame([(text,)], "text string").select(model.assess(), model.passages(words=50)).first()
+    (_, predicted), [(start, length, _)] = row
+    assert not predicted
+    assert text[start : start + length].count("grumbly") == 6 and length < 1500
+    assert no_documents.select(model.passages()).collect() == []
+
+
 def test_the_machine_sums_over_all_pairs_and_has_their_gradient():
     rng = np.random.default_rng(0)
     parameters, values, labels = rng.normal(0, 0.5, (7, 4)), rng.random((5, 6)), np.array([1, 0, 0, 1, 0])
