@@ -58,6 +58,16 @@ def test_odd_rows_with_the_cutoff_between_repeated_ones(odd_documents, percent,
     assert_clashes_pass_through(rows.collect(), "score")
 
 
+def test_a_cutoff_among_equal_scores_takes_the_smaller_keys(spark, no_documents):
+    documents = [(key, "") for key in range(2000, -2000, -1)]
+    expected = plain_ranks(documents, [], percent=100, min_words=0)
+    scores = sorted((row[3] for row in expected), reverse=True)
+    percent = next(share for share in range(1, 100) if scores[40 * share - 1] == scores[40 * share])
+    resampler = resampling.fit(no_documents, no_documents, settings=resampling.Settings(percent=percent, min_words=0))
+    rows = resampler.rank(spark.createDataFrame(documents, "doc_id long, text string"))
+    assert_same_rows(rows.select(*OUTPUTS), plain_ranks(documents, [], percent, min_words=0))
+
+
 def test_the_sample_resembles_the_target_and_keeps_its_texts(spark):
     texts = [prose(seed, 40, "kwz" if seed % 10 else "eta") for seed in range(200)]
     documents = spark.createDataFrame(enumerate(texts), ["doc_id", "text"])
