@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,6 +74,25 @@ def with_previous(
     return shifted(chunks, [key, "_chunk"], "place").where(F.isnotnull("place")).drop("_chunk")
 
 
+def over_earlier_rows(
+    rows: DataFrame, key: str, chunk: str, order: str, name: str, value: Column, aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """Add ``name``, the ``aggregate`` of ``value`` over the key's earlier rows, or null if there are none.
+
+    The rows are stored and come in chunks of bounded size, so they go by ``chunk`` and then by the non-null
+    ``order``. Each chunk is opened by one extra row with the aggregate of the chunks before it. For that, the
+    aggregate must apply to its own results, as ``sum``, ``min`` and ``max`` do.
+    """
+
+    def shifted(frame: DataFrame, group: Sequence[str], by: str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumn(name, aggregate(name).over(earlier))
+
+    valued = rows.withColumn(name, value)
+    openers = shifted(valued.groupBy(key, chunk).agg(aggregate(name).alias(name)), [key], chunk)
+    return shifted(union_all([valued, openers]), [key, chunk], order).where(F.isnotnull(order))
+
+
 def value_changes(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """A row of ``key``, ``before`` and ``after`` wherever the non-null ``value`` differs between neighbours.
 

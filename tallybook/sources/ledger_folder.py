@@ -1,10 +1,8 @@
 """A folder of saved ledger files as one ledger, although their layouts differ and some records are broken.
 
-Spark's CSV reader applies one schema to all files. Here it only finds where records begin and end, and hands over
-their text. Each file's first record is its header. The headers become a small table of where each ledger column
-lies, which is joined to the records. So one job reads any number of files in any number of layouts.
-
-A cell may hold line breaks, so each file is read by one task.
+Spark's CSV reader applies one schema to all files. Here ``csv_records`` only finds where records begin and end,
+and hands over their text. Each file's first record is its header. The headers become a small table of where each
+ledger column lies, which is joined to the records. So one job reads files of any number, size and layout.
 """
 
 from __future__ import annotations
@@ -16,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallybook.operators.joins import lookup
-from tallybook.operators.reshape import named
+from tallybook.operators.pruning import narrowed
+from tallybook.operators.reshape import named, union_all
+from tallybook.operators.sequences import over_earlier_rows
+from tallybook.sources.csv_records import RECORD_ORDER, cell_of, fields_of, read_records
 from tallybook.sources.saved_ledger import OLD_HEADERS, REQUIRED_COLUMNS, derived_columns, typed_cell
 from tallybook.sources.schemas import LEDGER
-from tallybook.storage.formats import CSV_READ_OPTIONS
 from tallybook.storage.paths import StoragePath
 from tallybook.storage.scratch import materialize, temporary_folder
 from tallybook.storage.tables import Table
@@ -30,19 +30,6 @@ log = logging.getLogger(__name__)
 NOT_A_LEDGER, BAD_QUOTES = "not_a_ledger", "bad_quotes"
 TOO_FEW_FIELDS, TOO_MANY_FIELDS = "too_few_fields", "too_many_fields"
 
-# A quoted cell with its inner quotes doubled, a bare one or an empty one, and the comma after it.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
-# The reader keeps the text of a record only if it does not have the declared number of fields, and none has these.
-_DECLARED_FIELDS = 1024
-_READ_OPTIONS = {
-    **CSV_READ_OPTIONS,
-    "header": False,
-    "recursiveFileLookup": True,
-    "columnPruning": False,
-    "columnNameOfCorruptRecord": "record",
-    "maxColumns": 1 << 18,
-}
-
 
 class FolderLoad:
     """The three tables of the last load. They are replaced together, and ``path`` reads as a stored ledger."""
@@ -66,7 +53,7 @@ class FolderLoad:
         return self._beside_ledger("files")
 
     def replace(self, folder: str) -> None:
-        """Load all files in and below ``folder``, and warn about each that lacks a required column.
+        """Load one file, or all in and below ``folder``, and warn about each that lacks a required column.
 
         Cells are typed as in ``conform_ledger``, and a missing column counts as null cells. A bare empty field is
         null, while a quoted one is empty text. Blank lines and empty files are skipped. If a file's header names no
@@ -76,12 +63,12 @@ class FolderLoad:
         if not StoragePath(spark, folder).exists():
             raise FileNotFoundError(f"folder of saved ledgers not found: {folder}")
         with temporary_folder(spark, "ledger-folder") as scratch, self._table.new_version() as version:
-            records = materialize(_records(spark, folder), scratch / "records")
+            records = read_records(folder, scratch / "records")
             layouts = materialize(_layouts(records), scratch / "layouts")
             judged = _judged(records, layouts)
             _typed(judged.where(F.isnull("reason"))).write.parquet(version)
-            broken = judged.where(F.isnotnull("reason")).select("file", "record_no", "reason", "record")
-            broken.write.parquet(f"{version}/_load/quarantine")
+            broken = judged.where(F.isnotnull("reason")).select("file", *RECORD_ORDER, "reason", "record")
+            _numbered(materialize(broken, scratch / "broken"), records).write.parquet(f"{version}/_load/quarantine")
             layouts.select("file", "header", "missing").write.parquet(f"{version}/_load/files")
         for file, _, missing in self.files().where(F.size("missing") > 0).toLocalIterator():
             log.warning("%s lacks columns, which are read as null: %s", file, ", ".join(missing))
@@ -94,27 +81,13 @@ class FolderLoad:
         return self._table.spark.read.parquet(f"{self._table.current()[0]}/_load/{name}")
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every ``record`` with its ``file``, and a ``position`` that counts up through the file.
-
-    A quote that is never closed makes the reader run on into the records after it. So what it returns with wrong
-    quotes is taken apart again, and each line is a record.
-    """
-    names = [*(f"field_{number}" for number in range(_DECLARED_FIELDS)), "record"]
-    raw = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_READ_OPTIONS).csv(folder)
-    text = F.coalesce("record", "field_0", F.lit(""))
-    has_run_on = text.contains("\n") & (F.array_join(_fields(text), ",") != text)
-    lines = F.when(has_run_on, F.array_remove(F.split(text, r"\r?\n"), "")).otherwise(F.array(text))
-    records = raw.select(F.col("_metadata.file_path").alias("file"), F.explode(lines).alias("record"))
-    return records.withColumns({"file_key": F.xxhash64("file"), "position": F.monotonically_increasing_id()})
-
-
 def _layouts(records: DataFrame) -> DataFrame:
     """A row per file. Each ledger column has its place in the file's ``header``, from 0, or null."""
-    starts = records.groupBy("file_key").agg(F.min("position").alias("position")).select("position")
+    blocks = records.groupBy("file_key", "block").agg(F.min("position").alias("position"))
+    starts = blocks.groupBy("file_key").agg(F.min_by("position", "block").alias("position")).select("position")
     firsts = lookup(records, starts, "position", spread_by=[], max_table_rows=starts.count(), hot_keys=dict)
-    fields = _fields(F.regexp_replace("record", "^\ufeff", ""))
-    header = F.transform(fields, lambda field: F.regexp_replace(_cell(field), r"^\s+|\s+$", ""))
+    fields = fields_of(F.regexp_replace("record", "^\ufeff", ""))
+    header = F.transform(fields, lambda field: F.regexp_replace(cell_of(field), r"^\s+|\s+$", ""))
 
     def place_of(name: str) -> Column:
         headings = [name, *(old for old, new in OLD_HEADERS.items() if new == name)]
@@ -131,32 +104,31 @@ def _judged(records: DataFrame, layouts: DataFrame) -> DataFrame:
     places = layouts.drop("file", "header", "missing")
     joined = lookup(records, places, "file_key", spread_by=["position"], max_table_rows=layouts.count())
     # A generator keeps Catalyst from splitting the record again for every use of its fields.
-    split = joined.select("*", F.explode(F.array(_fields(F.col("record")))).alias("fields"))
-    is_ledger, number = F.coalesce(*LEDGER.names).isNotNull(), F.col("position") - F.col("header_position")
+    split = joined.select("*", F.explode(F.array(fields_of(F.col("record")))).alias("fields"))
+    is_ledger, is_header = F.coalesce(*LEDGER.names).isNotNull(), F.col("position") == F.col("header_position")
     reason = (
         F.when(~is_ledger, NOT_A_LEDGER)
         .when(F.array_join("fields", ",") != F.col("record"), BAD_QUOTES)
         .when(F.size("fields") < F.col("width"), TOO_FEW_FIELDS)
         .when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
     )
-    return split.where((number > 0) | ~is_ledger).withColumns({"record_no": number, "reason": reason})
+    return split.where(~is_header | ~is_ledger).withColumn("reason", reason)
+
+
+def _numbered(broken: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``broken`` records, each with the count of records before it. Of the others, only places are shuffled."""
+    places = narrowed(records, broken.select("file_key").distinct(), "file_key").select(*RECORD_ORDER)
+    # A broken record goes just before its own place, which is among those counted.
+    rows = union_all([broken, places]).withColumn("position", F.struct("position", F.isnull("reason")))
+    counted = over_earlier_rows(rows, *RECORD_ORDER, "record_no", F.isnull("reason").cast("long"), F.sum)
+    return counted.where(F.isnotnull("reason")).fillna({"record_no": 0}).select("file", "record_no", "reason", "record")
 
 
 def _typed(sound: DataFrame) -> DataFrame:
     derived = derived_columns()
     given = {f"has_{name}": F.isnotnull(name) for name in derived}
-    unquoted = sound.withColumn("cells", F.transform("fields", _cell))
+    unquoted = sound.withColumn("cells", F.transform("fields", cell_of))
     cells = unquoted.select("file", *named(given), *(F.get("cells", name).alias(name) for name in LEDGER.names))
     typed = cells.withColumns({name: typed_cell(name, StringType()) for name in LEDGER.names})
     chosen = {name: F.when(F.col(f"has_{name}"), F.col(name)).otherwise(column) for name, column in derived.items()}
     return typed.withColumns(chosen).select(*LEDGER.names, "file")
-
-
-def _fields(record: Column) -> Column:
-    """The fields as they are written, up to the first whose quotes are wrong."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _cell(field: Column) -> Column:
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from tallybook.operators import joins
 from tallybook.session import STARTUP_SETTINGS
+from tallybook.sources import csv_records
+from tallybook.storage.scratch import materialize
 from tests import worked_example
 from tests.awkward_data import awkward_tables
 from tests.support import write_extract
@@ -96,6 +98,21 @@ def session_settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def cut_csv_files(session_settings, monkeypatch):
+    """A function that has CSV files read in blocks of so many bytes. Work tables keep their usual, large blocks."""
+
+    def every(block_bytes: int) -> None:
+        def store(rows, path):
+            size = block_bytes if str(path).endswith("/lines") else 128 << 20
+            session_settings({"spark.sql.files.maxPartitionBytes": str(size)})
+            return materialize(rows, path)
+
+        monkeypatch.setattr(csv_records, "materialize", store)
+
+    return every
+
+
 @pytest.fixture
 def large_table_plans(session_settings, monkeypatch):
     """Make small tables take the path of large ones: only the plans are proven small, and hot keys are salted."""

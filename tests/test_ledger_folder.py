@@ -100,6 +100,16 @@ def test_any_text_survives_in_files_longer_than_the_readers_buffer(load):
     assert_same_rows(loaded.ledger().select("order_identifier", "city", "state"), sound)
 
 
+def test_a_file_read_by_many_tasks_keeps_its_header_and_record_numbers(load, cut_csv_files):
+    cut_csv_files(700)
+    records = {number: f'"order\n{number}",{number}' + ",x" * (number % 37 == 0) for number in range(1, 500)}
+    loaded = load({"large.csv": "\n\n".join(["\n" * 1500 + "order_identifier,user_id", *records.values()]).encode()})
+    sound = [(f"order\n{number}", number) for number in records if number % 37]
+    assert_same_rows(loaded.ledger().select("order_identifier", "user_id"), sound)
+    broken = [(number, record) for number, record in records.items() if number % 37 == 0]
+    assert_same_rows(loaded.quarantine().select("record_no", "record"), broken)
+
+
 def test_an_empty_folder_loads_nothing_and_a_missing_one_is_an_error(load, tmp_path, caplog):
     loaded = load({})
     assert loaded.ledger().isEmpty() and loaded.files().isEmpty()
