@@ -95,7 +95,7 @@ class TrialLapseStream(StreamJob):
 
     def advance(self, report_date: date) -> None:
         """Announce what has run out by a later day, without any new order. The stream must not be running."""
-        batches = [cause for cause, _ in self._steps() if cause != _CLOCK]
+        batches = [cause for cause, _ in self._steps()[-1:] if cause != _CLOCK]
         if batches and not (self._last_batch_applied.exists() and self._last_batch_applied.read_text() == batches[-1]):
             raise RuntimeError("the stream stopped in the middle of a batch; let it catch up first")
         if report_date > self.report_date():

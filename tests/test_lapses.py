@@ -72,9 +72,11 @@ def test_folding_the_log_keeps_every_entry_and_the_clock(spark, tmp_path):
         plans=[{"plan_id": 1, "product": "core", "subscription_name": "Lite", "duration": "Monthly"}],
         subscriptions=[{"subscription_id": n, "plan_id": 1, "paid_till_ts": utc(str(day))} for n, day in ends.items()],
     )
-    write_table(tmp_path / "landing" / "0.parquet", "billing_orders", [trial(key, "2026-05-01") for key in ends])
-    job, restarted = (TrialLapseStream(open_books(spark, extract), str(tmp_path / "output"), 2) for _ in range(2))
-    job.start(str(tmp_path / "landing")).awaitTermination()
+    orders = [trial(key, "2026-05-01") for key in ends]
+    first, job, restarted = (TrialLapseStream(open_books(spark, extract), f"{tmp_path}/output", 2) for _ in range(3))
+    for part, run in enumerate((first, job)):
+        write_table(tmp_path / "landing" / f"{part}.parquet", "billing_orders", orders[part::2])
+        run.start(str(tmp_path / "landing")).awaitTermination()
     for day in ends.values():
         job.advance(day + DAY)
         assert len(job.log.current()) <= 2
