@@ -46,7 +46,8 @@ def plain_score(model: toxicity.ToxicityModel, text: str | None) -> float:
     """Every word and stem is spelled out and counted, and every pair of features is added on its own."""
     words = [word.lower() for word in re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+", text or "")]
     terms = (term for word in words for term in enumerate((word, word[:4], word[:6])))
-    counts = Counter(model.features.numbers[xxhash.xxh3_64_intdigest(term.encode(), kind) >> 60] for kind, term in terms)
+    slots = [xxhash.xxh3_64_intdigest(term.encode(), kind) >> 60 for kind, term in terms]
+    counts = Counter(model.features.numbers[slot] for slot in slots)
     rates = [100 * counts[number] / (len(words) + 100) for number in range(len(model.features.scales))]
     return plain_probability(model.machine.parameters, np.log1p(rates) * model.features.scales)
 
