@@ -197,3 +197,9 @@ def test_a_dry_run_checks_the_sources_and_writes_nothing(spark, worked_extract,
     assert cli.main([*arguments, str(tmp_path)]) == 2
     assert "source tables missing" in caplog.text
     assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("name", ["raw_csv_export", "drilldown_export"])
+def test_row_level_exports_are_published_compressed(spark, restarted, name):
+    files = Path(Publisher(spark, restarted).current()[name]).rglob("part-*")
+    assert {file.suffix for file in files} == {".gz"}
