@@ -10,6 +10,7 @@ from tallybook.audits import crosschecks
 from tallybook.ledger import queries, selections
 from tallybook.metrics import activity, breakdowns, figures, free_plan, trials
 from tallybook.models.projection import subscriber_projection
+from tallybook.operators import joins
 from tallybook.plans.stores import store_ledger
 from tallybook.reports.metadata import report_metadata
 from tallybook.rosters import lists
@@ -135,3 +136,10 @@ def test_an_undated_free_order_still_makes_its_user_a_convert(spark):
 def test_source_tables_cannot_go_by_stored_status(spark, worked_extract):
     with pytest.raises(ValueError, match="no stored status"):
         open_books(spark, worked_extract, rules=Rules(use_access_dates=False))
+
+
+def test_marking_a_few_qa_subscriptions_does_not_shuffle_the_ledger(spark, stored_ledger, session_settings):
+    session_settings({joins.BROADCAST_LIMIT_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ledger = LedgerBooks(stored_ledger, Calendar(date(2026, 6, 18))).ledger
+    plan = ledger._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
