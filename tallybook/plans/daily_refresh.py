@@ -24,6 +24,7 @@ from tallybook.functions import billing
 from tallybook.functions.numbers import FIGURE
 from tallybook.ledger.books import Books
 from tallybook.metrics.activity import active_snapshots
+from tallybook.operators.joins import fits_in_memory
 from tallybook.operators.reshape import named, union_all
 from tallybook.periods import Calendar
 from tallybook.plans import controls, exports
@@ -31,7 +32,7 @@ from tallybook.plans.inputs import ReportInput, Stage, TableOutput, table_of
 from tallybook.plans.kpi_document import KPI_TABLES, read_period_kpis, write_kpi_document
 from tallybook.plans.parallel import in_parallel
 from tallybook.reports import executive, retention
-from tallybook.rosters import delivery
+from tallybook.rosters import delivery, lists
 from tallybook.rules import DEFAULT_RULES, Rules, Scope
 from tallybook.storage.formats import write_csv
 from tallybook.storage.paths import StoragePath
@@ -171,7 +172,7 @@ def published_rosters(spark: SparkSession, output_dir: str) -> DataFrame:
     """The three rosters and the lists by plan of the last published run, each member with the day it ``ends_on``."""
     read = partial(read_output, spark, output_dir)
     by_plan = exports.read_plan_lists(spark, Publisher(spark, output_dir).current()["drilldown_export"])
-    lists = [
+    rosters = [
         (read("open_trial_roster"), F.lit("open_trials"), "paid_till"),
         (read("paid_churn_roster"), F.lit("paid_churn"), "churn_date"),
         (read("trial_churn_roster"), F.lit("trial_churn"), "trial_end"),
@@ -179,7 +180,7 @@ def published_rosters(spark: SparkSession, output_dir: str) -> DataFrame:
     ]
     return union_all(
         rows.select(name.alias("roster"), "subscription_id", "plan_segment", F.col(end).alias("ends_on"))
-        for rows, name, end in lists
+        for rows, name, end in rosters
     )
 
 
@@ -226,9 +227,9 @@ def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
         "raw_csv_export": TableOutput(partial(exports.raw_export_rows, books.ledger, books.calendar), as_csv),
         **{name: table_of(compute, books) for name, compute in KPI_TABLES.items()},
         "drilldown_export": partial(exports.write_drilldowns, books),
-        "open_trial_roster": table_of(delivery.open_trial_roster, books, profiles),
-        "paid_churn_roster": table_of(delivery.paid_churn_roster, books, profiles),
-        "trial_churn_roster": table_of(delivery.trial_churn_roster, books, profiles),
+        "open_trial_roster": table_of(_roster, delivery.open_trial_roster, lists.open_trials, books, profiles),
+        "paid_churn_roster": table_of(_roster, delivery.paid_churn_roster, lists.churned_payers, books, profiles),
+        "trial_churn_roster": table_of(_roster, delivery.trial_churn_roster, lists.lapsed_trials, books, profiles),
         "active_snapshots": table_of(active_snapshots, books),
     }
 
@@ -246,6 +247,14 @@ def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
     controls.enforce(run, settings.output_dir, books.calendar, from_source_tables=books.has_single_spells)
 
 
+def _roster(deliver: Callable, members: Callable, books: Books, profiles: DataFrame) -> DataFrame:
+    """A roster with contact details. If it is provably short, only the profiles of its ``members`` are shuffled."""
+    users = members(books).select("user_id")
+    if fits_in_memory(users, users.count()):
+        profiles = profiles.join(F.broadcast(users), "user_id", "left_semi")
+    return deliver(books, profiles)
+
+
 def _summary(books: Books, overall: DataFrame, run: Run) -> DataFrame:
     """One row for the job's log and for monitoring.
 

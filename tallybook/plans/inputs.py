@@ -37,12 +37,17 @@ log = logging.getLogger(__name__)
 FETCH_SUMMARY = "fetch_summary"
 
 
+def _write_compactly(rows: DataFrame, folder: str) -> None:
+    """Every run's tables are kept, a whole ledger among them, so their size counts for more than speed."""
+    write_parquet(rows, folder, compression="zstd")
+
+
 @dataclass(frozen=True)
 class TableOutput:
     """An output that is one table, so that the job can take its totals while it is saved."""
 
     compute: Callable[[], DataFrame]
-    save: Callable[[DataFrame, str], None] = write_parquet
+    save: Callable[[DataFrame, str], None] = _write_compactly
 
 
 # Outputs by name. Any other than a table is a function that fills a new folder.

@@ -6,13 +6,17 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook import Rules, cli
+from tallybook import Rules, cli, open_books
 from tallybook.functions.text import column_name
+from tallybook.ledger.profiles import user_profiles
 from tallybook.plans import daily_refresh as job
 from tallybook.plans import controls, exports, inputs
+from tallybook.rosters import lists
+from tallybook.sources.extract import Extract
 from tallybook.storage import formats
 from tallybook.storage.publishing import Publisher
 from tests.support import assert_matches_definition, assert_same_rows, defined_result, files_under, keyed
@@ -203,3 +207,17 @@ def test_a_dry_run_checks_the_sources_and_writes_nothing(spark, worked_extract,
 def test_row_level_exports_are_published_compressed(spark, restarted, name):
     files = Path(Publisher(spark, restarted).current()[name]).rglob("part-*")
     assert {file.suffix for file in files} == {".gz"}
+
+
+def test_a_runs_ledger_is_stored_compactly(spark, restarted):
+    files = map(pq.read_metadata, Path(Publisher(spark, restarted).current()["ledger"]).glob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_short_roster_is_joined_to_its_members_profiles_alone(spark, awkward_extract):
+    books, profiles = open_books(spark, awkward_extract), user_profiles(Extract(spark, awkward_extract))
+    joined = job._roster(lambda _, given: given, lists.open_trials, books, profiles)
+    everyone, members, kept = (
+        {row.user_id for row in rows.collect()} for rows in (profiles, lists.open_trials(books), joined)
+    )
+    assert kept == everyone & members != everyone
