@@ -7,6 +7,7 @@ each date on each basis would scan and label the orders dozens of times. Here ea
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time
 
@@ -22,6 +23,7 @@ from tallybook.ledger.books import SourceBooks
 from tallybook.ledger.orders import access_status
 from tallybook.metrics.churn import churn_rate
 from tallybook.operators.constants import constant, constant_table
+from tallybook.operators.joins import shuffle_partitions
 from tallybook.operators.periodic import in_period
 from tallybook.operators.reshape import named, union_all
 from tallybook.periods import Calendar, month_start
@@ -33,6 +35,8 @@ REFRESH_TIME = time(11)
 
 _VIEW_FIELDS = "view int, report_date date, basis string, period_start date, period_end date"
 _ACCRUAL_MONTHS = 11
+# The pairs of a subscription and a view that one task aggregates in memory.
+_FACTS_PER_TASK = 400_000
 
 
 def kpis_as_known(
@@ -59,7 +63,9 @@ def kpis_as_known(
     states = states.select("subscription_id", "since", "until", "plan_id", "paid_till", "access_end")
     orders = _order_groups(books.source_orders, cutoffs, rules).withColumn("until", last_view)
     # Facts are shuffled before they are copied to their views, and the aggregate then needs no other shuffle.
-    seen = union_all([orders, states]).repartition("subscription_id")
+    # Spark would size the tasks by the bytes shuffled, which say nothing of the copies.
+    tasks = math.ceil(books.source_subscriptions.count() * len(BASES) * len(days) / _FACTS_PER_TASK)
+    seen = union_all([orders, states]).repartition(max(tasks, shuffle_partitions(orders)), "subscription_id")
     seen = seen.select("*", F.inline(F.slice(views, F.col("since") + 1, F.col("until") - F.col("since") + 1)))
     facts = seen.groupBy("subscription_id", "view").agg(*named(_facts()))
 

@@ -58,3 +58,11 @@ def test_each_view_equals_running_that_days_report(spark, awkward_extract, all_v
     for report in (churn.paid_churn, trials.trial_conversion, flows.net_revenue):
         month |= keyed(report(books), "period")["mtd"].asDict()
     assert view[3:] == tuple(month[name] for name in view.__fields__[3:])
+
+
+def test_more_views_are_spread_over_more_tasks(spark, awkward_extract, all_views, monkeypatch):
+    books = open_books(spark, awkward_extract)
+    monkeypatch.setattr(hindsight, "_FACTS_PER_TASK", books.source_subscriptions.count() / 4)
+    rows = hindsight.kpis_as_known(books, *history(spark, awkward_extract), REPORT_DATES)
+    assert ", 24), REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows, all_views.values())
