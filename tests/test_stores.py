@@ -119,3 +119,10 @@ def test_a_change_restates_other_orders_of_its_subscription(spark, worked_extrac
             ("2a", 2, "restated", "New Subscription", "Renewal", "clean", "clean"),
         ],
     )
+
+
+def test_the_ledger_is_stored_by_the_tasks_that_hold_its_rows(spark, awkward_extract, tmp_path):
+    ledger = order_ledger(spark, awkward_extract)
+    stored = stores.store_ledger(ledger.coalesce(1), str(tmp_path))
+    assert len(list(Path(*stored.current()).rglob("*.parquet"))) == 1
+    assert_same_rows(stored.read(), ledger)
