@@ -1,13 +1,16 @@
 """The order and the files in which rows reach people."""
 
 import csv
+import gzip
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
 from tallybook import catalog, open_books
 from tallybook.ledger.queries import order_ledger
 from tallybook.plans import exports
+from tallybook.sources.extract import Extract
 from tallybook.sources.schemas import LEDGER, PERSONAL_COLUMNS
 from tests.support import assert_same_rows, defined_result
 
@@ -57,3 +60,11 @@ def test_both_drilldown_formats_hold_the_same_lists(spark, awkward_extract, tmp_
     for file_format in ("csv", "json"):
         lists = spark.read.load(str(tmp_path / file_format / "plans"), file_format, header=True, inferSchema=True)
         assert_same_rows(lists.select("subscription_id", "bucket"), expected)
+
+
+def test_the_published_raw_export_unpacks_to_the_plain_one(spark, awkward_extract, tmp_path):
+    books = open_books(spark, awkward_extract)
+    folder = exports.replace_raw_export(books, Extract(spark, awkward_extract), str(tmp_path))
+    exports.write_raw_export(order_ledger(spark, awkward_extract), books.calendar, str(tmp_path / "plain"))
+    unpacked = [gzip.decompress(path.read_bytes()) for path in sorted(Path(folder).glob("*.csv.gz"))]
+    assert unpacked == [path.read_bytes() for path in sorted(tmp_path.glob("plain/*.csv"))] != []
