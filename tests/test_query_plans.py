@@ -114,3 +114,8 @@ def test_the_latest_order_is_narrowed_down_before_the_shuffle(plan_of):
 @pytest.mark.side_by_side
 def test_a_query_leaves_only_the_tables_that_its_result_reads(spark, small_extract, name):
     assert unread_work_folders(lambda: QUERIES[name](spark, small_extract)) == []
+
+
+def test_the_monthly_trend_keeps_a_mask_per_user_instead_of_a_row_per_user_and_month(plan_of):
+    plan = plan_of("monthly_trend")
+    assert "bit_or(" in plan and "count(distinct" not in plan
