@@ -81,14 +81,25 @@ def column_function(
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield from map(compute, split(values))
+        release_memory()
 
     ship_library(SparkSession.active())
     return F.arrow_udf(in_chunks, return_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    def tidily(batches: Batches) -> Batches:
+        yield from transform(batches)
+        release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(tidily, schema)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Workers outlive their tasks, and each would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sum_arrays(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...]) -> np.ndarray:

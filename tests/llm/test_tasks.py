@@ -1,8 +1,10 @@
 from contextlib import ExitStack
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from tallybook.llm import queries
+from tallybook.llm import queries, tasks
 from tallybook.llm.tasks import session_setting
 from tests.support import unread_work_folders
 
@@ -23,3 +25,13 @@ def test_the_last_of_overlapping_blocks_restores_a_setting(spark):
 @pytest.mark.side_by_side
 def test_a_query_leaves_only_the_tables_that_its_result_reads(spark, small_extract, name):
     assert unread_work_folders(lambda: getattr(queries, name)(spark, small_extract)) == []
+
+
+def test_a_worker_hands_back_its_freed_memory_when_a_task_ends(spark, monkeypatch):
+    events = []
+    for pool in ("default_memory_pool", "system_memory_pool"):
+        monkeypatch.setattr(pa, pool, lambda: SimpleNamespace(release_unused=lambda: events.append("released")))
+    rows = SimpleNamespace(sparkSession=spark, mapInArrow=lambda task, schema: task(["first", "last"]))
+    for batch in tasks.map_batches(rows, iter, "id long"):
+        events.append(batch)
+    assert events == ["first", "last", "released", "released"]
