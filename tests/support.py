@@ -1,7 +1,10 @@
 """Building input tables and comparing results."""
 
+import io
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -98,6 +101,14 @@ def unread_work_folders(query: Callable[[], DataFrame]) -> list[str]:
         return [str(folder) for folder in made if str(folder) not in files]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle of a query's plan, the last shuffle last."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def keyed(rows: DataFrame, key: str) -> dict[object, Row]:
     return {row[key]: row for row in rows.collect()}
 
