@@ -32,6 +32,16 @@ def device_type() -> Column:
     return F.coalesce(mobile, F.lit(DESKTOP))
 
 
+def device_code() -> Column:
+    """``device_type`` as a number, which is much smaller to shuffle than the client's two texts."""
+    return F.array_position(F.lit(list(DEVICE_TYPES)), device_type())
+
+
+def device_of_code(code: Column) -> Column:
+    """The ``device_type`` that a ``device_code`` stands for. Like a missing client, a missing code is a desktop."""
+    return F.coalesce(F.element_at(F.lit(list(DEVICE_TYPES)), code.cast("int")), F.lit(DESKTOP))
+
+
 def platform(device: Column) -> Column:
     """Mobile App, Mobile Browser or Web."""
     return F.when(device.isin(IOS_APP, ANDROID_APP), "Mobile App").otherwise(_browser_channel(device))

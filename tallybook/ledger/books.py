@@ -206,9 +206,15 @@ class SourceBooks(Books):
         return rows.where(billing.is_in_scope(self.rules) & between_days("subscribed_date", first, last))
 
     def ledger_with_profiles(self, profiles: DataFrame) -> DataFrame:
-        """The ledger with user details. They join the subscriptions, so orders are still joined only once."""
+        """The ledger with user details. They join the subscriptions, so orders are still joined only once.
+
+        An order's client is classified before that join, and only a code for its device is shuffled.
+        """
         accounts = self.joins.by_user(self._all_accounts, profiles)
-        return self._ledger_rows(self.joins.to_all_subscriptions(self.source_orders, accounts), profiles.columns)
+        coded = self.source_orders.withColumn("device_code", devices.device_code())
+        joined = self.joins.to_all_subscriptions(coded.drop("client_platform", "client_browser"), accounts)
+        device = devices.device_of_code(F.col("device_code"))
+        return self._ledger_rows(joined, profiles.columns, device_type=device, platform=devices.platform(device))
 
     def labelled_orders(self) -> DataFrame:
         """The billing orders that are in the ledger, unchanged, with their ``subscription_type`` and ``scope``."""
@@ -230,8 +236,8 @@ class SourceBooks(Books):
         latest_first = [local_seconds("order_ts", self.rules.time_zone).desc()]
         return settled.where(billing.is_charged()) if kind else settled, latest_first
 
-    def _ledger_rows(self, with_accounts: DataFrame, added: Sequence[str] = ()) -> DataFrame:
-        derived = classify.ledger_columns(self.calendar, self.rules)
+    def _ledger_rows(self, with_accounts: DataFrame, added: Sequence[str] = (), **known: Column) -> DataFrame:
+        derived = {**classify.ledger_columns(self.calendar, self.rules), **known}
         rows = self.joins.by_plan(with_accounts, self.plans).withColumns(derived)
         available, wanted = set(rows.columns), dict.fromkeys([*LEDGER.names, "is_qa", "ever_paid", *added])
         return rows.select(*(name for name in wanted if name in available))
