Read the ledger once for all rosters of daily_refresh_restart

Symptom: daily_refresh_restart read 90.8 million rows to report on 3.6 million orders, over two fifths of them for three short rosters.
Evidence: Each roster found its members' latest orders three times (to count its users, to filter the profiles, and to write), which made nine scans of the ledger and 21 of the subscription facts.
Fix: Store the facts and the orders of everyone on a roster once, as tables that a restart keeps, run the same roster functions on those, and take a roster's users from the facts alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2497 -> 2821 s, shuffle 7.24 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 5.84 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12168 -> 12334 s, shuffle 45.27 -> 45.05 GB, spill 0.00 -> 0.00 GB, read 53.71 -> 36.03 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2449 -> 2890 s, shuffle 7.03 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 5.69 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -364,6 +364,43 @@ class StagedLedgerBooks(LedgerBooks):
         return members
 
 
+class RosterBooks(Books):
+    """Books that serve only to list some subscriptions of ``source``, without a pass over its ledger for each list.
+
+    Args:
+        subscriptions: Their stored facts.
+        orders: Their stored ``orders_of``.
+    """
+
+    def __init__(self, source: Books, subscriptions: DataFrame, orders: DataFrame) -> None:
+        super().__init__(source.spark, source.calendar, source.rules, source.joins)
+        self._source = source
+        self._subscriptions = subscriptions
+        self.clean = orders
+
+    @staticmethod
+    def orders_of(source: Books, subscriptions: DataFrame) -> DataFrame:
+        """The clean orders of some stored facts, in the columns that ``with_latest_order`` reads."""
+        orders = source.clean.select(
+            *("subscription_id", "order_identifier", "subscribed_date", "subscribed_time"),
+            *("subscription_type", "trial_check", "device_type", "total_amt"),
+        )
+        wanted = subscriptions.select("subscription_id")
+        return source.joins.by_subscription(orders, wanted, "left_semi", wanted.count())
+
+    @property
+    def ledger(self) -> DataFrame:
+        wanted = self._subscriptions.select("subscription_id")
+        return self.joins.by_subscription(self._source.ledger, wanted, "left_semi")
+
+    @property
+    def subscriptions(self) -> DataFrame:
+        return self._subscriptions
+
+    def _stored(self, members: DataFrame) -> DataFrame:
+        return members
+
+
 def open_books(
     spark: SparkSession,
     data_dir: str,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import billing
 from tallybook.functions.numbers import FIGURE
-from tallybook.ledger.books import Books
+from tallybook.ledger.books import Books, RosterBooks
 from tallybook.metrics.activity import active_snapshots
 from tallybook.operators.joins import fits_in_memory
 from tallybook.operators.reshape import named, union_all
@@ -63,6 +63,13 @@ REPORT_OUTPUTS = {
 OPTIONAL_OUTPUTS = ("kpi_json_export", "drilldown_export")
 SUMMARY = "summary"
 
+# How each roster is delivered, and how its members are found without reading any order.
+_ROSTERS = {
+    "open_trial_roster": (delivery.open_trial_roster, partial(lists.member_facts, roster="open_trials")),
+    "paid_churn_roster": (delivery.paid_churn_roster, partial(lists.member_facts, roster="churned_payers")),
+    "trial_churn_roster": (delivery.trial_churn_roster, partial(lists.member_facts, roster="lapsed_trials")),
+}
+
 # Outputs that are not Parquet tables.
 _READERS = {
     "raw_csv_export": exports.read_raw_export,
@@ -221,14 +228,16 @@ def _save(settings: RefreshSettings, name: str, output: TableOutput, folder: str
 def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
     """The outputs in the order of their dependencies. Each stage is complete before the next is asked for."""
     books = yield from settings.source.stages(run, Calendar(settings.report_date), settings.rules)
+    yield {"roster_facts": table_of(lists.member_facts, books)}
+    yield {"roster_orders": table_of(RosterBooks.orders_of, books, run.table("roster_facts"))}
+
+    listed = RosterBooks(books, run.table("roster_facts"), run.table("roster_orders"))
     profiles = run.table("user_profiles")
     yield {
         "raw_csv_export": TableOutput(partial(exports.raw_export_rows, books.ledger, books.calendar), _write_export),
         **{name: table_of(compute, books) for name, compute in KPI_TABLES.items()},
         "drilldown_export": partial(exports.write_drilldowns, books),
-        "open_trial_roster": table_of(_roster, delivery.open_trial_roster, lists.open_trials, books, profiles),
-        "paid_churn_roster": table_of(_roster, delivery.paid_churn_roster, lists.churned_payers, books, profiles),
-        "trial_churn_roster": table_of(_roster, delivery.trial_churn_roster, lists.lapsed_trials, books, profiles),
+        **{name: table_of(_roster, *functions, listed, profiles) for name, functions in _ROSTERS.items()},
         "active_snapshots": table_of(active_snapshots, books),
     }
 

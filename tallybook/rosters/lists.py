@@ -6,6 +6,8 @@ They hold no personal details and are unordered; ``rosters.delivery`` adds both.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,16 @@ def behind_counts(books: Books) -> DataFrame:
     )
 
 
+def member_facts(books: Books, roster: str | None = None) -> DataFrame:
+    """The facts behind the ``roster`` 'open_trials', 'churned_payers' or 'lapsed_trials'; by default behind any."""
+    conditions = {
+        "open_trials": F.col("trial_open"),
+        "churned_payers": _this_month("churn_date", books),
+        "lapsed_trials": _lapsed_this_month(books),
+    }
+    return books.subscriptions.where(conditions[roster] if roster else reduce(or_, conditions.values()))
+
+
 def open_trials(books: Books) -> DataFrame:
     """Running, unpaid trials as their latest Trial order has them, with the days left if that is known."""
     members = books.subscriptions.where("trial_open").select("subscription_id", "user_id", "last_trial.*")
