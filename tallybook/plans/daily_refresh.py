Count the ledger's users in one scan, for daily_refresh

Symptom: daily_refresh went over the whole stored ledger twice more for two outputs of one row each, the report's metadata and the summary.
Evidence: Each of the two read all 3,413,433 ledger rows on the large input and shuffled them by user, for distinct counts that differ only in scope.
Fix: Take both sets of counts in one grouping-sets aggregate, store its single row with the run, and make the metadata and the summary from that row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3293 -> 2442 s, shuffle 7.24 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 4.74 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 14600 -> 11928 s, shuffle 45.28 -> 45.06 GB, spill 0.00 -> 0.00 GB, read 46.80 -> 29.12 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3184 -> 2967 s, shuffle 7.03 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 4.69 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -31,7 +31,7 @@ from tallybook.plans import controls, exports
 from tallybook.plans.inputs import ReportInput, Stage, TableOutput, table_of
 from tallybook.plans.kpi_document import KPI_TABLES, read_period_kpis, write_kpi_document
 from tallybook.plans.parallel import in_parallel
-from tallybook.reports import executive, retention
+from tallybook.reports import executive, metadata, retention
 from tallybook.rosters import delivery, lists
 from tallybook.rules import DEFAULT_RULES, Rules, Scope
 from tallybook.storage.formats import write_csv
@@ -228,14 +228,18 @@ def _save(settings: RefreshSettings, name: str, output: TableOutput, folder: str
 def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
     """The outputs in the order of their dependencies. Each stage is complete before the next is asked for."""
     books = yield from settings.source.stages(run, Calendar(settings.report_date), settings.rules)
-    yield {"roster_facts": table_of(lists.member_facts, books)}
+    yield {
+        "ledger_extent": table_of(metadata.ledger_extent, books),
+        "roster_facts": table_of(lists.member_facts, books),
+    }
     yield {"roster_orders": table_of(RosterBooks.orders_of, books, run.table("roster_facts"))}
 
     listed = RosterBooks(books, run.table("roster_facts"), run.table("roster_orders"))
-    profiles = run.table("user_profiles")
+    profiles, extent = run.table("user_profiles"), run.table("ledger_extent")
+    kpi_tables = KPI_TABLES | {"report_metadata": partial(metadata.report_metadata, known_extent=extent)}
     yield {
         "raw_csv_export": TableOutput(partial(exports.raw_export_rows, books.ledger, books.calendar), _write_export),
-        **{name: table_of(compute, books) for name, compute in KPI_TABLES.items()},
+        **{name: table_of(compute, books) for name, compute in kpi_tables.items()},
         "drilldown_export": partial(exports.write_drilldowns, books),
         **{name: table_of(_roster, *functions, listed, profiles) for name, functions in _ROSTERS.items()},
         "active_snapshots": table_of(active_snapshots, books),
@@ -250,7 +254,7 @@ def _stages(settings: RefreshSettings, run: Run) -> Iterator[Stage]:
         "retention_matrix": table_of(retention.retention_matrix, overall, segments),
         "rate_components": table_of(retention.rate_components, overall, segments),
         "kpi_json_export": partial(write_kpi_document, run.spark, run.table),
-        SUMMARY: table_of(_summary, books, overall, run),
+        SUMMARY: table_of(_summary, extent, overall, run),
     }
     controls.enforce(run, settings.output_dir, books.calendar, from_source_tables=books.has_single_spells)
 
@@ -267,19 +271,16 @@ def _roster(deliver: Callable, members: Callable, books: Books, profiles: DataFr
     return deliver(books, profiles)
 
 
-def _summary(books: Books, overall: DataFrame, run: Run) -> DataFrame:
+def _summary(extent: DataFrame, overall: DataFrame, run: Run) -> DataFrame:
     """One row for the job's log and for monitoring.
 
-    Rows were counted as they were written. Only the two distinct counts cannot be, and read three ledger columns.
+    Rows were counted as they were written. Only the two distinct counts cannot be, and come from the ``extent``.
     """
 
     def observed(output: str, measure: str) -> Column:
         return F.lit(int(run.totals(output)[measure])).cast("long")
 
-    distinct = books.ledger.agg(
-        F.count_distinct("user_id").alias("ledger_users"),
-        F.count_distinct(F.when(F.col("is_qa"), F.col("subscription_id"))).alias("qa_subscriptions"),
-    )
+    distinct = extent.select("ledger_users", "qa_subscriptions")
     columns = {
         "ledger_rows": observed("ledger", "ledger_rows"),
         **{name: F.max(name) for name in distinct.columns},
