@@ -155,6 +155,13 @@ class SourceBooks(Books):
         """The books of another state, or a part, of the same orders. The same keys are taken to be hot."""
         return SourceBooks(self.source_plans, self.source_subscriptions, orders, self.calendar, self.rules, self.joins)
 
+    def with_histories(self, histories: DataFrame) -> SourceBooks:
+        """The same books, whose ``orders`` are labelled from the stored ``order_histories`` of all of them."""
+        books = self.with_orders(self.source_orders)
+        accounts = self.access.select(*classify.ACCOUNT_COLUMNS).join(histories, "subscription_id", "left")
+        books._accounts = accounts.withColumn("is_qa", is_true(F.col("is_qa")))
+        return books
+
     def with_rules(self, rules: Rules) -> SourceBooks:
         tables = (self.source_plans, self.source_subscriptions, self.source_orders)
         return SourceBooks(*tables, self.calendar, rules, self.joins)

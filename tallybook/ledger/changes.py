@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from tallybook.storage.scratch import materialize
 _SIGNS = {"before": -1, "after": 1}
 _KEY = "subscription_id"
 
+# Like ``narrowed``, with the stored orders as its rows.
+OrderFinder = Callable[[DataFrame, str], DataFrame]
+
 # A history can change only by an order with a QA mark, or by one that is no later than a first time.
 _IN_DOUBT = """(
     is_qa IS NULL OR edited_is_qa
@@ -49,6 +54,7 @@ class OrderDelta:
     subscription with a third of all orders, which every batch touches, costs no more than its changes.
 
     Args:
+        find_orders: Reads the part of the books' orders that a table of keys concerns.
         known: The ``order_histories`` of any of the subscriptions. Others are worked out from their orders.
         also: Further subscriptions whose histories are wanted.
 
@@ -60,12 +66,13 @@ class OrderDelta:
     def __init__(
         self,
         books: SourceBooks,
+        find_orders: OrderFinder,
         known: DataFrame,
         winners: DataFrame,
         scratch: StoragePath,
         also: DataFrame | None = None,
     ) -> None:
-        outgoing = _present(_stored_versions(books.source_orders, winners), before=True, after=False)
+        outgoing = _present(_stored_versions(books.source_orders, find_orders, winners), before=True, after=False)
         incoming = _present(winners.where(~F.col(DELETED)).drop(DELETED), before=False, after=True)
         edited = materialize(union_all([outgoing, incoming]), scratch / "edited")
 
@@ -75,13 +82,13 @@ class OrderDelta:
         self.touched = materialize(compared.withColumn("in_doubt", F.expr(_IN_DOUBT)), scratch / "touched")
 
         doubtful = self.touched.where("in_doubt").select(_KEY)
-        nearby = narrowed(books.source_orders, doubtful, _KEY)
+        nearby = find_orders(doubtful, _KEY)
         theirs = books.joins.by_subscription(nearby, doubtful, "left_semi", doubtful.count())
         unchanged = theirs.join(winners.select("order_identifier"), "order_identifier", "left_anti")
         others = materialize(unchanged, scratch / "others")
         self._orders = union_all([_present(others, before=True, after=True), edited])
         self._books = books
-        self.histories = self._histories()
+        self.histories = materialize(self._histories(), scratch / "histories")
 
     def altered_orders(self) -> DataFrame:
         """The orders that are altered, once as they were (``sign`` -1) and once as they are (+1).
@@ -120,7 +127,7 @@ class OrderDelta:
         return self.touched.join(worked_out, _KEY, "left").selectExpr(_KEY, "in_doubt", *chosen)
 
 
-def _stored_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def _stored_versions(stored: DataFrame, find_orders: OrderFinder, winners: DataFrame) -> DataFrame:
     """The stored rows of the changed orders.
 
     The store is sorted by subscription, so a few orders are looked for under the subscription that their change
@@ -129,7 +136,7 @@ def _stored_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
     keys = few_rows(winners.select("order_identifier", _KEY))
     if keys is None:
         changed = winners.select("order_identifier")
-        return narrowed(stored, changed, "order_identifier").join(changed, "order_identifier", "left_semi")
+        return find_orders(changed, "order_identifier").join(changed, "order_identifier", "left_semi")
     homes = dict(keys)
     at_home = stored.where(is_among(_KEY, homes.values()) & is_among("order_identifier", homes))
     elsewhere = homes.keys() - {identifier for (identifier,) in at_home.select("order_identifier").collect()}

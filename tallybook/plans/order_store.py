@@ -78,15 +78,19 @@ class TrackedOrderStore(OrderStore):
         schema, key = StructType.fromDDL(_HISTORY_FIELDS), "subscription_id"
         self._histories = KeyedTable(books.spark, f"{path}_histories", schema, key, order_by=[key])
 
-    def reload(self, orders: DataFrame) -> None:
+    def reload(self, orders: DataFrame, histories: DataFrame | None = None) -> None:
+        """Start over from a full extract. A caller that has stored its ``order_histories`` can pass those too."""
         if self._histories.exists():
             self._histories.replace(self._histories.read().limit(0))
         super().reload(orders)
-        self._histories.replace(order_histories(self.read(), self._books.rules))
+        self._histories.replace(order_histories(self.read(), self._books.rules) if histories is None else histories)
 
     def delta(self, pending: DataFrame, scratch: StoragePath, also: DataFrame | None = None) -> OrderDelta:
+        def find_orders(wanted: DataFrame, column: str) -> DataFrame:
+            return self.table.read_narrowed(wanted, column).drop(*self._text_columns)
+
         books = self._books.with_orders(self.read().drop(*self._text_columns))
-        return OrderDelta(books, self._histories.read(), pending, scratch, also)
+        return OrderDelta(books, find_orders, self._histories.read(), pending, scratch, also)
 
     def commit(self, delta: OrderDelta, orders: DataFrame) -> None:
         """Store the ``orders`` that the changes behind ``delta`` have altered."""

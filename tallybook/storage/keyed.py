@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tallybook.operators.pruning import narrowed
 from tallybook.operators.sequences import first_per_key
 from tallybook.storage.tables import Table
 
@@ -60,6 +61,22 @@ class KeyedTable:
             rows = rows.join(changed.select(self._key), self._key, "left_anti").unionByName(self._newest(changed))
         return rows.drop(_REVISION)
 
+    def read_narrowed(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The rows of ``narrowed(self.read(), wanted, column)``, picked out before the replaced ones are removed.
+
+        Spark does not swap those two joins by itself, and would shuffle the whole table to find a few rows.
+        """
+        rows, updates = self._base.read(), self._updates()
+        if updates.exists():
+            changed = updates.read()
+            newest = self._newest(changed).withColumn("_is_base", F.lit(False))
+            found = narrowed(rows.withColumn("_is_base", F.lit(True)).unionByName(newest), wanted, column)
+            replaced = F.col("_is_base") & (F.col(self._key) == F.col("_changed"))
+            found = found.join(changed.select(F.col(self._key).alias("_changed")), replaced, "left_anti")
+        else:
+            found = narrowed(rows, wanted, column)
+        return found.where(~F.col(DELETED)).drop(DELETED, _REVISION, "_is_base")
+
     def read_unresolved(self) -> DataFrame:
         """The current rows and some that they have replaced. Unlike ``read``, this needs no join."""
         return self._base.read().unionByName(self._updates().read()).drop(_REVISION)

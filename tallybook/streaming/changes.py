@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from operator import call
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions import billing
 from tallybook.ledger.books import SourceBooks
-from tallybook.ledger.orders import ledger_columns
+from tallybook.ledger.orders import ledger_columns, order_histories
 from tallybook.ledger.totals import DAY_COLUMNS, TYPE_COUNTS, daily_totals
 from tallybook.metrics.flows import REVENUE_COLUMNS, flow_measures
 from tallybook.operators.periodic import per_period
@@ -63,13 +61,18 @@ class PeriodKpiStream(StreamJob):
         super().__init__(books.spark, output_dir)
         self._books = books
         self._orders = TrackedOrderStore(books, f"{output_dir}/orders")
-        self._initial_totals = books.totals()
-        self._totals = Table(self.spark, f"{output_dir}/daily_totals", self._initial_totals.schema)
+        self._totals = Table(self.spark, f"{output_dir}/daily_totals", books.totals().schema)
         self._kpis = Table(self.spark, f"{output_dir}/period_kpis", self._current_kpis().schema)
 
     def prepare(self) -> None:
-        self.require_same(self._books)
-        in_parallel(self.spark, call, [self._prepare_orders, self._prepare_kpis])
+        """The stored orders and the first totals both need each subscription's history, which is worked out once."""
+        books = self._books
+        self.require_same(books)
+        if not (self._orders.exists() and self._totals.exists()):
+            with temporary_folder(self.spark, "kpi-start") as scratch:
+                histories = materialize(order_histories(books.source_orders, books.rules), scratch / "histories")
+                in_parallel(self.spark, lambda step: step(histories), [self._prepare_orders, self._prepare_totals])
+        self._kpis.replace(self._current_kpis())
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         """Totals are committed before orders, so a replay that still needs the old orders finds them."""
@@ -84,14 +87,13 @@ class PeriodKpiStream(StreamJob):
     def result(self) -> DataFrame:
         return self._kpis.read()
 
-    def _prepare_orders(self) -> None:
+    def _prepare_orders(self, histories: DataFrame) -> None:
         if not self._orders.exists():
-            self._orders.reload(self._books.source_orders)
+            self._orders.reload(self._books.source_orders, histories)
 
-    def _prepare_kpis(self) -> None:
+    def _prepare_totals(self, histories: DataFrame) -> None:
         if not self._totals.exists():
-            self._totals.replace(self._initial_totals)
-        self._kpis.replace(self._current_kpis())
+            self._totals.replace(self._books.with_histories(histories).totals())
 
     def _signed_totals(self, delta: DataFrame) -> DataFrame:
         rules = self._books.rules
